@@ -1,0 +1,160 @@
+"""Learning what each service's day normally looks like, to forecast it and to spot departures.
+
+Both models take the median over days, so that a rush or an outage does not become the norm. After
+one aggregation they work on hours or minutes, whose number does not grow with the traffic.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pulselake.functions.measures import is_error
+from pulselake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_time,
+    instant,
+    micros,
+    midnight,
+    part_of,
+    period_number,
+    period_start,
+    utc_date,
+)
+from pulselake.operators.metrics import BUCKET, minute_grid, with_known_service
+
+# At this many expected requests, a service's own hour counts as much as the pattern of all.
+_TRUSTED_REQUESTS = 500
+
+# Turns a median absolute deviation into the standard deviation of a normal distribution.
+_MAD_TO_STDDEV = 1.4826
+
+# Latencies are taken to vary by at least this share, even where all that were seen are equal.
+_MIN_LATENCY_SPREAD = 0.05
+
+
+def forecast_request_volume(events: DataFrame, day: date) -> DataFrame:
+    """Each service's forecast requests in every hour of `day`, beside the actual number.
+
+    Only earlier days are learned from, each weighted by its traffic so that a day of stray events
+    counts for little. A quiet service has a noisy pattern, so its own is blended with the pattern
+    that all services share, scaled to its level.
+    """
+    counts = (
+        with_known_service(events)
+        .where(F.col("event_ts") < instant(midnight(day) + DAY))
+        .groupBy(
+            "service", utc_date("event_ts").alias("day"), part_of("event_ts", HOUR, DAY).alias("hour")
+        )
+        .agg(F.expr("count(*) AS requests"))
+    )
+    typical = (
+        counts.where(F.col("day") < day)
+        .groupBy("service", "day")
+        .agg(
+            F.expr("sum(requests) AS day_total"),
+            F.expr("map_from_entries(collect_list(struct(hour, requests))) AS by_hour"),
+        )
+        .selectExpr("*", "explode(sequence(0L, 23L)) AS hour")
+        .groupBy("service", "hour")
+        .agg(F.expr("percentile(coalesce(by_hour[hour], 0), 0.5, day_total) AS own"))
+    )
+    forecast = typical.selectExpr(
+        "*",
+        """coalesce(try_divide(
+            sum(own) OVER (PARTITION BY service) * sum(own) OVER (PARTITION BY hour), sum(own) OVER ()
+        ), 0) AS shared""",
+    )
+    trust = f"shared / (shared + {_TRUSTED_REQUESTS})"
+    return forecast.join(counts.where(F.col("day") == day), ["service", "hour"], "left").select(
+        "service",
+        period_start(f"{micros(midnight(day)) // micros(HOUR)} + hour", HOUR).alias("hour_start"),
+        F.expr("coalesce(requests, 0) AS actual_count"),
+        F.expr(f"shared + (own - shared) * {trust} AS forecast_count"),
+    )
+
+
+def detect_anomalous_minutes(events: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """The minutes in which a service's traffic, latency or error rate is abnormal for the hour.
+
+    There is one row per minute and `signal`, with the `observed` and the `expected` requests,
+    geometric mean latency or error rate. `score` is the departure in standard deviations. It allows
+    for the chance variation of a minute with few requests, and is scaled down for a signal that
+    usually varies more than chance explains. Empty minutes count, so outages show as lost traffic.
+    """
+    log_latency = "if(latency_ms >= 0, log1p(latency_ms), NULL)"
+    observed = (
+        with_known_service(events)
+        .groupBy("service", floor_time("event_ts", MINUTE).alias("bucket_start"))
+        .agg(
+            F.expr("count(*) AS request_count"),
+            F.count_if(is_error()).alias("errors"),
+            F.expr(f"count({log_latency}) AS measured"),
+            F.expr(f"sum({log_latency}) AS log_sum"),
+            F.expr(f"sum(pow({log_latency}, 2)) AS log_squares"),
+        )
+    )
+    minutes = minute_grid(events).join(observed, list(BUCKET), "left").fillna(0)
+    usual_score = F.median(F.abs("score")).over(Window.partitionBy("service", "signal"))
+    return (
+        _signal_scores(_with_normal_levels(minutes))
+        .withColumn("score", F.col("score") / F.greatest(F.lit(1), usual_score * _MAD_TO_STDDEV))
+        .where(f"score > {threshold} OR (score < -{threshold} AND signal <> 'error_rate')")
+    )
+
+
+def _with_normal_levels(minutes: DataFrame) -> DataFrame:
+    """Add the medians, over all days, of the levels in the minute's hour of the day."""
+
+    def per(total: str, unit: str) -> str:
+        hour = "OVER (PARTITION BY service, hour_of_day, hour)"
+        return f"try_divide(sum({total}) {hour}, sum({unit}) {hour})"
+
+    levels = {
+        "normal_count": per("request_count", "1"),
+        "normal_log": per("log_sum", "measured"),
+        "normal_variance": f"{per('log_squares', 'measured')} - pow({per('log_sum', 'measured')}, 2)",
+        # Half an error in one more request per hour keeps the rate away from 0 and from 1.
+        "normal_rate": per("errors + 0.5D / 60", "request_count + 1D / 60"),
+    }
+    same_time_of_day = Window.partitionBy("service", "hour_of_day")
+    return (
+        minutes.withColumn("hour", period_number("bucket_start", HOUR))
+        .withColumn("hour_of_day", part_of("bucket_start", HOUR, DAY))
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in levels.items()))
+        .withColumns({name: F.median(name).over(same_time_of_day) for name in levels})
+    )
+
+
+def _signal_scores(minutes: DataFrame) -> DataFrame:
+    """One row per minute and signal, scored so that chance alone gives a deviation of about 1."""
+    mean_log = "try_divide(log_sum, measured)"
+    error_rate = "try_divide(errors, request_count)"
+    variance = f"greatest(normal_variance, {_MIN_LATENCY_SPREAD**2})"
+    # Counts are scored by the root of their Poisson or binomial deviance, which suits small ones.
+    traffic_deviance = f"{_surprise('request_count', 'normal_count')} - request_count + normal_count"
+    error_deviance = " + ".join(
+        [
+            _surprise("errors", "request_count * normal_rate"),
+            _surprise("(request_count - errors)", "request_count * (1 - normal_rate)"),
+        ]
+    )
+    return minutes.selectExpr(
+        *BUCKET,
+        "request_count",
+        f"""stack(3,
+            'traffic', double(request_count), normal_count,
+            sign(request_count - normal_count) * sqrt(2 * abs({traffic_deviance})),
+            'latency', expm1({mean_log}), expm1(normal_log),
+            ({mean_log} - normal_log) * sqrt(measured / {variance}),
+            'error_rate', {error_rate}, normal_rate,
+            sign({error_rate} - normal_rate) * sqrt(2 * abs({error_deviance}))
+        ) AS (signal, observed, expected, score)""",
+    )
+
+
+def _surprise(count: str, expected: str) -> str:
+    """The term count * ln(count / expected) of a deviance. Nothing is expected under once an hour."""
+    return f"if({count} = 0, 0, {count} * ln({count} / greatest({expected}, 1D / 60)))"
