@@ -15,9 +15,17 @@ from pulselake.sources.scratch import materialize
 WILDCARD = "<*>"
 
 _STRING = r'"(?:[^"\\\t]++|\\.)*+"'
-_SOUND_FIELDS = rf"(?:{_STRING}: ?(?:{_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?|null|true|false)(?:, ?|(?=\}})))++"
+_SCALAR = rf"{_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?|null|true|false"
+_FIELDS = rf"(?:{_STRING}: ?(?:{_SCALAR})(?:, ?|(?=\}})))++"
+
+# What is folded away in a line that is no object, in this order, to leave only the fault.
+_PLACEHOLDERS = {
+    "<fields>": _FIELDS,
+    "<'fields'>": _FIELDS.replace('"', "'"),
+    "<cut>": r'(?<=\{|<fields>)(?:"\w*+(?:"(?:: ?(?:"[^"]*+"?|[\w.-]*+))?)?)?\z',
+}
 _WORD_WITH_DIGIT = r"\b[^\W\d]*+\d[\w:.+/-]*+"
-_TOKEN = r"(?s)<fields>|[\p{L}_]++|."
+_TOKEN = r"(?s)<[\w']++>|[\p{L}_]++|."
 _WILDCARD_RUN = r"<\*>(?: ?<\*>)++"
 
 
@@ -29,7 +37,7 @@ def cluster_rejected_lines(
     A word or a template is kept if it is on at least `min_share` of its reason's lines and on at
     least `min_lines`. Rarer templates fall together as `<*>`, so every rejected line is counted
     once and a reason has at most 1 / `min_share` + 1 templates. In a template `#` stands for a word
-    with digits, and `<fields>` for a run of well-formed JSON fields.
+    with digits, `<fields>` for a run of well-formed JSON fields and `<cut>` for a cut-off end.
     """
     rejected = decode_records(
         judged.where(~is_valid()).select("line_id", "received_at", "raw", "errors")
@@ -97,10 +105,11 @@ def _evidence() -> Column:
         F.expr("exists(errors, error -> endswith(error, ':missing'))"),
         F.transform(unknown, lambda key: F.concat(F.lit("+"), key)),
     )
-    of_object = F.coalesce(F.nullif(F.concat_ws(" ", failed, renamed), F.lit("")), F.lit("{<fields>}"))
-    return F.when(F.col("outcome") == "object", of_object).otherwise(
-        F.regexp_replace("raw", _SOUND_FIELDS, "<fields>")
-    )
+    of_object = F.nullif(F.concat_ws(" ", failed, renamed), F.lit(""))
+    of_text = F.col("raw")
+    for placeholder, pattern in _PLACEHOLDERS.items():
+        of_text = F.regexp_replace(of_text, pattern, placeholder)
+    return F.when(F.isnull("record"), of_text).otherwise(F.coalesce(of_object, F.lit("{<fields>}")))
 
 
 def _merge_equal_templates(patterns: DataFrame) -> DataFrame:

@@ -17,14 +17,15 @@ def exact_percentiles(
 
     Percentile p lies at position p*(n-1) of the n sorted values, interpolated linearly. The values
     are counted, the counts are added up by blocks of neighbouring values, and only the blocks that
-    hold a wanted position are sorted. The keys must not be null.
+    hold a wanted position are sorted. Rows with a null key are left out.
     """
     block = [*keys, "block"]
+    # Stating every null check that the join would infer lets both of its sides share one shuffle.
     histogram = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, F.expr(f"{value} AS value"))
+        rows.selectExpr(*keys, f"{value} AS value", f"shiftright({value}, {_BLOCK_BITS}) AS block")
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*block, "value")))
+        .groupBy(*block, "value")
         .agg(F.expr("count(*) AS weight"))
-        .selectExpr("*", f"shiftright(value, {_BLOCK_BITS}) AS block")
     )
     positions = {name: f"{Decimal(str(p)):f} * (total - 1)" for name, p in fractions.items()}
     ranks = [f"{to}({position})" for position in positions.values() for to in ("floor", "ceil")]

@@ -23,7 +23,12 @@ def execute(spark: SparkSession, statement: str, parameters: Parameters = ()) ->
     """
     if isinstance(parameters, Mapping):
         return spark.sql(statement, {name: _bound(value) for name, value in parameters.items()})
-    return spark.sql(statement, [_bound(value) for value in parameters])
+    if not parameters:
+        return spark.sql(statement)
+    # Spark 4.1 binds a list of five or more arguments out of order, but not a USING clause.
+    values = {f"value_{position}": value for position, value in enumerate(parameters)}
+    using = ", ".join(f":{name}" for name in values)
+    return execute(spark, f"EXECUTE IMMEDIATE :text USING {using}", {"text": statement, **values})
 
 
 def query_tables(warehouse: Warehouse, query: str, parameters: Parameters = ()) -> DataFrame:

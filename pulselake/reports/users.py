@@ -30,9 +30,10 @@ def failure_recovery(events: DataFrame) -> DataFrame:
     """
     visitor = ["user_id", "service"]
     block = [*visitor, "minute"]
-    outcomes = with_error_flag(with_known_service(events).where("status_code IS NOT NULL")).select(
-        "event_id", *visitor, "event_ts", "is_error", period_number("event_ts", MINUTE).alias("minute")
-    )
+    # Stating the null checks that the join would infer lets both of its sides share one shuffle.
+    known = with_known_service(events).where("status_code IS NOT NULL AND user_id IS NOT NULL")
+    minute = period_number("event_ts", MINUTE).alias("minute")
+    outcomes = with_error_flag(known).select("event_id", *visitor, "event_ts", "is_error", minute)
     # At one instant the errors come first, so that they do not see that instant's successes.
     backwards = Window.partitionBy(block).orderBy(*map(F.desc, ["event_ts", "is_error", "event_id"]))
     seen = backwards.rowsBetween(Window.unboundedPreceding, 0)
