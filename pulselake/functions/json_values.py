@@ -1,29 +1,39 @@
-"""Strict JSON on top of Spark's variant type. The functions take and return SQL expressions.
+"""Strict JSON, as SQL expressions over SQL expressions.
 
-`try_parse_json` keeps the JSON type of every value, which `from_json` does not. It has three gaps
-that are closed here: it ignores text after the first value, it gives up on very long numbers, and
-it rounds numbers with an exponent or more than 38 digits to doubles.
+Values are handed on as *tokens*: their JSON text, with the escapes in a string resolved. A token
+shows its type by its first character, keeps a number exactly, and is empty for an absent key.
+
+Any line can be read through Spark's variant type, which keeps JSON types where `from_json` does
+not. Its parser has three gaps that are closed here: it ignores text after the first value, it gives
+up on very long numbers, and it rounds numbers with an exponent or over 38 digits to doubles.
+Nearly all lines are flat, though, and one pattern takes their tokens at about half the cost.
 """
 
-# The names that `schema_of_variant` gives to parsed values, and their JSON types.
-JSON_TYPES = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+from collections.abc import Sequence
 
-_LONGEST_PARSED_NUMBER = 1000
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Printable ASCII without the quote and the backslash: text that needs no decoding.
+_PLAIN_STRING = r'"[\]-~#-\[ !]*"'
+_PLAIN_VALUE = f"{_PLAIN_STRING}|{_NUMBER}|null|true|false"
+_TOKEN_END = r"'\n'"
 
 # Group 1 skips strings and punctuation from the end of the last match; group 2 is the next number.
-_NEXT_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=[\s,\]}]|\z)"
-)
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?=[\s,\]}}]|\z)'
+_LONGEST_PARSED_NUMBER = 1000
+
+
+def flat_tokens(text: str, keys: Sequence[str]) -> str:
+    """An array of `{` and the token of each key, if `text` is an object of plain values.
+
+    For any other text the array does not start with `{`; that says nothing about its validity.
+    A repeated group keeps its last match, so the last value of a repeated key counts.
+    """
+    known = "|".join(f'"{key}": *({_PLAIN_VALUE})' for key in keys)
+    member = f" *(?:{known}|{_PLAIN_STRING}: *(?:{_PLAIN_VALUE}))"
+    whole_text = rf"(?s)\A(?:(\{{)(?>{member}(?:,|(?=\}})))++(?<!,)\}}\z|.*+)"
+    groups = ", ".join(f"'${number}'" for number in range(1, len(keys) + 2))
+    joined = f"regexp_replace({text}, r'{whole_text}', concat_ws({_TOKEN_END}, {groups}))"
+    return f"split({joined}, {_TOKEN_END})"
 
 
 def parse_framed(text: str) -> str:
@@ -32,7 +42,7 @@ def parse_framed(text: str) -> str:
     def framed(body: str) -> str:
         return f"try_parse_json(concat('[', {body}, ',', xxhash64({text}), ']'))"
 
-    # The stand-in 0e0 is a double, which sends readers of the value to `number_literal`.
+    # The stand-in 0e0 is a double, which makes `variant_token` look up the real number.
     shortened = f"regexp_replace({text}, r'{_NEXT_NUMBER}', '$1 0e0')"
     is_long = f"octet_length({text}) > {_LONGEST_PARSED_NUMBER}"
     return f"coalesce({framed(text)}, if({is_long}, {framed(shortened)}, NULL))"
@@ -40,35 +50,74 @@ def parse_framed(text: str) -> str:
 
 def holds_one_value(framed: str, text: str) -> str:
     """Whether `text` is exactly one JSON value: only then is its hash second in the frame."""
-    return f"(try_variant_get({framed}, '$[1]', 'bigint') <=> xxhash64({text}))"
+    return f"(try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text}))"
+
+
+def variant_token(record: str, key: str, text: str) -> str:
+    """The token of a key in `record`, the map of variants that was parsed from `text`."""
+    value = f"{record}[{key}]"
+    numbers_quoted = f"""try_parse_json(regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"'))"""
+    return f"""CASE schema_of_variant({value})
+        WHEN 'STRING' THEN concat('"', CAST({value} AS string), '"')
+        WHEN 'DOUBLE' THEN CAST({numbers_quoted} AS map<string, string>)[{key}]
+        ELSE coalesce(to_json({value}), '')
+    END"""
+
 
+def token_type(token: str) -> str:
+    """The JSON type of a token: string, number, boolean, null, array or object; null if absent."""
+    return f"""CASE left({token}, 1)
+        WHEN '' THEN NULL WHEN '"' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number'
+    END"""
 
-def json_type(kind: str) -> str:
+
+def variant_type(schema: str) -> str:
     """The JSON type behind a `schema_of_variant` such as `DECIMAL(4,1)` or `ARRAY<STRING>`."""
-    cases = (f"WHEN startswith({kind}, '{name}') THEN '{to}'" for name, to in JSON_TYPES.items())
-    return f"CASE {' '.join(cases)} END"
+    return f"""CASE
+        WHEN {schema} = 'VOID' THEN 'null'
+        WHEN {schema} IN ('BIGINT', 'DOUBLE') OR startswith({schema}, 'DECIMAL') THEN 'number'
+        ELSE lower(substring_index({schema}, '<', 1))
+    END"""
+
+
+def is_missing(token: str) -> str:
+    """Whether a token's key is absent or its value is null."""
+    return f"{token} IN ('', 'null')"
+
+
+def is_string(token: str) -> str:
+    """Whether a token is a JSON string."""
+    return f"""startswith({token}, '"')"""
 
 
-def number_literal(text: str, key: str) -> str:
-    """The number under a top-level key exactly as it is written. This parses `text` again."""
-    quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    return f"try_variant_get(try_parse_json({quoted}), '$.{key}', 'string')"
+def is_number(token: str) -> str:
+    """Whether a token is a JSON number: no other token sorts between the minus and the digits."""
+    return f"({token} >= '-' AND {token} < ':')"
 
 
-def mantissa_and_exponent(literal: str) -> str:
-    """A JSON number as an array that starts with the text before and the text after its `e`."""
-    return f"split({literal} || 'e0', '[eE]')"
+def string_value(token: str) -> str:
+    """The text of a string token; null for any other token."""
+    return f"if({is_string(token)}, substr({token}, 2, length({token}) - 2), NULL)"
+
+
+def decimal_parts(token: str) -> str:
+    """[sign, whole digits, fraction digits, exponent] of a number that has a fraction or exponent.
+
+    It is null for any other token.
+    """
+    pattern, parts = r"\A(-?)(\d+)\.?(\d*)[eE]?([+-]?)(\d*)", r"$1,$2,$3,$4\0$5"
+    split = f"split(regexp_replace({token}, r'{pattern}', r'{parts}'), ',')"
+    return rf"if({token} RLIKE r'\A-?\d++[.eE]', {split}, NULL)"
 
 
-def whole_part(parts: str) -> str:
-    """The whole part of a `mantissa_and_exponent` in digits, then a point if there is a fraction.
+def whole_digits(parts: str) -> str:
+    """The whole part of `decimal_parts` in plain digits, then a point if a fraction is left over.
 
     `2.5e2` becomes `250` and `1e-400` becomes `0.`, give or take leading zeros. The point moves at
     most 20 places beyond the digits, so `1e999999` stays short and still exceeds 64 bits.
     """
-    mantissa = f"replace(get({parts}, 0), '-', '')"
-    moved = f"instr({mantissa} || '.', '.') - 1D + double(get({parts}, 1))"
-    point = f"int(greatest(0, least({moved}, length({mantissa}) + 20D)))"
-    digits = f"trim(TRAILING '0' FROM replace({mantissa}, '.', ''))"
-    sign = f"if(startswith(get({parts}, 0), '-'), '-0', '0')"
-    return f"concat({sign}, rpad({digits}, {point}, '0'), if(length({digits}) > {point}, '.', ''))"
+    sign, whole, fraction, exponent = (f"get({parts}, {index})" for index in range(4))
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    point = f"int(greatest(0D, least(length({whole}) + double({exponent}), length({digits}) + 20D)))"
+    return f"concat({sign}, '0', rpad({digits}, {point}, '0'), if(length({digits}) > {point}, '.', ''))"

@@ -2,7 +2,9 @@
 
 Spark's own casts are both too lenient (`2025`, `10:30:00`, a trailing `PST`) and too strict
 (`20250115T103000Z`, a comma before the fraction). So each accepted form is spelled out as a pattern
-and rewritten into one that the cast reads correctly. The functions take and return SQL expressions.
+and rewritten into one that the cast reads correctly.
+
+The functions take and return SQL expressions. They read tokens, so the text is in double quotes.
 """
 
 from datetime import datetime
@@ -12,7 +14,7 @@ from pulselake.functions.times import micros
 # Unicode white space, which may surround any of the values.
 _SPACE = r"[\s\x1c-\x1f\x85\p{Z}]*+"
 
-_FULL_ISO = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)\z"
+_FULL_ISO = r'\A"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)"\z'
 _ANY_ISO = (
     r"(\d{4})(-?)(\d\d)\2(\d\d)"  # 1 year, 3 month, 4 day
     r"(?:[T ](\d\d)"  # 5 hour
@@ -27,19 +29,19 @@ _DAY_FIRST = r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d?:\d\d?)"
 _DAY_FIRST_IN_FULL = "$3-$2-$1T$4Z"
 
 
-def iso_timestamp(text: str) -> str:
+def iso_timestamp(token: str) -> str:
     """The instant in ISO 8601 text, or null.
 
     The text is a calendar date, optionally with a time to hours, minutes or seconds, in extended
     or basic form. Fractions are cut to microseconds. An offset is at most 18 hours; none means UTC.
     """
-    return f"try_cast({_iso_in_full(text)} AS timestamp)"
+    return f"try_cast({_iso_in_full(token)} AS timestamp)"
 
 
-def iso_or_day_first_timestamp(text: str) -> str:
+def iso_or_day_first_timestamp(token: str) -> str:
     """Like `iso_timestamp`, but text with a slash is `day/month/year hour:minute:second` in UTC."""
-    day_first = _rewritten(text, _DAY_FIRST, _DAY_FIRST_IN_FULL)
-    return f"try_cast(if(contains({text}, '/'), {day_first}, {_iso_in_full(text)}) AS timestamp)"
+    day_first = _rewritten(token, _DAY_FIRST, _DAY_FIRST_IN_FULL)
+    return f"try_cast(if(contains({token}, '/'), {day_first}, {_iso_in_full(token)}) AS timestamp)"
 
 
 def within_calendar(ts: str) -> str:
@@ -48,23 +50,27 @@ def within_calendar(ts: str) -> str:
     return f"if({ts} >= {first} AND {ts} <= {last}, {ts}, NULL)"
 
 
-def integer_digits(text: str, unit: str = "") -> str:
+def integer_digits(token: str, unit: str = "") -> str:
     """The sign and digits of text like ` +063 ms `, where the unit is optional; else empty."""
-    return rf"regexp_extract({text}, r'\A{_SPACE}([+-]?\d++){_SPACE}(?:{unit})?{_SPACE}\z', 1)"
+    pattern = _whole_string(rf"([+-]?\d++){_SPACE}(?:{unit})?")
+    return f"regexp_extract({token}, r'{pattern}', 1)"
 
 
-def is_blank(text: str) -> str:
+def is_blank(token: str) -> str:
     """Whether the text holds nothing but white space."""
-    return rf"({text} RLIKE r'\A{_SPACE}\z')"
+    return f"({token} RLIKE r'{_whole_string('')}')"
 
 
-def _iso_in_full(text: str) -> str:
-    with_gaps = _rewritten(text, _ANY_ISO, _ANY_ISO_IN_FULL)
+def _iso_in_full(token: str) -> str:
+    with_gaps = _rewritten(token, _ANY_ISO, _ANY_ISO_IN_FULL)
     filled = f"regexp_replace({with_gaps}, r'{_OMITTED_NUMBER}', '00')"
-    return f"if({text} RLIKE r'{_FULL_ISO}', {text}, {filled})"
+    return f"""if({token} RLIKE r'{_FULL_ISO}', replace({token}, '"', ''), {filled})"""
+
+
+def _rewritten(token: str, pattern: str, replacement: str) -> str:
+    # The second branch swallows any other token and leaves the groups empty, which no cast accepts.
+    return rf"regexp_replace({token}, r'(?s){_whole_string(pattern)}|\A.*+', r'{replacement}')"
 
 
-def _rewritten(text: str, pattern: str, replacement: str) -> str:
-    # The second branch swallows all other text and leaves the groups empty, which no cast accepts.
-    whole_text = rf"(?s)\A(?:{_SPACE}{pattern}{_SPACE}\z|.*+)"
-    return f"regexp_replace({text}, r'{whole_text}', r'{replacement}')"
+def _whole_string(pattern: str) -> str:
+    return rf'\A"{_SPACE}{pattern}{_SPACE}"\z'

@@ -1,7 +1,7 @@
 """Checks and conversions of single fields.
 
-Each takes the `<field>_kind` and `<field>_text` columns of `decoding.project_fields` and adds the
-typed value and `<field>_error`. The error is null, or one of:
+Each takes a `<field>_token` column of `decoding.project_fields` and adds the typed value and
+`<field>_error`. The error is null, or one of:
 
 - `missing`: a required field is absent or null;
 - `type`: the JSON type cannot hold the field;
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions import json_values, text_formats
+from pulselake.functions.json_values import is_missing, is_string, string_value
 from pulselake.schemas import EVENT_TYPES, SERVICES
 
 REQUIRED_FIELDS = ("event_id", "timestamp", "event_type", "user_id")
@@ -27,108 +28,106 @@ def check_required(fields: DataFrame, names: Sequence[str] = REQUIRED_FIELDS) ->
     """Add the named fields, each of which must be a JSON string. Empty text passes."""
     return fields.selectExpr(
         "*",
-        *(f"{_string(name)} AS `{name}`" for name in names),
-        *(f"{_required_string_error(name)} AS {name}_error" for name in names),
+        *(f"{string_value(f'{name}_token')} AS `{name}`" for name in names),
+        *(f"{_required_string_error(f'{name}_token')} AS {name}_error" for name in names),
     )
 
 
 def check_service(fields: DataFrame, services: Sequence[str] = SERVICES) -> DataFrame:
     """Add `service`, which is optional but must otherwise be exactly one of `services`."""
-    return _with_name(fields, "service", services).selectExpr(
-        "*", "if(service IS NULL AND service_text IS NOT NULL, 'enum', NULL) AS service_error"
-    )
+    error = f"if(service IS NOT NULL OR {is_missing('service_token')}, NULL, 'enum')"
+    return _with_name(fields, "service", services).selectExpr("*", f"{error} AS service_error")
 
 
 def check_event_type(fields: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Add `event_type`, which is required and must be exactly one of `event_types`."""
-    error = _required_string_error("event_type", "if(event_type IS NULL, 'enum', NULL)")
+    error = _required_string_error("event_type_token", "if(event_type IS NULL, 'enum', NULL)")
     named = _with_name(fields, "event_type", event_types)
     return named.selectExpr("*", f"{error} AS event_type_error")
 
 
 def normalize_timestamps(fields: DataFrame) -> DataFrame:
     """Add `event_ts` from ISO 8601 or day-first text. Offsets are converted; none means UTC."""
-    parsed = text_formats.iso_or_day_first_timestamp("timestamp_text")
-    error = _required_string_error("timestamp", "if(event_ts IS NULL, 'format', NULL)")
-    return fields.selectExpr(
-        "*",
-        f"if(timestamp_kind = 'STRING', {parsed}, NULL) AS parsed",
-        f"{text_formats.within_calendar('parsed')} AS event_ts",
-        f"{error} AS timestamp_error",
-    ).drop("parsed")
+    parsed = text_formats.iso_or_day_first_timestamp("timestamp_token")
+    checked = text_formats.within_calendar("parsed")
+    error = _required_string_error("timestamp_token", f"if({checked} IS NULL, 'format', NULL)")
+    return fields.selectExpr("*", f"{parsed} AS parsed").selectExpr(
+        "* EXCEPT (parsed)", f"{checked} AS event_ts", f"{error} AS timestamp_error"
+    )
 
 
 def normalize_latency(fields: DataFrame) -> DataFrame:
     """Add `latency_ms` from a whole number or text like `150ms`. Blank text means no latency."""
-    absent = f"latency_ms_text IS NULL OR {text_formats.is_blank('latency_ms_text')}"
-    error = _integer_error("latency_ms", "whole_digits")
-    return fields.selectExpr(
-        "*",
-        *_digit_columns("latency_ms", unit="ms"),
-        "if(contains(digits, '.'), NULL, digits) AS whole_digits",
-        "try_cast(whole_digits AS bigint) AS latency_ms",
-        f"if(latency_ms IS NOT NULL OR {absent}, NULL, {error}) AS latency_ms_error",
-    ).drop("literal_parts", "digits", "whole_digits")
+    token = "latency_ms_token"
+    error = f"""CASE
+        WHEN latency_ms IS NOT NULL OR {is_missing(token)} OR {text_formats.is_blank(token)} THEN NULL
+        WHEN digits IS NULL THEN 'type'
+        WHEN digits = '' OR endswith(digits, '.') THEN 'format'
+        ELSE 'range'
+    END"""
+    return (
+        _with_digits(fields, token, unit="ms")
+        .selectExpr("*", "try_cast(digits AS bigint) AS latency_ms")
+        .selectExpr("* EXCEPT (digits)", f"{error} AS latency_ms_error")
+    )
 
 
 def normalize_status(fields: DataFrame) -> DataFrame:
     """Add `status_code`, from 100 to 599. A number is cut toward zero; text must be an integer."""
-    fine = "status_code IS NOT NULL OR status_code_text IS NULL"
-    return fields.selectExpr(
-        "*",
-        *_digit_columns("status_code"),
-        "try_cast(substring_index(digits, '.', 1) AS bigint) AS whole",
-        "if(whole >= 100 AND whole <= 599, whole, NULL) AS status_code",
-        f"if({fine}, NULL, {_integer_error('status_code', 'digits')}) AS status_code_error",
-    ).drop("literal_parts", "digits", "whole")
+    token = "status_code_token"
+    in_range = "whole >= 100 AND whole <= 599"
+    error = f"""CASE
+        WHEN {in_range} OR {is_missing(token)} THEN NULL
+        WHEN digits IS NULL THEN 'type'
+        WHEN digits = '' THEN 'format'
+        ELSE 'range'
+    END"""
+    return (
+        _with_digits(fields, token)
+        .selectExpr("*", "try_cast(replace(digits, '.', '') AS bigint) AS whole")
+        .selectExpr(
+            "* EXCEPT (digits, whole)",
+            f"if({in_range}, whole, NULL) AS status_code",
+            f"{error} AS status_code_error",
+        )
+    )
 
 
 def check_lineage(fields: DataFrame) -> DataFrame:
     """Add the `processed_at` and `processed_by` of a line. They may be absent, but not null."""
-    parsed = text_formats.iso_timestamp("processed_at_text")
-    unreadable = "processed_at_kind IS NOT NULL AND processed_at IS NULL"
-    return fields.selectExpr(
-        "*",
-        f"if(processed_at_kind = 'STRING', {parsed}, NULL) AS parsed",
-        f"{text_formats.within_calendar('parsed')} AS processed_at",
-        f"if({unreadable}, 'format', NULL) AS processed_at_error",
-        f"{_string('processed_by')} AS processed_by",
-        "if(processed_by_kind <> 'STRING', 'type', NULL) AS processed_by_error",
-    ).drop("parsed")
-
-
-def _string(field: str) -> str:
-    return f"if({field}_kind = 'STRING', {field}_text, NULL)"
+    at, by = "processed_at_token", "processed_by_token"
+    parsed = f"if({at} = '', NULL, {text_formats.iso_timestamp(at)})"
+    checked = text_formats.within_calendar("parsed")
+    return fields.selectExpr("*", f"{parsed} AS parsed").selectExpr(
+        "* EXCEPT (parsed)",
+        f"{checked} AS processed_at",
+        f"if({at} = '' OR {checked} IS NOT NULL, NULL, 'format') AS processed_at_error",
+        f"{string_value(by)} AS processed_by",
+        f"if({by} = '' OR {is_string(by)}, NULL, 'type') AS processed_by_error",
+    )
 
 
-def _required_string_error(field: str, otherwise: str = "NULL") -> str:
-    return f"if({field}_text IS NULL, 'missing', if({field}_kind <> 'STRING', 'type', {otherwise}))"
+def _required_string_error(token: str, of_string: str = "NULL") -> str:
+    return f"if({is_string(token)}, {of_string}, if({is_missing(token)}, 'missing', 'type'))"
 
 
 def _with_name(fields: DataFrame, field: str, accepted: Sequence[str]) -> DataFrame:
-    text = F.expr(_string(field))
-    return fields.withColumn(field, F.when(text.isin(*accepted), text))
-
-
-def _digit_columns(field: str, unit: str = "") -> tuple[str, str]:
-    """Columns that lead to `digits`: the field's number, with a point only if it has a fraction."""
-    kind, text = f"{field}_kind", f"{field}_text"
-    parts = json_values.mantissa_and_exponent(json_values.number_literal("raw", field))
-    return (
-        f"if({kind} = 'DOUBLE', {parts}, NULL) AS literal_parts",
-        f"""CASE
-            WHEN {kind} = 'BIGINT' OR startswith({kind}, 'DECIMAL') THEN {text}
-            WHEN {kind} = 'STRING' THEN {text_formats.integer_digits(text, unit)}
-            WHEN {kind} = 'BOOLEAN' THEN if({text} = 'true', '1', '0')
-            WHEN {kind} = 'DOUBLE' THEN {json_values.whole_part("literal_parts")}
-        END AS digits""",
-    )
-
-
-def _integer_error(field: str, digits: str) -> str:
-    """Why a field that is present gave no acceptable integer."""
-    return f"""CASE
-        WHEN {field}_kind RLIKE '^(ARRAY|OBJECT)' THEN 'type'
-        WHEN {digits} <> '' THEN 'range'
-        ELSE 'format'
+    names = sorted(set(accepted))
+    by_token = F.create_map(*(F.lit(text) for name in names for text in (f'"{name}"', name)))
+    return fields.withColumn(field, F.try_element_at(by_token, f"{field}_token"))
+
+
+def _with_digits(fields: DataFrame, token: str, unit: str = "") -> DataFrame:
+    """Add `digits`: the whole part of a value, followed by a point if it has a fraction.
+
+    They are empty for text that is no integer, and null for a type that holds no number.
+    """
+    digits = f"""CASE
+        WHEN {is_string(token)} THEN {text_formats.integer_digits(token, unit)}
+        WHEN parts IS NOT NULL THEN {json_values.whole_digits("parts")}
+        WHEN {json_values.is_number(token)} THEN {token}
+        WHEN {token} = 'true' THEN '1'
+        WHEN {token} = 'false' THEN '0'
     END"""
+    with_parts = fields.selectExpr("*", f"{json_values.decimal_parts(token)} AS parts")
+    return with_parts.selectExpr("* EXCEPT (parts)", f"{digits} AS digits")

@@ -29,43 +29,50 @@ def decode_records(lines: DataFrame) -> DataFrame:
     `outcome` is `object`, `not_object` for any other single JSON value, or `malformed`. Of a
     repeated key the last value counts.
     """
-    return fence(_with_record(lines, "map<string, variant>"))
+    return fence(_with_record(lines, "raw"))
 
 
 def project_fields(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add `outcome`, and for each field `<field>_kind` and `<field>_text`.
+    """Add `outcome`, and each field's value as `<field>_token`; see `json_values` for tokens.
 
-    The kind is the value's `schema_of_variant`, such as `STRING`, or `VOID` for an explicit null.
-    It is null where the key is absent; the text is null in both cases. Unknown keys are ignored.
-    The field `timestamp` is read from the key `event_ts` only if its own key is absent.
+    Unknown keys are ignored. The field `timestamp` is read from the key `event_ts` only if its own
+    key is absent. A line that is no object has no fields.
     """
-    keys = list(fields)
-    values = {field: f"record.`{field}`" for field in fields}
+    keys = [*fields, "event_ts"] if "timestamp" in fields else list(fields)
+    tokens = {key: f"get(tokens, {position})" for position, key in enumerate(keys, start=1)}
     if "timestamp" in fields:
-        keys.append("event_ts")
-        values["timestamp"] = "coalesce(record.`timestamp`, record.event_ts)"
-    members = ", ".join(f"`{key}`: variant" for key in keys)
-    return fence(
-        _with_record(lines, f"struct<{members}>").selectExpr(
-            "* EXCEPT (record)",
-            *(f"schema_of_variant({value}) AS {field}_kind" for field, value in values.items()),
-            *(f"CAST({value} AS string) AS {field}_text" for field, value in values.items()),
+        tokens["timestamp"] = "if({timestamp} = '', {event_ts}, {timestamp})".format(**tokens)
+    key_list = ", ".join(f"'{key}'" for key in keys)
+    token_of_key = json_values.variant_token("record", "key", "raw")
+    attempted = lines.selectExpr("*", f"{json_values.flat_tokens('raw', keys)} AS flat")
+    unread = attempted.selectExpr("*", "if(get(flat, 0) = '{', NULL, coalesce(raw, '')) AS unread")
+    return (
+        _with_record(unread, "unread")
+        .selectExpr(
+            *lines.columns,
+            "if(unread IS NULL, 'object', outcome) AS outcome",
+            f"""if(unread IS NULL, flat, transform(array(NULL, {key_list}), key -> {token_of_key}))
+                AS tokens""",
         )
+        .selectExpr("* EXCEPT (tokens)", *(f"{tokens[field]} AS {field}_token" for field in fields))
     )
 
 
 def object_fields(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """`project_fields` for only the lines that are JSON objects."""
-    return project_fields(lines, fields).where("outcome = 'object'")
+    return fence(project_fields(lines, fields)).where("outcome = 'object'")
 
 
-def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
+def _with_record(lines: DataFrame, text: str) -> DataFrame:
     # The variant parser has no option for repeated keys; it takes this session setting.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return lines.selectExpr(
-        "*",
-        f"{json_values.parse_framed('raw')} AS framed",
-        f"{json_values.holds_one_value('framed', 'raw')} AS well_formed",
-        f"if(well_formed, try_variant_get(framed, '$[0]', '{record_type}'), NULL) AS record",
-        "if(well_formed, if(record IS NULL, 'not_object', 'object'), 'malformed') AS outcome",
-    ).drop("framed", "well_formed")
+    value = f"if({json_values.holds_one_value('framed', text)}, variant_get(framed, '$[0]'), NULL)"
+    return (
+        lines.selectExpr("*", f"{json_values.parse_framed(text)} AS framed")
+        .selectExpr("* EXCEPT (framed)", f"{value} AS parsed")
+        .selectExpr("*", "try_cast(parsed AS map<string, variant>) AS record")
+        .selectExpr(
+            "* EXCEPT (parsed)",
+            "if(parsed IS NULL, 'malformed', if(record IS NULL, 'not_object', 'object')) AS outcome",
+        )
+    )

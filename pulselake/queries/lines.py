@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.json_values import json_type
+from pulselake.functions.json_values import token_type
 from pulselake.functions.measures import is_error
 from pulselake.operators import cleaning, decoding, lineage
 from pulselake.operators.validation import is_valid, judge_lines, rejected_lines, valid_events
@@ -26,7 +26,7 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type under which each object sends each known field; null if it is absent."""
-    types = (f"{json_type(f'{field}_kind')} AS {field}_type" for field in decoding.FIELDS)
+    types = (f"{token_type(f'{field}_token')} AS {field}_type" for field in decoding.FIELDS)
     return _fields(spark, data_dir, decoding.FIELDS).selectExpr("line_id", *types)
 
 

@@ -25,7 +25,7 @@ ACCEPTED = [
     (record(service=None), "service", None),
     (record(service=ABSENT, Service="x", context={"service": "x"}), "service", None),
     (record_ending_in('"service": "search"'), "service", "search"),
-    (record_ending_in(r'"service": "search"'), "service", "search"),
+    (record_ending_in(r'"servic\u0065": "se\u0061rch"'), "service", "search"),
     (record_ending_in('"extra": {"a": 1, "a": 2}'), "event_id", "evt-1"),
     (record_ending_in('"extra": ' + "9" * 3000), "latency_ms", 100),
     (record(extra="x" * 200_000), "event_id", "evt-1"),
