@@ -172,7 +172,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 
@@ -226,7 +227,7 @@ def _parser() -> ArgumentParser:
 def _path_option(flag: str, variable: str, meaning: str) -> ArgumentParser:
     option = ArgumentParser(add_help=False)
     preset = os.environ.get(variable)
-    option.add_argument(flag, default=preset, required=not preset, help=f"{meaning}; or ${variable}")
+    option.add_argument(flag, default=preset, required=not preset, help=f"{meaning} (${variable})")
     return option
 
 
@@ -236,5 +237,5 @@ def _add_stream_options(stream: ArgumentParser) -> None:
     stream.add_argument("--parquet", action="store_true", help="lines come as Parquet, not JSONL")
     stream.add_argument("--max-files", type=int, help="the most files in one batch")
     pace = stream.add_mutually_exclusive_group()
-    pace.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this interval")
+    pace.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
     pace.add_argument("--drain", action="store_true", help="the feed has ended: close all windows")

@@ -119,5 +119,7 @@ def whole_digits(parts: str) -> str:
     """
     sign, whole, fraction, exponent = (f"get({parts}, {index})" for index in range(4))
     digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
-    point = f"int(greatest(0D, least(length({whole}) + double({exponent}), length({digits}) + 20D)))"
-    return f"concat({sign}, '0', rpad({digits}, {point}, '0'), if(length({digits}) > {point}, '.', ''))"
+    moved = f"length({whole}) + double({exponent})"
+    point = f"int(greatest(0D, least({moved}, length({digits}) + 20D)))"
+    left_over = f"if(length({digits}) > {point}, '.', '')"
+    return f"concat({sign}, '0', rpad({digits}, {point}, '0'), {left_over})"

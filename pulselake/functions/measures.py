@@ -22,6 +22,11 @@ def ratio(numerator: str, denominator: str) -> Column:
     return F.expr(f"try_divide(double({numerator}), {denominator})")
 
 
+def exact_sum(column: str) -> str:
+    """SQL for the sum of a 64-bit column in 38 digits, where it neither wraps nor rounds."""
+    return f"sum(CAST({column} AS decimal(38,0)))"
+
+
 def checked_bigint(total: str) -> Column:
     """A wide total as a 64-bit integer. One that does not fit fails the job, in any SQL mode."""
     return F.expr(f"coalesce(try_cast({total} AS bigint), raise_error('{total} exceeds 64 bits'))")
@@ -52,7 +57,7 @@ def state_of_events() -> list[Column]:
     """Aggregates that turn events into additive state. A missing latency adds nothing."""
     return [
         F.expr("count(*) AS request_count"),
-        F.expr("coalesce(sum(CAST(latency_ms AS decimal(38,0))), 0) AS latency_sum"),
+        F.expr(f"coalesce({exact_sum('latency_ms')}, 0) AS latency_sum"),
         F.count_if(is_error()).alias("error_count"),
     ]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.measures import is_error
 from pulselake.functions.times import DAY, instant, micros
 from pulselake.schemas import FINISHED_TYPES
-from pulselake.sources.scratch import materialize
+from pulselake.sources.scratch import lookup_table
 
 # The wider group's estimate counts as much as this many rows of a group's own.
 _PRIOR_ROWS = 5
@@ -54,14 +54,14 @@ class NestedMeans:
                 F.expr(f"{len(features)} - bit_count(grouping_id()) AS depth"),
             )
         )
-        return cls(features, materialize(groups, "nested-means"))
+        return cls(features, lookup_table(groups, "nested-means"))
 
     def with_estimate(self, rows: DataFrame, untrained: float) -> DataFrame:
         """Add `estimate`. It is `untrained` only if the model has seen no row at all."""
         overall = self.groups.where("depth = 0").selectExpr("try_divide(total, weight)").scalar()
         scored = _with_features(rows, self.features)
         scored = scored.withColumn("estimate", F.coalesce(overall, F.lit(untrained)))
-        refined = f"coalesce((total + {_PRIOR_ROWS} * estimate) / (weight + {_PRIOR_ROWS}), estimate)"
+        refined = f"nvl((total + {_PRIOR_ROWS} * estimate) / (weight + {_PRIOR_ROWS}), estimate)"
         for depth in range(1, len(self.features) + 1):
             keys = list(self.features)[:depth]
             level = self.groups.where(f"depth = {depth}").select(*keys, "weight", "total")
@@ -80,7 +80,9 @@ def predict_request_errors(events: DataFrame, train_before: datetime) -> DataFra
     """
     has_status = F.isnotnull("status_code")
     training = has_status & (F.col("event_ts") < instant(train_before))
-    model = NestedMeans.fit(events.where(training), ERROR_FEATURES, is_error().cast("int"), F.lit(1))
+    model = NestedMeans.fit(
+        events.where(training), ERROR_FEATURES, target=is_error().cast("int"), weight=F.lit(1)
+    )
     return model.with_estimate(events.where(~training), untrained=0.5).select(
         "event_id",
         F.when(has_status, is_error()).alias("is_error"),

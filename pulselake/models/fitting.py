@@ -46,7 +46,8 @@ def summarizer(values: Sequence[int], weights: Sequence[int]) -> Summarize:
         start, stop = bisect_left(values, low), bisect_right(values, high)
         if start >= stop:
             return None
-        return Summary(*(sums[stop] - sums[start] for sums in prefixes), values[start], values[stop - 1])
+        totals = (sums[stop] - sums[start] for sums in prefixes)
+        return Summary(*totals, values[start], values[stop - 1])
 
     return lambda ranges: [summary(*bounds) for bounds in ranges]
 
@@ -119,15 +120,15 @@ def _extents(clusters: Sequence[Summary | None]) -> list[Range | None]:
 def _lower_percentiles(summarize: Summarize, percents: Sequence[int]) -> list[int]:
     """For each percent, the least value with that share at or below it, by joint bisection."""
     (everything,) = summarize([(SMALLEST, LARGEST)])
-    brackets = [(everything.least, everything.greatest)] * len(percents)
-    while any(low < high for low, high in brackets):
-        middles = [(low + high) // 2 for low, high in brackets]
-        parts = summarize([(SMALLEST, middle) for middle in middles])
-        brackets = [
-            (low, part.greatest) if 100 * part.size >= percent * everything.size else (middle + 1, high)
-            for (low, high), middle, part, percent in zip(brackets, middles, parts, percents, strict=True)
-        ]
-    return [high for _, high in brackets]
+    lows, highs = [everything.least] * len(percents), [everything.greatest] * len(percents)
+    while lows != highs:
+        middles = [(low + high) // 2 for low, high in zip(lows, highs, strict=True)]
+        for index, part in enumerate(summarize([(SMALLEST, middle) for middle in middles])):
+            if 100 * part.size >= percents[index] * everything.size:
+                highs[index] = part.greatest
+            else:
+                lows[index] = middles[index] + 1
+    return highs
 
 
 def _nearest_ranges(centres: Sequence[float]) -> list[Range]:

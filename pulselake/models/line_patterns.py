@@ -54,7 +54,7 @@ def cluster_rejected_lines(
         F.expr(f"greatest(sum(line_count) * {min_share}D, {min_lines}) AS support")
     )
     shapes = shapes.withColumn("tokens", F.regexp_extract_all("template", F.lit(_TOKEN), 0))
-    # A reason has at most 1 / min_share times as many frequent tokens as its average line has tokens.
+    # A reason's frequent tokens number at most those of its average line, over min_share.
     vocabulary = (
         shapes.selectExpr("reason", "line_count", "explode(array_distinct(tokens)) AS token")
         .groupBy("reason", "token")

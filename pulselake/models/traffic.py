@@ -14,7 +14,6 @@ from pulselake.functions.times import (
     DAY,
     HOUR,
     MINUTE,
-    floor_time,
     instant,
     micros,
     midnight,
@@ -23,7 +22,7 @@ from pulselake.functions.times import (
     period_start,
     utc_date,
 )
-from pulselake.operators.metrics import BUCKET, minute_grid, with_known_service
+from pulselake.operators.metrics import BUCKET, with_known_service
 
 # At this many expected requests, a service's own hour counts as much as the pattern of all.
 _TRUSTED_REQUESTS = 500
@@ -46,7 +45,9 @@ def forecast_request_volume(events: DataFrame, day: date) -> DataFrame:
         with_known_service(events)
         .where(F.col("event_ts") < instant(midnight(day) + DAY))
         .groupBy(
-            "service", utc_date("event_ts").alias("day"), part_of("event_ts", HOUR, DAY).alias("hour")
+            "service",
+            utc_date("event_ts").alias("day"),
+            part_of("event_ts", HOUR, DAY).alias("hour"),
         )
         .agg(F.expr("count(*) AS requests"))
     )
@@ -64,7 +65,8 @@ def forecast_request_volume(events: DataFrame, day: date) -> DataFrame:
     forecast = typical.selectExpr(
         "*",
         """coalesce(try_divide(
-            sum(own) OVER (PARTITION BY service) * sum(own) OVER (PARTITION BY hour), sum(own) OVER ()
+            sum(own) OVER (PARTITION BY service) * sum(own) OVER (PARTITION BY hour),
+            sum(own) OVER ()
         ), 0) AS shared""",
     )
     trust = f"shared / (shared + {_TRUSTED_REQUESTS})"
@@ -87,7 +89,7 @@ def detect_anomalous_minutes(events: DataFrame, threshold: float = 4.0) -> DataF
     log_latency = "if(latency_ms >= 0, log1p(latency_ms), NULL)"
     observed = (
         with_known_service(events)
-        .groupBy("service", floor_time("event_ts", MINUTE).alias("bucket_start"))
+        .groupBy("service", period_number("event_ts", MINUTE).alias("minute"))
         .agg(
             F.expr("count(*) AS request_count"),
             F.count_if(is_error()).alias("errors"),
@@ -96,15 +98,34 @@ def detect_anomalous_minutes(events: DataFrame, threshold: float = 4.0) -> DataF
             F.expr(f"sum(pow({log_latency}, 2)) AS log_squares"),
         )
     )
-    minutes = minute_grid(events).join(observed, list(BUCKET), "left").fillna(0)
     usual_score = F.median(F.abs("score")).over(Window.partitionBy("service", "signal"))
     return (
-        _signal_scores(_with_normal_levels(minutes))
+        _signal_scores(_with_normal_levels(_with_empty_minutes(observed)))
         .withColumn("score", F.col("score") / F.greatest(F.lit(1), usual_score * _MAD_TO_STDDEV))
         .where(f"score > {threshold} OR (score < -{threshold} AND signal <> 'error_rate')")
     )
 
 
+def _with_empty_minutes(observed: DataFrame) -> DataFrame:
+    """Follow each minute with zeros until its service is heard again, or the data ends.
+
+    Only the first day of a silence is filled. After that the service counts as switched off, so
+    that one event with a stray date cannot make silence the norm.
+    """
+    totals = [name for name in observed.columns if name not in ("service", "minute")]
+    heard_again = "lead(minute) OVER (PARTITION BY service ORDER BY minute)"
+    end = f"least(coalesce({heard_again} - 1, max(minute) OVER ()), minute + {DAY // MINUTE})"
+    return (
+        observed.selectExpr("*", f"{end} AS last")
+        .selectExpr("*", "explode(sequence(minute, last)) AS filled")
+        .select(
+            "service",
+            period_start("filled", MINUTE).alias("bucket_start"),
+            *(F.expr(f"if(filled = minute, {name}, 0) AS {name}") for name in totals),
+        )
+    )
+
+
 def _with_normal_levels(minutes: DataFrame) -> DataFrame:
     """Add the medians, over all days, of the levels in the minute's hour of the day."""
 
@@ -112,10 +133,11 @@ def _with_normal_levels(minutes: DataFrame) -> DataFrame:
         hour = "OVER (PARTITION BY service, hour_of_day, hour)"
         return f"try_divide(sum({total}) {hour}, sum({unit}) {hour})"
 
+    mean_log = per("log_sum", "measured")
     levels = {
         "normal_count": per("request_count", "1"),
-        "normal_log": per("log_sum", "measured"),
-        "normal_variance": f"{per('log_squares', 'measured')} - pow({per('log_sum', 'measured')}, 2)",
+        "normal_log": mean_log,
+        "normal_variance": f"{per('log_squares', 'measured')} - pow({mean_log}, 2)",
         # Half an error in one more request per hour keeps the rate away from 0 and from 1.
         "normal_rate": per("errors + 0.5D / 60", "request_count + 1D / 60"),
     }
@@ -134,7 +156,8 @@ def _signal_scores(minutes: DataFrame) -> DataFrame:
     error_rate = "try_divide(errors, request_count)"
     variance = f"greatest(normal_variance, {_MIN_LATENCY_SPREAD**2})"
     # Counts are scored by the root of their Poisson or binomial deviance, which suits small ones.
-    traffic_deviance = f"{_surprise('request_count', 'normal_count')} - request_count + normal_count"
+    excess = "(request_count - normal_count)"
+    traffic_deviance = f"{_surprise('request_count', 'normal_count')} - {excess}"
     error_deviance = " + ".join(
         [
             _surprise("errors", "request_count * normal_rate"),
@@ -146,7 +169,7 @@ def _signal_scores(minutes: DataFrame) -> DataFrame:
         "request_count",
         f"""stack(3,
             'traffic', double(request_count), normal_count,
-            sign(request_count - normal_count) * sqrt(2 * abs({traffic_deviance})),
+            sign({excess}) * sqrt(2 * abs({traffic_deviance})),
             'latency', expm1({mean_log}), expm1(normal_log),
             ({mean_log} - normal_log) * sqrt(measured / {variance}),
             'error_rate', {error_rate}, normal_rate,
@@ -156,5 +179,5 @@ def _signal_scores(minutes: DataFrame) -> DataFrame:
 
 
 def _surprise(count: str, expected: str) -> str:
-    """The term count * ln(count / expected) of a deviance. Nothing is expected under once an hour."""
+    """The term count * ln(count / expected) of a deviance; at least one an hour is expected."""
     return f"if({count} = 0, 0, {count} * ln({count} / greatest({expected}, 1D / 60)))"

@@ -60,7 +60,8 @@ def normalize_latency(fields: DataFrame) -> DataFrame:
     """Add `latency_ms` from a whole number or text like `150ms`. Blank text means no latency."""
     token = "latency_ms_token"
     error = f"""CASE
-        WHEN latency_ms IS NOT NULL OR {is_missing(token)} OR {text_formats.is_blank(token)} THEN NULL
+        WHEN latency_ms IS NOT NULL THEN NULL
+        WHEN {is_missing(token)} OR {text_formats.is_blank(token)} THEN NULL
         WHEN digits IS NULL THEN 'type'
         WHEN digits = '' OR endswith(digits, '.') THEN 'format'
         ELSE 'range'

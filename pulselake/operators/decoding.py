@@ -73,6 +73,6 @@ def _with_record(lines: DataFrame, text: str) -> DataFrame:
         .selectExpr("*", "try_cast(parsed AS map<string, variant>) AS record")
         .selectExpr(
             "* EXCEPT (parsed)",
-            "if(parsed IS NULL, 'malformed', if(record IS NULL, 'not_object', 'object')) AS outcome",
+            "nvl2(parsed, nvl2(record, 'object', 'not_object'), 'malformed') AS outcome",
         )
     )

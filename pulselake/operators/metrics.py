@@ -43,7 +43,7 @@ def with_error_flag(events: DataFrame) -> DataFrame:
 
 
 def with_minute_bucket(rows: DataFrame, ts: str = "event_ts") -> DataFrame:
-    """Add the stored form of the minute of `ts`: `event_date` text, `event_hour`, `event_minute`."""
+    """Add the minute of `ts` as it is stored: `event_date` text, `event_hour`, `event_minute`."""
     return rows.withColumns(
         {
             "event_date": utc_date(ts).cast("string"),
@@ -60,7 +60,7 @@ def with_bucket_start(metrics: DataFrame) -> DataFrame:
 
 
 def bucket_state(events: DataFrame, step: timedelta = MINUTE, by: Sequence[str] = ()) -> DataFrame:
-    """Additive state per service, `bucket_start` and the columns `by`. Empty buckets have no row."""
+    """Additive state per service, `bucket_start` and columns `by`. Empty buckets have no row."""
     return (
         with_known_service(events)
         .groupBy(*by, "service", floor_time("event_ts", step).alias("bucket_start"))

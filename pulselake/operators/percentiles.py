@@ -1,6 +1,6 @@
 """Exact percentiles that never gather a group's values in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -11,43 +11,60 @@ _BLOCK_BITS = 20
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    as_lookup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per group with a non-null integer `value`, and one column per named fraction.
 
-    Percentile p lies at position p*(n-1) of the n sorted values, interpolated linearly. The values
-    are counted, the counts are added up by blocks of neighbouring values, and only the blocks that
-    hold a wanted position are sorted. Rows with a null key are left out.
+    Percentile p lies at position p*(n-1) of the n sorted values, interpolated linearly. Values are
+    counted by blocks of neighbours, and only the blocks that hold a wanted position are sorted.
+    Rows with a null key are left out.
+
+    Values that repeat are best read once, into a histogram. For values that are mostly distinct,
+    pass `as_lookup` to store the wanted blocks; a second read then shuffles only their values.
     """
     block = [*keys, "block"]
-    # Stating every null check that the join would infer lets both of its sides share one shuffle.
-    histogram = (
-        rows.selectExpr(*keys, f"{value} AS value", f"shiftright({value}, {_BLOCK_BITS}) AS block")
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*block, "value")))
-        .groupBy(*block, "value")
-        .agg(F.expr("count(*) AS weight"))
-    )
     positions = {name: f"{Decimal(str(p)):f} * (total - 1)" for name, p in fractions.items()}
-    ranks = [f"{to}({position})" for position in positions.values() for to in ("floor", "ceil")]
-
-    group = Window.partitionBy(*keys)
-    wanted_blocks = (
-        histogram.groupBy(block)
-        .agg(F.expr("sum(weight) AS weight"))
-        .withColumn("total", F.sum("weight").over(group))
-        .withColumn("through", F.sum("weight").over(group.orderBy("block")))
-        .where(" OR ".join(map(_holds, ranks)))
-        .selectExpr(*block, "total", "through - weight AS below")
-    )
+    # Stating every null check that the join would infer lets both of its sides share one shuffle.
+    values = rows.selectExpr(
+        *keys, f"{value} AS value", f"shiftright({value}, {_BLOCK_BITS}) AS block", "1L AS weight"
+    ).where(" AND ".join(f"{name} IS NOT NULL" for name in (*block, "value")))
+    if as_lookup:
+        wanted = as_lookup(_wanted_blocks(values, keys, positions.values()))
+        candidates = _histogram(values.join(wanted, block))
+    else:
+        histogram = _histogram(values)
+        candidates = histogram.join(_wanted_blocks(histogram, keys, positions.values()), block)
     through_in_block = F.sum("weight").over(Window.partitionBy(block).orderBy("value"))
     return (
-        histogram.join(wanted_blocks, block)
-        .withColumn("through", F.col("below") + through_in_block)
+        candidates.withColumn("through", F.col("below") + through_in_block)
         .groupBy(*keys)
         .agg(*(F.expr(f"{_interpolated(at)} AS {name}") for name, at in positions.items()))
     )
 
 
+def _histogram(rows: DataFrame) -> DataFrame:
+    """Merge the rows that differ only in their `weight`."""
+    others = [name for name in rows.columns if name != "weight"]
+    return rows.groupBy(others).agg(F.expr("sum(weight) AS weight"))
+
+
+def _wanted_blocks(values: DataFrame, keys: Sequence[str], positions: Iterable[str]) -> DataFrame:
+    """The blocks around each position, with their group's `total` and the count `below` them."""
+    ranks = [f"{to}({position})" for position in positions for to in ("floor", "ceil")]
+    group = Window.partitionBy(*keys)
+    weight = F.sum("weight")
+    return (
+        _histogram(values.drop("value"))
+        .withColumns({"total": weight.over(group), "through": weight.over(group.orderBy("block"))})
+        .where(" OR ".join(map(_holds, ranks)))
+        .selectExpr(*keys, "block", "total", "through - weight AS below")
+    )
+
+
 def _holds(rank: str) -> str:
     """Whether a row that stands for `weight` values, the last at count `through`, has this rank."""
     return f"({rank} >= through - weight AND {rank} < through)"

@@ -21,7 +21,8 @@ def totals_before(
     Time is cut into blocks. The total before each block comes from the short series of block
     totals, and opens that block as one more row. Each block then runs on its own.
     """
-    block = [*keys, "block"]
+    # Spark sorts fastest when the first column tells most rows apart.
+    block = ["block", *keys]
     in_blocks = f"shiftright(at, {_BLOCK_BITS}) AS block"
     aggregates = [F.expr(f"{function}({name}) AS {name}") for name, function in totals.items()]
 

@@ -69,7 +69,7 @@ def reconcile_versions(events_v1: DataFrame, current: DataFrame) -> DataFrame:
     return (
         winners(upgrade_v1(events_v1), "old")
         .join(winners(current, "new"), "event_id", "left")
-        .selectExpr("*", f"if(new IS NULL, array(), array_compact(array({unequal}))) AS differences")
+        .selectExpr("*", f"nvl2(new, array_compact(array({unequal})), array()) AS differences")
         .selectExpr(
             "event_id",
             "if(new IS NULL, 'only_v1', if(size(differences) > 0, 'different', 'same')) AS outcome",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pulselake.sources.journal import Journal, append_once
 from pulselake.sources.warehouse import Warehouse
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 
 def append_events(warehouse: Warehouse, load: DataFrame, load_id: str) -> bool:
@@ -26,21 +26,26 @@ def compact_history(
     dates: Collection[date] | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> list[date]:
-    """Rewrite fragmented dates into files near `target_bytes`, and return those dates.
+    """Rewrite dates into files near `target_bytes` that cover separate ranges of event time.
 
-    A date is fragmented if its bytes would fit into half as many files. Without `dates`, all dates
-    are considered. The new files of a date cover separate ranges of event time.
+    Without `dates` it takes the fragmented ones, whose bytes would fit into half as many files.
+    Returns the rewritten dates.
     """
     history = warehouse.event_history
     journal = Journal(warehouse, history)
-    file_counts = {
-        day: needed
-        for day, sizes in history.file_sizes().items()
-        if (dates is None or day in dates)
-        and 2 * (needed := math.ceil(sum(sizes) / target_bytes)) <= len(sizes)
-    }
-    if file_counts:
+    needed = {}
+    for day, sizes in history.file_sizes().items():
+        file_count = math.ceil(sum(sizes) / target_bytes)
+        if (2 * file_count <= len(sizes)) if dates is None else (day in dates):
+            needed[day] = file_count
+
+    def rewrite(days: list[date], file_count: int) -> None:
         with journal.change(f"compaction-{uuid4().hex}") as change:
-            rows = history.read(file_counts)
-            change.replace_dates(history, rows, file_counts, sum(file_counts.values()))
-    return sorted(file_counts)
+            change.replace_dates(history, history.read(days), days, file_count)
+
+    # Dates that fit one file share a job. Each larger date has its own, so a stop repeats little.
+    if small_days := [day for day, file_count in needed.items() if file_count == 1]:
+        rewrite(small_days, 1)
+    for day in sorted(needed.keys() - small_days):
+        rewrite([day], needed[day])
+    return sorted(needed)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.operators.lineage import Lineage, with_lineage
-from pulselake.operators.validation import is_valid, judge_lines
+from pulselake.operators.validation import is_valid, judge_lines, rejected_lines, valid_events
 from pulselake.schemas import SERVICES
+from pulselake.sources.journal import Change
+from pulselake.sources.warehouse import Warehouse
 
 
 def landing_rows(
@@ -20,3 +22,9 @@ def landing_rows(
     return with_lineage(judge_lines(lines, services), lineage).withColumns(
         {"run_no": F.lit(run_no), "raw": F.when(~is_valid(), F.col("raw"))}
     )
+
+
+def stage_landing(change: Change, warehouse: Warehouse, judged: DataFrame) -> None:
+    """Add to a change the appends that put each of the `landing_rows` into its table."""
+    change.append(warehouse.events_valid, valid_events(judged))
+    change.append(warehouse.events_invalid, rejected_lines(judged))

@@ -8,9 +8,9 @@ from pulselake.operators.dedup import deduplicate_events
 from pulselake.operators.versions import union_versions, with_column_defaults
 from pulselake.schemas import EVENTS, EXTENDED_EVENTS
 from pulselake.sources.tables import Table
+from pulselake.sources.warehouse import Warehouse
 
 LATEST_VIEW = "events_latest"
-MIGRATED_EVENTS = EVENTS | {"source_table": "string"}
 
 
 class IncompleteMigration(RuntimeError):
@@ -30,25 +30,22 @@ def publish_latest_view(versions: Mapping[str, DataFrame]) -> None:
     union_versions(versions).createOrReplaceTempView(LATEST_VIEW)
 
 
-def migrate_versions(versions: Mapping[str, DataFrame], target_path: str) -> DataFrame:
-    """Write the latest copy of every event in any version to a new table, and return that table.
+def migrate_versions(
+    warehouse: Warehouse, versions: Mapping[str, DataFrame], new_version: int
+) -> DataFrame:
+    """Write the latest copy of every event in any version to `events_v<new_version>`, and read it.
 
     The old tables are only read. `events_latest` moves to the new table once every id is found in
     it; otherwise the view stays as it was and `IncompleteMigration` is raised.
     """
+    target = warehouse.events_version(new_version)
+    if target.name in versions:
+        raise ValueError(f"{target.name} is one of the tables to migrate")
     sources = union_versions(versions)
-    target = Table(
-        sources.sparkSession,
-        target_path,
-        MIGRATED_EVENTS | {"event_date": "date"},
-        partition_by="event_date",
-        date_of="event_ts",
-        sort_by=("event_ts",),
-    )
     target.overwrite(deduplicate_events(sources, tie_breakers=["source_table"]))
-    migrated = target.read().select(*MIGRATED_EVENTS)
+    migrated = target.read().drop(target.partition_by)
     lost = sources.select("event_id").distinct().join(migrated, "event_id", "left_anti").count()
     if lost:
-        raise IncompleteMigration(f"{lost} event ids are missing from {target_path}")
+        raise IncompleteMigration(f"{lost} event ids are missing from {target.path}")
     migrated.select("source_table", *EVENTS).createOrReplaceTempView(LATEST_VIEW)
     return migrated

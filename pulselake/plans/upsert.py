@@ -1,7 +1,8 @@
 """Merging loads into the stored events, and keeping the stored metrics in step with them.
 
 A merge rewrites only the event dates that it touches: those of the load's rows, and those under
-which its ids are stored already. It never reads an earlier load.
+which its ids are stored already. Of the other dates it reads only ids and times, and of the stored
+rows only those with an id in the load compete. It never reads an earlier load.
 """
 
 from datetime import date
@@ -63,7 +64,10 @@ def stage_merge(
 ) -> tuple[set[date], DataFrame]:
     """Add the write of `upsert_events` to a change. Returns the rewritten dates and their rows."""
     table = warehouse.events
-    rivals = table.read().join(load.select("event_id").distinct(), "event_id")
-    dates = table.dates_of(load.select("event_ts").union(rivals.select("event_ts")))
-    merged = merge_events(table.read(dates), load, load_date)
-    return dates, change.replace_dates(table, merged, dates)
+    ids = table.read().select("event_id", "event_ts")
+    contested = change.lookup_table(ids.join(load.select("event_id").distinct(), "event_id"))
+    dates = table.dates_of(load.select("event_ts").union(contested.select("event_ts")))
+    stored = table.read(dates)
+    merged = merge_events(stored.join(contested, "event_id", "left_semi"), load, load_date)
+    unaffected = stored.join(contested, "event_id", "left_anti").drop(table.partition_by)
+    return dates, change.replace_dates(table, merged.unionByName(unaffected), dates)

@@ -130,7 +130,7 @@ def latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all table versions into one new table with the latest copy of each event."""
-    return migration.migrate_versions(_versions(spark, data_dir), scratch_path(spark, "events_v3"))
+    return migration.migrate_versions(new_warehouse(spark), _versions(spark, data_dir), 3)
 
 
 def reconcile_versions(spark: SparkSession, data_dir: str) -> DataFrame:

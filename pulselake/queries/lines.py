@@ -101,7 +101,8 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("service") == admitted)
         .selectExpr("line_id", "true AS recovered", *EVENT_FIELDS, "array() AS errors")
     )
-    remaining = warehouse.events_invalid.read().selectExpr("line_id", "false AS recovered", "errors")
+    quarantine = warehouse.events_invalid.read()
+    remaining = quarantine.selectExpr("line_id", "false AS recovered", "errors")
     return recovered.unionByName(remaining, allowMissingColumns=True)
 
 

@@ -32,7 +32,8 @@ def with_error_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_minute_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute bucket of each stored event."""
-    return metrics.with_minute_bucket(_stored_events(spark, data_dir)).select("event_id", *MINUTE_KEY)
+    bucketed = metrics.with_minute_bucket(_stored_events(spark, data_dir))
+    return bucketed.select("event_id", *MINUTE_KEY)
 
 
 def with_bucket_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def with_bucket_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request count, mean latency and error rate per service and minute, from the history."""
-    return metrics.minute_metrics(deduplicate_events(read_dataset(spark, data_dir, "event_history")))
+    history = read_dataset(spark, data_dir, "event_history")
+    return metrics.minute_metrics(deduplicate_events(history))
 
 
 def list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def partial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stored states of all daily loads, submit the first again, and return the metrics."""
+    """The metrics after merging the stored states of all daily loads, the first of them twice."""
     warehouse = new_warehouse(spark)
     metric_tables.store_partial_metrics(warehouse, _stored_events(spark, data_dir))
     loads = metric_tables.merge_metrics(warehouse)

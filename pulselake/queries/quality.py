@@ -74,6 +74,11 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.ingest_lag(_history(spark, data_dir))
 
 
+def producer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each producer's events took to arrive."""
+    return delivery.producer_lag(_judged(spark, data_dir, "producer", "received_at"))
+
+
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a stream would drop under delays from a minute to a day."""
     return delivery.watermark_loss(_history(spark, data_dir))

@@ -11,7 +11,7 @@ from pulselake.sources.datasets import read_dataset
 
 
 def worst_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three services with the highest error rate in the hour up to 15:00 on 28 February 2025."""
+    """The three services with the highest error rate from 14:00 to 15:00 on 28 February 2025."""
     return health.worst_services(_events(spark, data_dir), datetime(2025, 2, 28, 15))
 
 

@@ -68,7 +68,7 @@ def approx_hot_keys(
 
 
 def approx_dedup_state(history: DataFrame) -> DataFrame:
-    """Per hour of event time, the ids to remember for that hour, for 24 hours and since the start."""
+    """Per hour of event time, the ids to remember for that hour, for 24 hours and for all time."""
     hours = history.groupBy(period_number("event_ts", HOUR).alias("hour")).agg(
         F.expr("count(*) AS row_count"), distinct_sketch("event_id").alias("ids")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from pulselake.functions.times import (
 from pulselake.operators.metrics import with_known_service
 from pulselake.operators.percentiles import exact_percentiles
 from pulselake.operators.running import totals_before
-from pulselake.sources.scratch import materialize
+from pulselake.operators.validation import valid_events
+from pulselake.sources.scratch import lookup_table, materialize
 
 CANDIDATE_MINUTES = (1, 10, 60, 360, 1440)
 
@@ -54,31 +56,26 @@ def freshness(
             }
         )
         .selectExpr("*", "explode(sequence(tick, next_news - 1)) AS n")
-        .selectExpr(f"timestamp_micros({origin} + n * {width}) AS as_of", "service", "latest_event_ts")
+        .withColumn("as_of", F.expr(f"timestamp_micros({origin} + n * {width})"))
+        .select("as_of", "service", "latest_event_ts")
         .withColumn("lag_seconds", seconds_between("latest_event_ts", "as_of"))
     )
 
 
 def ingest_lag(history: DataFrame, late_after: timedelta = 10 * MINUTE) -> DataFrame:
     """Per hour of loading, how long rows took from `event_ts` to `processed_at`."""
-    lags = history.select(
-        floor_time("processed_at", HOUR).alias("hour_start"),
-        micros_between("event_ts", "processed_at").alias("lag"),
-    )
-    counts = lags.groupBy("hour_start").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(lag < 0) AS early_count"),
-        F.expr(f"count_if(lag > {micros(late_after)}) AS late_count"),
-        F.expr("max(lag) AS max"),
-    )
-    percentiles = exact_percentiles(lags, ["hour_start"], "lag", {"p50": 0.5, "p99": 0.99})
-    return counts.join(percentiles, "hour_start").selectExpr(
-        "hour_start",
-        "row_count",
-        "early_count",
-        "late_count",
-        *(f"{name} / {micros(SECOND)} AS {name}_seconds" for name in ("p50", "p99", "max")),
-    )
+    hourly = history.withColumn("hour_start", floor_time("processed_at", HOUR))
+    return _lag_profile(hourly, "hour_start", "processed_at", late_after)
+
+
+def producer_lag(judged: DataFrame, late_after: timedelta = 10 * MINUTE) -> DataFrame:
+    """Per named producer, how long its valid lines took from `event_ts` to `received_at`.
+
+    Where `ingest_lag` shows when the feed fell behind, this shows who did, or whose clock is ahead.
+    """
+    arrivals = valid_events(judged).where("producer IS NOT NULL")
+    times = materialize(arrivals.select("producer", "event_ts", "received_at"), "arrival-times")
+    return _lag_profile(times, "producer", "received_at", late_after)
 
 
 def silent_periods(events: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame:
@@ -104,7 +101,7 @@ def watermark_loss(history: DataFrame, delays: Sequence[int] = CANDIDATE_MINUTES
     """
     rows = history.selectExpr("*", "unix_micros(processed_at) AS at")
     setters = rows.where(_TRUSTED_CLOCK).selectExpr("at", "event_ts AS mark")
-    marks = materialize(totals_before(setters, rows, [], {"mark": "max"}), "load-marks")
+    marks = lookup_table(totals_before(setters, rows, [], {"mark": "max"}), "load-marks")
     late_counts = (
         F.expr(f"count_if(behind > {micros(delay * MINUTE)}) AS late_{delay}") for delay in delays
     )
@@ -151,6 +148,21 @@ def dedup_window_coverage(
             "distinct_ids",
             "distinct_ids + missed_copies AS kept_rows",
             "missed_copies",
-            "coalesce(try_divide(row_count - kept_rows, row_count - distinct_ids), 1) AS caught_share",
+            "nvl(try_divide(row_count - kept_rows, row_count - distinct_ids), 1) AS caught_share",
         )
     )
+
+
+def _lag_profile(rows: DataFrame, key: str, arrival: str, late_after: timedelta) -> DataFrame:
+    lags = rows.select(key, micros_between("event_ts", arrival).alias("lag"))
+    counts = lags.groupBy(key).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(lag < 0) AS early_count"),
+        F.expr(f"count_if(lag > {micros(late_after)}) AS late_count"),
+        F.expr("max(lag) AS max"),
+    )
+    percentiles = exact_percentiles(
+        lags, [key], "lag", {"p50": 0.5, "p99": 0.99}, partial(lookup_table, label="lag-blocks")
+    )
+    in_seconds = (f"{name} / {micros(SECOND)} AS {name}_seconds" for name in ("p50", "p99", "max"))
+    return counts.join(percentiles, key).selectExpr("* EXCEPT (max, p50, p99)", *in_seconds)

@@ -34,7 +34,7 @@ def line_rates() -> list[Column]:
 
 
 def quality_report(judged: DataFrame) -> DataFrame:
-    """Per day of arrival: lines accepted and rejected, and valid ones without latency or service."""
+    """Per day of arrival: lines accepted and rejected, and valid ones that lack optional fields."""
     return (
         judged.groupBy(utc_date("received_at").alias("received_date"))
         .agg(

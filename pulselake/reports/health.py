@@ -163,6 +163,7 @@ def error_episodes(
     users = (
         slotted.where(is_error())
         .select("service", "slot", "user_id")
+        .distinct()
         .join(bad_slots, ["service", "slot"])
         .groupBy("service", "run")
         .agg(F.expr("count(DISTINCT user_id) AS affected_users"))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.measures import exceeds, ratio
+from pulselake.functions.measures import exact_sum, exceeds, ratio
 from pulselake.functions.times import DAY, micros, micros_between, utc_date
 from pulselake.operators.metrics import with_known_service
 from pulselake.operators.percentiles import exact_percentiles
@@ -36,7 +36,7 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
 
 
 def approx_latency_percentiles(events: DataFrame) -> DataFrame:
-    """Estimated p50, p95 and p99 per service and day, in one pass. Each is a latency that occurs."""
+    """Estimated p50, p95 and p99 per service and day, in one pass. Each is a real latency."""
     return (
         measured_events(events)
         .groupBy("service", utc_date("event_ts").alias("event_date"))
@@ -69,7 +69,7 @@ def latency_degradation(
     totals = (
         F.expr(f"{total} FILTER (WHERE {condition}) AS {period}_{name}")
         for period, condition in periods.items()
-        for name, total in (("sum", "sum(CAST(latency_ms AS decimal(38,0)))"), ("count", "count(*)"))
+        for name, total in {"sum": exact_sum("latency_ms"), "count": "count(*)"}.items()
     )
     slope = f"if(min(age) < max(age), regr_slope(latency_ms, -age / {micros(DAY)}), NULL)"
     rising = F.expr("coalesce(slope_ms_per_day > 0, false)")
@@ -97,6 +97,7 @@ def slowest_events(events: DataFrame, count: int = 10) -> DataFrame:
     return (
         measured_events(events)
         .withColumn("event_date", utc_date("event_ts"))
-        .select("service", "event_date", F.row_number().over(slowest_first).alias("place"), *details)
+        .withColumn("place", F.row_number().over(slowest_first))
+        .select("service", "event_date", "place", *details)
         .where(F.col("place") <= count)
     )

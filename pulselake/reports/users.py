@@ -29,13 +29,15 @@ def failure_recovery(events: DataFrame) -> DataFrame:
     window finds on one row per minute.
     """
     visitor = ["user_id", "service"]
-    block = [*visitor, "minute"]
+    block = ["minute", *visitor]
     # Stating the null checks that the join would infer lets both of its sides share one shuffle.
     known = with_known_service(events).where("status_code IS NOT NULL AND user_id IS NOT NULL")
     minute = period_number("event_ts", MINUTE).alias("minute")
     outcomes = with_error_flag(known).select("event_id", *visitor, "event_ts", "is_error", minute)
     # At one instant the errors come first, so that they do not see that instant's successes.
-    backwards = Window.partitionBy(block).orderBy(*map(F.desc, ["event_ts", "is_error", "event_id"]))
+    backwards = Window.partitionBy(block).orderBy(
+        F.desc("event_ts"), F.desc("is_error"), F.desc("event_id")
+    )
     seen = backwards.rowsBetween(Window.unboundedPreceding, 0)
     success = F.expr("if(is_error, NULL, struct(event_ts, event_id))")
     searched = outcomes.withColumns(

@@ -25,6 +25,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isFile()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

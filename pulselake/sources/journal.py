@@ -16,10 +16,12 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from pulselake.sources.files import Files
+from pulselake.sources.scratch import lookup_table_at
 from pulselake.sources.tables import Layout, Table
 from pulselake.sources.warehouse import Warehouse
 
@@ -41,6 +43,10 @@ class Change:
         self._folder = folder
         self.steps: list[_Step] = []
 
+    def lookup_table(self, rows: DataFrame) -> DataFrame:
+        """A `scratch.lookup_table` that lives only as long as this change."""
+        return lookup_table_at(rows, f"{self._folder}/lookup-{uuid4().hex}")
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, leaving its earlier files untouched."""
         staged = replace(table, path=f"{self._folder}/{table.name}")
@@ -107,7 +113,8 @@ class Journal:
                 self._move_files(step.staged, table)
             else:
                 rows = _unarranged(table, step.staged).read()
-                table.overwrite_dates(rows, list(map(date.fromisoformat, step.dates)), step.file_count)
+                dates = [date.fromisoformat(day) for day in step.dates]
+                table.overwrite_dates(rows, dates, step.file_count)
         last_mark, *other_marks = note["marks"]
         for mark in other_marks:
             self._files.write_text(mark, "")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulselake.schemas import LINES
 from pulselake.sources.files import Files, file_stream
-from pulselake.sources.scratch import materialize
+from pulselake.sources.scratch import lookup_table
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,19 +45,24 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.expr("count(*) AS line_count"), F.expr("max(position) AS last_position"))
         .select(*split, (lines_so_far - 1 - F.col("last_position")).alias("shift"))
     )
-    return lines.join(materialize(shifts, "line-shifts"), split).selectExpr(
+    return lines.join(lookup_table(shifts, "line-shifts"), split).selectExpr(
         "file_name", "position + shift AS line_index", "raw"
     )
 
 
 def _file_name(spark: SparkSession, path: str) -> Column:
-    roots = list(Files(spark, path).matching(path))
+    files = Files(spark, path)
+    roots = list(files.matching(path))
     if not roots:
         raise FileNotFoundError(f"no input at {path}")
-    # Spark reports a URI. Unlike in a URL's query, a plus sign in it stands for itself.
-    full_path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     depth = len([part for part in roots[0].split("/") if part])
-    return F.regexp_replace(full_path, f"^(?:[^/]+/+){{0,{depth}}}", "")
+    # This runs for every line, so it avoids patterns. A plus sign in a URI stands for itself.
+    uri = "replace(replace(_metadata.file_path, ':///', ':/'), '://', ':/')"
+    below_root = f"substr({uri}, length(substring_index({uri}, '/', {depth})) + 2)"
+    name = "_metadata.file_name" if files.is_file(roots[0]) else below_root
+    return F.expr(
+        f"if(contains(_metadata.file_path, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+    )
 
 
 def _as_lines(text: DataFrame, file_name: Column) -> DataFrame:

@@ -7,7 +7,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,14 +29,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+    """Compute rows once into a scratch table and read them back, which cuts their lineage."""
+    return _round_trip(rows, scratch_path(rows.sparkSession, label))
+
+
+def lookup_table(rows: DataFrame, label: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize the smaller side of a join, marked for broadcast only if its files are small.
 
-    Besides cutting the lineage, this tells Spark the true size of the rows: in a join it broadcasts
-    them if they are under its threshold, and shuffles them if not.
+    A broadcast spares the other side its shuffle. Beyond `max_bytes` the join shuffles both sides,
+    and adaptive execution splits any hot key.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return lookup_table_at(rows, scratch_path(rows.sparkSession, label), max_bytes)
+
+
+def lookup_table_at(rows: DataFrame, path: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """A `lookup_table` at an unused path of the caller's choice."""
+    stored = _round_trip(rows, path)
+    is_small = Files(rows.sparkSession, path).total_bytes(path) <= max_bytes
+    return stored.hint("broadcast") if is_small else stored
 
 
 @contextmanager
@@ -44,3 +57,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _round_trip(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

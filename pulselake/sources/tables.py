@@ -77,7 +77,10 @@ class Table:
         self._writer(self._arrange(rows)).mode("append").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame, file_count: int | None = None) -> None:
-        """Replace the partitions in which `rows` fall. `file_count` is for clustered tables."""
+        """Replace the partitions in which `rows` fall.
+
+        `file_count` is 1 for one file per partition, or the number of ranges of a clustered table.
+        """
         writer = self._writer(self._arrange(rows, file_count)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -109,10 +112,14 @@ class Table:
     def _arrange(self, rows: DataFrame, file_count: int | None = None) -> DataFrame:
         rows = self.conform(rows)
         order = [*self._partition_columns, *self.sort_by]
-        if self.layout is Layout.BALANCED:
-            rows = rows.hint("rebalance", *self._partition_columns)
+        if file_count == 1:
+            rows = rows.repartition(*self._partition_columns)
         elif self.layout is Layout.CLUSTERED:
-            rows = rows.repartitionByRange(*([file_count] if file_count else []), *order)
+            # The task that read a row comes last, so that even a flood of equal rows is divided.
+            ranges = [*order, F.spark_partition_id()]
+            rows = rows.repartitionByRange(*([file_count] if file_count else []), *ranges)
+        elif self.layout is Layout.BALANCED and _is_adaptive(rows):
+            rows = rows.hint("rebalance", *self._partition_columns)
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -120,3 +127,8 @@ class Table:
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         writer = rows.write.options(partitionOverwriteMode="static", **self.options)
         return writer.partitionBy(self._partition_columns)
+
+
+def _is_adaptive(rows: DataFrame) -> bool:
+    """Without adaptive execution, a rebalance would send each date whole to a single task."""
+    return rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"

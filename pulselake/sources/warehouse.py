@@ -28,6 +28,11 @@ class Warehouse:
         self._define_derived_tables()
         self._define_stream_tables()
 
+    def events_version(self, number: int) -> Table:
+        """The table into which a migration gathers the events of all earlier versions."""
+        schema = schemas.EVENTS | {"source_table": "string", "event_date": "date"}
+        return self._table(f"events_v{number}", schema, **_BY_EVENT_TIME)
+
     def _define_core_tables(self) -> None:
         self.events_valid = self._table(
             "events_valid", schemas.EVENTS | _LANDING, layout=Layout.AS_READ, **_BY_ARRIVAL

@@ -9,7 +9,7 @@ from pulselake.functions.measures import ratio, reaches, state_of_events
 from pulselake.functions.times import MINUTE, interval, micros
 from pulselake.operators.metrics import with_known_service
 from pulselake.streaming.job import StreamJob
-from pulselake.streaming.timeliness import TOLERANCE, on_time_events
+from pulselake.streaming.timeliness import TOLERANCE, split_by_timeliness
 
 # The starts of one user, service and window are spread over this many lanes: the bits of a long.
 _LANES = 64
@@ -30,11 +30,11 @@ def stream_error_alerts(
     job = StreamJob(events.sparkSession, output_dir, checkpoint_dir)
     error_rate = ("error_count", "request_count")
     alerts = (
-        with_known_service(on_time_events(job, events, tolerance))
+        with_known_service(split_by_timeliness(job, events, tolerance))
         .groupBy(F.window("event_ts", interval(window), interval(slide)), "service")
         .agg(*state_of_events())
         .where((F.col("error_count") >= min_errors) & reaches(error_rate, min_error_rate))
-        .selectExpr("service", "window.start AS window_start", "window.end AS window_end", *error_rate)
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
         .withColumn("error_rate", ratio(*error_rate))
     )
     job.add_append(alerts, job.warehouse.error_alerts, holds_windows=True)
@@ -54,7 +54,8 @@ def stream_unfinished_requests(
     Events carry no request id, so any completion or failure of the same user and service counts.
     """
     job = StreamJob(events.sparkSession, output_dir, checkpoint_dir)
-    unfinished = unfinished_starts(with_known_service(on_time_events(job, events, tolerance)), within)
+    counted = with_known_service(split_by_timeliness(job, events, tolerance))
+    unfinished = unfinished_starts(counted, within)
     job.add_append(unfinished, job.warehouse.unfinished_requests, holds_windows=True)
     return job
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.operators.lineage import Lineage
-from pulselake.operators.validation import rejected_lines, valid_events
-from pulselake.plans.landing import landing_rows
+from pulselake.plans.landing import landing_rows, stage_landing
 from pulselake.plans.upsert import stage_merge
 from pulselake.schemas import SERVICES
 from pulselake.sources.lines import stream_lines
@@ -29,14 +28,13 @@ def stream_ingest(
     `stamp` gives the lineage of each batch.
     """
     job = StreamJob(lines.sparkSession, output_dir, checkpoint_dir)
-    valid, invalid = job.warehouse.events_valid, job.warehouse.events_invalid
+    warehouse = job.warehouse
 
     def land(batch: Batch) -> None:
         with cached(landing_rows(batch.rows, stamp(), services, batch.number)) as judged:
-            batch.change.append(valid, valid_events(judged))
-            batch.change.append(invalid, rejected_lines(judged))
+            stage_landing(batch.change, warehouse, judged)
 
-    job.add_query(lines, [valid, invalid], land)
+    job.add_query(lines, [warehouse.events_valid, warehouse.events_invalid], land)
     return job
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulselake.functions.times import instant, interval
+from pulselake.session import temporary_settings
 from pulselake.sources.files import Files
 from pulselake.sources.journal import Change, Journal
 from pulselake.sources.tables import Table
@@ -18,6 +19,9 @@ from pulselake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Whether Spark runs a batch without input to write the windows that the last batch completed.
+CLOSE_WINDOWS_WHEN_IDLE = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
 
@@ -61,11 +65,14 @@ class StreamJob:
 
     def drain(self) -> list[StreamingQuery]:
         """Process all input and write out the last windows. After a stop, call it again."""
-        self._run(self._writers)
+        spark = self.warehouse.spark
+        with temporary_settings(spark, {CLOSE_WINDOWS_WHEN_IDLE: "false"}):
+            self._run(self._writers)
         if not self._is_drained():
             self._files.write_text(f"{self._signals}/_drain", "drain\n")
             self._files.move(f"{self._signals}/_drain", f"{self._signals}/drain")
-        return self._run(self._holding_windows)
+        with temporary_settings(spark, {CLOSE_WINDOWS_WHEN_IDLE: "true"}):
+            return self._run(self._holding_windows)
 
     def with_watermark(self, rows: DataFrame, ts: str, delay: timedelta) -> DataFrame:
         """`withWatermark`, such that `drain` can move the watermark past every window."""

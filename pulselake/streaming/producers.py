@@ -40,8 +40,9 @@ def stream_quality_monitor(
         with cached(table.conform(batch.rows)) as changed:
             dates = table.dates_of(changed)
             if dates:
-                same_key = F.expr("old.producer <=> new.producer AND old.hour_start = new.hour_start")
-                kept = table.read(dates).alias("old").join(changed.alias("new"), same_key, "left_anti")
+                old, new = table.read(dates).alias("old"), changed.alias("new")
+                same_key = "old.producer <=> new.producer AND old.hour_start = new.hour_start"
+                kept = old.join(new, F.expr(same_key), "left_anti")
                 batch.change.replace_dates(table, kept.unionByName(changed), dates)
 
     job.add_query(counts, [table], update, mode="update")
@@ -63,7 +64,7 @@ def stream_silent_producers(
     def update(batch: Batch) -> None:
         open_rows = table.read().where("resumed_at IS NULL")
         with cached(advance_status(open_rows, batch.rows, after)) as news:
-            dates = table.dates_of(news.select("silent_from").union(open_rows.select("silent_from")))
+            dates = table.dates_of(news.union(open_rows.select(news.columns)))
             closed_rows = table.read(dates).where("resumed_at IS NOT NULL")
             batch.change.replace_dates(table, closed_rows.unionByName(table.conform(news)), dates)
 

@@ -9,10 +9,11 @@ row is more than twice the tolerance behind another, so a watermark of that dela
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import MINUTE, micros, micros_between
+from pulselake.sources.tables import Table
 from pulselake.streaming.job import Batch, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -20,16 +21,29 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 10 * MINUTE
 
 
-def on_time_events(
-    job: StreamJob, events: DataFrame, tolerance: timedelta, arrival: str = "processed_at"
-) -> DataFrame:
-    """The on-time events, with a watermark. Adds a query to `job` that sets the others aside."""
+def split_by_timeliness(job: StreamJob, events: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The events that were loaded on time. Adds a query to `job` that sets the others aside."""
     table = job.warehouse.events_set_aside
-    on_time = F.abs(micros_between("event_ts", arrival)) <= micros(tolerance)
+    arrivals = events.withColumn("arrived_at", F.col("processed_at"))
+    job.add_query(off_time(arrivals, tolerance), [table], lambda batch: set_aside(batch, table))
+    return on_time(job, arrivals, tolerance)
 
-    def set_aside(batch: Batch) -> None:
-        count = batch.change.append(table, batch.rows).count()
-        logger.info("batch %d: set aside %d rows that were not on time", batch.number, count)
 
-    job.add_query(events.where(~on_time).withColumn("arrived_at", F.col(arrival)), [table], set_aside)
-    return job.with_watermark(events.where(on_time), "event_ts", 2 * tolerance)
+def on_time(job: StreamJob, arrivals: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The events within `tolerance` of their `arrived_at`, with a watermark that drops none."""
+    return job.with_watermark(arrivals.where(_is_on_time(tolerance)), "event_ts", 2 * tolerance)
+
+
+def off_time(arrivals: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The other events: the late ones, and those from a clock that runs ahead."""
+    return arrivals.where(~_is_on_time(tolerance))
+
+
+def set_aside(batch: Batch, table: Table) -> None:
+    """Append a batch of `off_time` events to the side table, and report their number."""
+    count = batch.change.append(table, batch.rows).count()
+    logger.info("batch %d: set aside %d rows that were not on time", batch.number, count)
+
+
+def _is_on_time(tolerance: timedelta) -> Column:
+    return F.abs(micros_between("event_ts", "arrived_at")) <= micros(tolerance)

@@ -4,6 +4,7 @@ A window is written once, when it is complete. Feeds must be in arrival order; s
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,17 @@ from pulselake.operators.dedup import latest_copy, with_empty_books
 from pulselake.operators.lineage import Lineage, with_lineage
 from pulselake.operators.metrics import minute_metrics, state_to_metrics, with_known_service
 from pulselake.operators.validation import judge_lines, valid_events
+from pulselake.plans.landing import landing_rows, stage_landing
 from pulselake.schemas import SERVICES
-from pulselake.streaming.ingestion import stream_ingest
+from pulselake.sources.scratch import cached
 from pulselake.streaming.job import Batch, StreamJob
-from pulselake.streaming.timeliness import TOLERANCE, on_time_events
+from pulselake.streaming.timeliness import (
+    TOLERANCE,
+    off_time,
+    on_time,
+    set_aside,
+    split_by_timeliness,
+)
 
 
 def stream_deduplicate(
@@ -34,7 +42,7 @@ def stream_deduplicate(
     Copies on both sides of a window's edge both survive: that is the price of bounded state.
     """
     job = StreamJob(events.sparkSession, output_dir, checkpoint_dir)
-    winners = latest_in_windows(on_time_events(job, events, tolerance), window)
+    winners = latest_in_windows(split_by_timeliness(job, events, tolerance), window)
     job.add_append(winners, job.warehouse.windowed_events, holds_windows=True)
     return job
 
@@ -51,7 +59,7 @@ def stream_minute_metrics(
     job = StreamJob(events.sparkSession, output_dir, checkpoint_dir)
     metrics = job.warehouse.metrics
     state = (
-        with_known_service(on_time_events(job, events, tolerance))
+        with_known_service(split_by_timeliness(job, events, tolerance))
         .groupBy(F.window("event_ts", interval(MINUTE)), "service")
         .agg(*state_of_events())
         .withColumn("bucket_start", F.col("window.start"))
@@ -82,17 +90,29 @@ def stream_lines_to_metrics(
     """
     if window % MINUTE:
         raise ValueError(f"a window of {window} would split minutes between batches")
-    job = stream_ingest(lines, output_dir, checkpoint_dir, services=services, stamp=stamp)
-    events, metrics = job.warehouse.events, job.warehouse.metrics
+    job = StreamJob(lines.sparkSession, output_dir, checkpoint_dir)
+    warehouse = job.warehouse
+    valid, invalid, events, metrics = warehouse.core_tables
+    side_table = warehouse.events_set_aside
+
+    def arrivals(judged: DataFrame) -> DataFrame:
+        return valid_events(judged).withColumnRenamed("received_at", "arrived_at")
+
+    def land(batch: Batch) -> None:
+        with cached(landing_rows(batch.rows, stamp(), services, batch.number)) as judged:
+            stage_landing(batch.change, warehouse, judged)
+            set_aside(replace(batch, rows=off_time(arrivals(judged), tolerance)), side_table)
 
     def store(batch: Batch) -> None:
         lineage = stamp()
-        winners = batch.change.append(events, with_empty_books(with_lineage(batch.rows, lineage)))
-        batch.change.append(metrics, with_lineage(minute_metrics(winners), lineage))
-
-    valid = valid_events(judge_lines(lines.select("received_at", "raw"), services))
-    on_time = on_time_events(job, valid, tolerance, arrival="received_at")
-    job.add_query(latest_in_windows(on_time, window), [events, metrics], store, holds_windows=True)
+        stored = batch.change.append(events, with_empty_books(with_lineage(batch.rows, lineage)))
+        batch.change.append(metrics, with_lineage(minute_metrics(stored), lineage))
+
+    job.add_query(lines, [valid, invalid, side_table], land)
+    # State can only be fed by a stream, so the windows judge the lines for themselves.
+    judged_stream = judge_lines(lines.select("received_at", "raw"), services)
+    winners = latest_in_windows(on_time(job, arrivals(judged_stream), tolerance), window)
+    job.add_query(winners, [events, metrics], store, holds_windows=True)
     return job
 
 

@@ -68,12 +68,12 @@ def arrow_table(schema: Schema, rows: Iterable[dict[str, Any]]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(schema))))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: Schema = EVENTS) -> DataFrame:
+def frame(spark: SparkSession, rows: Iterable[dict], schema: Schema = EVENTS) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def lines_frame(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
-    """The texts as lines numbered from 0. They are shuffled, so tasks decode them, not the planner."""
+    """The texts as lines numbered from 0. The shuffle makes tasks decode them, not the planner."""
     return frame(spark, (line(*numbered) for numbered in enumerate(texts)), LINES).repartition(2)
 
 
@@ -86,4 +86,5 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 def data_files(table: Table) -> dict[str, int]:
     """The table's files with their modification times."""
     root = Path(table.path)
-    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+    paths = root.rglob("*.parquet")
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in paths}

@@ -112,12 +112,13 @@ def _line(dice: random.Random, line_id: int, row: Row) -> Row:
     for fault in dice.sample(faults, dice.choice([0, 0, 0, 1, 2])):
         fields |= fault
     text = record(**fields)
+    unusual = ["\N{BYTE ORDER MARK}" + text, "\N{LINE SEPARATOR}"]
     return {
         "line_id": line_id,
         "file_name": dice.choice([".hidden", "007", "a.gz", f"{row['processed_at'].date()}.jsonl"]),
         "producer": dice.choice([None, "", "p1", "p1", "P1"]),
         "received_at": row["processed_at"],
-        "raw": dice.choice([text] * 20 + ["", text[:40], text + text, "[]", "\ufeff" + text, "\u2028"]),
+        "raw": dice.choice([text] * 20 + ["", text[:40], text * 2, "[]", *unusual]),
     }
 
 

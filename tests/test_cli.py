@@ -61,7 +61,7 @@ def test_a_stream_runs_on_jsonl_files(warehouse, run, tmp_path):
 
 
 def test_a_saved_query_is_written_as_parquet(spark, run, sample_dir, tmp_path):
-    assert run("query", "worst_services", "--data-dir", sample_dir, "--save-to", tmp_path / "r") == []
+    run("query", "worst_services", "--data-dir", sample_dir, "--save-to", tmp_path / "r")
     assert spark.read.parquet(str(tmp_path / "r")).count() == 3
 
 

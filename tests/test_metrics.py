@@ -40,7 +40,8 @@ def test_the_newest_copy_wins_whole_in_any_order(spark):
 
 
 def test_a_newer_copy_without_service_leaves_the_metrics(spark):
-    rows = [event("a"), event("a", "10:31", service=None), event("b"), event("c", service="catalog")]
+    rows = [event("a"), event("b"), event("c", service="catalog")]
+    rows.append(event("a", "10:31", service=None))
     assert values(minute_metrics(deduplicate_events(frame(spark, rows)))) == [
         ("auth", "2025-01-15", 10, 30, 1, 100.0, 0.0),
         ("catalog", "2025-01-15", 10, 30, 1, 100.0, 0.0),

@@ -59,7 +59,7 @@ def modes(sample):
         for value in positive:
             distances = [round(abs(math.log(value) - centre), 12) for centre in centres]
             groups[distances.index(min(distances))].append(value)
-        centres = [fmean(map(math.log, g)) if g else c for g, c in zip(groups, centres, strict=True)]
+        centres = [fmean(map(math.log, g)) if g else centres[n] for n, g in enumerate(groups)]
     return [(n + 1, len(g), math.exp(centres[n]), g[0], g[-1]) for n, g in enumerate(groups) if g]
 
 

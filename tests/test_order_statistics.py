@@ -1,12 +1,14 @@
 """The block-wise percentiles and running totals, against brute force."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 
 from pulselake.operators.percentiles import exact_percentiles
 from pulselake.operators.running import range_sums, totals_before
+from pulselake.sources.scratch import lookup_table
 from tests.builders import values
 
 
@@ -14,14 +16,16 @@ def near_block_edges(dice, bits):
     return dice.randint(-3, 3) * 2**bits + dice.choice([-1, 0, 1, dice.randrange(2**bits)])
 
 
-def test_percentiles_match_numpy(spark):
+@pytest.mark.parametrize("max_bytes", [None, 0, 2**20], ids=["one read", "shuffled", "broadcast"])
+def test_percentiles_match_numpy(spark, max_bytes):
+    lookup = None if max_bytes is None else partial(lookup_table, label="test", max_bytes=max_bytes)
     dice = random.Random(3)
     groups = {size: [near_block_edges(dice, 20) for _ in range(size)] for size in (1, 2, 21, 500)}
     groups[0] = [-(2**63), 2**63 - 1]
     rows = [(key, value) for key, group in groups.items() for value in [*group, None]]
     fractions = {"least": 0, "median": 0.5, "tail": 0.95, "most": 1}
     table = spark.createDataFrame([*rows, (-1, None)], "key int, x bigint")
-    got = values(exact_percentiles(table, ["key"], "x", fractions))
+    got = values(exact_percentiles(table, ["key"], "x", fractions, lookup))
     assert [row[0] for row in got] == sorted(groups)
     for key, *percentiles in got:
         expected = np.quantile(np.array(groups[key], dtype=float), list(fractions.values()))
@@ -31,7 +35,7 @@ def test_percentiles_match_numpy(spark):
 @pytest.fixture(scope="module")
 def facts():
     dice = random.Random(4)
-    return [(dice.choice("ab"), near_block_edges(dice, 24), dice.randint(-9, 99)) for _ in range(300)]
+    return [(key, near_block_edges(dice, 24), dice.randint(-9, 99)) for key in "ab" * 150]
 
 
 def test_running_maximum_sees_only_earlier_facts(spark, facts):

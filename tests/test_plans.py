@@ -64,7 +64,7 @@ def test_a_rerun_refresh_leaves_the_tables_of_one_clean_run(spark, warehouse):
 def test_an_empty_feed_gives_readable_empty_tables(warehouse):
     written = []
     refresh(warehouse, [], on_written=written.append)
-    assert [table.name for table in written] == ["events_valid", "events_invalid", "events", "metrics"]
+    assert written == list(warehouse.core_tables)
     assert row_counts(warehouse) == [0, 0, 0, 0]
 
 
@@ -165,17 +165,19 @@ def test_history_is_appended_in_place_and_compacted_without_loss(spark, warehous
     assert all(earlier <= later for earlier, later in pairwise(times[0] + times[1]))
 
 
-def test_the_view_moves_only_to_a_complete_migration(spark, tmp_path):
-    versions = {"older": frame(spark, [event("a"), event("b")]), "newer": frame(spark, [event("a")])}
+def test_the_view_moves_only_to_a_complete_migration(spark, warehouse):
+    versions = {"old": frame(spark, [event("a"), event("b")]), "new": frame(spark, [event("a")])}
     migration.publish_latest_view(versions)
     with (
-        patch.object(migration, "deduplicate_events", lambda rows, **_: rows.where("event_id = 'a'")),
+        patch.object(migration, "deduplicate_events", lambda rows, **_: rows.limit(1)),
         pytest.raises(migration.IncompleteMigration),
     ):
-        migration.migrate_versions(versions, str(tmp_path / "next"))
+        migration.migrate_versions(warehouse, versions, 3)
     assert spark.table("events_latest").count() == 3
-    migration.migrate_versions(versions, str(tmp_path / "next"))
+    migration.migrate_versions(warehouse, versions, 3)
     assert values(spark.table("events_latest"), "event_id") == [("a",), ("b",)]
+    with pytest.raises(ValueError, match="events_v3"):
+        migration.migrate_versions(warehouse, {"events_v3": spark.table("events_latest")}, 3)
 
 
 def test_parameters_are_values_and_keep_their_order(spark):

@@ -11,6 +11,7 @@ from pulselake.plans.refresh import rebuild_events_and_metrics
 from pulselake.queries.catalog import saved_queries
 from pulselake.session import temporary_settings
 from pulselake.sources.datasets import read_dataset
+from pulselake.sources.scratch import lookup_table
 from tests.builders import RUN, at, event, frame
 
 
@@ -37,7 +38,8 @@ def plan_of(spark, sample_dir, explain):
 
 
 @pytest.mark.parametrize(
-    "name", ["validate_events", "quality_report", "rejection_reasons", "rejection_spikes", "schema_drift"]
+    "name",
+    ["validate_events", "quality_report", "rejection_reasons", "rejection_spikes", "schema_drift"],
 )
 def test_lines_are_read_and_parsed_once_in_the_jvm(plan_of, name):
     plan = plan_of(name)
@@ -59,12 +61,24 @@ def test_top_rows_are_chosen_before_the_only_shuffle(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["batch_aggregate_metrics", "dashboard_series", "error_correlation", "freshness", "listing_sizes"],
+    [
+        "batch_aggregate_metrics",
+        "dashboard_series",
+        "error_correlation",
+        "freshness",
+        "listing_sizes",
+    ],
 )
 def test_ranges_grids_and_pairs_need_no_cross_join(plan_of, name):
     assert not re.search("NestedLoop|Cartesian|Broadcast", plan_of(name))
 
 
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, explain):
+    keys = spark.range(100)
+    assert "Broadcast" in explain(keys.join(lookup_table(keys, "test"), "id"))
+    assert "Broadcast" not in explain(keys.join(lookup_table(keys, "test", max_bytes=100), "id"))
+
+
 def test_branches_share_one_scan_and_its_shuffle(spark, sample_dir, explain, plan_of):
     events = read_dataset(spark, sample_dir, "stored_events")
     percentiles = explain(exact_percentiles(events, ["service"], "latency_ms", {"median": 0.5}))

@@ -42,7 +42,8 @@ def test_dedup_state(spark, data_dir):
 
 def test_distinct_users(spark, data_dir):
     events = pd.read_parquet(f"{data_dir}/stored_events.parquet")
-    events["affected"] = events.user_id.where((events.status_code < 200) | (events.status_code > 299))
+    is_error = (events.status_code < 200) | (events.status_code > 299)
+    events["affected"] = events.user_id.where(is_error)
     estimates = {
         (row["grain"], row["period_start"], row["service"]): row
         for row in services.approx_distinct_users(spark, data_dir).toArrow().to_pylist()

@@ -37,7 +37,8 @@ def feeding(spark, tmp_path):
             pq.write_table(arrow_table(schema, rows), tmp_path / "next")
             (tmp_path / "next").rename(f"{feed.path}/{next(numbers)}.parquet")
 
-        return job_builder(feed.read_stream(), str(tmp_path / "out"), str(tmp_path / "state")), deliver
+        job = job_builder(feed.read_stream(), str(tmp_path / "out"), str(tmp_path / "state"))
+        return job, deliver
 
     return build
 
@@ -100,7 +101,8 @@ def test_deduplication_keeps_the_latest_copy_per_hour_and_releases_state(feeding
         event("a", "11:30"),
     )
     assert rows_in_state(job.run()) == 1
-    assert values(winners.read(), "event_id", "event_ts") == [("a", at("10:56")), ("b", at("10:55"))]
+    closed_hour = values(winners.read(), "event_id", "event_ts")
+    assert closed_hour == [("a", at("10:56")), ("b", at("10:55"))]
     job.drain()
     assert winners.read().count() == 3
     assert values(job.warehouse.events_set_aside.read(), "event_ts") == [(at("10:59"),)]
@@ -135,7 +137,8 @@ def test_a_repeated_batch_writes_no_second_alert(feeding, tmp_path):
 
 def test_lines_reach_all_tables(feeding):
     job, deliver = feeding(windows.stream_lines_to_metrics, LINES)
-    deliver(line(1, record()), line(2, ""), line(3, record(event_id="late", timestamp="2025-01-15")))
+    late = record(event_id="late", timestamp="2025-01-15")
+    deliver(line(1, record()), line(2, ""), line(3, late))
     job.run()
     deliver(line(4, record(timestamp="2025-01-15T10:31Z", processed_at="2020-01-01")))
     job.drain()
@@ -160,7 +163,8 @@ def test_a_start_is_finished_by_an_end_within_the_minute_in_any_batch(feeding):
     )
     job.run()
     unfinished = job.warehouse.unfinished_requests
-    assert values(unfinished.read(), "event_id") == [("after the end",), ("other user",), ("too early",)]
+    reported = values(unfinished.read(), "event_id")
+    assert reported == [("after the end",), ("other user",), ("too early",)]
     deliver(started("last", "11:01"))
     assert rows_in_state(job.drain()) == 0
     assert unfinished.read().count() == 4

@@ -103,7 +103,7 @@ REJECTED = [
     (record_ending_in('"latency_ms": ' + "1" * 2000), ["latency_ms:range"]),
     *((record(latency_ms=value), ["latency_ms:range"]) for value in (2**63, f"{2**63}ms", 10**50)),
     (record(latency_ms={"value": 1}), ["latency_ms:type"]),
-    *((record(status_code=code), ["status_code:range"]) for code in (99, 600, True, "9" * 30, 1e300)),
+    *((record(status_code=n), ["status_code:range"]) for n in (99, 600, True, "9" * 30, 1e300)),
     *((record(status_code=text), ["status_code:format"]) for text in ("", "OK", "200.0", "200ms")),
     (record(status_code=[200]), ["status_code:type"]),
     (record(processed_at="15/01/2025 10:30:00"), ["processed_at:format"]),
