@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.queries import events, lines, metrics, models, quality, services
+from pulselake.queries import events, lines, metrics, models, quality, services, streams
 
 
 def saved_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules, by its name."""
     return {
         name: function
-        for module in (lines, events, metrics, quality, services, models)
+        for module in (lines, events, metrics, quality, services, models, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,5 +1,8 @@
 """Every saved query that has a plain SQL statement must return exactly what that returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from pulselake.queries.catalog import saved_queries
@@ -23,28 +26,42 @@ WITHOUT_SQL = {
 }
 WITH_SQL = [name for name in saved_queries() if name not in WITHOUT_SQL]
 
+# These return rows, or leave out steps, when their input is empty.
+SPECIAL_WHEN_EMPTY = [
+    "aggregate_metrics",
+    "append_events",
+    "correct_metrics",
+    "dedup_window_coverage",
+    "key_skew",
+    "merge_metrics",
+    "upsert_events",
+    *(name for name in WITH_SQL if name.startswith("stream_")),
+]
+CASES = [*product(WITH_SQL, ["sample_dir", "odd_dir"]), *product(SPECIAL_WHEN_EMPTY, ["empty_dir"])]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+
+    def compare(name, data_dir):
+        rows = saved_queries()[name](spark.newSession(), data_dir)
+        assert_matches_sql(rows, plain_sql(name), data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.function is test_matches_plain_sql
+    ]
+    folders = {folder: request.getfixturevalue(folder) for _, folder in selected}
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(name, folder): pool.submit(compare, name, folders[folder]) for name, folder in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_plain_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(saved_queries()[name](spark, data_dir), plain_sql(name), data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "aggregate_metrics",
-        "append_events",
-        "correct_metrics",
-        "dedup_window_coverage",
-        "key_skew",
-        "merge_metrics",
-        "upsert_events",
-    ],
-)
-def test_matches_plain_sql_without_input_rows(spark, empty_dir, name):
-    assert_matches_sql(saved_queries()[name](spark, empty_dir), plain_sql(name), empty_dir)
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_matches_plain_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
