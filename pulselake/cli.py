@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pulselake.operators import lookups
 from pulselake.operators.lineage import Lineage
 from pulselake.plans import history, metric_tables, refresh, replay, statements, upsert
+from pulselake.plans.named_reports import REPORTS, run_report
 from pulselake.queries.catalog import saved_queries
 from pulselake.schemas import EVENTS, LINES, SERVICES
 from pulselake.session import build_session
@@ -78,7 +79,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the JSONL files that earlier runs have not loaded."""
-    ingestion.ingest_new_files(spark, args.input_path, args.output_dir, services=args.services)
+    ingestion.ingest_new_files(
+        spark, args.input_path, args.output_dir, merge=args.merge, services=args.services
+    )
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +111,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the metrics of one event date."""
     warehouse = Warehouse(spark, args.output_dir)
-    copies = warehouse.tables[args.from_table].read()
+    copies = warehouse.table(args.from_table).read()
     metric_tables.backfill_metrics(warehouse, copies, args.date, Lineage())
 
 
@@ -158,6 +161,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a report on the warehouse."""
+    return run_report(Warehouse(spark, args.output_dir), args.name)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a saved query on the tables of a data folder."""
     return saved_queries()[args.name](spark, args.data_dir)
@@ -196,7 +204,9 @@ def _parser() -> ArgumentParser:
     load.add_argument("--load-id", required=True, help="a load is applied once per id")
 
     command("refresh", _refresh, source, output, rules)
-    command("ingest", _ingest, source, output, rules)
+    command("ingest", _ingest, source, output, rules).add_argument(
+        "--merge", action="store_true", help="keep events and metrics up to date too"
+    )
     command("replay", _replay, output, rules)
     command("append", _append, load, output)
     command("merge", _merge, load, output, result)
@@ -217,6 +227,8 @@ def _parser() -> ArgumentParser:
     sql.add_argument(
         "--parameters", type=json.loads, default=(), help="a JSON array for ?, or object for :name"
     )
+    report = command("report", _report, output, result)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     query = command("query", _query, result)
     query.add_argument("name", choices=sorted(saved_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data-dir", required=True)

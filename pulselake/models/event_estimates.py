@@ -58,9 +58,9 @@ class NestedMeans:
 
     def with_estimate(self, rows: DataFrame, untrained: float) -> DataFrame:
         """Add `estimate`. It is `untrained` only if the model has seen no row at all."""
-        overall = self.groups.where("depth = 0").selectExpr("try_divide(total, weight)").scalar()
-        scored = _with_features(rows, self.features)
-        scored = scored.withColumn("estimate", F.coalesce(overall, F.lit(untrained)))
+        overall = self.groups.where("depth = 0 AND weight > 0").first()
+        start = overall.total / overall.weight if overall else untrained
+        scored = _with_features(rows, self.features).withColumn("estimate", F.lit(start))
         refined = f"nvl((total + {_PRIOR_ROWS} * estimate) / (weight + {_PRIOR_ROWS}), estimate)"
         for depth in range(1, len(self.features) + 1):
             keys = list(self.features)[:depth]

@@ -37,9 +37,9 @@ _MIN_LATENCY_SPREAD = 0.05
 def forecast_request_volume(events: DataFrame, day: date) -> DataFrame:
     """Each service's forecast requests in every hour of `day`, beside the actual number.
 
-    Only earlier days are learned from, each weighted by its traffic so that a day of stray events
-    counts for little. A quiet service has a noisy pattern, so its own is blended with the pattern
-    that all services share, scaled to its level.
+    Only earlier days are learned from. Each weighs as many hours as it has events in, so a day of
+    stray events counts for little. A quiet service has a noisy pattern, so its own is blended with
+    the pattern that all services share, scaled to its level.
     """
     counts = (
         with_known_service(events)
@@ -55,12 +55,12 @@ def forecast_request_volume(events: DataFrame, day: date) -> DataFrame:
         counts.where(F.col("day") < day)
         .groupBy("service", "day")
         .agg(
-            F.expr("sum(requests) AS day_total"),
+            F.expr("count(*) AS active_hours"),
             F.expr("map_from_entries(collect_list(struct(hour, requests))) AS by_hour"),
         )
         .selectExpr("*", "explode(sequence(0L, 23L)) AS hour")
         .groupBy("service", "hour")
-        .agg(F.expr("percentile(coalesce(by_hour[hour], 0), 0.5, day_total) AS own"))
+        .agg(F.expr("percentile(coalesce(by_hour[hour], 0), 0.5, active_hours) AS own"))
     )
     forecast = typical.selectExpr(
         "*",

@@ -33,11 +33,13 @@ def compact_history(
     """
     history = warehouse.event_history
     journal = Journal(warehouse, history)
-    needed = {}
-    for day, sizes in history.file_sizes().items():
-        file_count = math.ceil(sum(sizes) / target_bytes)
-        if (2 * file_count <= len(sizes)) if dates is None else (day in dates):
-            needed[day] = file_count
+    needed = {
+        day: max(1, math.ceil(history.total_bytes(day) / target_bytes))
+        for day in history.dates()
+        if dates is None or day in dates
+    }
+    if dates is None:
+        needed = {day: n for day, n in needed.items() if 2 * n <= history.file_count(day)}
 
     def rewrite(days: list[date], file_count: int) -> None:
         with journal.change(f"compaction-{uuid4().hex}") as change:

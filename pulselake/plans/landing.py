@@ -24,7 +24,14 @@ def landing_rows(
     )
 
 
-def stage_landing(change: Change, warehouse: Warehouse, judged: DataFrame) -> None:
-    """Add to a change the appends that put each of the `landing_rows` into its table."""
-    change.append(warehouse.events_valid, valid_events(judged))
+def stage_landing(change: Change, warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    """Append each of the `landing_rows` to its table, in a change. Returns the valid ones."""
+    valid = change.append(warehouse.events_valid, valid_events(judged))
     change.append(warehouse.events_invalid, rejected_lines(judged))
+    return valid
+
+
+def landed_lines(warehouse: Warehouse) -> DataFrame:
+    """Both line tables as judged lines again, so that reports need not parse the feed."""
+    valid = warehouse.events_valid.read().selectExpr("*", "array() AS errors")
+    return warehouse.events_invalid.read().unionByName(valid, allowMissingColumns=True)

@@ -49,7 +49,7 @@ def merge_metrics(warehouse: Warehouse, load_dates: Collection[date] | None = No
     journal = Journal(warehouse, merged)
     new_loads = [
         day
-        for day in sorted(warehouse.partial_metrics.file_sizes())
+        for day in warehouse.partial_metrics.dates()
         if (load_dates is None or day in load_dates) and not journal.is_applied(str(day))
     ]
     if new_loads:

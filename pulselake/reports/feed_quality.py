@@ -57,6 +57,15 @@ def quality_report(judged: DataFrame) -> DataFrame:
     )
 
 
+def loaded_files(landed: DataFrame) -> DataFrame:
+    """Per file among stored lines: the run that loaded it, and its valid and invalid lines."""
+    return landed.groupBy("file_name", "run_no").agg(
+        F.expr("count(*) AS line_count"),
+        F.count_if(is_valid()).alias("valid_count"),
+        F.count_if(~is_valid()).alias("invalid_count"),
+    )
+
+
 def rejection_reasons(judged: DataFrame) -> DataFrame:
     """Which producer sends which kind of bad line, how often and since when."""
     producer_lines = F.sum("counted_once").over(Window.partitionBy("producer"))

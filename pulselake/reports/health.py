@@ -5,7 +5,7 @@ the calendar and not with the traffic.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -30,9 +30,10 @@ _MEAN_LATENCY = ("latency_sum", "measured_count")
 
 
 def worst_services(
-    events: DataFrame, as_of: datetime, lookback: timedelta = HOUR, count: int = 3
+    events: DataFrame, as_of: datetime | None = None, lookback: timedelta = HOUR, count: int = 3
 ) -> DataFrame:
-    """The `count` services with the highest error rate in the `lookback` up to `as_of`."""
+    """The `count` services with the highest error rate in the `lookback` up to `as_of`, or now."""
+    as_of = as_of or datetime.now(UTC)
     worst_first = [F.desc("error_rate"), "service"]
     return (
         with_known_service(list_events(events, start_ts=as_of - lookback, end_ts=as_of))

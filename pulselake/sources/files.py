@@ -1,7 +1,8 @@
 """Watching folders, and the few file operations that Spark's readers and writers lack."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,12 @@ class Files:
         """The size of a file, or of everything in and below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def matching(self, pattern: str) -> dict[str, int]:
-        """The paths that match a glob pattern, with their sizes in bytes."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return {status.getPath().toString(): status.getLen() for status in found}
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
+    def count_matching(self, pattern: str) -> int:
+        return len(self._glob(pattern))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free, creating the folders above it."""
@@ -68,3 +71,6 @@ class Files:
         self.make_folder(path)
         yield path
         self._system.delete(self._path(path), True)
+
+    def _glob(self, pattern: str) -> Sequence[Any]:
+        return self._system.globStatus(self._path(pattern)) or []

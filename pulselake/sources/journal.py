@@ -58,7 +58,7 @@ class Change:
         self, table: Table, rows: DataFrame, dates: Collection[date], file_count: int | None = None
     ) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, the content of `dates`."""
-        if table.file_sizes().keys().isdisjoint(dates):
+        if set(dates).isdisjoint(table.dates()):
             return self.append(table, rows)
         staged = _unarranged(table, f"{self._folder}/{table.name}")
         staged.overwrite(table.conform(rows))
@@ -108,9 +108,9 @@ class Journal:
     def _publish(self, note_path: str) -> None:
         note = json.loads(self._files.read_text(note_path))
         for step in (_Step(**fields) for fields in note["steps"]):
-            table = self._warehouse.tables[step.table]
+            table = self._warehouse.table(step.table)
             if step.dates is None:
-                self._move_files(step.staged, table)
+                self._move_data(step.staged, table.path)
             else:
                 rows = _unarranged(table, step.staged).read()
                 dates = [date.fromisoformat(day) for day in step.dates]
@@ -120,10 +120,14 @@ class Journal:
             self._files.write_text(mark, "")
         self._files.move(note_path, last_mark)
 
-    def _move_files(self, staged: str, table: Table) -> None:
-        depth = 2 if table.partition_by else 1
-        for path in self._files.matching(staged + "/*" * depth + ".parquet"):
-            self._files.move(path, "/".join([table.path, *path.split("/")[-depth:]]))
+    def _move_data(self, source: str, target: str) -> None:
+        """Move data files into a table. A partition that is new to it moves as a whole."""
+        for path in self._files.matching(f"{source}/[!_.]*"):
+            destination = f"{target}/{path.rsplit('/', 1)[-1]}"
+            if self._files.exists(destination):
+                self._move_data(path, destination)
+            else:
+                self._files.move(path, destination)
 
 
 def finish_pending(warehouse: Warehouse, *tables: Table) -> None:

@@ -52,7 +52,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _file_name(spark: SparkSession, path: str) -> Column:
     files = Files(spark, path)
-    roots = list(files.matching(path))
+    roots = files.matching(path)
     if not roots:
         raise FileNotFoundError(f"no input at {path}")
     depth = len([part for part in roots[0].split("/") if part])

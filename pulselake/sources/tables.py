@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import utc_date
@@ -43,12 +43,14 @@ class Table:
 
     def create(self) -> None:
         """Make the table exist, without rows, unless it does already."""
-        Files(self.spark, self.path).make_folder(self.path)
+        self._files.make_folder(self.path)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table without rows is readable too."""
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
-        return rows if dates is None else rows.where(self._is_in(dates))
+        if dates is None:
+            return rows
+        return rows.where(F.col(self.partition_by).cast("date").isin(sorted(dates)))
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The files that appear in and below the folder, as a stream. See `file_stream`."""
@@ -59,14 +61,16 @@ class Table:
         dates = self._with_date(rows).selectExpr(f"date({self.partition_by})").distinct()
         return {day for (day,) in dates.collect()}
 
-    def file_sizes(self) -> dict[date, list[int]]:
-        """The size in bytes of each data file, by partition."""
-        sizes: dict[date, list[int]] = {}
-        pattern = f"{self.path}/{self.partition_by}=*/*.parquet"
-        for path, size in Files(self.spark, self.path).matching(pattern).items():
-            day = path.split("/")[-2].removeprefix(f"{self.partition_by}=")
-            sizes.setdefault(date.fromisoformat(day), []).append(size)
-        return sizes
+    def dates(self) -> list[date]:
+        """The partitions that exist, in order."""
+        folders = self._files.matching(self._folder_of("*"))
+        return sorted(date.fromisoformat(folder.rsplit("=", 1)[-1]) for folder in folders)
+
+    def file_count(self, day: date) -> int:
+        return self._files.count_matching(f"{self._folder_of(day)}/*.parquet")
+
+    def total_bytes(self, day: date) -> int:
+        return self._files.total_bytes(self._folder_of(day))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -91,7 +95,7 @@ class Table:
         self.overwrite_partitions(rows, file_count)
         for day in set(dates) - self.dates_of(rows):
             nothing = self.conform(rows).drop(self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={day}")
+            nothing.write.mode("overwrite").parquet(self._folder_of(day))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns and types. A missing column is an error."""
@@ -102,9 +106,12 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _is_in(self, dates: Collection[date]) -> Column:
-        values = (F.lit(str(day)).cast(self.schema[self.partition_by]) for day in sorted(dates))
-        return F.col(self.partition_by).isin(*values) if dates else F.lit(False)
+    @property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
+    def _folder_of(self, day: date | str) -> str:
+        return f"{self.path}/{self.partition_by}={day}"
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by, utc_date(self.date_of)) if self.date_of else rows

@@ -16,157 +16,151 @@ _BY_ARRIVAL = {"partition_by": "ingest_date", "date_of": "received_at"}
 _BY_EVENT_TIME = {"partition_by": "event_date", "date_of": "event_ts", "sort_by": ("event_ts",)}
 _BY_MINUTE = {"partition_by": "event_date", "sort_by": ("service", "event_hour", "event_minute")}
 
+# Lets a lookup by id skip nearly every row group.
+_ID_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#event_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
+}
+
+
+class _Stored:
+    """Declares a `Table` in the subfolder that has the name of its attribute."""
+
+    def __init__(self, schema: Schema, **layout: Any) -> None:
+        self._schema = schema
+        self._layout = layout
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self._name = name
+
+    def __get__(self, warehouse: "Warehouse", owner: type | None = None) -> Table:
+        path = f"{warehouse.root}/{self._name}"
+        return Table(warehouse.spark, path, self._schema, **self._layout)
+
 
 class Warehouse:
     """An output folder with one subfolder per table. Anything else in it is left alone."""
 
+    # The core tables, which a full refresh rebuilds.
+    events_valid = _Stored(schemas.EVENTS | _LANDING, layout=Layout.AS_READ, **_BY_ARRIVAL)
+    events_invalid = _Stored(schemas.REJECTED_LINES | _LANDING, **_BY_ARRIVAL)
+    events = _Stored(
+        schemas.EVENTS | _MERGE_BOOKS | {"event_date": "date"},
+        options=_ID_BLOOM_FILTER,
+        **_BY_EVENT_TIME,
+    )
+    metrics = _Stored(schemas.METRICS, **_BY_MINUTE)
+
+    # Written by the other batch jobs.
+    event_history = _Stored(
+        schemas.EVENTS | {"ingest_date": "date"},
+        partition_by="ingest_date",
+        date_of="processed_at",
+        sort_by=("event_ts",),
+        layout=Layout.CLUSTERED,
+    )
+    partial_metrics = _Stored(
+        {"load_date": "date"} | schemas.MINUTE_KEY | schemas.METRIC_STATE, partition_by="load_date"
+    )
+    merged_metrics = _Stored(
+        schemas.MINUTE_KEY | schemas.METRIC_STATE | {"load_count": "bigint"}, **_BY_MINUTE
+    )
+    metric_corrections = _Stored(
+        {"load_id": "string"}
+        | _BUCKET
+        | {"change_type": "string"}
+        | {f"old_{name}": kind for name, kind in schemas.METRIC_VALUES.items()}
+        | {f"new_{name}": kind for name, kind in schemas.METRIC_VALUES.items()}
+    )
+    metric_rollups = _Stored(
+        {"grain": "string", "period_start": "timestamp", "service": "string"}
+        | schemas.METRIC_VALUES
+        | {"peak_minute_count": "bigint"}
+    )
+    keyed_metrics = _Stored(
+        {"row_key": "string"} | _BUCKET | schemas.METRIC_VALUES,
+        sort_by=("row_key",),
+        layout=Layout.CLUSTERED,
+    )
+    daily_health = _Stored(
+        {
+            "service": "string",
+            "event_date": "date",
+            "request_count": "bigint",
+            "error_rate": "double",
+            "p95_ms": "double",
+            "user_count": "bigint",
+            "affected_users": "bigint",
+            "busiest_minute": "timestamp",
+        }
+    )
+    user_sketches = _Stored(
+        {
+            "service": "string",
+            "hour_start": "timestamp",
+            "request_count": "bigint",
+            "users": "binary",
+            "affected": "binary",
+        }
+    )
+
+    # Written by the streaming jobs.
+    events_set_aside = _Stored(schemas.EVENTS | {"arrived_at": "timestamp"})
+    windowed_events = _Stored(
+        {"window_start": "timestamp"} | schemas.EVENTS | {"event_date": "date"}, **_BY_EVENT_TIME
+    )
+    error_alerts = _Stored(
+        {
+            "service": "string",
+            "window_start": "timestamp",
+            "window_end": "timestamp",
+            "request_count": "bigint",
+            "error_count": "bigint",
+            "error_rate": "double",
+        }
+    )
+    unfinished_requests = _Stored(
+        {name: schemas.EVENTS[name] for name in ("event_id", "event_ts", "service", "user_id")}
+    )
+    producer_quality = _Stored(
+        {
+            "producer": "string",
+            "hour_start": "timestamp",
+            "line_count": "bigint",
+            "rejected_count": "bigint",
+            "reject_rate": "double",
+            "parse_error_rate": "double",
+            "received_date": "date",
+        },
+        partition_by="received_date",
+        date_of="hour_start",
+    )
+    producer_status = _Stored(
+        {
+            "producer": "string",
+            "state": "string",
+            "silent_from": "timestamp",
+            "resumed_at": "timestamp",
+            "silent_date": "date",
+        },
+        partition_by="silent_date",
+        date_of="silent_from",
+    )
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables: dict[str, Table] = {}
-        self._define_core_tables()
-        self._define_derived_tables()
-        self._define_stream_tables()
+
+    @property
+    def core_tables(self) -> tuple[Table, Table, Table, Table]:
+        return self.events_valid, self.events_invalid, self.events, self.metrics
+
+    def table(self, name: str) -> Table:
+        """One of the tables above, by its name."""
+        return getattr(self, name)
 
     def events_version(self, number: int) -> Table:
         """The table into which a migration gathers the events of all earlier versions."""
         schema = schemas.EVENTS | {"source_table": "string", "event_date": "date"}
-        return self._table(f"events_v{number}", schema, **_BY_EVENT_TIME)
-
-    def _define_core_tables(self) -> None:
-        self.events_valid = self._table(
-            "events_valid", schemas.EVENTS | _LANDING, layout=Layout.AS_READ, **_BY_ARRIVAL
-        )
-        self.events_invalid = self._table(
-            "events_invalid", schemas.REJECTED_LINES | _LANDING, **_BY_ARRIVAL
-        )
-        self.events = self._table(
-            "events",
-            schemas.EVENTS | _MERGE_BOOKS | {"event_date": "date"},
-            # Lets a lookup by id skip nearly every row group.
-            options={
-                "parquet.bloom.filter.enabled#event_id": "true",
-                "parquet.bloom.filter.adaptive.enabled": "true",
-            },
-            **_BY_EVENT_TIME,
-        )
-        self.metrics = self._table("metrics", schemas.METRICS, **_BY_MINUTE)
-        self.core_tables = (self.events_valid, self.events_invalid, self.events, self.metrics)
-
-    def _define_derived_tables(self) -> None:
-        self.event_history = self._table(
-            "event_history",
-            schemas.EVENTS | {"ingest_date": "date"},
-            partition_by="ingest_date",
-            date_of="processed_at",
-            sort_by=("event_ts", "event_id"),
-            layout=Layout.CLUSTERED,
-        )
-        self.partial_metrics = self._table(
-            "partial_metrics",
-            {"load_date": "date"} | schemas.MINUTE_KEY | schemas.METRIC_STATE,
-            partition_by="load_date",
-        )
-        self.merged_metrics = self._table(
-            "merged_metrics",
-            schemas.MINUTE_KEY | schemas.METRIC_STATE | {"load_count": "bigint"},
-            **_BY_MINUTE,
-        )
-        self.metric_corrections = self._table(
-            "metric_corrections",
-            {"load_id": "string"}
-            | _BUCKET
-            | {"change_type": "string"}
-            | {f"old_{name}": kind for name, kind in schemas.METRIC_VALUES.items()}
-            | {f"new_{name}": kind for name, kind in schemas.METRIC_VALUES.items()},
-        )
-        self.metric_rollups = self._table(
-            "metric_rollups",
-            {"grain": "string", "period_start": "timestamp", "service": "string"}
-            | schemas.METRIC_VALUES
-            | {"peak_minute_count": "bigint"},
-        )
-        self.keyed_metrics = self._table(
-            "keyed_metrics",
-            {"row_key": "string"} | _BUCKET | schemas.METRIC_VALUES,
-            sort_by=("row_key",),
-            layout=Layout.CLUSTERED,
-        )
-        self.daily_health = self._table(
-            "daily_health",
-            {
-                "service": "string",
-                "event_date": "date",
-                "request_count": "bigint",
-                "error_rate": "double",
-                "p95_ms": "double",
-                "user_count": "bigint",
-                "affected_users": "bigint",
-                "busiest_minute": "timestamp",
-            },
-        )
-        self.user_sketches = self._table(
-            "user_sketches",
-            {
-                "service": "string",
-                "hour_start": "timestamp",
-                "request_count": "bigint",
-                "users": "binary",
-                "affected": "binary",
-            },
-        )
-
-    def _define_stream_tables(self) -> None:
-        self.events_set_aside = self._table(
-            "events_set_aside", schemas.EVENTS | {"arrived_at": "timestamp"}
-        )
-        self.windowed_events = self._table(
-            "windowed_events",
-            {"window_start": "timestamp"} | schemas.EVENTS | {"event_date": "date"},
-            **_BY_EVENT_TIME,
-        )
-        self.error_alerts = self._table(
-            "error_alerts",
-            {
-                "service": "string",
-                "window_start": "timestamp",
-                "window_end": "timestamp",
-                "request_count": "bigint",
-                "error_count": "bigint",
-                "error_rate": "double",
-            },
-        )
-        self.unfinished_requests = self._table(
-            "unfinished_requests",
-            {name: schemas.EVENTS[name] for name in ("event_id", "event_ts", "service", "user_id")},
-        )
-        self.producer_quality = self._table(
-            "producer_quality",
-            {
-                "producer": "string",
-                "hour_start": "timestamp",
-                "line_count": "bigint",
-                "rejected_count": "bigint",
-                "reject_rate": "double",
-                "parse_error_rate": "double",
-                "received_date": "date",
-            },
-            partition_by="received_date",
-            date_of="hour_start",
-        )
-        self.producer_status = self._table(
-            "producer_status",
-            {
-                "producer": "string",
-                "state": "string",
-                "silent_from": "timestamp",
-                "resumed_at": "timestamp",
-                "silent_date": "date",
-            },
-            partition_by="silent_date",
-            date_of="silent_from",
-        )
-
-    def _table(self, name: str, schema: Schema, **layout: Any) -> Table:
-        self.tables[name] = Table(self.spark, f"{self.root}/{name}", schema, **layout)
-        return self.tables[name]
+        return Table(self.spark, f"{self.root}/events_v{number}", schema, **_BY_EVENT_TIME)

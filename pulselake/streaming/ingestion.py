@@ -1,13 +1,13 @@
 """Loading an unbounded feed into the core tables. These jobs keep no state and drop no late row."""
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulselake.operators.lineage import Lineage
 from pulselake.plans.landing import landing_rows, stage_landing
-from pulselake.plans.upsert import stage_merge
+from pulselake.plans.upsert import stage_correction, stage_merge
 from pulselake.schemas import SERVICES
 from pulselake.sources.lines import stream_lines
 from pulselake.sources.scratch import cached
@@ -20,60 +20,46 @@ def stream_ingest(
     output_dir: str,
     checkpoint_dir: str,
     *,
+    merge: bool = False,
     services: Sequence[str] = SERVICES,
     stamp: Callable[[], Lineage] = Lineage,
 ) -> StreamJob:
     """Append each line to `events_valid` or `events_invalid`; a batch reaches both or neither.
 
-    `stamp` gives the lineage of each batch.
+    With `merge`, the same change also brings `events` and `metrics` up to date, so that they stay
+    what a full refresh would compute. `stamp` gives the lineage of each batch.
     """
     job = StreamJob(lines.sparkSession, output_dir, checkpoint_dir)
     warehouse = job.warehouse
+    tables = [warehouse.events_valid, warehouse.events_invalid]
+    if merge:
+        tables += [warehouse.events, warehouse.metrics, warehouse.metric_corrections]
 
     def land(batch: Batch) -> None:
-        with cached(landing_rows(batch.rows, stamp(), services, batch.number)) as judged:
-            stage_landing(batch.change, warehouse, judged)
+        lineage = stamp()
+        with cached(landing_rows(batch.rows, lineage, services, batch.number)) as judged:
+            valid = stage_landing(batch.change, warehouse, judged)
+        if merge:
+            stage_correction(batch.change, warehouse, valid, f"run-{batch.number}", lineage)
 
-    job.add_query(lines, [warehouse.events_valid, warehouse.events_invalid], land)
+    job.add_query(lines, tables, land)
     return job
 
 
 def ingest_new_files(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    *,
-    services: Sequence[str] = SERVICES,
-    stamp: Callable[[], Lineage] = Lineage,
+    spark: SparkSession, input_dir: str, output_dir: str, **options: Any
 ) -> Warehouse:
-    """Load the JSONL files that earlier runs have not loaded, and return.
+    """Load the JSONL files that earlier runs have not loaded, with the options of `stream_ingest`.
 
     The record of loaded files is a streaming checkpoint inside the output folder. Each run that
     finds files gets the next `run_no`. Files must appear in the folder complete, by a rename.
     """
     checkpoint = f"{output_dir.rstrip('/')}/_loaded_files"
-    lines = stream_lines(spark, input_dir)
-    job = stream_ingest(lines, output_dir, checkpoint, services=services, stamp=stamp)
+    job = stream_ingest(stream_lines(spark, input_dir), output_dir, checkpoint, **options)
     job.run()
     return job.warehouse
 
 
-def loaded_files(warehouse: Warehouse) -> DataFrame:
-    """Per file in the two line tables: the run that loaded it, and its valid and invalid lines."""
-    origin = ["file_name", "run_no"]
-    return (
-        warehouse.events_valid.read()
-        .selectExpr(*origin, "true AS valid")
-        .union(warehouse.events_invalid.read().selectExpr(*origin, "false"))
-        .groupBy(origin)
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count_if(valid) AS valid_count"),
-            F.expr("count_if(NOT valid) AS invalid_count"),
-        )
-    )
-
-
 def stream_upsert_events(
     events: DataFrame,
     output_dir: str,

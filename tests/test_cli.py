@@ -5,7 +5,8 @@ import json
 import pytest
 
 from pulselake.cli import main
-from tests.builders import event, frame, record
+from pulselake.plans.named_reports import REPORTS, run_report
+from tests.builders import data_files, event, frame, record
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_loads_are_appended_compacted_and_merged(spark, warehouse, run, tmp_path
         run("append", tmp_path / "load", "--load-id", load_id)
     run("compact", "2025-01-15")
     assert warehouse.event_history.read().count() == 2
-    assert [len(sizes) for sizes in warehouse.event_history.file_sizes().values()] == [1]
+    assert len(data_files(warehouse.event_history)) == 1
     assert run("merge", tmp_path / "load", "--load-id", "first")[0]["change_type"] == "insert"
 
 
@@ -55,6 +56,26 @@ def test_ingested_files_can_be_backfilled(run):
     assert sorted(row["service"] for row in run("list-metrics")) == ["auth", "new"]
 
 
+def test_merged_ingestion_keeps_up_with_a_full_refresh(run, tmp_path):
+    def metrics():
+        return run("sql", "SELECT * EXCEPT (processed_at) FROM metrics ORDER BY ALL")
+
+    run("ingest", "--merge")
+    (tmp_path / "feed" / "b.jsonl").write_text(record(event_id="b", timestamp="2025-01-16"))
+    run("ingest", "--merge")
+    incremental = metrics()
+    run("refresh")
+    assert len(incremental) == 2 and incremental == metrics()
+
+
+def test_every_report_fits_a_refreshed_warehouse(warehouse, run):
+    run("refresh")
+    assert run("report", "rejection_reasons")[0]["reason"] == "service:enum"
+    assert run("report", "latency_percentiles")[0]["p50_ms"] == 100
+    for name in REPORTS:
+        assert run_report(warehouse, name).columns
+
+
 def test_a_stream_runs_on_jsonl_files(warehouse, run, tmp_path):
     run("stream", "ingest", "--checkpoint-dir", tmp_path / "state", "--drain")
     assert warehouse.events_valid.read().count() == 2

@@ -125,6 +125,15 @@ def test_the_forecast_beats_a_flat_one(spark, request, folder, most):
     assert error <= most * (rows.actual_count - rows.service.map(flat)).abs().sum()
 
 
+def test_the_forecast_ignores_a_rush_and_stray_dates(spark):
+    usual = [event("e", at(f"{hour:02d}:00", day)) for day in (1, 2, 3) for hour in range(8, 20)]
+    strays = [event("e", at("03:00", day)) for day in range(4, 10)]
+    rush = [event("e", at("09:00", 2))] * 500
+    forecast = traffic.forecast_request_volume(frame(spark, usual + strays + rush), at("00").date())
+    hourly = [count for _, count in values(forecast, "hour_start", "forecast_count")]
+    assert hourly == [0] * 8 + [1] * 12 + [0] * 4
+
+
 def test_error_probabilities_rank_held_out_errors_first(spark, sample_dir):
     events = pd.read_parquet(f"{sample_dir}/stored_events.parquet")
     rows = models.predict_request_errors(spark, sample_dir).toPandas()

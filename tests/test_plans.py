@@ -149,7 +149,7 @@ def test_history_is_appended_in_place_and_compacted_without_loss(spark, warehous
         earlier_files = data_files(table)
     before = values(table.read())
 
-    half = sum(table.file_sizes()[DAYS[15]]) // 2 + 1
+    half = table.total_bytes(DAYS[15]) // 2 + 1
     with pytest.raises(Stopped), stopping(Table, "overwrite_dates"):
         history.compact_history(warehouse, target_bytes=half)
     # The worst moment for a stop: the old files are gone and the new ones are not there yet.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulselake.functions.times import SECOND
+from pulselake.plans.named_reports import run_report
 from pulselake.schemas import EVENTS, LINES
 from pulselake.session import temporary_settings
 from pulselake.sources.files import Files
@@ -63,7 +64,7 @@ def test_a_batch_stopped_between_its_two_tables_doubles_nothing(feeding):
     job.run()
     assert values(valid.read(), "line_id", "run_no") == [(1, 1), (3, 2)]
     assert values(invalid.read(), "line_id", "errors") == [(2, ["json:malformed"])]
-    assert [day.day for day in sorted(valid.file_sizes())] == [15, 16]
+    assert [day.day for day in valid.dates()] == [15, 16]
 
 
 def test_new_files_are_loaded_once_however_old(spark, tmp_path):
@@ -75,7 +76,7 @@ def test_new_files_are_loaded_once_however_old(spark, tmp_path):
     os.utime(feed / "b.jsonl", (86400, 86400))
     for _ in range(2):
         warehouse = ingestion.ingest_new_files(spark, str(feed), str(tmp_path / "out"))
-    loaded = values(ingestion.loaded_files(warehouse))
+    loaded = values(run_report(warehouse, "loaded_files"))
     assert loaded == [("a.jsonl", 1, 2, 1, 1), ("b.jsonl", 2, 1, 1, 0)]
 
 
