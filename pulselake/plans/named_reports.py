@@ -23,6 +23,7 @@ _ON_LINES: tuple[Report, ...] = (
 _ON_COPIES: tuple[Report, ...] = (
     event_audits.duplicate_report,
     delivery.ingest_lag,
+    delivery.ingest_backlog,
     delivery.watermark_loss,
     delivery.dedup_window_coverage,
     capacity.key_skew,
@@ -38,6 +39,7 @@ _ON_EVENTS: tuple[Report, ...] = (
     health.daily_health,
     health.dashboard_series,
     health.error_episodes,
+    health.error_budget,
     health.error_correlation,
     latency.latency_percentiles,
     latency.approx_latency_percentiles,

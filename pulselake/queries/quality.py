@@ -74,6 +74,11 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.ingest_lag(_history(spark, data_dir))
 
 
+def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each service were waiting to be loaded, minute by minute."""
+    return delivery.ingest_backlog(_history(spark, data_dir))
+
+
 def producer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each producer's events took to arrive."""
     return delivery.producer_lag(_judged(spark, data_dir, "producer", "received_at"))

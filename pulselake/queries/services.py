@@ -37,6 +37,11 @@ def error_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.error_episodes(_events(spark, data_dir))
 
 
+def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the budget of a 99% availability objective each service has left, day by day."""
+    return health.error_budget(_events(spark, data_dir))
+
+
 def error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which services fail together, by their hourly error rates."""
     return health.error_correlation(_events(spark, data_dir))

@@ -78,6 +78,25 @@ def producer_lag(judged: DataFrame, late_after: timedelta = 10 * MINUTE) -> Data
     return _lag_profile(times, "producer", "received_at", late_after)
 
 
+def ingest_backlog(history: DataFrame, step: timedelta = MINUTE) -> DataFrame:
+    """Per service, how many rows had happened but were not yet loaded at the end of each period.
+
+    This is the lag of the feed in rows, not in time. Periods without any change have no row. Rows
+    from a clock that runs ahead never wait, and are left out.
+    """
+    so_far = Window.partitionBy("service").orderBy("period_start")
+    return (
+        history.where(_TRUSTED_CLOCK)
+        .selectExpr("service", "stack(2, event_ts, false, processed_at, true) AS (ts, is_load)")
+        .groupBy("service", floor_time("ts", step).alias("period_start"))
+        .agg(
+            F.expr("count_if(NOT is_load) AS happened_count"),
+            F.expr("count_if(is_load) AS loaded_count"),
+        )
+        .withColumn("backlog_rows", F.expr("sum(happened_count - loaded_count)").over(so_far))
+    )
+
+
 def silent_periods(events: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame:
     """The gaps between neighbouring events of a service that are longer than `longer_than`.
 

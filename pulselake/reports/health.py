@@ -6,6 +6,7 @@ the calendar and not with the traffic.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -172,6 +173,32 @@ def error_episodes(
     return episodes.join(users, ["service", "run"]).drop("run")
 
 
+def error_budget(events: DataFrame, objective: float = 0.99, period_days: int = 28) -> DataFrame:
+    """Per service and day, how fast server errors use up the failures that `objective` allows.
+
+    Only requests with a status count, and only a 5xx is the service's own fault. A `burn_rate` of 1
+    spends the budget exactly. `budget_left` is the share that remains over the trailing period, and
+    is negative once the objective is missed.
+    """
+    allowed = f"answered_count * {1 - Decimal(str(objective))}D"
+    period = Window.partitionBy("service").orderBy(F.unix_date("event_date"))
+    period = period.rangeBetween(1 - period_days, 0)
+    return (
+        with_known_service(events)
+        .where("status_code IS NOT NULL")
+        .groupBy("service", utc_date("event_ts").alias("event_date"))
+        .agg(
+            F.expr("count(*) AS answered_count"),
+            F.expr("count_if(status_code >= 500) AS server_errors"),
+        )
+        .withColumn("burn_rate", ratio("server_errors", allowed))
+        .withColumn(
+            "budget_left",
+            1 - F.sum("server_errors").over(period) / F.sum(F.expr(allowed)).over(period),
+        )
+    )
+
+
 def error_correlation(
     events: DataFrame, services: Sequence[str] = SERVICES, min_hours: int = 3
 ) -> DataFrame:

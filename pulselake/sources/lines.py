@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulselake.schemas import LINES
 from pulselake.sources.files import Files, file_stream
-from pulselake.sources.scratch import lookup_table
+from pulselake.sources.scratch import lookup_table, materialize
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,18 +27,20 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `raw` and the zero-based `line_index` of each line in its file.
 
-    A large file is read in many splits. A first pass counts the lines of each split; the second
-    adds the count of all earlier splits to a line's place in its own. The lines are never sorted.
+    A large file is read in many splits. A line's index is its place in its own split plus the lines
+    of all earlier splits, so the lines are never sorted. They are stored in between, because Spark
+    sizes splits by the cores that it has at the time and might cut a second read differently.
     """
     split = ["file_name", "split_start"]
     name = _file_name(spark, path)
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    positioned = spark.read.text(path, recursiveFileLookup=True).select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         # Counts up by one within a task, and a retried task reads its splits in the same order.
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw"),
     )
+    lines = materialize(positioned, "positioned-lines")
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
         lines.groupBy(split)

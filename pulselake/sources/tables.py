@@ -8,7 +8,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import utc_date
+from pulselake.functions.times import DAY, period_number, utc_date
 from pulselake.schemas import Schema, ddl
 from pulselake.sources.files import Files, file_stream
 
@@ -126,9 +126,16 @@ class Table:
             ranges = [*order, F.spark_partition_id()]
             rows = rows.repartitionByRange(*([file_count] if file_count else []), *ranges)
         elif self.layout is Layout.BALANCED and _is_adaptive(rows):
-            rows = rows.hint("rebalance", *self._partition_columns)
+            rows = self._rebalance(rows)
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
+    def _rebalance(self, rows: DataFrame) -> DataFrame:
+        if self.date_of not in self.sort_by:
+            return rows.hint("rebalance", *self._partition_columns)
+        # Each file keeps to a quarter of a day, so that a filter on time skips most of them whole.
+        quarters = rows.withColumn("quarter", period_number(self.date_of, DAY / 4))
+        return quarters.hint("rebalance", "quarter").drop("quarter")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Spark's default, INT96, has no statistics, so filters on time could skip nothing.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -44,8 +44,9 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
         "spark.sql.files.openCostInBytes": "1",
     }
     with temporary_settings(spark, settings):
-        numbered = values(number_lines(spark, str(tmp_path)))
-    assert numbered == [(name, *line) for name, texts in files.items() for line in enumerate(texts)]
+        numbered = number_lines(spark, str(tmp_path))
+    expected = [(name, *line) for name, texts in files.items() for line in enumerate(texts)]
+    assert values(numbered) == expected
 
 
 def test_a_table_is_plain_parquet_and_apart_from_its_neighbours(spark, warehouse):
