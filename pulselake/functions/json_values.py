@@ -19,7 +19,11 @@ _TOKEN_END = r"'\n'"
 
 # Group 1 skips strings and punctuation from the end of the last match; group 2 is the next number.
 _NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?=[\s,\]}}]|\z)'
-_LONGEST_PARSED_NUMBER = 1000
+
+_PARSER_MAX_DIGITS = 1000
+_PARSER_MAX_DEPTH = 1000
+# Spark copies variants recursively. Near the parser's own limit, that kills the executor.
+MAX_DEPTH = 512
 
 
 def flat_tokens(text: str, keys: Sequence[str]) -> str:
@@ -37,14 +41,15 @@ def flat_tokens(text: str, keys: Sequence[str]) -> str:
 
 
 def parse_framed(text: str) -> str:
-    """Parse `[<text>,<hash of text>]`; null if that is malformed. See `holds_one_value`."""
+    """Parse `[<text>,<hash of text>]`; null if malformed or too deep. See `holds_one_value`."""
 
     def framed(body: str) -> str:
-        return f"try_parse_json(concat('[', {body}, ',', xxhash64({text}), ']'))"
+        parsed = f"try_parse_json(concat('[', {body}, ',', xxhash64({text}), ']'))"
+        return f"if({_is_shallow(body)}, {parsed}, NULL)"
 
     # The stand-in 0e0 is a double, which makes `variant_token` look up the real number.
     shortened = f"regexp_replace({text}, r'{_NEXT_NUMBER}', '$1 0e0')"
-    is_long = f"octet_length({text}) > {_LONGEST_PARSED_NUMBER}"
+    is_long = f"octet_length({text}) > {_PARSER_MAX_DIGITS}"
     return f"coalesce({framed(text)}, if({is_long}, {framed(shortened)}, NULL))"
 
 
@@ -57,13 +62,25 @@ def variant_token(record: str, key: str, text: str) -> str:
     """The token of a key in `record`, the map of variants that was parsed from `text`."""
     value = f"{record}[{key}]"
     numbers_quoted = f"""try_parse_json(regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"'))"""
-    return f"""CASE schema_of_variant({value})
+    return f"""CASE {variant_kind(value)}
         WHEN 'STRING' THEN concat('"', CAST({value} AS string), '"')
         WHEN 'DOUBLE' THEN CAST({numbers_quoted} AS map<string, string>)[{key}]
         ELSE coalesce(to_json({value}), '')
     END"""
 
 
+def variant_kind(value: str) -> str:
+    """`OBJECT`, `ARRAY`, or the `schema_of_variant` of a scalar, such as `DECIMAL(4,1)`.
+
+    That function is kept from containers, of which it would work out the whole nested schema.
+    """
+    return f"""CASE
+        WHEN try_cast({value} AS map<string, variant>) IS NOT NULL THEN 'OBJECT'
+        WHEN try_cast({value} AS array<variant>) IS NOT NULL THEN 'ARRAY'
+        ELSE schema_of_variant({value})
+    END"""
+
+
 def token_type(token: str) -> str:
     """The JSON type of a token: string, number, boolean, null, array or object; null if absent."""
     return f"""CASE left({token}, 1)
@@ -72,12 +89,12 @@ def token_type(token: str) -> str:
     END"""
 
 
-def variant_type(schema: str) -> str:
-    """The JSON type behind a `schema_of_variant` such as `DECIMAL(4,1)` or `ARRAY<STRING>`."""
+def variant_type(kind: str) -> str:
+    """The JSON type behind a `variant_kind`."""
     return f"""CASE
-        WHEN {schema} = 'VOID' THEN 'null'
-        WHEN {schema} IN ('BIGINT', 'DOUBLE') OR startswith({schema}, 'DECIMAL') THEN 'number'
-        ELSE lower(substring_index({schema}, '<', 1))
+        WHEN {kind} = 'VOID' THEN 'null'
+        WHEN {kind} IN ('BIGINT', 'DOUBLE') OR startswith({kind}, 'DECIMAL') THEN 'number'
+        ELSE lower({kind})
     END"""
 
 
@@ -123,3 +140,10 @@ def whole_digits(parts: str) -> str:
     point = f"int(greatest(0D, least({moved}, length({digits}) + 20D)))"
     left_over = f"if(length({digits}) > {point}, '.', '')"
     return f"concat({sign}, '0', rpad({digits}, {point}, '0'), {left_over})"
+
+
+def _is_shallow(text: str) -> str:
+    """False for JSON nested beyond `MAX_DEPTH`: padded with brackets, the parser refuses it."""
+    spare = _PARSER_MAX_DEPTH - MAX_DEPTH
+    padded = f"concat(repeat('[', {spare}), {text}, repeat(']', {spare}))"
+    return f"octet_length({text}) <= {2 * MAX_DEPTH} OR json_array_length({padded}) IS NOT NULL"

@@ -1,32 +1,16 @@
-"""Learning what each service's day normally looks like, to forecast it and to spot departures.
+"""Finding the minutes in which a service departs from what is normal for the time of day.
 
-Both models take the median over days, so that a rush or an outage does not become the norm. After
-one aggregation they work on hours or minutes, whose number does not grow with the traffic.
+Normal is a median over days, so that an incident does not hide itself. After one aggregation the
+model works on one row per service and minute, however heavy the traffic is.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.measures import is_error
-from pulselake.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    instant,
-    micros,
-    midnight,
-    part_of,
-    period_number,
-    period_start,
-    utc_date,
-)
+from pulselake.functions.times import DAY, HOUR, MINUTE, part_of, period_number, period_start
 from pulselake.operators.metrics import BUCKET, with_known_service
 
-# At this many expected requests, a service's own hour counts as much as the pattern of all.
-_TRUSTED_REQUESTS = 500
-
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_STDDEV = 1.4826
 
@@ -34,50 +18,6 @@ _MAD_TO_STDDEV = 1.4826
 _MIN_LATENCY_SPREAD = 0.05
 
 
-def forecast_request_volume(events: DataFrame, day: date) -> DataFrame:
-    """Each service's forecast requests in every hour of `day`, beside the actual number.
-
-    Only earlier days are learned from. Each weighs as many hours as it has events in, so a day of
-    stray events counts for little. A quiet service has a noisy pattern, so its own is blended with
-    the pattern that all services share, scaled to its level.
-    """
-    counts = (
-        with_known_service(events)
-        .where(F.col("event_ts") < instant(midnight(day) + DAY))
-        .groupBy(
-            "service",
-            utc_date("event_ts").alias("day"),
-            part_of("event_ts", HOUR, DAY).alias("hour"),
-        )
-        .agg(F.expr("count(*) AS requests"))
-    )
-    typical = (
-        counts.where(F.col("day") < day)
-        .groupBy("service", "day")
-        .agg(
-            F.expr("count(*) AS active_hours"),
-            F.expr("map_from_entries(collect_list(struct(hour, requests))) AS by_hour"),
-        )
-        .selectExpr("*", "explode(sequence(0L, 23L)) AS hour")
-        .groupBy("service", "hour")
-        .agg(F.expr("percentile(coalesce(by_hour[hour], 0), 0.5, active_hours) AS own"))
-    )
-    forecast = typical.selectExpr(
-        "*",
-        """coalesce(try_divide(
-            sum(own) OVER (PARTITION BY service) * sum(own) OVER (PARTITION BY hour),
-            sum(own) OVER ()
-        ), 0) AS shared""",
-    )
-    trust = f"shared / (shared + {_TRUSTED_REQUESTS})"
-    return forecast.join(counts.where(F.col("day") == day), ["service", "hour"], "left").select(
-        "service",
-        period_start(f"{micros(midnight(day)) // micros(HOUR)} + hour", HOUR).alias("hour_start"),
-        F.expr("coalesce(requests, 0) AS actual_count"),
-        F.expr(f"shared + (own - shared) * {trust} AS forecast_count"),
-    )
-
-
 def detect_anomalous_minutes(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The minutes in which a service's traffic, latency or error rate is abnormal for the hour.
 

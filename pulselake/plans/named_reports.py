@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pulselake.models import latency_structure, line_patterns, traffic
+from pulselake.models import anomalies, latency_structure, line_patterns
 from pulselake.plans.landing import landed_lines
 from pulselake.reports import capacity, delivery, event_audits, feed_quality, health, latency, users
 from pulselake.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ _ON_EVENTS: tuple[Report, ...] = (
     latency_structure.latency_baseline,
     latency_structure.latency_modes,
     latency_structure.latency_change_points,
-    traffic.detect_anomalous_minutes,
+    anomalies.detect_anomalous_minutes,
     users.failure_recovery,
     users.user_sessions,
 )

@@ -105,10 +105,11 @@ def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the history day by day into an empty events table, and return that table."""
+    """Merge the history into an empty events table day by day, the last day twice."""
     warehouse = new_warehouse(spark)
     warehouse.events.create()
-    for day, load in daily_loads(read_dataset(spark, data_dir, "event_history")):
+    loads = list(daily_loads(read_dataset(spark, data_dir, "event_history")))
+    for day, load in loads + loads[-1:]:
         upsert.upsert_events(warehouse, load, str(day), day)
     return warehouse.events.read().select(*EVENTS, "first_load_date", "update_count")
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.functions.times import midnight
-from pulselake.models import event_estimates, latency_structure, traffic
+from pulselake.models import anomalies, event_estimates, forecast, latency_structure
 from pulselake.sources.datasets import read_dataset
 
 # The predictive models learn from the days before this one, and are measured on it.
@@ -29,12 +29,12 @@ def latency_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's hourly requests on the held-out day, forecast and actual."""
-    return traffic.forecast_request_volume(_events(spark, data_dir), HELD_OUT_DAY)
+    return forecast.forecast_request_volume(_events(spark, data_dir), HELD_OUT_DAY)
 
 
 def detect_anomalous_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes with abnormal traffic, latency or error rate for their time of day."""
-    return traffic.detect_anomalous_minutes(_events(spark, data_dir))
+    return anomalies.detect_anomalous_minutes(_events(spark, data_dir))
 
 
 def predict_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ parts AS (
             || '(?:Z|([+-])(\d\d)(?::?([0-5]\d))?)?)?$',
             ['day', 'time', 'fraction', 'sign', 'hours', 'minutes']
         ) AS iso,
-        if(name = 'ts' AND regexp_full_match(text, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?:\d\d?'), text, NULL)
-            AS day_first
+        CASE WHEN name = 'ts' AND regexp_full_match(text, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?:\d\d?')
+            THEN text END AS day_first
     FROM times
 ),
 instants AS (
@@ -26,7 +26,8 @@ instants AS (
         timezone('UTC', coalesce(
             try_strptime(day_first, '%d/%m/%Y %H:%M:%S'),
             try_strptime(
-                replace(iso.day, '-', '') || rpad(replace(iso.time, ':', ''), 6, '0'), '%Y%m%d%H%M%S'
+                replace(iso.day, '-', '') || rpad(replace(iso.time, ':', ''), 6, '0'),
+                '%Y%m%d%H%M%S'
             )
             + to_microseconds(rpad(iso.fraction, 6, '0')::BIGINT)
             - to_minutes(
@@ -54,8 +55,10 @@ numbers AS (
 SELECT
     f.line_id,
     f.event_id.text AS event_id,
-    CASE WHEN f.event_id.text IS NULL THEN 'missing' WHEN f.event_id.type <> 'string' THEN 'type' END
-        AS event_id_error,
+    CASE
+        WHEN f.event_id.text IS NULL THEN 'missing'
+        WHEN f.event_id.type <> 'string' THEN 'type'
+    END AS event_id_error,
     happened.instant AS event_ts,
     CASE
         WHEN f.ts.text IS NULL THEN 'missing'
@@ -63,8 +66,8 @@ SELECT
         WHEN happened.instant IS NULL THEN 'format'
     END AS timestamp_error,
     f.service.text AS service,
-    CASE WHEN f.service.text NOT IN ('auth', 'catalog', 'checkout', 'payments', 'search') THEN 'enum' END
-        AS service_error,
+    CASE WHEN f.service.text NOT IN ('auth', 'catalog', 'checkout', 'payments', 'search')
+        THEN 'enum' END AS service_error,
     f.event_type.text AS event_type,
     CASE
         WHEN f.event_type.text IS NULL THEN 'missing'
@@ -87,8 +90,10 @@ SELECT
         WHEN status_number NOT BETWEEN 100 AND 599 THEN 'range'
     END AS status_code_error,
     f.user_id.text AS user_id,
-    CASE WHEN f.user_id.text IS NULL THEN 'missing' WHEN f.user_id.type <> 'string' THEN 'type' END
-        AS user_id_error,
+    CASE
+        WHEN f.user_id.text IS NULL THEN 'missing'
+        WHEN f.user_id.type <> 'string' THEN 'type'
+    END AS user_id_error,
     processed.instant AS processed_at,
     CASE WHEN f.processed_at.type IS NOT NULL AND processed.instant IS NULL THEN 'format' END
         AS processed_at_error,

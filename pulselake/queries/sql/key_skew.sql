@@ -9,7 +9,8 @@ WITH placed AS (
     GROUP BY ALL
 ),
 buckets AS (
-    SELECT unnest(['service', 'user_id', 'event_id']) AS key_name, range::INT AS bucket FROM range(16)
+    SELECT unnest(['service', 'user_id', 'event_id']) AS key_name, range::INT AS bucket
+    FROM range(16)
 )
 SELECT
     buckets.*,

@@ -7,7 +7,8 @@ listed AS (
 answers AS (
     SELECT request_id, count(*) AS n
     FROM calls AS c JOIN listed AS l ON c.endpoint = l.endpoint AND ts BETWEEN start_ts AND end_ts
-    WHERE (c.service IS NULL OR c.service = l.service) AND coalesce(c.event_type = l.event_type, true)
+    WHERE (c.service IS NULL OR c.service = l.service)
+        AND coalesce(c.event_type = l.event_type, true)
     GROUP BY request_id
 )
 SELECT

@@ -1,7 +1,8 @@
 WITH rejudged AS (
     SELECT
         *,
-        list_filter(errors, lambda error: error <> 'service:enum' OR service <> 'shipping') AS still,
+        list_filter(errors, lambda error: error <> 'service:enum' OR service <> 'shipping')
+            AS still,
         len(still) = 0 AS recovered
     FROM (${judged_lines})
     WHERE NOT is_valid

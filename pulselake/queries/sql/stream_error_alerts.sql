@@ -1,5 +1,7 @@
 WITH windowed AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) - to_minutes(unnest([0, 5, 10])) AS window_start
+    SELECT
+        *,
+        time_bucket(INTERVAL 5 MINUTE, event_ts) - to_minutes(unnest([0, 5, 10])) AS window_start
     FROM (${on_time_events})
     WHERE service IS NOT NULL
 )

@@ -3,8 +3,9 @@ WITH winners AS (
     WHERE is_valid AND abs(epoch_us(event_ts) - epoch_us(received_at)) <= 600000000
     QUALIFY row_number() OVER (
         PARTITION BY event_id, date_trunc('hour', event_ts)
-        ORDER BY event_ts DESC, service DESC NULLS LAST, event_type DESC, latency_ms DESC NULLS LAST,
-            status_code DESC NULLS LAST, user_id DESC, processed_at DESC, processed_by DESC
+        ORDER BY event_ts DESC, service DESC NULLS LAST, event_type DESC,
+            latency_ms DESC NULLS LAST, status_code DESC NULLS LAST, user_id DESC,
+            processed_at DESC, processed_by DESC
     ) = 1
 )
 SELECT

@@ -7,7 +7,7 @@ Repeated lines count each time.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.json_values import variant_type
+from pulselake.functions.json_values import variant_kind, variant_type
 from pulselake.functions.measures import exceeds, ratio
 from pulselake.functions.times import HOUR, period_number, period_start, utc_date
 from pulselake.operators.decoding import KNOWN_KEYS
@@ -138,7 +138,7 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
     """
     per_producer = (
         decoded.selectExpr("producer", "received_at", "explode(record) AS (field_name, value)")
-        .selectExpr("*", "schema_of_variant(value) AS kind")
+        .selectExpr("*", f"{variant_kind('value')} AS kind")
         .groupBy("field_name", F.expr(f"{variant_type('kind')} AS json_type"), "producer")
         .agg(F.expr("count(*) AS line_count"), *_first_and_last_seen())
     )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import midnight
-from pulselake.models import event_estimates, fitting, latency_structure, traffic
+from pulselake.models import anomalies, event_estimates, fitting, forecast, latency_structure
 from pulselake.models.line_patterns import cluster_rejected_lines
 from pulselake.operators.validation import judge_lines
 from pulselake.queries import models
@@ -129,8 +129,8 @@ def test_the_forecast_ignores_a_rush_and_stray_dates(spark):
     usual = [event("e", at(f"{hour:02d}:00", day)) for day in (1, 2, 3) for hour in range(8, 20)]
     strays = [event("e", at("03:00", day)) for day in range(4, 10)]
     rush = [event("e", at("09:00", 2))] * 500
-    forecast = traffic.forecast_request_volume(frame(spark, usual + strays + rush), at("00").date())
-    hourly = [count for _, count in values(forecast, "hour_start", "forecast_count")]
+    rows = forecast.forecast_request_volume(frame(spark, usual + strays + rush), at("00").date())
+    hourly = [count for _, count in values(rows, "hour_start", "forecast_count")]
     assert hourly == [0] * 8 + [1] * 12 + [0] * 4
 
 
@@ -164,7 +164,7 @@ def test_imputed_latencies_beat_the_overall_median(spark, sample_dir):
 @pytest.mark.parametrize(
     ("predict", "hidden"),
     [
-        (lambda rows: traffic.forecast_request_volume(rows, CUT.date()), {"service": "catalog"}),
+        (lambda rows: forecast.forecast_request_volume(rows, CUT.date()), {"service": "catalog"}),
         (
             lambda rows: event_estimates.predict_request_errors(rows, CUT),
             {"status_code": 500, "event_type": "request_failed"},
@@ -195,7 +195,7 @@ def test_planted_anomalies_are_found_and_little_else(spark):
             status = 500 if dice.random() < (0.8 if minute == failing else 0.03) else 200
             rows.append(event("e", minute, latency_ms=latency, status_code=status))
     rows.append(event("e", at("05:00", 2), latency_ms=-9, status_code=None))
-    found = values(traffic.detect_anomalous_minutes(frame(spark, rows)), "bucket_start", "signal")
+    found = values(anomalies.detect_anomalous_minutes(frame(spark, rows)), "bucket_start", "signal")
     planted = {(rush, "traffic"), (outage, "traffic"), (slow, "latency"), (failing, "error_rate")}
     assert planted <= set(found)
     assert len(found) <= len(planted) + 2

@@ -9,9 +9,12 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pulselake.functions.json_values import MAX_DEPTH
+from pulselake.models.line_patterns import cluster_rejected_lines
 from pulselake.operators.decoding import decode_records
 from pulselake.operators.lineage import with_lineage
 from pulselake.operators.validation import judge_lines, rejected_lines, valid_events
+from pulselake.reports.feed_quality import schema_drift
 from pulselake.session import temporary_settings
 from tests.builders import ABSENT, RUN, at, lines_frame, record, record_ending_in, values
 
@@ -29,6 +32,8 @@ ACCEPTED = [
     (record_ending_in('"extra": {"a": 1, "a": 2}'), "event_id", "evt-1"),
     (record_ending_in('"extra": ' + "9" * 3000), "latency_ms", 100),
     (record(extra="x" * 200_000), "event_id", "evt-1"),
+    (record(extra='"' * 50_000, latency_ms=1e16), "latency_ms", 10**16),
+    (record(**{f"key{n}": n for n in range(20_000)}), "event_id", "evt-1"),
     (f" \t{record()} ", "event_id", "evt-1"),
     (record(timestamp="15/01/2025 10:30:00"), "event_ts", at("10:30")),
     (record(timestamp="\n5/1/2025 1:2:3 "), "event_ts", at("01:02:03", day=5)),
@@ -80,6 +85,11 @@ BAD_TIMES += ["2025-01-15T10:30:00 PST", "2025-01-15T10:30:00+24:00", "2025-01-1
 BAD_TIMES += ["31/02/2025 10:30:00", "01/15/2025 10:30:00", "15/01/25 10:30:00", "15/01/2025"]
 BAD_TIMES += ["15/01/2025 10:30:00.5", "0000-01-01", "9999-12-31T23:00:00-02:00"]
 
+DEEPLY_NESTED, *TOO_DEEP = (
+    record_ending_in('"status_code": ' + '{"a":' * (depth - 1) + "1" + "}" * (depth - 1))
+    for depth in (MAX_DEPTH, MAX_DEPTH + 1, 990, 5000)
+)
+
 REJECTED = [
     *((text, ["json:malformed"]) for text in MALFORMED),
     *((text, ["json:not_object"]) for text in (f"[{record()}]", "null", "3", '"{}"', "7" * 2000)),
@@ -106,6 +116,8 @@ REJECTED = [
     *((record(status_code=n), ["status_code:range"]) for n in (99, 600, True, "9" * 30, 1e300)),
     *((record(status_code=text), ["status_code:format"]) for text in ("", "OK", "200.0", "200ms")),
     (record(status_code=[200]), ["status_code:type"]),
+    (DEEPLY_NESTED, ["status_code:type"]),
+    *((text, ["json:malformed"]) for text in (*TOO_DEEP, "[" * 1000, "[" * 100_000)),
     (record(processed_at="15/01/2025 10:30:00"), ["processed_at:format"]),
     (record(processed_at=None, processed_by=None), ["processed_at:format", "processed_by:type"]),
     (record(timestamp="bad", user_id=ABSENT), ["timestamp:format", "user_id:missing"]),
@@ -113,13 +125,16 @@ REJECTED = [
 ]
 
 
-@pytest.fixture(scope="module", params=["true", "false"], ids=["ansi", "lenient"])
+@pytest.fixture(scope="module", params=["ansi", "lenient", "indented"])
 def verdicts(spark, request):
+    """The judged line of each case. An indented line is never flat, so it takes the other path."""
     texts = [case[0] for case in ACCEPTED + REJECTED]
-    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
-        judged = judge_lines(lines_frame(spark, texts)).toArrow().to_pylist()
+    indent = " " if request.param == "indented" else ""
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": str(request.param != "lenient")}):
+        lines = lines_frame(spark, (indent + text for text in texts))
+        judged = judge_lines(lines).toArrow().to_pylist()
     assert len(judged) == len(texts)
-    return {row["raw"]: row for row in judged}
+    return {texts[row["line_id"]]: row for row in judged}
 
 
 @pytest.mark.parametrize(("text", "column", "value"), ACCEPTED, ids=range(len(ACCEPTED)))
@@ -195,6 +210,29 @@ def test_judging_agrees_with_the_standard_parser(spark, damaged_lines):
             assert errors or user_id == fields["user_id"], text
 
 
+def test_a_deeply_nested_value_fails_no_report(spark):
+    lines = lines_frame(spark, [DEEPLY_NESTED])
+    types = values(schema_drift(decode_records(lines)), "field_name", "json_type")
+    assert ("status_code", "object") in types
+    assert values(cluster_rejected_lines(judge_lines(lines)), "example") == [(DEEPLY_NESTED,)]
+
+
+def test_any_value_gets_its_json_type(spark):
+    dice = random.Random(8)
+    scalars = [None, True, 0, 10**40, 0.001, 1000.0, 1e-300, 1234567890.123, "", "\N{SNOWMAN}"]
+
+    def value(depth):
+        members = [value(depth - 1) for _ in range(dice.randint(0, 3) if depth else 0)]
+        keys = dice.sample(["", "a", "A", "b.c", "`", "\uff5e", "\U0001f600"], len(members))
+        return dice.choice([dice.choice(scalars), members, dict(zip(keys, members, strict=True))])
+
+    fields = {f"key{n:04d}": value(4) for n in range(2000)}
+    lines = lines_frame(spark, (json.dumps({key: sent}) for key, sent in fields.items()))
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    expected = [(key, names.get(type(sent), "number")) for key, sent in fields.items()]
+    assert values(schema_drift(decode_records(lines)), "field_name", "json_type") == expected
+
+
 @settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(
