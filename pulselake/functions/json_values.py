@@ -4,8 +4,8 @@ Values are handed on as *tokens*: their JSON text, with the escapes in a string
 shows its type by its first character, keeps a number exactly, and is empty for an absent key.
 
 Any line can be read through Spark's variant type, which keeps JSON types where `from_json` does
-not. Its parser has three gaps that are closed here: it ignores text after the first value, it gives
-up on very long numbers, and it rounds numbers with an exponent or over 38 digits to doubles.
+not. Its gaps are closed here: it ignores text after the first value, gives up on very long numbers,
+turns numbers with an exponent into doubles, and fails on deep nesting and on lone surrogates.
 Nearly all lines are flat, though, and one pattern takes their tokens at about half the cost.
 """
 
@@ -20,6 +20,11 @@ _TOKEN_END = r"'\n'"
 # Group 1 skips strings and punctuation from the end of the last match; group 2 is the next number.
 _NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?=[\s,\]}}]|\z)'
 
+# Group 1 skips all other text and escapes, surrogate pairs included, since the last match.
+_NEXT_LONE_SURROGATE = (
+    r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+)\\ud[89a-f]\p{XDigit}{2}"
+)
+
 _PARSER_MAX_DIGITS = 1000
 _PARSER_MAX_DEPTH = 1000
 # Spark copies variants recursively. Near the parser's own limit, that kills the executor.
@@ -40,6 +45,15 @@ def flat_tokens(text: str, keys: Sequence[str]) -> str:
     return f"split({joined}, {_TOKEN_END})"
 
 
+def without_lone_surrogates(text: str) -> str:
+    """JSON text in which each escape of half a surrogate pair stands for U+FFFD instead.
+
+    Such keys differ when they are parsed but are equal once stored, which would fail the task.
+    """
+    replaced = rf"regexp_replace({text}, r'{_NEXT_LONE_SURROGATE}', r'$1\\ufffd')"
+    return rf"if(contains({text}, r'\u'), {replaced}, {text})"
+
+
 def parse_framed(text: str) -> str:
     """Parse `[<text>,<hash of text>]`; null if malformed or too deep. See `holds_one_value`."""
 

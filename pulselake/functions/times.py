@@ -4,7 +4,7 @@ Everything works on microseconds since 1970. That is cheaper than the calendar f
 the same answer under every session time zone. Columns are passed by name or as SQL expressions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -80,6 +80,12 @@ def utc_date(ts: str) -> Column:
     return F.expr(f"date_from_unix_date(int(({_floored_micros(ts, DAY)}) div {micros(DAY)}))")
 
 
+def is_one_of(day: str, dates: Collection[date]) -> Column:
+    """Whether a date, or its text, is among `dates`. Unlike `isin`, this holds before 1583 too."""
+    literals = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(dates))
+    return F.expr(f"date({day}) IN ({literals})" if dates else "false")
+
+
 def micros_between(start: str, end: str) -> Column:
     """`end` minus `start` in whole microseconds."""
     return F.expr(f"unix_micros({end}) - unix_micros({start})")

@@ -66,10 +66,12 @@ def object_fields(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame
 def _with_record(lines: DataFrame, text: str) -> DataFrame:
     # The variant parser has no option for repeated keys; it takes this session setting.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    value = f"if({json_values.holds_one_value('framed', text)}, variant_get(framed, '$[0]'), NULL)"
+    is_single = json_values.holds_one_value("framed", "body")
+    value = f"if({is_single}, variant_get(framed, '$[0]'), NULL)"
     return (
-        lines.selectExpr("*", f"{json_values.parse_framed(text)} AS framed")
-        .selectExpr("* EXCEPT (framed)", f"{value} AS parsed")
+        lines.selectExpr("*", f"{json_values.without_lone_surrogates(text)} AS body")
+        .selectExpr("*", f"{json_values.parse_framed('body')} AS framed")
+        .selectExpr("* EXCEPT (body, framed)", f"{value} AS parsed")
         .selectExpr("*", "try_cast(parsed AS map<string, variant>) AS record")
         .selectExpr(
             "* EXCEPT (parsed)",

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
+from pulselake.functions.times import is_one_of
 from pulselake.operators.lineage import Lineage, with_lineage
 from pulselake.operators.validation import is_valid, judge_lines, rejected_lines, valid_events
 from pulselake.plans.upsert import stage_correction
@@ -36,6 +37,6 @@ def replay_quarantine(warehouse: Warehouse, services: Sequence[str], lineage: Li
         with journal.change(replay_id) as change:
             recovered = change.append(warehouse.events_valid, valid_events(judged))
             stage_correction(change, warehouse, recovered, replay_id, lineage)
-            remaining = rejected_lines(judged).where(F.col("ingest_date").isin(*dates))
+            remaining = rejected_lines(judged).where(is_one_of(quarantine.partition_by, dates))
             change.replace_dates(quarantine, remaining, dates)
     return True

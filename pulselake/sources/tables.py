@@ -8,7 +8,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import DAY, period_number, utc_date
+from pulselake.functions.times import DAY, is_one_of, period_number, utc_date
 from pulselake.schemas import Schema, ddl
 from pulselake.sources.files import Files, file_stream
 
@@ -48,9 +48,7 @@ class Table:
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table without rows is readable too."""
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
-        if dates is None:
-            return rows
-        return rows.where(F.col(self.partition_by).cast("date").isin(sorted(dates)))
+        return rows if dates is None else rows.where(is_one_of(self.partition_by, dates))
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The files that appear in and below the folder, as a stream. See `file_stream`."""

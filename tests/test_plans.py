@@ -116,6 +116,15 @@ def test_corrections_bring_the_stored_metrics_up_to_date(spark, warehouse):
     assert corrected == [(1, 2, 200.0), (2, 1, 100.0), (3, 1, 100.0)]
 
 
+def test_events_with_absurd_dates_can_be_corrected(spark, warehouse):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    stored = [event(day, datetime.fromisoformat(f"{day}T00:00Z")) for day in days]
+    rebuild_events_and_metrics(warehouse, frame(spark, stored), RUN)
+    late = frame(spark, [row | {"event_id": f"late {row['event_id']}"} for row in stored])
+    upsert.correct_metrics(warehouse, late, "late", RUN)
+    assert values(warehouse.metrics.read(), "event_date", "request_count") == [(d, 2) for d in days]
+
+
 def test_a_backfill_can_empty_its_date_and_touches_no_other(spark, warehouse):
     early = [event("a", at("10:00", 1)), event("b", at("10:00", 2))]
     metric_tables.store_metrics(warehouse, frame(spark, early), RUN)

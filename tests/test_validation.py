@@ -29,6 +29,8 @@ ACCEPTED = [
     (record(service=ABSENT, Service="x", context={"service": "x"}), "service", None),
     (record_ending_in('"service": "search"'), "service", "search"),
     (record_ending_in(r'"servic\u0065": "se\u0061rch"'), "service", "search"),
+    (record_ending_in(r'"\ud800": 1, "\uDC01": 2, "?": 3'), "event_id", "evt-1"),
+    (record_ending_in(r'"user_id": "\ud83d\\ud83d"'), "user_id", "\ufffd\\ud83d"),
     (record_ending_in('"extra": {"a": 1, "a": 2}'), "event_id", "evt-1"),
     (record_ending_in('"extra": ' + "9" * 3000), "latency_ms", 100),
     (record(extra="x" * 200_000), "event_id", "evt-1"),
