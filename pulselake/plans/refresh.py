@@ -41,8 +41,10 @@ def full_refresh(
     services: Sequence[str] = SERVICES,
     on_written: Callable[[Table], None] = log_written,
 ) -> Warehouse:
-    """Rebuild the tables from JSONL files. A missing input fails before any output is touched."""
+    """Rebuild the tables from JSONL files. Without any, it fails before touching the output."""
     lines = scan_lines(spark, input_path)
+    if lines.isEmpty() and not lines.inputFiles():
+        raise FileNotFoundError(f"no input files in {input_path}")
     warehouse = Warehouse(spark, output_dir)
     refresh_tables(warehouse, lines, lineage=lineage, services=services, on_written=on_written)
     return warehouse

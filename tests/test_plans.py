@@ -41,15 +41,17 @@ def row_counts(warehouse):
     return [table.read().count() for table in warehouse.core_tables]
 
 
-def test_a_rerun_refresh_leaves_the_tables_of_one_clean_run(spark, warehouse):
+def test_a_rerun_refresh_leaves_the_tables_of_one_clean_run(spark, warehouse, tmp_path):
     refresh(warehouse, [record(event_id="old", timestamp="2024-01-01")])
     notes = Path(warehouse.root, "notes.txt")
     notes.write_text("keep")
     with pytest.raises(Stopped), stopping(Table, "overwrite", after=2):
         refresh(warehouse, FEED)
     refresh(warehouse, FEED)
-    with pytest.raises(FileNotFoundError):
-        full_refresh(spark, f"{warehouse.root}/absent.jsonl", warehouse.root)
+    (tmp_path / "no files").mkdir()
+    for missing in ("absent.jsonl", "no files"):
+        with pytest.raises(FileNotFoundError):
+            full_refresh(spark, str(tmp_path / missing), warehouse.root)
 
     assert row_counts(warehouse) == [3, 4, 2, 2]
     assert values(warehouse.metrics.read()) == [
