@@ -1,7 +1,9 @@
 """Starting a Spark session, and changing its settings for a while."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +27,26 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults. Without `master`, spark-submit's choice stands."""
+    share_package_with_workers()
     builder = SparkSession.builder.appName("pulselake")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def share_package_with_workers() -> None:
+    """Let Python workers on this machine import the package from where this process found it.
+
+    It covers the running session and later ones. Other machines get the package by `--py-files`.
+    """
+    root = str(Path(__file__).resolve().parents[1])
+    running = SparkSession.getActiveSession()
+    for environment in [os.environ, *([running.sparkContext.environment] if running else [])]:
+        paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+        if root not in paths:
+            environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and restore the earlier values after it."""
