@@ -1,12 +1,15 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on an executor."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.session import temporary_settings
 from pulselake.sources.scratch import materialize
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +21,20 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def has_words() -> Column:
+    return whole_text().rlike(WORD)
+
+
 def text_key() -> Column:
     """What tells apart documents that share a `doc_id` or have none."""
     return F.xxhash64(whole_text())
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even where `body` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def spare_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -34,8 +46,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
     The struct passes through a generator, so that a later filter cannot compute it a second time.
     """
+    return with_each(rows, F.array(struct))
+
+
+def with_each(rows: DataFrame, structs: Column) -> DataFrame:
+    """One row for each struct of a list, with its fields added as in `with_fields`."""
     name = spare_name(rows)
-    packed = rows.withColumn(name, F.explode(F.array(struct)))
+    packed = rows.withColumn(name, F.explode(structs))
     fields = {field: F.col(name)[field] for field in packed.schema[name].dataType.names}
     return packed.withColumns(fields).drop(name)
 

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from pulselake.llm.bpe import decode_ids, encode_texts
 from pulselake.llm.fragments import tokenizer_file
 from pulselake.llm.frames import WHITE_SPACE, read_documents, whole_text
+from pulselake.llm.language import identify_languages, learn_languages
 from pulselake.llm.license_texts import KEY_PHRASES
 from pulselake.llm.licenses import scan_licenses
+from pulselake.llm.line_templates import drop_recurring_lines
+from pulselake.llm.near_duplicates import group_near_duplicates
+from pulselake.llm.neighbours import nearest_neighbours
+from pulselake.llm.ngram_scoring import score_documents
+from pulselake.llm.packing import pack_pieces
 from pulselake.llm.substrings import remove_repeated_passages
+from pulselake.llm.token_pieces import cut_into_pieces
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +56,65 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language by a model that has not seen the held-out third of them."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    model = learn_languages(documents.where(~held_out))
+    return identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the lines whose templates recur across the corpus."""
+    return drop_recurring_lines(read_documents(spark, data_dir)).select(
+        "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "text"
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in passages of earlier ones, and a digest of the rest."""
-    kept_words = F.trim(F.regexp_replace(whole_text(), f"{WHITE_SPACE}+", " "))
+    kept_words = F.trim(F.regexp_replace(whole_text(), WHITE_SPACE, " "))
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability by a trigram model of all but a held-out seventh."""
+    return score_documents(read_documents(spark, data_dir), ~_in_fold(2, of=7)).select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, a checksum of its ids and its place in a sequence of 2,048."""
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
+    return pack_pieces(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the embeddings whose id is divisible by 20, the 20 nearest among all the others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates and whether it is the one to keep."""
+    return group_near_duplicates(read_documents(spark, data_dir)).select(
+        "doc_id", "n_shingles", "component_id", "kept"
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document lies in the given fold by its id. A null id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
