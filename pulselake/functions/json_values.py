@@ -3,32 +3,34 @@
 Values are handed on as *tokens*: their JSON text, with the escapes in a string resolved. A token
 shows its type by its first character, keeps a number exactly, and is empty for an absent key.
 
-Any line can be read through Spark's variant type, which keeps JSON types where `from_json` does
-not. Its gaps are closed here: it ignores text after the first value, gives up on very long numbers,
-turns numbers with an exponent into doubles, and fails on deep nesting and on lone surrogates.
-Nearly all lines are flat, though, and one pattern takes their tokens at about half the cost.
+Three readers agree on every line that they accept, and each hands the rest to the next:
+
+1. `flat_tokens`, one pattern for the objects of plain values that make up most of a feed;
+2. Spark's variant parser, which keeps JSON types where `from_json` does not. Its gaps are closed
+   here: it ignores text after the first value, turns numbers with an exponent into doubles, and
+   fails on lone surrogates;
+3. `json_walk`, which is slower but has no limit on depth, length or repeated keys.
 """
 
 from collections.abc import Sequence
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Printable ASCII without the quote and the backslash: text that needs no decoding.
 _PLAIN_STRING = r'"[\]-~#-\[ !]*"'
-_PLAIN_VALUE = f"{_PLAIN_STRING}|{_NUMBER}|null|true|false"
+_PLAIN_VALUE = f"{_PLAIN_STRING}|{NUMBER}|null|true|false"
 _TOKEN_END = r"'\n'"
 
 # Group 1 skips strings and punctuation from the end of the last match; group 2 is the next number.
-_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?=[\s,\]}}]|\z)'
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({NUMBER})(?=[\s,\]}}]|\z)'
 
 # Group 1 skips all other text and escapes, surrogate pairs included, since the last match.
 _NEXT_LONE_SURROGATE = (
     r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+)\\ud[89a-f]\p{XDigit}{2}"
 )
 
-_PARSER_MAX_DIGITS = 1000
 _PARSER_MAX_DEPTH = 1000
 # Spark copies variants recursively. Near the parser's own limit, that kills the executor.
-MAX_DEPTH = 512
+_SAFE_DEPTH = 512
 
 
 def flat_tokens(text: str, keys: Sequence[str]) -> str:
@@ -55,16 +57,9 @@ def without_lone_surrogates(text: str) -> str:
 
 
 def parse_framed(text: str) -> str:
-    """Parse `[<text>,<hash of text>]`; null if malformed or too deep. See `holds_one_value`."""
-
-    def framed(body: str) -> str:
-        parsed = f"try_parse_json(concat('[', {body}, ',', xxhash64({text}), ']'))"
-        return f"if({_is_shallow(body)}, {parsed}, NULL)"
-
-    # The stand-in 0e0 is a double, which makes `variant_token` look up the real number.
-    shortened = f"regexp_replace({text}, r'{_NEXT_NUMBER}', '$1 0e0')"
-    is_long = f"octet_length({text}) > {_PARSER_MAX_DIGITS}"
-    return f"coalesce({framed(text)}, if({is_long}, {framed(shortened)}, NULL))"
+    """Parse `[<text>,<hash of text>]`; null if the parser cannot. See `holds_one_value`."""
+    parsed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    return f"if({_is_shallow(text)}, {parsed}, NULL)"
 
 
 def holds_one_value(framed: str, text: str) -> str:
@@ -157,7 +152,7 @@ def whole_digits(parts: str) -> str:
 
 
 def _is_shallow(text: str) -> str:
-    """False for JSON nested beyond `MAX_DEPTH`: padded with brackets, the parser refuses it."""
-    spare = _PARSER_MAX_DEPTH - MAX_DEPTH
+    """False for JSON nested beyond `_SAFE_DEPTH`: padded with brackets, the parser refuses it."""
+    spare = _PARSER_MAX_DEPTH - _SAFE_DEPTH
     padded = f"concat(repeat('[', {spare}), {text}, repeat(']', {spare}))"
-    return f"octet_length({text}) <= {2 * MAX_DEPTH} OR json_array_length({padded}) IS NOT NULL"
+    return f"octet_length({text}) <= {2 * _SAFE_DEPTH} OR json_array_length({padded}) IS NOT NULL"

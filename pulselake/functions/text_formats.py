@@ -9,39 +9,67 @@ The functions take and return SQL expressions. They read tokens, so the text is
 
 from datetime import datetime
 
-from pulselake.functions.times import micros
+from pulselake.functions.json_values import is_number
+from pulselake.functions.times import MINUTE, micros
 
 # Unicode white space, which may surround any of the values.
 _SPACE = r"[\s\x1c-\x1f\x85\p{Z}]*+"
 
-_FULL_ISO = r'\A"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)"\z'
+# What the cast reads as it stands. Its own offsets end at 18 hours.
+_FULL_ISO = r'\A"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-](?:0\d|1[0-7]):\d\d)"\z'
 _ANY_ISO = (
     r"(\d{4})(-?)(\d\d)\2(\d\d)"  # 1 year, 3 month, 4 day
     r"(?:[T ](\d\d)"  # 5 hour
     r"(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d{1,6})\d*+)?)?)?"  # 7 minute, 8 second, 9 fraction
-    r"(?:Z|([+-]\d\d(?::?\d\d)?))?)?"  # 10 offset
+    r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?"
 )
-_ANY_ISO_IN_FULL = r"$1-$3-$4T$5:$7:$8.$9\0 UTC$10"
+_ANY_ISO_IN_FULL = r"$1-$3-$4T$5:$7:$8.$9\0Z"
+_OFFSET = r"\d[T ][\d:.,]++([+-][\d:]++)"
 _OMITTED_NUMBER = r"(?<=[T:])(?=[:.])"
 
 # day/month/year hour:minute:second
 _DAY_FIRST = r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d?:\d\d?)"
 _DAY_FIRST_IN_FULL = "$3-$2-$1T$4Z"
 
+# A time since 1970 of a greater magnitude is in milliseconds.
+_MOST_EPOCH_SECONDS = 20_000_000_000
+
 
 def iso_timestamp(token: str) -> str:
     """The instant in ISO 8601 text, or null.
 
     The text is a calendar date, optionally with a time to hours, minutes or seconds, in extended
-    or basic form. Fractions are cut to microseconds. An offset is at most 18 hours; none means UTC.
+    or basic form. Fractions are cut to microseconds. An offset is under a day; none means UTC.
     """
-    return f"try_cast({_iso_in_full(token)} AS timestamp)"
+    with_gaps = _rewritten(token, _ANY_ISO, _ANY_ISO_IN_FULL)
+    local = f"try_cast(regexp_replace({with_gaps}, r'{_OMITTED_NUMBER}', '00') AS timestamp)"
+    hhmm = f"int(rpad(replace(regexp_extract({token}, r'{_OFFSET}', 1), ':'), 5, '0'))"
+    offset = f"({hhmm} div 100 * 60 + {hhmm} % 100) * {micros(MINUTE)}"
+    return f"""if({token} RLIKE r'{_FULL_ISO}',
+        try_cast(replace({token}, '"') AS timestamp),
+        timestamp_micros(unix_micros({local}) - {offset}))"""
 
 
 def iso_or_day_first_timestamp(token: str) -> str:
     """Like `iso_timestamp`, but text with a slash is `day/month/year hour:minute:second` in UTC."""
-    day_first = _rewritten(token, _DAY_FIRST, _DAY_FIRST_IN_FULL)
-    return f"try_cast(if(contains({token}, '/'), {day_first}, {_iso_in_full(token)}) AS timestamp)"
+    day_first = f"try_cast({_rewritten(token, _DAY_FIRST, _DAY_FIRST_IN_FULL)} AS timestamp)"
+    return f"if(contains({token}, '/'), {day_first}, {iso_timestamp(token)})"
+
+
+def plain_number(token: str) -> str:
+    """A number as it is, or the digits of text like `-12.5`; else empty."""
+    pattern = _whole_string(r"([+-]?\d++(?:\.\d++)?)")
+    return f"if({is_number(token)}, {token}, regexp_extract({token}, r'{pattern}', 1))"
+
+
+def epoch_timestamp(number: str) -> str:
+    """The instant that a `plain_number` of seconds or milliseconds since 1970 rounds to, or null."""
+    exact, size = f"try_cast({number} AS decimal(30,15))", f"abs(try_cast({number} AS double))"
+    unit = f"if(abs({exact}) > {_MOST_EPOCH_SECONDS}, 1000BD, 1000000BD)"
+    # Checking the size first keeps absurd exponents away from the decimal arithmetic.
+    return f"""timestamp_micros(CASE
+        WHEN {size} < 1e-9 THEN 0 WHEN {size} < 1e15 THEN bigint(round({exact} * {unit}))
+    END)"""
 
 
 def within_calendar(ts: str) -> str:
@@ -61,12 +89,6 @@ def is_blank(token: str) -> str:
     return f"({token} RLIKE r'{_whole_string('')}')"
 
 
-def _iso_in_full(token: str) -> str:
-    with_gaps = _rewritten(token, _ANY_ISO, _ANY_ISO_IN_FULL)
-    filled = f"regexp_replace({with_gaps}, r'{_OMITTED_NUMBER}', '00')"
-    return f"""if({token} RLIKE r'{_FULL_ISO}', replace({token}, '"', ''), {filled})"""
-
-
 def _rewritten(token: str, pattern: str, replacement: str) -> str:
     # The second branch swallows any other token and leaves the groups empty, which no cast accepts.
     return rf"regexp_replace({token}, r'(?s){_whole_string(pattern)}|\A.*+', r'{replacement}')"

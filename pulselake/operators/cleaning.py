@@ -95,12 +95,16 @@ def normalize_status(fields: DataFrame) -> DataFrame:
 
 
 def check_lineage(fields: DataFrame) -> DataFrame:
-    """Add the `processed_at` and `processed_by` of a line. They may be absent, but not null."""
+    """Add the `processed_at` and `processed_by` of a line. They may be absent, but not null.
+
+    The time is ISO 8601 text, or else a number of seconds or milliseconds since 1970.
+    """
     at, by = "processed_at_token", "processed_by_token"
-    parsed = f"if({at} = '', NULL, {text_formats.iso_timestamp(at)})"
+    forms = f"{text_formats.iso_timestamp(at)}, {text_formats.epoch_timestamp('number')}"
     checked = text_formats.within_calendar("parsed")
-    return fields.selectExpr("*", f"{parsed} AS parsed").selectExpr(
-        "* EXCEPT (parsed)",
+    numbers = fields.selectExpr("*", f"if({at} = '', '', {text_formats.plain_number(at)}) AS number")
+    return numbers.selectExpr("*", f"if({at} = '', NULL, coalesce({forms})) AS parsed").selectExpr(
+        "* EXCEPT (number, parsed)",
         f"{checked} AS processed_at",
         f"if({at} = '' OR {checked} IS NOT NULL, NULL, 'format') AS processed_at_error",
         f"{string_value(by)} AS processed_by",

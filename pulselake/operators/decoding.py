@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pulselake.functions import json_values
+from pulselake.functions import json_values, json_walk
 from pulselake.operators.fence import fence
 
 # The keys of an event. `timestamp` and `event_ts` are two names for its time.
@@ -29,7 +29,8 @@ def decode_records(lines: DataFrame) -> DataFrame:
     `outcome` is `object`, `not_object` for any other single JSON value, or `malformed`. Of a
     repeated key the last value counts.
     """
-    return fence(_with_record(lines, "raw"))
+    record = f"coalesce(record, {json_walk.as_variants('members')}) AS record"
+    return fence(_with_record(lines, "raw").selectExpr(*lines.columns, record, "outcome"))
 
 
 def project_fields(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -43,7 +44,7 @@ def project_fields(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFram
     if "timestamp" in fields:
         tokens["timestamp"] = "if({timestamp} = '', {event_ts}, {timestamp})".format(**tokens)
     key_list = ", ".join(f"'{key}'" for key in keys)
-    token_of_key = json_values.variant_token("record", "key", "raw")
+    token_of_key = f"coalesce(members[key], {json_values.variant_token('record', 'key', 'raw')})"
     attempted = lines.selectExpr("*", f"{json_values.flat_tokens('raw', keys)} AS flat")
     unread = attempted.selectExpr("*", "if(get(flat, 0) = '{', NULL, coalesce(raw, '')) AS unread")
     return (
@@ -64,17 +65,22 @@ def object_fields(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame
 
 
 def _with_record(lines: DataFrame, text: str) -> DataFrame:
-    # The variant parser has no option for repeated keys; it takes this session setting.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add `outcome`, and an object as `record` if the parser took it or else as `members`."""
     is_single = json_values.holds_one_value("framed", "body")
     value = f"if({is_single}, variant_get(framed, '$[0]'), NULL)"
+    outcome = """CASE
+        WHEN record IS NOT NULL OR walked.members IS NOT NULL THEN 'object'
+        WHEN parsed IS NOT NULL OR walked IS NOT NULL THEN 'not_object'
+        ELSE 'malformed'
+    END"""
     return (
         lines.selectExpr("*", f"{json_values.without_lone_surrogates(text)} AS body")
         .selectExpr("*", f"{json_values.parse_framed('body')} AS framed")
-        .selectExpr("* EXCEPT (body, framed)", f"{value} AS parsed")
-        .selectExpr("*", "try_cast(parsed AS map<string, variant>) AS record")
+        .selectExpr(*lines.columns, f"{value} AS parsed", "nvl2(framed, NULL, body) AS refused")
         .selectExpr(
-            "* EXCEPT (parsed)",
-            "nvl2(parsed, nvl2(record, 'object', 'not_object'), 'malformed') AS outcome",
+            "* EXCEPT (refused)",
+            "try_cast(parsed AS map<string, variant>) AS record",
+            f"{json_walk.walk('refused')} AS walked",
         )
+        .selectExpr(*lines.columns, "record", "walked.members", f"{outcome} AS outcome")
     )

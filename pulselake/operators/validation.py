@@ -32,11 +32,12 @@ def judge_lines(
         .transform(fence)
         .transform(cleaning.normalize_status)
         .transform(fence)
+        .transform(cleaning.check_lineage)
+        .transform(fence)
         .transform(cleaning.check_required, ["event_id", "user_id"])
         .transform(cleaning.check_service, services)
         .transform(cleaning.check_event_type, event_types)
         .transform(cleaning.normalize_timestamps)
-        .transform(cleaning.check_lineage)
     )
     field_errors = ", ".join(f"'{field}:' || {field}_error" for field in FIELDS)
     reasons = f"if(outcome = 'object', concat_ws(',', {field_errors}), 'json:' || outcome)"

@@ -49,7 +49,12 @@ numbers AS (
             WHEN 'boolean' THEN (status_code.text = 'true')::INT
             WHEN 'number' THEN trunc(status_code.text::DOUBLE)
             WHEN 'string' THEN try_cast(regexp_extract(status_code.bare, '^[+-]?\d+$') AS DOUBLE)
-        END AS status_number
+        END AS status_number,
+        try_cast(CASE processed_at.type
+            WHEN 'number' THEN processed_at.text
+            WHEN 'string' THEN regexp_extract(processed_at.bare, '^[+-]?\d+(\.\d+)?$')
+        END AS DECIMAL(24, 9)) AS epoch_number,
+        round(epoch_number * if(abs(epoch_number) > 20000000000, 1000, 1000000))::BIGINT AS epoch_us
     FROM fields
 )
 SELECT
@@ -94,8 +99,11 @@ SELECT
         WHEN f.user_id.text IS NULL THEN 'missing'
         WHEN f.user_id.type <> 'string' THEN 'type'
     END AS user_id_error,
-    processed.instant AS processed_at,
-    CASE WHEN f.processed_at.type IS NOT NULL AND processed.instant IS NULL THEN 'format' END
+    coalesce(processed.instant, make_timestamptz(
+        if(epoch_us BETWEEN -62135596800000000 AND 253402300799999999, epoch_us, NULL)
+    )) AS own_time,
+    own_time AS processed_at,
+    CASE WHEN f.processed_at.type IS NOT NULL AND own_time IS NULL THEN 'format' END
         AS processed_at_error,
     f.processed_by.text AS processed_by,
     CASE WHEN f.processed_by.type <> 'string' THEN 'type' END AS processed_by_error

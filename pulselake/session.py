@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Decoding a line costs far more than opening its file, so even small splits are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
     # Keeps streaming state on disk, so that an hour of ids need not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

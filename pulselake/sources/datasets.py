@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake import schemas
-from pulselake.sources.files import Files
 from pulselake.sources.tables import Table
 
 DATASETS = {
@@ -15,9 +14,6 @@ DATASETS = {
     "api_requests": schemas.API_REQUESTS,
 }
 
-# By default, Spark gives a task at least this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `DATASETS`, with its fixed schema."""
@@ -25,12 +21,5 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed, ready to be decoded on all cores.
-
-    Decoding costs far more than reading. A feed too small to give each core a split is therefore
-    spread by a shuffle; a larger one is left as it is.
-    """
-    lines = read_dataset(spark, data_dir, "event_lines")
-    cores = spark.sparkContext.defaultParallelism
-    size = Files(spark, data_dir).total_bytes(f"{data_dir}/event_lines.parquet")
-    return lines.repartition(cores, "line_id") if size < cores * _SMALLEST_SPLIT_BYTES else lines
+    """The raw feed, one row per line."""
+    return read_dataset(spark, data_dir, "event_lines")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from pulselake.functions.json_values import MAX_DEPTH
+from pulselake.functions.times import EPOCH
 from pulselake.models.line_patterns import cluster_rejected_lines
 from pulselake.operators.decoding import decode_records
 from pulselake.operators.lineage import with_lineage
@@ -18,6 +18,13 @@ from pulselake.reports.feed_quality import schema_drift
 from pulselake.session import temporary_settings
 from tests.builders import ABSENT, RUN, at, lines_frame, record, record_ending_in, values
 
+DEPTHS = (511, 512, 513, 990, 5000)
+
+
+def nested(depth, core="1"):
+    return '{"a":[' * (depth // 2) + "[" * (depth % 2) + core + "]" * (depth % 2) + "]}" * (depth // 2)
+
+
 # Each case is a line, and either the value of one column or the list of errors.
 ACCEPTED = [
     (record(), "event_ts", at("10:30")),
@@ -33,6 +40,11 @@ ACCEPTED = [
     (record_ending_in(r'"user_id": "\ud83d\\ud83d"'), "user_id", "\ufffd\\ud83d"),
     (record_ending_in('"extra": {"a": 1, "a": 2}'), "event_id", "evt-1"),
     (record_ending_in('"extra": ' + "9" * 3000), "latency_ms", 100),
+    *((record_ending_in(f'"extra": {nested(depth)}'), "user_id", "u1") for depth in DEPTHS),
+    (record_ending_in(f'"extra": {nested(990)}, "latency_ms": 2.5e2'), "latency_ms", 250),
+    (record_ending_in(rf'"extra": {nested(990)}, "user_\u0069d": "\"]"'), "user_id", '"]'),
+    (record(**{"k" * 50_001: 1}), "event_id", "evt-1"),
+    (record(extra={"k" * 50_001: 1}), "event_id", "evt-1"),
     (record(extra="x" * 200_000), "event_id", "evt-1"),
     (record(extra='"' * 50_000, latency_ms=1e16), "latency_ms", 10**16),
     (record(**{f"key{n}": n for n in range(20_000)}), "event_id", "evt-1"),
@@ -41,6 +53,8 @@ ACCEPTED = [
     (record(timestamp="\n5/1/2025 1:2:3 "), "event_ts", at("01:02:03", day=5)),
     (record(timestamp="2025-01-15T12:30:00+02:00"), "event_ts", at("10:30")),
     (record(timestamp="2025-01-15T10:00:00-0030"), "event_ts", at("10:30")),
+    (record(timestamp="2025-01-16T05:30:00+19:00"), "event_ts", at("10:30")),
+    (record(timestamp=" 2025-01-14 10:31-2359"), "event_ts", at("10:30")),
     (record(timestamp="2025-01-15T11+01"), "event_ts", at("10:00")),
     (record(timestamp="2025-01-15T10:30:00"), "event_ts", at("10:30")),
     (record(timestamp="\xa02025-01-15 10:30Z\t"), "event_ts", at("10:30")),
@@ -72,6 +86,14 @@ ACCEPTED = [
     (record(status_code=None), "status_code", None),
     (record_ending_in('"status_code": 599.' + "9" * 60), "status_code", 599),
     (record(processed_at="2025-01-15T12:00+01:00"), "processed_at", at("11:00")),
+    (record(processed_at="2025-01-16T06:00+19:00"), "processed_at", at("11:00")),
+    (record(processed_at="20250115"), "processed_at", at("00:00")),
+    (record(processed_at=1736937000), "processed_at", at("10:30")),
+    (record(processed_at=1736937000250), "processed_at", at("10:30:00.25")),
+    (record(processed_at="1736937000.0000006"), "processed_at", at("10:30:00.000001")),
+    (record(processed_at=2e10), "processed_at", datetime.fromtimestamp(2e10, UTC)),
+    (record(processed_at=-2e10 - 1000), "processed_at", datetime.fromtimestamp(-2e7 - 1, UTC)),
+    (record_ending_in('"processed_at": 1e-999999999'), "processed_at", EPOCH),
     (record(processed_by=""), "processed_by", ""),
 ]
 
@@ -87,10 +109,9 @@ BAD_TIMES += ["2025-01-15T10:30:00 PST", "2025-01-15T10:30:00+24:00", "2025-01-1
 BAD_TIMES += ["31/02/2025 10:30:00", "01/15/2025 10:30:00", "15/01/25 10:30:00", "15/01/2025"]
 BAD_TIMES += ["15/01/2025 10:30:00.5", "0000-01-01", "9999-12-31T23:00:00-02:00"]
 
-DEEPLY_NESTED, *TOO_DEEP = (
-    record_ending_in('"status_code": ' + '{"a":' * (depth - 1) + "1" + "}" * (depth - 1))
-    for depth in (MAX_DEPTH, MAX_DEPTH + 1, 990, 5000)
-)
+DEEPLY_NESTED = [record_ending_in(f'"status_code": {nested(depth)}') for depth in DEPTHS]
+BROKEN_CORES = ["1,", "1 2", "01", '"a":1', "{1:1}", '{"a"}', "[}", "1]", '"\\x"', "nul"]
+DEEPLY_BROKEN = [record_ending_in(f'"extra": {nested(990, core)}') for core in BROKEN_CORES]
 
 REJECTED = [
     *((text, ["json:malformed"]) for text in MALFORMED),
@@ -118,8 +139,10 @@ REJECTED = [
     *((record(status_code=n), ["status_code:range"]) for n in (99, 600, True, "9" * 30, 1e300)),
     *((record(status_code=text), ["status_code:format"]) for text in ("", "OK", "200.0", "200ms")),
     (record(status_code=[200]), ["status_code:type"]),
-    (DEEPLY_NESTED, ["status_code:type"]),
-    *((text, ["json:malformed"]) for text in (*TOO_DEEP, "[" * 1000, "[" * 100_000)),
+    *((text, ["status_code:type"]) for text in DEEPLY_NESTED),
+    *((text, ["json:malformed"]) for text in (*DEEPLY_BROKEN, "[" * 1000, "[" * 100_000)),
+    ("[" * 5000 + "]" * 5000, ["json:not_object"]),
+    *((record(processed_at=value), ["processed_at:format"]) for value in (3e14, 1e300, "1e9", True)),
     (record(processed_at="15/01/2025 10:30:00"), ["processed_at:format"]),
     (record(processed_at=None, processed_by=None), ["processed_at:format", "processed_by:type"]),
     (record(timestamp="bad", user_id=ABSENT), ["timestamp:format", "user_id:missing"]),
@@ -192,7 +215,9 @@ def damaged_lines():
     return texts
 
 
-def test_decoding_agrees_with_the_standard_parser(spark, damaged_lines):
+@pytest.mark.parametrize("opening", ["{", '{"twice":1,"twice":2,'], ids=["parsed", "walked"])
+def test_decoding_agrees_with_the_standard_parser(spark, damaged_lines, opening):
+    damaged_lines = [text.replace("{", opening, 1) for text in damaged_lines]
     decoded = decode_records(lines_frame(spark, damaged_lines))
     got = values(decoded.selectExpr("line_id", "outcome", "sort_array(map_keys(record)) AS keys"))
     for number, outcome, keys in got:
@@ -213,10 +238,12 @@ def test_judging_agrees_with_the_standard_parser(spark, damaged_lines):
 
 
 def test_a_deeply_nested_value_fails_no_report(spark):
-    lines = lines_frame(spark, [DEEPLY_NESTED])
-    types = values(schema_drift(decode_records(lines)), "field_name", "json_type")
-    assert ("status_code", "object") in types
-    assert values(cluster_rejected_lines(judge_lines(lines)), "example") == [(DEEPLY_NESTED,)]
+    lines = lines_frame(spark, DEEPLY_NESTED)
+    types = values(schema_drift(decode_records(lines)), "field_name", "json_type", "line_count")
+    assert ("status_code", "object", len(DEEPLY_NESTED)) in types
+    patterns = cluster_rejected_lines(judge_lines(lines)).collect()
+    assert sum(row.line_count for row in patterns) == len(DEEPLY_NESTED)
+    assert DEEPLY_NESTED[-1] in {row.example for row in patterns}
 
 
 def test_any_value_gets_its_json_type(spark):
