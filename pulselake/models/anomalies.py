@@ -1,33 +1,61 @@
 """Finding the minutes in which a service departs from what is normal for the time of day.
 
-Normal is a median over days, so that an incident does not hide itself. After one aggregation the
-model works on one row per service and minute, however heavy the traffic is.
+Normal is a median over days, so that an incident does not hide itself. A single minute of a quiet
+service proves little, so each is also judged with its neighbours. After one aggregation the model
+works on one row per service and minute, however heavy the traffic is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.measures import is_error
-from pulselake.functions.times import DAY, HOUR, MINUTE, part_of, period_number, period_start
-from pulselake.operators.metrics import BUCKET, with_known_service
+from pulselake.functions.times import DAY, HOUR, MINUTE, period_number, period_start
+from pulselake.operators.metrics import with_known_service
+from pulselake.sources.scratch import materialize
 
+# How many minutes to each side are heard on a minute: none, then spans of 5, 15 and 59 minutes.
+_REACHES = (0, 2, 7, 29)
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_STDDEV = 1.4826
-
 # Latencies are taken to vary by at least this share, even where all that were seen are equal.
 _MIN_LATENCY_SPREAD = 0.05
+# A day with less than this share of a service's usual traffic teaches nothing about the normal.
+_MIN_DAY_SHARE = 0.05
+
+_TOTALS = ("request_count", "errors", "measured", "log_sum", "log_squares")
+_DAY = f"floor(minute / {DAY // MINUTE})"
+_HOUR_OF_DAY = f"pmod(minute, {DAY // MINUTE}) div {HOUR // MINUTE}"
 
 
 def detect_anomalous_minutes(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The minutes in which a service's traffic, latency or error rate is abnormal for the hour.
 
     There is one row per minute and `signal`, with the `observed` and the `expected` requests,
-    geometric mean latency or error rate. `score` is the departure in standard deviations. It allows
-    for the chance variation of a minute with few requests, and is scaled down for a signal that
-    usually varies more than chance explains. Empty minutes count, so outages show as lost traffic.
+    geometric mean latency or error rate. `score` is the departure in standard deviations over the
+    `window_minutes` around it that show it best. It allows for chance, and is scaled down for a
+    signal that usually varies more than chance explains. Both the minutes before and those after
+    must depart, so an incident does not spill over its edges.
+
+    Every minute counts from a service's first regular day to the end of the feed, so an outage of
+    any length shows as lost traffic. Stray dates neither teach the normal nor lengthen that span.
     """
+    observed = materialize(_observed_minutes(events), "observed-minutes")
+    days = materialize(_rated_days(observed), "service-days")
+    minutes = _with_normal_levels(_with_empty_minutes(observed, days), days)
+    scores = _agreed_scores(_side_scores(minutes))
+    flagged = scores.where(f"score > {threshold} OR (score < -{threshold} AND signal <> 'error_rate')")
+    clearest = F.max(F.struct(F.abs("score"), "window_minutes", "score")).alias("clearest")
+    keys = ["request_count", "signal", "observed", "expected"]
+    return (
+        flagged.groupBy("service", period_start("minute", MINUTE).alias("bucket_start"), *keys)
+        .agg(clearest)
+        .selectExpr("* EXCEPT (clearest)", "clearest.window_minutes", "clearest.score")
+    )
+
+
+def _observed_minutes(events: DataFrame) -> DataFrame:
     log_latency = "if(latency_ms >= 0, log1p(latency_ms), NULL)"
-    observed = (
+    return (
         with_known_service(events)
         .groupBy("service", period_number("event_ts", MINUTE).alias("minute"))
         .agg(
@@ -38,83 +66,109 @@ def detect_anomalous_minutes(events: DataFrame, threshold: float = 4.0) -> DataF
             F.expr(f"sum(pow({log_latency}, 2)) AS log_squares"),
         )
     )
-    usual_score = F.median(F.abs("score")).over(Window.partitionBy("service", "signal"))
-    return (
-        _signal_scores(_with_normal_levels(_with_empty_minutes(observed)))
-        .withColumn("score", F.col("score") / F.greatest(F.lit(1), usual_score * _MAD_TO_STDDEV))
-        .where(f"score > {threshold} OR (score < -{threshold} AND signal <> 'error_rate')")
-    )
-
 
-def _with_empty_minutes(observed: DataFrame) -> DataFrame:
-    """Follow each minute with zeros until its service is heard again, or the data ends.
 
-    Only the first day of a silence is filled. After that the service counts as switched off, so
-    that one event with a stray date cannot make silence the norm.
-    """
-    totals = [name for name in observed.columns if name not in ("service", "minute")]
-    heard_again = "lead(minute) OVER (PARTITION BY service ORDER BY minute)"
-    end = f"least(coalesce({heard_again} - 1, max(minute) OVER ()), minute + {DAY // MINUTE})"
+def _rated_days(observed: DataFrame) -> DataFrame:
+    """Each service's days with their `first` and `last` minute, and whether they are regular."""
+    service = Window.partitionBy("service")
+    # Weighing each day by its traffic keeps any number of stray dates from lowering the usual.
+    usual = F.sum(F.pow("requests", 2)).over(service) / F.sum("requests").over(service)
     return (
-        observed.selectExpr("*", f"{end} AS last")
-        .selectExpr("*", "explode(sequence(minute, last)) AS filled")
-        .select(
-            "service",
-            period_start("filled", MINUTE).alias("bucket_start"),
-            *(F.expr(f"if(filled = minute, {name}, 0) AS {name}") for name in totals),
+        observed.groupBy("service", F.expr(f"{_DAY} AS day"))
+        .agg(
+            F.expr("sum(request_count) AS requests"),
+            F.expr("min(minute) AS first"),
+            F.expr("max(minute) AS last"),
         )
+        .withColumn("is_regular", F.col("requests") >= _MIN_DAY_SHARE * usual)
     )
 
 
-def _with_normal_levels(minutes: DataFrame) -> DataFrame:
-    """Add the medians, over all days, of the levels in the minute's hour of the day."""
+def _with_empty_minutes(observed: DataFrame, days: DataFrame) -> DataFrame:
+    # A day next to a regular one may be the day on which the feed began, or today.
+    next_to = Window.partitionBy("service").orderBy("day").rangeBetween(-1, 1)
+    credible = days.withColumn("counts", F.max("is_regular").over(next_to)).where("counts")
+    per_day = DAY // MINUTE
+    grid = (
+        credible.groupBy("service")
+        .agg(F.expr("min(first) AS first"))
+        .withColumn("end", credible.select(F.max("last")).scalar())
+        .selectExpr("service", "end", f"explode(sequence(first, end, {per_day})) AS start")
+        .repartition("service", "start")
+        .selectExpr("service", f"explode(sequence(start, least(start + {per_day - 1}, end))) AS minute")
+    )
+    return observed.join(grid, ["service", "minute"], "full").fillna(0, list(_TOTALS))
 
-    def per(total: str, unit: str) -> str:
-        hour = "OVER (PARTITION BY service, hour_of_day, hour)"
-        return f"try_divide(sum({total}) {hour}, sum({unit}) {hour})"
 
-    mean_log = per("log_sum", "measured")
+def _with_normal_levels(minutes: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the medians, over the regular days, of the levels in the minute's hour of the day."""
+    slot = ["service", "hour_of_day"]
+    minutes = minutes.selectExpr("*", f"{_DAY} AS day", f"{_HOUR_OF_DAY} AS hour_of_day")
+    hours = (
+        minutes.join(days.where("is_regular"), ["service", "day"], "left_semi")
+        .groupBy(*slot, "day")
+        .agg(F.expr("count(*) AS minutes"), *(F.sum(name).alias(name) for name in _TOTALS))
+    )
+    mean_log = "try_divide(log_sum, measured)"
     levels = {
-        "normal_count": per("request_count", "1"),
+        "normal_count": "request_count / minutes",
         "normal_log": mean_log,
-        "normal_variance": f"{per('log_squares', 'measured')} - pow({mean_log}, 2)",
-        # Half an error in one more request per hour keeps the rate away from 0 and from 1.
-        "normal_rate": per("errors + 0.5D / 60", "request_count + 1D / 60"),
+        "normal_variance": f"try_divide(log_squares - log_sum * {mean_log}, measured - 1)",
+        # Half an error in one more request keeps the rate away from 0 and from 1.
+        "normal_rate": "if(request_count > 0, (errors + 0.5D) / (request_count + 1), NULL)",
+    }
+    medians = (F.expr(f"median({level}) AS {name}") for name, level in levels.items())
+    return minutes.join(materialize(hours.groupBy(slot).agg(*medians), "normal-levels"), slot)
+
+
+def _side_scores(minutes: DataFrame) -> DataFrame:
+    """Per minute, signal, reach and side, a score to which chance alone gives a deviation of 1."""
+    evidence = {
+        "requests": "request_count",
+        "due": "normal_count",
+        "failed": "errors",
+        "due_to_fail": "request_count * normal_rate",
+        "log_excess": "log_sum - measured * normal_log",
+        "log_variance": f"measured * (normal_variance + {_MIN_LATENCY_SPREAD**2})",
     }
-    same_time_of_day = Window.partitionBy("service", "hour_of_day")
-    return (
-        minutes.withColumn("hour", period_number("bucket_start", HOUR))
-        .withColumn("hour_of_day", part_of("bucket_start", HOUR, DAY))
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in levels.items()))
-        .withColumns({name: F.median(name).over(same_time_of_day) for name in levels})
-    )
 
+    def side(reach: int, frame: str) -> str:
+        over = f"OVER (PARTITION BY service ORDER BY minute RANGE BETWEEN {frame})"
+        sums = ", ".join(f"sum({term}) {over} AS {name}" for name, term in evidence.items())
+        return f"struct({2 * reach + 1} AS window_minutes, {sums})"
 
-def _signal_scores(minutes: DataFrame) -> DataFrame:
-    """One row per minute and signal, scored so that chance alone gives a deviation of about 1."""
-    mean_log = "try_divide(log_sum, measured)"
-    error_rate = "try_divide(errors, request_count)"
-    variance = f"greatest(normal_variance, {_MIN_LATENCY_SPREAD**2})"
+    frames = ("{} PRECEDING AND CURRENT ROW", "CURRENT ROW AND {} FOLLOWING")
+    sides = ", ".join(side(reach, frame.format(reach)) for reach in _REACHES for frame in frames)
     # Counts are scored by the root of their Poisson or binomial deviance, which suits small ones.
-    excess = "(request_count - normal_count)"
-    traffic_deviance = f"{_surprise('request_count', 'normal_count')} - {excess}"
+    traffic_deviance = f"{_surprise('requests', 'due')} - (requests - due)"
     error_deviance = " + ".join(
-        [
-            _surprise("errors", "request_count * normal_rate"),
-            _surprise("(request_count - errors)", "request_count * (1 - normal_rate)"),
-        ]
+        [_surprise("failed", "due_to_fail"), _surprise("(requests - failed)", "requests - due_to_fail")]
     )
-    return minutes.selectExpr(
-        *BUCKET,
+    return minutes.selectExpr("*", f"array({sides}) AS sides").selectExpr("*", "inline(sides)").selectExpr(
+        "service",
+        "minute",
         "request_count",
+        "window_minutes",
         f"""stack(3,
             'traffic', double(request_count), normal_count,
-            sign({excess}) * sqrt(2 * abs({traffic_deviance})),
-            'latency', expm1({mean_log}), expm1(normal_log),
-            ({mean_log} - normal_log) * sqrt(measured / {variance}),
-            'error_rate', {error_rate}, normal_rate,
-            sign({error_rate} - normal_rate) * sqrt(2 * abs({error_deviance}))
+            sign(requests - due) * sqrt(2 * abs({traffic_deviance})),
+            'latency', expm1(try_divide(log_sum, measured)), expm1(normal_log),
+            try_divide(log_excess, sqrt(log_variance)),
+            'error_rate', try_divide(errors, request_count), normal_rate,
+            sign(failed - due_to_fail) * sqrt(2 * abs({error_deviance}))
         ) AS (signal, observed, expected, score)""",
+    ).where("observed IS NOT NULL")
+
+
+def _agreed_scores(sides: DataFrame) -> DataFrame:
+    """The score of each window as if both its sides were like the weaker one; 0 if they disagree."""
+    usual = F.median(F.abs("score")).over(Window.partitionBy("service", "signal", "window_minutes"))
+    scaled = F.col("score") / F.greatest(F.lit(1), usual * _MAD_TO_STDDEV)
+    weaker = "greatest(min(score), 0) + least(max(score), 0)"
+    return (
+        sides.withColumn("score", scaled)
+        .groupBy(*(name for name in sides.columns if name != "score"))
+        .agg(F.expr(f"({weaker}) * sqrt(2 * window_minutes / (window_minutes + 1)) AS score"))
     )
 
 

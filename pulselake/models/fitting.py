@@ -4,11 +4,11 @@ Nothing here touches Spark or the rest of the package, so the module is sent alo
 """
 
 import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Generator, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 SMALLEST, LARGEST = -(2**63), 2**63 - 1
 
@@ -30,34 +30,17 @@ class Summary(NamedTuple):
         return math.log(self.least) if self.least == self.greatest else self.log_sum / self.size
 
 
-# Gives the summary of each range, or None for a range without values.
-Summarize = Callable[[Sequence[Range]], list[Summary | None]]
+# A fit yields the ranges that it needs next, and is sent the summary of each, or None if it is empty.
+Result = TypeVar("Result")
+Fit = Generator[list[Range], list[Summary | None], Result]
 
 
-def summarizer(values: Sequence[int], weights: Sequence[int]) -> Summarize:
-    """Summaries of a histogram, ascending by value, from its prefix sums."""
-    terms = (lambda v: 1, lambda v: v, lambda v: v * v, lambda v: math.log(max(v, 1)))
-    prefixes = [
-        list(accumulate((term(v) * w for v, w in zip(values, weights, strict=True)), initial=0))
-        for term in terms
-    ]
-
-    def summary(low: int, high: int) -> Summary | None:
-        start, stop = bisect_left(values, low), bisect_right(values, high)
-        if start >= stop:
-            return None
-        totals = (sums[stop] - sums[start] for sums in prefixes)
-        return Summary(*totals, values[start], values[stop - 1])
-
-    return lambda ranges: [summary(*bounds) for bounds in ranges]
-
-
-def clip_outliers(summarize: Summarize, deviations: int) -> list[tuple]:
+def clip_outliers(deviations: int) -> Fit[list[tuple]]:
     """Discard values over `deviations` standard deviations from the mean until none is left.
 
     The limits are found in whole numbers, so a value exactly on one is always kept.
     """
-    (everything,) = summarize([(SMALLEST, LARGEST)])
+    (everything,) = yield [(SMALLEST, LARGEST)]
     kept, passes = everything, 0
     while True:
         spread = kept.size * kept.square_sum - kept.sum**2
@@ -67,16 +50,16 @@ def clip_outliers(summarize: Summarize, deviations: int) -> list[tuple]:
         if (low, high) == (kept.least, kept.greatest):
             mean, stddev = kept.sum / kept.size, math.sqrt(spread) / kept.size
             return [(everything.size, kept.size, passes, mean, stddev, low, high)]
-        (kept,) = summarize([(low, high)])
+        (kept,) = yield [(low, high)]
         passes += 1
 
 
-def log_k_means(summarize: Summarize, start_percents: Sequence[int], max_steps: int) -> list[tuple]:
+def log_k_means(start_percents: Sequence[int], max_steps: int) -> Fit[list[tuple]]:
     """K-means on the logarithm of positive values. On a line, every cluster is a range."""
-    centres = [math.log(value) for value in _lower_percentiles(summarize, start_percents)]
+    centres = list(map(math.log, (yield from _lower_percentiles(start_percents))))
     clusters: list[Summary | None] = []
     for _ in range(max_steps):
-        before, clusters = clusters, summarize(_nearest_ranges(centres))
+        before, clusters = clusters, (yield _nearest_ranges(centres))
         if _extents(before) == _extents(clusters):
             break
         centres = [got.log_mean if got else old for old, got in zip(centres, clusters, strict=True)]
@@ -117,13 +100,13 @@ def _extents(clusters: Sequence[Summary | None]) -> list[Range | None]:
     return [cluster and (cluster.least, cluster.greatest) for cluster in clusters]
 
 
-def _lower_percentiles(summarize: Summarize, percents: Sequence[int]) -> list[int]:
-    """For each percent, the least value with that share at or below it, by joint bisection."""
-    (everything,) = summarize([(SMALLEST, LARGEST)])
+def _lower_percentiles(percents: Sequence[int]) -> Fit[list[int]]:
+    """For each percent, the least positive value with that share at or below it, by bisection."""
+    (everything,) = yield [(SMALLEST, LARGEST)]
     lows, highs = [everything.least] * len(percents), [everything.greatest] * len(percents)
     while lows != highs:
-        middles = [(low + high) // 2 for low, high in zip(lows, highs, strict=True)]
-        for index, part in enumerate(summarize([(SMALLEST, middle) for middle in middles])):
+        middles = [math.isqrt(low * high) for low, high in zip(lows, highs, strict=True)]
+        for index, part in enumerate((yield [(SMALLEST, middle) for middle in middles])):
             if 100 * part.size >= percents[index] * everything.size:
                 highs[index] = part.greatest
             else:

@@ -1,10 +1,11 @@
 """The normal band, the modes and the level shifts of each service's latency.
 
 Spark reduces the events in one pass, to a histogram or to one point per hour, and the iterative
-steps work on that. A histogram too large for one task is iterated by Spark instead.
+steps work on that. Each step over the histogram is one aggregate, for all services together.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from statistics import fmean
@@ -24,13 +25,8 @@ from pulselake.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(fitting)
 
-# The most distinct latencies of one service that a single task takes on.
-MAX_VALUES_PER_TASK = 1_000_000
 
-
-def latency_baseline(
-    events: DataFrame, deviations: int = 3, max_values_per_task: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def latency_baseline(events: DataFrame, deviations: int = 3) -> DataFrame:
     """Each service's normal latencies: what is left when outliers are discarded until none remain.
 
     An outlier is more than `deviations` standard deviations from the mean of the kept values.
@@ -40,15 +36,11 @@ def latency_baseline(
         partial(fitting.clip_outliers, deviations=deviations),
         "sample_count bigint, kept_count bigint, rounds int, "
         "mean_ms double, stddev_ms double, min_ms bigint, max_ms bigint",
-        max_values_per_task,
     )
 
 
 def latency_modes(
-    events: DataFrame,
-    start_percents: Sequence[int] = (5, 50, 95),
-    max_steps: int = 100,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    events: DataFrame, start_percents: Sequence[int] = (5, 50, 95), max_steps: int = 100
 ) -> DataFrame:
     """Each service's fast, usual and slow requests, by k-means on the logarithm of the latency.
 
@@ -58,7 +50,6 @@ def latency_modes(
         measured_events(events).where("latency_ms > 0"),
         partial(fitting.log_k_means, start_percents=start_percents, max_steps=max_steps),
         "mode_no int, sample_count bigint, typical_ms double, min_ms bigint, max_ms bigint",
-        max_values_per_task,
     )
 
 
@@ -82,25 +73,21 @@ def latency_change_points(
 
 
 def _fit_histograms(
-    samples: DataFrame,
-    fit: Callable[[fitting.Summarize], list[tuple]],
-    columns: str,
-    max_values_per_task: int,
+    samples: DataFrame, new_fit: Callable[[], fitting.Fit[list[tuple]]], columns: str
 ) -> DataFrame:
+    """Run one fit per service, all in step, until the last has ended."""
     counts = samples.groupBy("service", "latency_ms").agg(F.expr("count(*) AS weight"))
     histograms = materialize(counts, "latency-histograms")
-    sizes = histograms.groupBy("service").count()
-    large = [row.service for row in sizes.where(F.col("count") > max_values_per_task).collect()]
-    fitted = _per_service(
-        histograms.where(~F.col("service").isin(large)),
-        lambda values, weights: fit(fitting.summarizer(values, weights)),
-        columns,
-    )
-    for service in large:
-        rows = fit(partial(_summarize_with_spark, histograms.where(F.col("service") == service)))
-        rows = [(service, *row) for row in rows]
-        fitted = fitted.union(samples.sparkSession.createDataFrame(rows, fitted.schema))
-    return fitted
+    fits = {service: new_fit() for (service,) in histograms.select("service").distinct().collect()}
+    questions, rows = {service: next(fit) for service, fit in fits.items()}, []
+    while questions:
+        answers, questions = _summarize(histograms, questions), {}
+        for service, summaries in answers.items():
+            try:
+                questions[service] = fits[service].send(summaries)
+            except StopIteration as ended:
+                rows += [(service, *row) for row in ended.value]
+    return samples.sparkSession.createDataFrame(rows, f"service string, {columns}")
 
 
 def _per_service(
@@ -119,22 +106,24 @@ def _per_service(
     return series.groupBy("service").applyInArrow(run, schema)
 
 
-def _summarize_with_spark(
-    histogram: DataFrame, ranges: Sequence[fitting.Range]
-) -> list[fitting.Summary | None]:
-    """One distributed aggregate that returns one row per range."""
-    inside = ", ".join(f"latency_ms BETWEEN {low} AND {high}" for low, high in ranges)
+def _summarize(
+    histograms: DataFrame, ranges: Mapping[str, Sequence[fitting.Range]]
+) -> dict[str, list[fitting.Summary | None]]:
+    """One distributed aggregate that returns one row per service and range."""
+    # As one constant, the ranges leave the generated code the same in every step.
+    by_service = F.from_json(F.lit(json.dumps(ranges)), "map<string, array<array<bigint>>>")
+    own_ranges = F.posexplode(by_service[F.col("service")]).alias("range_no", "bounds")
     # Squares of 64-bit values outgrow 38 digits, so their two halves are multiplied separately.
     totals = (
-        histogram.selectExpr(
-            "latency_ms",
+        histograms.select("*", own_ranges)
+        .where("latency_ms BETWEEN bounds[0] AND bounds[1]")
+        .selectExpr(
+            "* EXCEPT (weight)",
             "CAST(weight AS decimal(38,0)) AS weight",
             "shiftright(latency_ms, 32) AS high",
             f"latency_ms & {2**32 - 1} AS low",
-            f"posexplode(array({inside})) AS (range_no, inside)",
         )
-        .where("inside")
-        .groupBy("range_no")
+        .groupBy("service", "range_no")
         .agg(
             F.expr("sum(weight) AS size"),
             F.expr("sum(weight * latency_ms) AS sum"),
@@ -153,5 +142,5 @@ def _summarize_with_spark(
             int(row.size), int(row.sum), squares, row.log_sum, row.least, row.greatest
         )
 
-    found = {row.range_no: summary(row) for row in totals.collect()}
-    return [found.get(number) for number in range(len(ranges))]
+    found = {(row.service, row.range_no): summary(row) for row in totals.collect()}
+    return {name: [found.get((name, n)) for n in range(len(own))] for name, own in ranges.items()}

@@ -5,6 +5,9 @@ that explains its rejection. Words that many lines of a reason share form the te
 become wildcards. Every step is a grouped count, so lines are never compared with each other.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,58 +28,42 @@ _PLACEHOLDERS = {
     "<cut>": r'(?<=\{|<fields>)(?:"\w*+(?:"(?:: ?(?:"[^"]*+"?|[\w.-]*+))?)?)?\z',
 }
 _WORD_WITH_DIGIT = r"\b[^\W\d]*+\d[\w:.+/-]*+"
-_TOKEN = r"(?s)<[\w']++>|[\p{L}_]++|."
+_TOKEN = r"(?s)<[\w']++>|[\p{L}_]++|.|\A\z"
 _WILDCARD_RUN = r"<\*>(?: ?<\*>)++"
 
 
 def cluster_rejected_lines(
     judged: DataFrame, min_share: float = 0.03, min_lines: int = 3
 ) -> DataFrame:
-    """One row per `reason` and learned `template`, with its line count and its newest example.
+    """One row per `reason` and learned `template`: its lines, `producers` and newest example.
 
     A word or a template is kept if it is on at least `min_share` of its reason's lines and on at
-    least `min_lines`. Rarer templates fall together as `<*>`, so every rejected line is counted
-    once and a reason has at most 1 / `min_share` + 1 templates. In a template `#` stands for a word
-    with digits, `<fields>` for a run of well-formed JSON fields and `<cut>` for a cut-off end.
+    least `min_lines`. The lines left over are clustered again among themselves, and finally by
+    `min_lines` alone, so a fault keeps its template however small its share. What still remains
+    falls together as `<*>`, and every rejected line is counted once. In a template `#` stands for
+    a word with digits, `<fields>` for well-formed JSON fields and `<cut>` for a cut-off end.
+    `producers` lists the known senders, the one with the most lines first.
     """
     rejected = decode_records(
-        judged.where(~is_valid()).select("line_id", "received_at", "raw", "errors")
+        judged.where(~is_valid()).select("line_id", "producer", "received_at", "raw", "errors")
     )
     lines = rejected.select(
         F.expr("array_join(errors, ', ') AS reason"),
         F.regexp_replace(_evidence(), _WORD_WITH_DIGIT, "#").alias("template"),
+        "producer",
         F.expr("1L AS line_count"),
         F.expr("received_at AS first_seen"),
         F.expr("struct(received_at, line_id, raw) AS newest"),
     )
-    shapes = materialize(_merge_equal_templates(lines), "line-shapes")
-    support = shapes.groupBy("reason").agg(
-        F.expr(f"greatest(sum(line_count) * {min_share}D, {min_lines}) AS support")
-    )
-    shapes = shapes.withColumn("tokens", F.regexp_extract_all("template", F.lit(_TOKEN), 0))
-    # A reason's frequent tokens number at most those of its average line, over min_share.
-    vocabulary = (
-        shapes.selectExpr("reason", "line_count", "explode(array_distinct(tokens)) AS token")
-        .groupBy("reason", "token")
-        .agg(F.expr("sum(line_count) AS line_count"))
-        .join(support, "reason")
-        .where("line_count >= support")
-        .groupBy("reason")
-        .agg(F.expr("collect_list(token) AS frequent"))
-    )
-    general = F.expr(
-        f"array_join(transform(tokens, t -> if(array_contains(frequent, t), t, '{WILDCARD}')), '')"
-    )
-    templates = _merge_equal_templates(
-        shapes.join(vocabulary, "reason", "left").withColumn(
-            "template", F.regexp_replace(general, _WILDCARD_RUN, WILDCARD)
-        )
-    )
-    patterns = _merge_equal_templates(
-        templates.join(support, "reason").withColumn(
-            "template", F.expr(f"if(line_count >= support, template, '{WILDCARD}')")
-        )
-    )
+    rest, settled = materialize(_merge(lines, "producer"), "line-shapes"), []
+    for share in (min_share, min_share, 0):
+        tried = materialize(_with_supported_template(rest, share, min_lines), "line-templates")
+        found = tried.where("supported IS NOT NULL").withColumn("template", F.col("supported"))
+        settled.append(found.select(rest.columns))
+        rest = tried.where("supported IS NULL").select(rest.columns)
+    everything = reduce(DataFrame.union, settled, rest.withColumn("template", F.lit(WILDCARD)))
+    senders = "array_compact(sort_array(collect_list(struct(-line_count, producer))).producer)"
+    patterns = _merge(_merge(everything, "producer"), also=[F.expr(f"{senders} AS producers")])
     return patterns.selectExpr(
         "* EXCEPT (newest)",
         "newest.received_at AS last_seen",
@@ -85,6 +72,36 @@ def cluster_rejected_lines(
     )
 
 
+def _with_supported_template(shapes: DataFrame, share: float, min_lines: int) -> DataFrame:
+    """Add `supported`: each shape with its rare words as wildcards, if enough lines share that."""
+    support = shapes.groupBy("reason").agg(
+        F.expr(f"greatest(sum(line_count) * {share}D, {min_lines}) AS support")
+    )
+
+    def frequent(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.groupBy("reason", key).agg(F.expr("sum(line_count) AS line_count"))
+        enough = counts.join(support, "reason").where("line_count >= support")
+        return materialize(enough.selectExpr("reason", key, f"{key} AS supported"), f"frequent-{key}s")
+
+    shape = ["reason", "template"]
+    distinct = _merge(shapes).withColumn("tokens", F.regexp_extract_all("template", F.lit(_TOKEN), 0))
+    vocabulary = frequent(distinct.selectExpr("*", "explode(array_distinct(tokens)) AS token"), "token")
+    words = F.sort_array(F.collect_list(F.struct("position", "supported")))["supported"]
+    general = F.regexp_replace(F.array_join(words, "", WILDCARD), _WILDCARD_RUN, WILDCARD)
+    candidates = materialize(
+        distinct.selectExpr(*shape, "line_count", "posexplode(tokens) AS (position, token)")
+        .selectExpr("* EXCEPT (template)", "xxhash64(template) AS shape_key")
+        .join(vocabulary, ["reason", "token"], "left")
+        .groupBy("reason", "shape_key", "line_count")
+        .agg(general.alias("general"))
+        .where(F.col("general") != WILDCARD),
+        "general-shapes",
+    )
+    templates = candidates.join(frequent(candidates, "general"), ["reason", "general"])
+    keyed = shapes.withColumn("shape_key", F.xxhash64("template"))
+    return keyed.join(templates.select("reason", "shape_key", "supported"), ["reason", "shape_key"], "left")
+
+
 def _evidence() -> Column:
     """The part of a line that explains its rejection.
 
@@ -112,9 +129,10 @@ def _evidence() -> Column:
     return F.when(F.isnull("record"), of_text).otherwise(F.coalesce(of_object, F.lit("{<fields>}")))
 
 
-def _merge_equal_templates(patterns: DataFrame) -> DataFrame:
-    return patterns.groupBy("reason", "template").agg(
+def _merge(patterns: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    return patterns.groupBy("reason", "template", *keys).agg(
         F.expr("sum(line_count) AS line_count"),
+        *also,
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(newest) AS newest"),
     )

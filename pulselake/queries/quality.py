@@ -34,7 +34,8 @@ def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rejected lines as a few learned templates, each with a count and an example."""
-    return line_patterns.cluster_rejected_lines(_judged(spark, data_dir, "line_id", "received_at"))
+    judged = _judged(spark, data_dir, "line_id", "producer", "received_at")
+    return line_patterns.cluster_rejected_lines(judged)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

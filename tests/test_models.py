@@ -15,8 +15,9 @@ from pulselake.models import anomalies, event_estimates, fitting, forecast, late
 from pulselake.models.line_patterns import cluster_rejected_lines
 from pulselake.operators.validation import judge_lines
 from pulselake.queries import models
+from pulselake.schemas import LINES
 from pulselake.sources.datasets import read_dataset
-from tests.builders import ABSENT, at, event, frame, lines_frame, record, values
+from tests.builders import ABSENT, at, event, frame, line, lines_frame, record, values
 
 CUT = midnight(models.HELD_OUT_DAY)
 
@@ -63,22 +64,33 @@ def modes(sample):
     return [(n + 1, len(g), math.exp(centres[n]), g[0], g[-1]) for n, g in enumerate(groups) if g]
 
 
-@pytest.mark.parametrize("limit", [1000, 10], ids=["in a task", "distributed"])
-def test_baseline_and_modes_match_brute_force(measured, latencies, limit):
-    baseline = values(latency_structure.latency_baseline(measured, max_values_per_task=limit))
+def test_baseline_and_modes_match_brute_force(measured, latencies):
+    baseline = values(latency_structure.latency_baseline(measured))
     assert baseline == [pytest.approx((name, *clipped(ms))) for name, ms in latencies.items()]
-    found = values(latency_structure.latency_modes(measured, max_values_per_task=limit))
+    found = values(latency_structure.latency_modes(measured))
     assert found == [pytest.approx((name, *m)) for name, ms in latencies.items() for m in modes(ms)]
 
 
+def fitted(fit, sample):
+    def summary(low, high):
+        part = [value for value in sample if low <= value <= high]
+        sums = sum(part), sum(value**2 for value in part), sum(map(math.log, part))
+        return fitting.Summary(len(part), *sums, min(part), max(part)) if part else None
+
+    ranges = next(fit)
+    try:
+        while True:
+            ranges = fit.send([summary(*bounds) for bounds in ranges])
+    except StopIteration as ended:
+        return ended.value
+
+
 def test_fitting_matches_brute_force_on_many_small_samples():
     dice = random.Random(12)
     for _ in range(300):
         sample = dice.choices([1, 3, 7, 7, 7, 7, 20, 110, 5003], k=dice.randint(1, 40))
-        distinct = sorted(set(sample))
-        summarize = fitting.summarizer(distinct, [sample.count(value) for value in distinct])
-        assert fitting.clip_outliers(summarize, 3) == [pytest.approx(clipped(sample))]
-        found = fitting.log_k_means(summarize, (5, 50, 95), 100)
+        assert fitted(fitting.clip_outliers(3), sample) == [pytest.approx(clipped(sample))]
+        found = fitted(fitting.log_k_means((5, 50, 95), 100), sample)
         assert found == [pytest.approx(mode) for mode in modes(sample)]
 
 
@@ -201,6 +213,41 @@ def test_planted_anomalies_are_found_and_little_else(spark):
     assert len(found) <= len(planted) + 2
 
 
+def test_the_incidents_of_the_sample_are_found_at_a_few_requests_a_minute(spark, large_sample_dir):
+    found = values(models.detect_anomalous_minutes(spark, large_sample_dir))
+
+    def flags(service, signal, first, last):
+        own = (row for row in found if (row[0], row[3]) == (service, signal))
+        return [row[-1] for row in own if first <= f"{row[1]:%m-%d %H:%M}" <= last]
+
+    outage = flags("catalog", "traffic", "03-02 08:00", "03-02 09:19")
+    assert len(outage) >= 0.8 * 80 and max(outage) < 0
+    assert len(flags("payments", "error_rate", "02-28 14:00", "02-28 16:00")) >= 10
+    assert len(flags("payments", "error_rate", "03-03 17:00", "03-03 18:00")) >= 10
+    assert sum(row[1].hour < 6 for row in found) <= 0.005 * 5 * 5 * 360
+
+
+def test_a_three_day_outage_is_reported_whole_despite_stray_dates(spark):
+    minutes = [at("00:00", 1) + timedelta(minutes=n) for n in range(5 * 1440)]
+    outage = minutes[1440 + 720 : 4 * 1440 + 720]
+    rows = [event("e", minute) for minute in sorted(set(minutes) - set(outage))] * 10
+    rows += [event("e", at("12:00").replace(year=year)) for year in (1970, 9999)]
+    found = anomalies.detect_anomalous_minutes(frame(spark, rows)).where("request_count = 0")
+    assert values(found, "bucket_start", "signal") == [(minute, "traffic") for minute in outage]
+
+
+def test_a_rare_fault_keeps_its_template_and_names_its_producers(spark):
+    # Deliberately corrupted for the test.
+    common = [line(n, f"WARN queue full after {n} records") for n in range(990)]
+    senders = ["edge-2"] * 6 + ["edge-1"] * 3 + [None]
+    rare = [line(1000 + n, f"disk {n} is gone", producer=name) for n, name in enumerate(senders)]
+    patterns = cluster_rejected_lines(judge_lines(frame(spark, common + rare, LINES)))
+    assert values(patterns, "template", "line_count", "producers") == [
+        ("WARN queue full after # records", 990, ["p1"]),
+        ("disk # is gone", 10, ["edge-2", "edge-1"]),
+    ]
+
+
 def test_planted_faults_become_one_template_each(spark):
     # Deliberately corrupted for the test.
     names = [a + b for a in "klmnopqr" for b in "stuvw"]
