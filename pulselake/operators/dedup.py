@@ -21,11 +21,13 @@ def deduplicate_events(events: DataFrame, tie_breakers: Sequence[str] = ()) -> D
     Spark applies the top-1 limit before the shuffle too, so each task sends on one row per id
     however many copies it read.
     """
-    newest_first = Window.partitionBy("event_id").orderBy(
-        *(F.desc(name) for name in (*PRECEDENCE, *tie_breakers))
-    )
-    ranked = events.withColumn("copy_rank", F.row_number().over(newest_first))
-    return ranked.where("copy_rank = 1").drop("copy_rank")
+    return _greatest_per_id(events, [*PRECEDENCE, *tie_breakers])
+
+
+def deduplicate_for_metrics(events: DataFrame) -> DataFrame:
+    """The same winners in just the columns that can change a metric, for a narrower shuffle."""
+    deciding = PRECEDENCE[: PRECEDENCE.index("status_code") + 1]
+    return _greatest_per_id(events.select("event_id", *deciding), deciding)
 
 
 def latest_copy(*tie_breakers: str) -> Column:
@@ -64,3 +66,9 @@ def merge_events(stored: DataFrame, load: DataFrame, load_date: date) -> DataFra
         "update_count + int(was_stored AND NOT winner.is_stored) AS update_count",
         "copy_count",
     )
+
+
+def _greatest_per_id(events: DataFrame, order: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy("event_id").orderBy(*map(F.desc, order))
+    ranked = events.withColumn("copy_rank", F.row_number().over(newest_first))
+    return ranked.where("copy_rank = 1").drop("copy_rank")

@@ -37,8 +37,9 @@ def get_event(events: DataFrame, event_id: str) -> DataFrame:
 
 
 def get_events(events: DataFrame, event_ids: Sequence[str]) -> DataFrame:
-    """A handful of lookups in one scan."""
-    return events.where(F.col("event_id").isin(list(event_ids))).selectExpr(*EVENTS)
+    """A handful of lookups in one scan, which stops as soon as all ids are found."""
+    found = events.where(F.col("event_id").isin(list(event_ids))).selectExpr(*EVENTS)
+    return found.limit(len(set(event_ids)))
 
 
 def list_metrics(

@@ -11,12 +11,17 @@ _BLOCK_BITS = 24
 
 
 def totals_before(
-    facts: DataFrame, probes: DataFrame, keys: Sequence[str], totals: Mapping[str, str]
+    facts: DataFrame,
+    probes: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, str],
+    count_once: str = "false",
 ) -> DataFrame:
     """For each distinct key and `at` of `probes`, totals over the facts with a smaller `at`.
 
     `at` is a time in microseconds and the keys are not null. `totals` maps columns of `facts` to
-    `sum`, `min` or `max`; a total is null if no fact precedes the probe.
+    `sum`, `min` or `max`; a total is null if no fact precedes the probe. For keys that meet the
+    condition `count_once`, the facts of one instant are copies of a single fact.
 
     Time is cut into blocks. The total before each block comes from the short series of block
     totals, and opens that block as one more row. Each block then runs on its own.
@@ -37,15 +42,24 @@ def totals_before(
         probes.selectExpr(*keys, "at", in_blocks, "true AS is_probed"), allowMissingColumns=True
     )
     is_probed = F.expr("bool_or(is_probed) AS is_probed")
-    openings = so_far(points.groupBy(block).agg(*aggregates, is_probed), keys, "block")
-    instants = points.groupBy(*block, "at").agg(*aggregates, is_probed)
+    per_instant = (
+        F.expr(f"if({count_once}, max({name}), {function}({name})) AS {name}")
+        for name, function in totals.items()
+    )
+    # Both uses of the instants share one scan and shuffle, as long as the aggregates keep this order.
+    instants = points.groupBy(*block, "at").agg(is_probed, *per_instant)
+    openings = so_far(instants.groupBy(block).agg(*aggregates, is_probed), keys, "block")
     # An opening has no `at`, so it sorts first in its block.
     opened = instants.unionByName(openings.drop("is_probed"), allowMissingColumns=True)
     return so_far(opened, block, "at").select(*keys, "at", *totals)
 
 
 def range_sums(
-    facts: DataFrame, ranges: DataFrame, keys: Sequence[str], by: Sequence[str]
+    facts: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    count_once: str = "false",
 ) -> DataFrame:
     """Sum the facts with matching keys and `at` from `first_at` to `last_at` of each range.
 
@@ -59,6 +73,6 @@ def range_sums(
         *keys,
         "stack(2, first_at, -1, greatest(first_at, last_at + 1), 1) AS (at, direction)",
     )
-    running = totals_before(facts, bounds, keys, dict.fromkeys(measures, "sum"))
+    running = totals_before(facts, bounds, keys, dict.fromkeys(measures, "sum"), count_once)
     sums = (f"coalesce(sum(if(direction > 0, {name}, -{name})), 0) AS {name}" for name in measures)
     return bounds.join(running, [*keys, "at"]).groupBy(*by).agg(*map(F.expr, sums))

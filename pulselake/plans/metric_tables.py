@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.row_keys import key_prefix
 from pulselake.functions.times import DAY, instant, midnight
 from pulselake.operators import metrics
-from pulselake.operators.dedup import deduplicate_events
+from pulselake.operators.dedup import deduplicate_for_metrics
 from pulselake.operators.lineage import Lineage, with_lineage
 from pulselake.sources.journal import Journal, finish_pending
 from pulselake.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def backfill_metrics(warehouse: Warehouse, history: DataFrame, day: date, lineag
     a newer copy takes its event away from the date.
     """
     start = midnight(day)
-    winners = deduplicate_events(history.where(F.col("event_ts") >= instant(start)))
+    winners = deduplicate_for_metrics(history.where(F.col("event_ts") >= instant(start)))
     rows = metrics.minute_metrics(winners.where(F.col("event_ts") < instant(start + DAY)))
     with Journal(warehouse, warehouse.metrics).change(f"backfill-{uuid4().hex}") as change:
         change.replace_dates(warehouse.metrics, with_lineage(rows, lineage), [day])

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame
 from pulselake.operators.dedup import deduplicate_events
 from pulselake.reports.health import daily_health
 from pulselake.reports.users import user_sketches
-from pulselake.sources.scratch import cached
+from pulselake.sources.scratch import materialize
 from pulselake.sources.warehouse import Warehouse
 
 
 def store_daily_health(warehouse: Warehouse, history: DataFrame) -> None:
     """Replace the daily health table with the report on a history that still holds copies."""
     needed = ["service", "event_ts", "latency_ms", "status_code", "user_id"]
-    with cached(deduplicate_events(history).select(needed)) as events:
-        warehouse.daily_health.overwrite(daily_health(events))
+    events = materialize(deduplicate_events(history).select(needed), "latest-events")
+    warehouse.daily_health.overwrite(daily_health(events))
 
 
 def store_user_sketches(warehouse: Warehouse, events: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.measures import checked_bigint, metric_values
 from pulselake.operators import lookups, metrics
-from pulselake.operators.dedup import deduplicate_events
+from pulselake.operators.dedup import deduplicate_events, deduplicate_for_metrics
 from pulselake.plans import metric_tables, upsert
 from pulselake.plans.refresh import rebuild_events_and_metrics
 from pulselake.queries.common import RUN, named_calls, new_warehouse, split_by_arrival
@@ -44,7 +44,7 @@ def with_bucket_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request count, mean latency and error rate per service and minute, from the history."""
     history = read_dataset(spark, data_dir, "event_history")
-    return metrics.minute_metrics(deduplicate_events(history))
+    return metrics.minute_metrics(deduplicate_for_metrics(history))
 
 
 def list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     history = read_dataset(spark, data_dir, "event_history")
     early, _ = split_by_arrival(history, LATE_FROM)
-    metric_tables.store_metrics(warehouse, deduplicate_events(early), RUN)
+    metric_tables.store_metrics(warehouse, deduplicate_for_metrics(early), RUN)
     metric_tables.backfill_metrics(warehouse, history, day, RUN)
     backfilled = (F.col("event_date") == str(day)).alias("backfilled")
     return warehouse.metrics.read().select(*MINUTE_KEY, *METRIC_VALUES, backfilled)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.measures import is_error, on_demand_values
-from pulselake.functions.times import utc_date
-from pulselake.operators.metrics import bucket_state
+from pulselake.functions.times import MINUTE, floor_time, utc_date
 from pulselake.operators.percentiles import exact_percentiles
 from pulselake.operators.running import range_sums
 from pulselake.reports.latency import USUAL_PERCENTILES
 from pulselake.schemas import EVENT_FIELDS, EVENT_TYPES, METRIC_VALUES, SERVICES
+from pulselake.sources.scratch import lookup_table
 
 # Events are summed in one series per service, and in this one if they have no known service.
 _NO_SERVICE = ""
@@ -22,13 +22,16 @@ _FAR = 2**62
 
 
 def batch_get_events(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """The answer to every `get_event` call. Adaptive execution splits the calls for a hot id."""
+    """The answer to every `get_event` call.
+
+    The events are first cut down to the requested ids. Adaptive execution splits a hot id's calls.
+    """
     details = [name for name in EVENT_FIELDS if name != "event_id"]
+    calls = requests.where("endpoint = 'get_event'").select("request_id", "event_id")
+    ids = lookup_table(calls.select("event_id").distinct(), "requested-ids")
     return (
-        requests.where("endpoint = 'get_event'")
-        .select("request_id", "event_id")
-        .distinct()
-        .join(events, "event_id", "left")
+        calls.distinct()
+        .join(events.join(ids, "event_id", "left_semi"), "event_id", "left")
         .selectExpr("request_id", "event_ts IS NOT NULL AS found", "event_id", *details)
     )
 
@@ -69,17 +72,16 @@ def listing_sizes(
             "rejected", F.col("rejected") | (lists_events & _is_unknown("event_type", EVENT_TYPES))
         )
     )
-    listed_events = events.select(
-        _series_of_event(services), F.expr("event_type AS kind"), F.expr("event_ts AS ts")
-    )
-    listed_buckets = bucket_state(events).select(
-        _series_of_event(services), F.lit(_BUCKETS), "bucket_start"
-    )
-    facts = listed_events.union(listed_buckets).selectExpr(
-        "series", "kind", "unix_micros(ts) AS at", "1L AS result_rows"
+    own, its_bucket = ["event_type", "event_ts"], [F.lit(_BUCKETS), floor_time("event_ts", MINUTE)]
+    listed = F.stack(F.lit(2), *own, *its_bucket).alias("kind", "ts")
+    facts = events.select(_series_of_event(services), "service", listed).selectExpr(
+        "series",
+        "kind",
+        "unix_micros(ts) AS at",
+        f"bigint(kind <> '{_BUCKETS}' OR service IS NOT NULL) AS result_rows",
     )
     call = ["request_id", "endpoint", "rejected"]
-    sizes = range_sums(facts, ranges, ["series", "kind"], by=call)
+    sizes = range_sums(facts, ranges, ["series", "kind"], call, count_once=f"kind = '{_BUCKETS}'")
     return sizes.selectExpr(*call, "if(rejected, NULL, result_rows) AS result_rows")
 
 

@@ -69,13 +69,15 @@ def ingest_lag(history: DataFrame, late_after: timedelta = 10 * MINUTE) -> DataF
 
 
 def producer_lag(judged: DataFrame, late_after: timedelta = 10 * MINUTE) -> DataFrame:
-    """Per named producer, how long its valid lines took from `event_ts` to `received_at`.
+    """Per producer, how long its valid lines took from `event_ts` to `received_at`.
 
     Where `ingest_lag` shows when the feed fell behind, this shows who did, or whose clock is ahead.
+    Lines without a producer are a group of their own.
     """
-    arrivals = valid_events(judged).where("producer IS NOT NULL")
-    times = materialize(arrivals.select("producer", "event_ts", "received_at"), "arrival-times")
-    return _lag_profile(times, "producer", "received_at", late_after)
+    # Inside a struct, null is a value that joins with itself.
+    arrivals = valid_events(judged).selectExpr("struct(producer) AS sender", "event_ts", "received_at")
+    profile = _lag_profile(materialize(arrivals, "arrival-times"), "sender", "received_at", late_after)
+    return profile.selectExpr("sender.producer", "* EXCEPT (sender)")
 
 
 def ingest_backlog(history: DataFrame, step: timedelta = MINUTE) -> DataFrame:

@@ -61,18 +61,20 @@ def duplicate_report(history: DataFrame) -> DataFrame:
     Copies that differ only in lineage are one version. `tied` marks ids whose newest time is shared
     by several versions, so that the time alone cannot pick the winner.
     """
-    versions = history.groupBy(*EVENT_FIELDS).agg(F.expr("count(*) AS copies"))
-    instants = versions.groupBy("event_id", "event_ts").agg(
-        F.expr("sum(copies) AS copies"), F.expr("count(*) AS versions")
-    )
+    content = ", ".join(name for name in EVENT_FIELDS if name not in ("event_id", "event_ts"))
+    # Both pick a version of the newest instant: the greatest one and the least one.
+    greatest = f"max(struct(event_ts, struct({content}) AS content)).content"
+    least = f"min(struct(-unix_micros(event_ts), struct({content}) AS content)).content"
     return (
-        instants.groupBy("event_id")
+        history.groupBy(*EVENT_FIELDS)
+        .agg(F.expr("count(*) AS copies"))
+        .groupBy("event_id")
         .agg(
             F.expr("sum(copies) AS copy_count"),
-            F.expr("sum(versions) AS version_count"),
+            F.expr("count(*) AS version_count"),
             F.expr("min(event_ts) AS first_event_ts"),
             F.expr("max(event_ts) AS last_event_ts"),
-            F.expr("max_by(versions, event_ts) > 1 AS tied"),
+            F.expr(f"{greatest} <> {least} AS tied"),
         )
         .where("copy_count > 1")
     )

@@ -25,6 +25,7 @@ from pulselake.operators.lookups import list_events
 from pulselake.operators.metrics import BUCKET, bucket_state, minute_grid, with_known_service
 from pulselake.operators.percentiles import exact_percentiles
 from pulselake.schemas import METRIC_STATE, SERVICES
+from pulselake.sources.scratch import materialize
 
 _ERROR_RATE = ("error_count", "request_count")
 _MEAN_LATENCY = ("latency_sum", "measured_count")
@@ -199,18 +200,16 @@ def error_budget(events: DataFrame, objective: float = 0.99, period_days: int =
     )
 
 
-def error_correlation(
-    events: DataFrame, services: Sequence[str] = SERVICES, min_hours: int = 3
-) -> DataFrame:
+def error_correlation(events: DataFrame, min_hours: int = 3) -> DataFrame:
     """For each two services with events, the Pearson correlation of their hourly error rates.
 
     It is null with fewer than `min_hours` shared hours, or if a rate never changes in them. The
     rates are pivoted to one column per service, so all pairs come from one aggregate, not a join.
     """
-    names = sorted(services)
+    hours = materialize(bucket_state(events, HOUR), "hourly-states")
+    names = sorted({*SERVICES, *(name for (name,) in hours.select("service").distinct().collect())})
     rates = (
-        bucket_state(events, HOUR)
-        .groupBy("bucket_start")
+        hours.groupBy("bucket_start")
         .pivot("service", names)
         .agg(F.max(ratio(*_ERROR_RATE)))
         .toDF("bucket_start", *(f"rate_{index}" for index in range(len(names))))

@@ -86,6 +86,26 @@ def test_branches_share_one_scan_and_its_shuffle(spark, sample_dir, explain, pla
         assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "shuffles"),
+    [
+        ("duplicate_report", "event_history", 2),
+        ("minute_metrics", "event_history", 2),
+        ("batch_aggregate_metrics", "stored_events", 9),
+        ("listing_sizes", "stored_events", 9),
+    ],
+)
+def test_the_large_table_is_scanned_once(plan_of, name, table, shuffles):
+    plan = plan_of(name)
+    (scan,) = re.findall(f"FileScan .*/{table}.*", plan)
+    assert len(re.findall(r"- Exchange", plan)) <= shuffles
+    assert "processed_" not in scan and ("user_id" in scan) == (name == "duplicate_report")
+
+
+def test_anomalies_are_not_scored_in_a_single_task(plan_of):
+    assert not re.search(r"Window \[.*windowspecdefinition\((?!service)", plan_of("detect_anomalous_minutes"))
+
+
 def test_lookups_prune_partitions_row_groups_and_columns(spark, warehouse, explain):
     rebuild_events_and_metrics(warehouse, frame(spark, [event("a")]), RUN)
     events, metrics = warehouse.events.read(), warehouse.metrics.read()
@@ -95,7 +115,8 @@ def test_lookups_prune_partitions_row_groups_and_columns(spark, warehouse, expla
         assert re.search(r"PartitionFilters: \[[^]]*>= 2025-01-15[^]]*<= 2025-01-15", plan)
         assert "EqualTo(service,auth)" in plan
     assert "GreaterThanOrEqual(event_ts" in aggregate and "user_id" not in aggregate
-    assert "EqualTo(event_id,a)" in explain(lookups.get_event(events, "a"))
+    by_id = explain(lookups.get_event(events, "a"))
+    assert "EqualTo(event_id,a)" in by_id and "CollectLimit 1" in by_id
     warehouse.keyed_metrics.create()
     by_prefix = explain(metric_tables.read_keyed_metrics(warehouse, "auth"))
     assert "StringStartsWith(row_key,auth#)" in by_prefix
