@@ -19,11 +19,24 @@ from pyspark.sql import functions as F
 
 from pulselake.operators import lookups
 from pulselake.operators.lineage import Lineage
-from pulselake.plans import history, metric_tables, refresh, replay, statements, upsert
+from pulselake.plans import (
+    history,
+    incremental,
+    metric_tables,
+    migration,
+    refresh,
+    replay,
+    retraction,
+    settlement,
+    statements,
+    upsert,
+)
 from pulselake.plans.named_reports import REPORTS, run_report
 from pulselake.queries.catalog import saved_queries
+from pulselake.queries.events import VERSIONED_TABLES
 from pulselake.schemas import EVENTS, LINES, SERVICES
 from pulselake.session import build_session
+from pulselake.sources.datasets import read_dataset
 from pulselake.sources.lines import stream_lines
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
@@ -74,14 +87,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four core tables from JSONL files."""
-    refresh.full_refresh(spark, args.input_path, args.output_dir, services=args.services)
+    refresh.full_refresh(
+        spark, args.input_path, args.output_dir, services=args.services, numbered=args.number_lines
+    )
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the JSONL files that earlier runs have not loaded."""
-    ingestion.ingest_new_files(
-        spark, args.input_path, args.output_dir, merge=args.merge, services=args.services
-    )
+    options = {"merge": args.merge, "services": args.services, "numbered": args.number_lines}
+    incremental.ingest_new_files(spark, args.input_path, args.output_dir, **options)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -111,10 +125,31 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the metrics of one event date."""
     warehouse = Warehouse(spark, args.output_dir)
-    copies = warehouse.table(args.from_table).read()
+    from_history = args.from_table == warehouse.event_history.name
+    copies = retraction.standing_history(warehouse) if from_history else warehouse.events_valid.read()
     metric_tables.backfill_metrics(warehouse, copies, args.date, Lineage())
 
 
+def _retract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Withdraw what one loader wrote in a span of time, and list the affected events."""
+    warehouse = Warehouse(spark, args.output_dir)
+    faulty = retraction.Retraction(args.loader, args.start, args.end)
+    retraction.retract_load(warehouse, faulty, Lineage())
+    return warehouse.retracted_events.read().where(F.col("retraction") == faulty.name)
+
+
+def _settle(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows that the minute-metrics stream set aside to its metrics."""
+    warehouse = Warehouse(spark, args.output_dir)
+    settlement.settle_stream_metrics(warehouse, Lineage(), drained=args.drained)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Gather older event tables into a new version, and switch events_latest to it."""
+    tables = {name: read_dataset(spark, args.data_dir, name) for name in args.tables}
+    migration.migrate_versions(Warehouse(spark, args.output_dir), tables, args.version)
+
+
 def _list_events(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the events that match all given filters."""
     events = Warehouse(spark, args.output_dir).events.read()
@@ -138,7 +173,7 @@ def _aggregate_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL over events_valid, events_invalid, events and metrics."""
+    """Run SQL over events_valid, events_invalid, events, metrics and events_latest."""
     return statements.query_tables(Warehouse(spark, args.output_dir), args.query, args.parameters)
 
 
@@ -187,7 +222,10 @@ def _parser() -> ArgumentParser:
 
     source = _path_option("--input-path", "PULSELAKE_INPUT_PATH", "the file or folder to read")
     output = _path_option("--output-dir", "PULSELAKE_OUTPUT_DIR", "the folder of the warehouse")
-    rules, result, filters, load = (ArgumentParser(add_help=False) for _ in range(4))
+    rules, result, filters, load, tracing = (ArgumentParser(add_help=False) for _ in range(5))
+    tracing.add_argument(
+        "--number-lines", action="store_true", help="store each line's index in its file as line_id"
+    )
     rules.add_argument(
         "--admit",
         dest="services",
@@ -203,8 +241,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("load_path", help="Parquet files with the events schema")
     load.add_argument("--load-id", required=True, help="a load is applied once per id")
 
-    command("refresh", _refresh, source, output, rules)
-    command("ingest", _ingest, source, output, rules).add_argument(
+    command("refresh", _refresh, source, output, rules, tracing)
+    command("ingest", _ingest, source, output, rules, tracing).add_argument(
         "--merge", action="store_true", help="keep events and metrics up to date too"
     )
     command("replay", _replay, output, rules)
@@ -216,6 +254,17 @@ def _parser() -> ArgumentParser:
     backfill.add_argument(
         "--from-table", choices=["events_valid", "event_history"], default="events_valid"
     )
+    retract = command("retract", _retract, output, result)
+    retract.add_argument("loader", help="its processed_by")
+    retract.add_argument("start", type=datetime.fromisoformat, help="the first processed_at")
+    retract.add_argument("end", type=datetime.fromisoformat, help="exclusive")
+    command("settle", _settle, output).add_argument(
+        "--drained", action="store_true", help="the stream has ended: check and settle all rows"
+    )
+    migrate = command("migrate", _migrate, output)
+    migrate.add_argument("version", type=int)
+    migrate.add_argument("tables", nargs="+", choices=VERSIONED_TABLES)
+    migrate.add_argument("--data-dir", required=True)
 
     lookup = (output, filters, rules, result)
     command("list-events", _list_events, *lookup).add_argument("--event-type")

@@ -31,6 +31,11 @@ def stage_landing(change: Change, warehouse: Warehouse, judged: DataFrame) -> Da
     return valid
 
 
+def files_behind(judged: DataFrame) -> DataFrame:
+    """The rows for `loaded_files` that record where some `landing_rows` came from."""
+    return judged.select("file_name", "run_no").distinct()
+
+
 def landed_lines(warehouse: Warehouse) -> DataFrame:
     """Both line tables as judged lines again, so that reports need not parse the feed."""
     valid = warehouse.events_valid.read().selectExpr("*", "array() AS errors")

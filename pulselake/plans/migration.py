@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators.dedup import deduplicate_events
 from pulselake.operators.versions import union_versions, with_column_defaults
-from pulselake.schemas import EVENTS, EXTENDED_EVENTS
+from pulselake.schemas import EXTENDED_EVENTS
+from pulselake.sources.table_versions import LATEST_VIEW, new_attempt, publish, version_name
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
 
-LATEST_VIEW = "events_latest"
-
 
 class IncompleteMigration(RuntimeError):
     """Some ids of the old tables did not reach the new one."""
@@ -26,7 +25,7 @@ def read_evolved(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_latest_view(versions: Mapping[str, DataFrame]) -> None:
-    """Offer all rows of all table versions to SQL as the view `events_latest`."""
+    """Offer all rows of all table versions to this session's SQL as the view `events_latest`."""
     union_versions(versions).createOrReplaceTempView(LATEST_VIEW)
 
 
@@ -35,17 +34,32 @@ def migrate_versions(
 ) -> DataFrame:
     """Write the latest copy of every event in any version to `events_v<new_version>`, and read it.
 
-    The old tables are only read. `events_latest` moves to the new table once every id is found in
-    it; otherwise the view stays as it was and `IncompleteMigration` is raised.
+    The old tables are only read. `events_latest` moves to the new table, for every session, once
+    each id is found in it. After a stop or a failure it stays as it was: just migrate again.
     """
-    target = warehouse.events_version(new_version)
-    if target.name in versions:
-        raise ValueError(f"{target.name} is one of the tables to migrate")
-    sources = union_versions(versions)
-    target.overwrite(deduplicate_events(sources, tie_breakers=["source_table"]))
-    migrated = target.read().drop(target.partition_by)
-    lost = sources.select("event_id").distinct().join(migrated, "event_id", "left_anti").count()
-    if lost:
-        raise IncompleteMigration(f"{lost} event ids are missing from {target.path}")
-    migrated.select("source_table", *EVENTS).createOrReplaceTempView(LATEST_VIEW)
+    attempt = write_version(warehouse, versions, new_version)
+    publish_if_complete(warehouse, attempt, versions)
+    migrated = attempt.read().drop(attempt.partition_by)
+    migrated.createOrReplaceTempView(LATEST_VIEW)
     return migrated
+
+
+def write_version(
+    warehouse: Warehouse, versions: Mapping[str, DataFrame], new_version: int
+) -> Table:
+    """The first half of a migration, which no consumer can see."""
+    if version_name(new_version) in versions:
+        raise ValueError(f"{version_name(new_version)} is one of the tables to migrate")
+    attempt = new_attempt(warehouse, new_version)
+    attempt.overwrite(deduplicate_events(union_versions(versions), tie_breakers=["source_table"]))
+    return attempt
+
+
+def publish_if_complete(
+    warehouse: Warehouse, attempt: Table, versions: Mapping[str, DataFrame]
+) -> None:
+    """The second half. Raises `IncompleteMigration` if the attempt lacks an id of the versions."""
+    ids = union_versions(versions).select("event_id").distinct()
+    if lost := ids.join(attempt.read(), "event_id", "left_anti").count():
+        raise IncompleteMigration(f"{lost} event ids are missing from {attempt.path}")
+    publish(warehouse, attempt)

@@ -4,7 +4,8 @@
                     +-> events_valid -> latest per id -> events -> by the minute -> metrics
 
 Each table is computed from the stored one before it, so a lost executor repeats at most one step.
-The four writes are not one transaction; after a stop, run the refresh again.
+The four writes are not one transaction; after a stop, run the refresh again. The files that it
+read are recorded in `loaded_files`, from where `incremental` carries on.
 """
 
 import logging
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.operators.dedup import deduplicate_events, with_empty_books
 from pulselake.operators.lineage import Lineage
 from pulselake.operators.validation import rejected_lines, valid_events
-from pulselake.plans.landing import landing_rows
+from pulselake.plans.landing import files_behind, landing_rows
 from pulselake.plans.metric_tables import store_metrics
 from pulselake.schemas import SERVICES
 from pulselake.sources.journal import finish_pending
-from pulselake.sources.lines import scan_lines
+from pulselake.sources.lines import has_input_files, scan_lines
 from pulselake.sources.scratch import cached
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
@@ -39,12 +40,16 @@ def full_refresh(
     *,
     lineage: Lineage | None = None,
     services: Sequence[str] = SERVICES,
+    numbered: bool = False,
     on_written: Callable[[Table], None] = log_written,
 ) -> Warehouse:
-    """Rebuild the tables from JSONL files. Without any, it fails before touching the output."""
-    lines = scan_lines(spark, input_path)
-    if lines.isEmpty() and not lines.inputFiles():
-        raise FileNotFoundError(f"no input files in {input_path}")
+    """Rebuild the tables from JSONL files. Without any, it fails before touching the output.
+
+    If `numbered`, each stored line has its index in its file as `line_id`.
+    """
+    if not has_input_files(spark, input_path):
+        raise FileNotFoundError(f"no input files at {input_path}")
+    lines = scan_lines(spark, input_path, numbered=numbered)
     warehouse = Warehouse(spark, output_dir)
     refresh_tables(warehouse, lines, lineage=lineage, services=services, on_written=on_written)
     return warehouse
@@ -60,11 +65,12 @@ def refresh_tables(
 ) -> None:
     """Rebuild the tables from a table of raw lines, calling `on_written` after each one."""
     lineage = lineage or Lineage()
-    finish_pending(warehouse, *warehouse.core_tables)
+    finish_pending(warehouse, *warehouse.core_tables, warehouse.loaded_files)
     with cached(landing_rows(lines, lineage, services)) as judged:
         warehouse.events_valid.overwrite(valid_events(judged))
         on_written(warehouse.events_valid)
         warehouse.events_invalid.overwrite(rejected_lines(judged))
+        warehouse.loaded_files.overwrite(files_behind(judged))
         on_written(warehouse.events_invalid)
     rebuild_events_and_metrics(warehouse, warehouse.events_valid.read(), lineage, on_written)
 

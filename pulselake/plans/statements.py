@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.functions.times import as_utc
 from pulselake.schemas import EVENTS, ddl
+from pulselake.sources.table_versions import published_versions
 from pulselake.sources.warehouse import Warehouse
 
 Parameters = Sequence[Any] | Mapping[str, Any]
@@ -32,9 +33,14 @@ def execute(spark: SparkSession, statement: str, parameters: Parameters = ()) ->
 
 
 def query_tables(warehouse: Warehouse, query: str, parameters: Parameters = ()) -> DataFrame:
-    """Run a query that names `events_valid`, `events_invalid`, `events` or `metrics`."""
+    """Run a query on the core tables, the published `events_v<n>` and `events_latest`."""
     for table in warehouse.core_tables:
-        table.read().createOrReplaceTempView(table.name)
+        if table.exists():
+            table.read().createOrReplaceTempView(table.name)
+        else:
+            warehouse.spark.catalog.dropTempView(table.name)
+    for name, version in published_versions(warehouse).items():
+        version.read().drop(version.partition_by).createOrReplaceTempView(name)
     return execute(warehouse.spark, query, parameters)
 
 

@@ -1,23 +1,36 @@
 """Merging loads into the stored events, and keeping the stored metrics in step with them.
 
-A merge rewrites only the event dates that it touches: those of the load's rows, and those under
-which its ids are stored already. Of the other dates it reads only ids and times, and of the stored
-rows only those with an id in the load compete. It never reads an earlier load.
+What a merge writes follows its load and not the table. New ids become new files, and only the files
+that hold an id of the load are rewritten. Of all other files it reads just the ids. It never reads
+an earlier load.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions.measures import sum_of_states
 from pulselake.operators.dedup import merge_events
 from pulselake.operators.lineage import Lineage, with_lineage
-from pulselake.operators.metrics import bucket_state, changed_buckets, with_minute_bucket
-from pulselake.schemas import METRIC_VALUES, MINUTE_KEY
+from pulselake.operators.metrics import BUCKET, bucket_state, changed_buckets, with_minute_bucket
+from pulselake.schemas import METRIC_STATE, METRIC_VALUES, MINUTE_KEY
 from pulselake.sources.journal import Change, Journal
+from pulselake.sources.tables import date_in
 from pulselake.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Rewrite:
+    """A staged change to `events`: the rows of the files that go and come, and their dates."""
+
+    removed: DataFrame
+    added: DataFrame
+    dates: set[date]
+
+
 def upsert_events(warehouse: Warehouse, load: DataFrame, load_id: str, load_date: date) -> bool:
     """Insert a load's new ids and replace outdated rows. False if `load_id` was merged before."""
     journal = Journal(warehouse, warehouse.events)
@@ -45,8 +58,19 @@ def stage_correction(
     change: Change, warehouse: Warehouse, load: DataFrame, load_id: str, lineage: Lineage
 ) -> None:
     """Add the writes of `correct_metrics` to a larger change."""
-    dates, merged = stage_merge(change, warehouse, load, lineage.run_date)
-    changed = changed_buckets(bucket_state(warehouse.events.read(dates)), bucket_state(merged))
+    rewrite = stage_merge(change, warehouse, load, lineage.run_date)
+    stage_metric_repair(change, warehouse, rewrite, load_id, lineage)
+
+
+def stage_metric_repair(
+    change: Change, warehouse: Warehouse, rewrite: Rewrite, load_id: str, lineage: Lineage
+) -> None:
+    """Make `metrics` follow a rewrite of the events, and record each changed bucket."""
+    dates = rewrite.dates
+    old = bucket_state(warehouse.events.read(dates))
+    lost = bucket_state(rewrite.removed).selectExpr(*BUCKET, *(f"-{name}" for name in METRIC_STATE))
+    new = old.union(lost).union(bucket_state(rewrite.added)).groupBy(*BUCKET).agg(*sum_of_states())
+    changed = changed_buckets(old, new.where("request_count > 0"))
     corrections = with_minute_bucket(
         change.append(warehouse.metric_corrections, changed.withColumn("load_id", F.lit(load_id))),
         "bucket_start",
@@ -59,15 +83,21 @@ def stage_correction(
     change.replace_dates(warehouse.metrics, metrics, dates)
 
 
-def stage_merge(
-    change: Change, warehouse: Warehouse, load: DataFrame, load_date: date
-) -> tuple[set[date], DataFrame]:
-    """Add the write of `upsert_events` to a change. Returns the rewritten dates and their rows."""
+def stage_merge(change: Change, warehouse: Warehouse, load: DataFrame, load_date: date) -> Rewrite:
+    """Add the write of `upsert_events` to a change."""
+    ids = change.lookup_table(load.select("event_id").distinct())
+    return stage_rewrite(change, warehouse, ids, lambda rows: merge_events(rows, load, load_date))
+
+
+def stage_rewrite(
+    change: Change, warehouse: Warehouse, ids: DataFrame, revise: Callable[[DataFrame], DataFrame]
+) -> Rewrite:
+    """Replace the stored events that have one of the `ids` by whatever `revise` makes of them."""
     table = warehouse.events
-    ids = table.read().select("event_id", "event_ts")
-    contested = change.lookup_table(ids.join(load.select("event_id").distinct(), "event_id"))
-    dates = table.dates_of(load.select("event_ts").union(contested.select("event_ts")))
-    stored = table.read(dates)
-    merged = merge_events(stored.join(contested, "event_id", "left_semi"), load, load_date)
-    unaffected = stored.join(contested, "event_id", "left_anti").drop(table.partition_by)
-    return dates, change.replace_dates(table, merged.unionByName(unaffected), dates)
+    holders = table.read_located("event_id").join(ids, "event_id", "left_semi")
+    files = [name for (name,) in holders.select("file").distinct().collect()]
+    stored = table.read_files(files).drop(table.partition_by)
+    revised = revise(stored.join(ids, "event_id", "left_semi"))
+    neighbours = stored.join(ids, "event_id", "left_anti")
+    staged = change.replace_files(table, revised.unionByName(neighbours), files)
+    return Rewrite(stored, staged.read(), {*map(date_in, files), *staged.dates()})

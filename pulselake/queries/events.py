@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.times import utc_date
 from pulselake.operators import dedup, lookups, versions
-from pulselake.plans import history, migration, statements, upsert
-from pulselake.plans.refresh import refresh_tables
+from pulselake.plans import history, migration, retraction, statements, upsert
+from pulselake.plans.refresh import rebuild_events_and_metrics, refresh_tables
 from pulselake.queries.common import RUN, daily_loads, named_calls, new_warehouse
 from pulselake.schemas import EVENTS
 from pulselake.sources.datasets import DATASETS, read_dataset, read_event_lines
@@ -114,6 +114,17 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.events.read().select(*EVENTS, "first_load_date", "update_count")
 
 
+def retract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, withdraw one loader's rows of one day, and show each affected event."""
+    warehouse = new_warehouse(spark)
+    warehouse.event_history.overwrite(read_dataset(spark, data_dir, "event_history"))
+    rebuild_events_and_metrics(warehouse, warehouse.event_history.read(), RUN)
+    faulty = retraction.Retraction("loader-2.4", datetime(2025, 3, 1), datetime(2025, 3, 2))
+    retraction.retract_load(warehouse, faulty, RUN)
+    affected = warehouse.retracted_events.read().drop("retraction")
+    return affected.join(warehouse.events.read().select(*EVENTS), "event_id", "left")
+
+
 def read_evolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store files with and without the added columns in one folder, and read it as one table."""
     path = scratch_path(spark, "evolved")

@@ -1,7 +1,12 @@
 """A backtest of each streaming job, returning the table that the job wrote."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.functions.times import HOUR, floor_time, instant
+from pulselake.plans import settlement
+from pulselake.queries.common import RUN
 from pulselake.schemas import EVENT_FIELDS, EVENTS, METRIC_VALUES, MINUTE_KEY
 from pulselake.sources.datasets import read_dataset, read_event_lines
 from pulselake.sources.warehouse import Warehouse
@@ -39,6 +44,15 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.metrics.read().select(*MINUTE_KEY, *METRIC_VALUES)
 
 
+def settle_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute metrics of a stream that got one hour's file last, with all set-aside rows added."""
+    events = read_dataset(spark, data_dir, "stored_events")
+    held_up = floor_time("processed_at", HOUR) == instant(datetime(2025, 3, 1, 10))
+    warehouse = backtest(windows.stream_minute_metrics, events, "processed_at", delayed=held_up)
+    settlement.settle_stream_metrics(warehouse, RUN, drained=True)
+    return settlement.settled_metrics(warehouse)
+
+
 def stream_lines_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute metrics that the whole streaming job computes from raw lines."""
     warehouse = _on_lines(spark, data_dir, windows.stream_lines_to_metrics)
@@ -60,7 +74,7 @@ def stream_unfinished_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and reject rates per producer and hour."""
     table = _on_lines(spark, data_dir, producers.stream_quality_monitor).producer_quality
-    return table.read().drop(table.partition_by)
+    return table.read().drop(table.partition_by, "malformed_count")
 
 
 def stream_silent_producers(spark: SparkSession, data_dir: str) -> DataFrame:

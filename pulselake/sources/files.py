@@ -1,5 +1,6 @@
 """Watching folders, and the few file operations that Spark's readers and writers lack."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -16,12 +17,18 @@ def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds `root`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop, self._settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop.Path
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -43,6 +50,19 @@ class Files:
     def count_matching(self, pattern: str) -> int:
         return len(self._glob(pattern))
 
+    def files_below(self, path: str) -> Iterator[str]:
+        """A file itself, or all files in and below a folder."""
+        listing = self._system.listFiles(self._path(path), True)
+        while listing.hasNext():
+            yield listing.next().getPath().toString()
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file, with its modification time, to a free path on any file system."""
+        origin, destination = self._path(source), self._path(target)
+        there = destination.getFileSystem(self._settings)
+        self._hadoop.FileUtil.copy(self._system, origin, there, destination, False, self._settings)
+        there.setTimes(destination, self._system.getFileStatus(origin).getModificationTime(), -1)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free, creating the folders above it."""
         destination = self._path(target)

@@ -2,12 +2,13 @@
 
 A change takes three steps:
 
-1. Its rows are written to a staging folder. A stop here has changed nothing.
+1. Its rows are written to a staging folder, in their final layout. A stop here has changed nothing.
 2. A note in `_journal/pending` says what goes where. From here on the change will happen.
-3. The rows are published and the change is marked as applied. This reads only the staged rows, so
-   the next job that uses one of the tables can repeat it after a stop.
+3. The files are published and the change is marked as applied. This only renames, so each row is
+   written once, and the next job that uses one of the tables can repeat it after a stop.
 
-A table takes one writer at a time. Readers may see a change in part while it is being published.
+Files that a change replaces are kept in `_journal/retired` until their owner expires them. A table
+takes one writer at a time. Readers may see a change in part while it is being published.
 """
 
 import json
@@ -22,18 +23,17 @@ from pyspark.sql import DataFrame
 
 from pulselake.sources.files import Files
 from pulselake.sources.scratch import lookup_table_at
-from pulselake.sources.tables import Layout, Table
+from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class _Step:
-    """Staged rows that are added to a table or, with `dates`, replace these partitions."""
+    """Staged files that join a table, in place of some of its files or partition folders."""
 
     table: str
     staged: str
-    dates: list[str] | None = None
-    file_count: int | None = None
+    replaced: list[str]
 
 
 class Change:
@@ -49,21 +49,23 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, leaving its earlier files untouched."""
-        staged = replace(table, path=f"{self._folder}/{table.name}")
-        staged.overwrite(rows)
-        self.steps.append(_Step(table.name, staged.path))
-        return staged.read()
+        return self.replace_files(table, rows, []).read()
 
     def replace_dates(
         self, table: Table, rows: DataFrame, dates: Collection[date], file_count: int | None = None
     ) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, the content of `dates`."""
-        if set(dates).isdisjoint(table.dates()):
-            return self.append(table, rows)
-        staged = _unarranged(table, f"{self._folder}/{table.name}")
-        staged.overwrite(table.conform(rows))
-        self.steps.append(_Step(table.name, staged.path, sorted(map(str, dates)), file_count))
-        return staged.read()
+        folders = [table.folder_name(day) for day in table.dates() if day in dates]
+        return self.replace_files(table, rows, folders, file_count).read()
+
+    def replace_files(
+        self, table: Table, rows: DataFrame, names: Collection[str], file_count: int | None = None
+    ) -> Table:
+        """Add `rows` to a table and take the named files out of it. Returns the staged table."""
+        staged = replace(table, path=f"{self._folder}/{table.name}")
+        staged.overwrite(rows, file_count)
+        self.steps.append(_Step(table.name, staged.path, sorted(names)))
+        return staged
 
 
 class Journal:
@@ -109,17 +111,21 @@ class Journal:
         note = json.loads(self._files.read_text(note_path))
         for step in (_Step(**fields) for fields in note["steps"]):
             table = self._warehouse.table(step.table)
-            if step.dates is None:
-                self._move_data(step.staged, table.path)
-            else:
-                rows = _unarranged(table, step.staged).read()
-                dates = [date.fromisoformat(day) for day in step.dates]
-                table.overwrite_dates(rows, dates, step.file_count)
+            self._retire(step, table)
+            self._move_data(step.staged, table.path)
         last_mark, *other_marks = note["marks"]
         for mark in other_marks:
             self._files.write_text(mark, "")
         self._files.move(note_path, last_mark)
 
+    def _retire(self, step: _Step, table: Table) -> None:
+        change_name = step.staged.split("/")[-2]
+        for name in step.replaced:
+            kept_as = f"{self._folder}/retired/{change_name}/{table.name}/{name}"
+            # Once the old folder is retired, a folder of its name is already the new one.
+            if not self._files.exists(kept_as) and self._files.exists(f"{table.path}/{name}"):
+                self._files.move(f"{table.path}/{name}", kept_as)
+
     def _move_data(self, source: str, target: str) -> None:
         """Move data files into a table. A partition that is new to it moves as a whole."""
         for path in self._files.matching(f"{source}/[!_.]*"):
@@ -143,8 +149,3 @@ def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, change_id:
     with journal.change(change_id) as change:
         change.append(table, rows)
     return True
-
-
-def _unarranged(table: Table, path: str) -> Table:
-    """A holding place for the rows of a table that costs no shuffle to write."""
-    return Table(table.spark, path, table.schema, layout=Layout.AS_READ)

@@ -1,55 +1,144 @@
 """JSONL files as a table of raw lines, blank and malformed ones included."""
 
+import logging
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulselake.schemas import LINES
-from pulselake.sources.files import Files, file_stream
-from pulselake.sources.scratch import lookup_table, materialize
+from pulselake.sources.files import Files, file_stream, literal_pattern
+from pulselake.sources.scratch import lookup_table, materialize, scratch_path
+
+logger = logging.getLogger(__name__)
+
+_PRODUCER = """if(contains(file_name, 'producer='),
+    nullif(regexp_extract(file_name, '(?:^|/)producer=([^/]*)/', 1), ''), NULL)"""
+
 
+@dataclass(frozen=True)
+class _Source:
+    """Paths that Spark can read, and the `file_name` of each file below them."""
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    paths: list[str]
+    file_name: Column
+
+
+def scan_lines(
+    spark: SparkSession, path: str, *, numbered: bool = False, skip: DataFrame | None = None
+) -> DataFrame:
     """One row per line of a file, or of all files in and below a folder.
 
     `file_name` is the file's path within the folder and `received_at` is when it was last written.
-    Files say nothing about `line_id` or `producer`, so both are null.
+    `producer` comes from a folder `producer=<name>` on that path, or is null. If `numbered`,
+    `line_id` is the line's index in its file, from 0, at the cost of storing the lines once more.
+    Files whose `file_name` is in `skip` are not opened.
+
+    Names that start with a dot are read like any other. Names that start with an underscore mark
+    a writer's unfinished work or metadata: they are left out, with a warning.
     """
-    name = _file_name(spark, path)
-    return _as_lines(spark.read.text(path, recursiveFileLookup=True), name)
+    sources = _sources(spark, path)
+    if skip is not None:
+        sources = [_without(spark, source, skip) for source in sources]
+    texts = (
+        _as_lines(spark.read.text(source.paths, recursiveFileLookup=True), source.file_name)
+        for source in sources
+    )
+    lines = reduce(DataFrame.union, texts)
+    return (_numbered(lines) if numbered else lines).select(*LINES)
 
 
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Like `scan_lines`, as a stream that takes each new file once, at most `max_files` a batch."""
+    """Like `scan_lines`, as a stream that takes each new file once, at most `max_files` a batch.
+
+    A stream takes a name that starts with a dot for a file that is still being written.
+    """
     name = _file_name(spark, path)
-    return _as_lines(file_stream(spark, max_files).text(path), name)
+    _warn_of_skipped(list(_hidden_files(spark, path)))
+    return _as_lines(file_stream(spark, max_files).text(path), name).select(*LINES)
 
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `raw` and the zero-based `line_index` of each line in its file.
+    """`file_name`, `raw` and the zero-based `line_index` of each line in its file."""
+    lines = scan_lines(spark, path, numbered=True)
+    return lines.selectExpr("file_name", "line_id AS line_index", "raw")
+
+
+def has_input_files(spark: SparkSession, path: str) -> bool:
+    """Whether `scan_lines` would find a file, if only an empty one."""
+    if not Files(spark, path).count_matching(path):
+        return False
+    text = spark.read.text(path, recursiveFileLookup=True)
+    if not text.isEmpty() or text.inputFiles():
+        return True
+    return not all(map(_is_unfinished, _hidden_files(spark, path)))
+
 
-    A large file is read in many splits. A line's index is its place in its own split plus the lines
-    of all earlier splits, so the lines are never sorted. They are stored in between, because Spark
-    sizes splits by the cores that it has at the time and might cut a second read differently.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Set `line_id` to a line's place in its own split plus the lines of all earlier splits.
+
+    So the lines are never sorted. They are stored in between, because Spark sizes splits by the
+    cores that it has at the time and might cut a second read differently.
     """
     split = ["file_name", "split_start"]
-    name = _file_name(spark, path)
-    positioned = spark.read.text(path, recursiveFileLookup=True).select(
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        # Counts up by one within a task, and a retried task reads its splits in the same order.
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("raw"),
-    )
-    lines = materialize(positioned, "positioned-lines")
+    # Counts up by one within a task, and a retried task reads its splits in the same order.
+    positioned = lines.withColumn("position", F.monotonically_increasing_id())
+    stored = materialize(positioned, "positioned-lines")
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
-        lines.groupBy(split)
+        stored.groupBy(split)
         .agg(F.expr("count(*) AS line_count"), F.expr("max(position) AS last_position"))
         .select(*split, (lines_so_far - 1 - F.col("last_position")).alias("shift"))
     )
-    return lines.join(lookup_table(shifts, "line-shifts"), split).selectExpr(
-        "file_name", "position + shift AS line_index", "raw"
-    )
+    shifted = stored.join(lookup_table(shifts, "line-shifts"), split)
+    return shifted.withColumn("line_id", F.col("position") + F.col("shift"))
+
+
+def _sources(spark: SparkSession, path: str) -> list[_Source]:
+    """The input itself, and copies of its dot files, which Spark's readers refuse by name."""
+    sources = [_Source([path], _file_name(spark, path))]
+    hidden = _hidden_files(spark, path)
+    _warn_of_skipped([name for name in hidden if _is_unfinished(name)])
+    if dotted := [name for name in hidden if not _is_unfinished(name)]:
+        copies, files = scratch_path(spark, "dot-files"), Files(spark, path)
+        for name in dotted:
+            files.copy(hidden[name], copies + f"/{name}".replace("/", "/x"))
+        name_as_given = F.regexp_replace(_file_name(spark, copies), "(^|/)x", "$1")
+        sources.append(_Source([copies], name_as_given))
+    return sources
+
+
+def _without(spark: SparkSession, source: _Source, skip: DataFrame) -> _Source:
+    listing = spark.read.load(source.paths, "binaryFile", recursiveFileLookup=True)
+    named = listing.select("path", source.file_name.alias("file_name"))
+    wanted = named.join(skip, "file_name", "left_anti").collect()
+    return _Source([literal_pattern(file.path) for file in wanted], source.file_name)
+
+
+def _hidden_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """By their names within the input, the paths of the files that Spark's readers pass over."""
+    files, found = Files(spark, path), {}
+    for root in files.matching(path):
+        own_name = root.rsplit("/", 1)[-1]
+        if files.is_file(root):
+            found |= {own_name: root} if own_name.startswith((".", "_")) else {}
+            continue
+        level = literal_pattern(root)
+        while files.count_matching(f"{level}/*"):
+            for entry in files.matching(f"{level}/[._]*"):
+                found |= {file[len(root) + 1 :]: file for file in files.files_below(entry)}
+            level += "/[!._]*"
+    return {name: file for name, file in found.items() if not name.endswith((".crc", "_SUCCESS"))}
+
+
+def _is_unfinished(name: str) -> bool:
+    return "/_" in f"/{name}"
+
+
+def _warn_of_skipped(names: list[str]) -> None:
+    if names:
+        logger.warning("skipping %d files with hidden names, such as %s", len(names), names[0])
 
 
 def _file_name(spark: SparkSession, path: str) -> Column:
@@ -69,9 +158,9 @@ def _file_name(spark: SparkSession, path: str) -> Column:
 
 def _as_lines(text: DataFrame, file_name: Column) -> DataFrame:
     return text.select(
-        F.expr("bigint(NULL)"),
-        file_name,
-        F.expr("string(NULL)"),
-        "_metadata.file_modification_time",
-        "value",
-    ).toDF(*LINES)
+        F.expr("bigint(NULL) AS line_id"),
+        file_name.alias("file_name"),
+        F.expr("_metadata.file_modification_time AS received_at"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        F.expr("value AS raw"),
+    ).withColumn("producer", F.expr(_PRODUCER))

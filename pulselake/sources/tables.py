@@ -5,12 +5,16 @@ from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import DAY, is_one_of, period_number, utc_date
 from pulselake.schemas import Schema, ddl
-from pulselake.sources.files import Files, file_stream
+from pulselake.session import temporary_settings
+from pulselake.sources.files import Files, file_stream, literal_pattern
+
+# Spark's default, INT96, has no statistics, so filters on time could skip nothing.
+_MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Layout(Enum):
@@ -26,6 +30,7 @@ class Table:
     """A table, optionally with one folder per value of the date column `partition_by`.
 
     If `date_of` names a timestamp column, the partition is its UTC date and is derived on write.
+    The files of a partitioned table are named `<partition folder>/<file>`.
     """
 
     spark: SparkSession
@@ -41,15 +46,30 @@ class Table:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
     def create(self) -> None:
         """Make the table exist, without rows, unless it does already."""
         self._files.make_folder(self.path)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table without rows is readable too."""
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
+        rows = self._reader.parquet(self.path).selectExpr(*self.schema)
         return rows if dates is None else rows.where(is_one_of(self.partition_by, dates))
 
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        if not names:
+            return self.read(dates=[])
+        paths = (literal_pattern(f"{self.path}/{name}") for name in sorted(names))
+        return self._reader.option("basePath", self.path).parquet(*paths).selectExpr(*self.schema)
+
+    def read_located(self, *columns: str) -> DataFrame:
+        """Some columns of all rows, with the name of the `file` that holds each row."""
+        file = "substring_index(_metadata.file_path, '/', -2) AS file"
+        return self._reader.parquet(self.path).selectExpr(*columns, file)
+
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The files that appear in and below the folder, as a stream. See `file_stream`."""
         return file_stream(self.spark, max_files).schema(ddl(self.schema)).parquet(self.path)
@@ -62,7 +82,10 @@ class Table:
     def dates(self) -> list[date]:
         """The partitions that exist, in order."""
         folders = self._files.matching(self._folder_of("*"))
-        return sorted(date.fromisoformat(folder.rsplit("=", 1)[-1]) for folder in folders)
+        return sorted(map(date_in, folders))
+
+    def folder_name(self, day: date | str) -> str:
+        return f"{self.partition_by}={day}"
 
     def file_count(self, day: date) -> int:
         return self._files.count_matching(f"{self._folder_of(day)}/*.parquet")
@@ -70,30 +93,20 @@ class Table:
     def total_bytes(self, day: date) -> int:
         return self._files.total_bytes(self._folder_of(day))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(self._arrange(rows)).mode("overwrite").parquet(self.path)
+    def overwrite(self, rows: DataFrame, file_count: int | None = None) -> None:
+        """Replace the whole table.
+
+        `file_count` is 1 for one file per partition, or the number of ranges of a clustered table.
+        """
+        self._write(self._arrange(rows, file_count), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the table. To add them exactly once, go through a `Journal`."""
-        self._writer(self._arrange(rows)).mode("append").parquet(self.path)
+        self._write(self._arrange(rows), "append")
 
-    def overwrite_partitions(self, rows: DataFrame, file_count: int | None = None) -> None:
-        """Replace the partitions in which `rows` fall.
-
-        `file_count` is 1 for one file per partition, or the number of ranges of a clustered table.
-        """
-        writer = self._writer(self._arrange(rows, file_count)).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def overwrite_dates(
-        self, rows: DataFrame, dates: Collection[date], file_count: int | None = None
-    ) -> None:
-        """Make stored `rows` the content of some partitions; those that get no row become empty."""
-        self.overwrite_partitions(rows, file_count)
-        for day in set(dates) - self.dates_of(rows):
-            nothing = self.conform(rows).drop(self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(self._folder_of(day))
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions in which `rows` fall."""
+        self._write(self._arrange(rows), "overwrite", partitions="dynamic")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns and types. A missing column is an error."""
@@ -108,8 +121,12 @@ class Table:
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
+    @property
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(ddl(self.schema))
+
     def _folder_of(self, day: date | str) -> str:
-        return f"{self.path}/{self.partition_by}={day}"
+        return f"{self.path}/{self.folder_name(day)}"
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by, utc_date(self.date_of)) if self.date_of else rows
@@ -134,11 +151,16 @@ class Table:
         quarters = rows.withColumn("quarter", period_number(self.date_of, DAY / 4))
         return quarters.hint("rebalance", "quarter").drop("quarter")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Spark's default, INT96, has no statistics, so filters on time could skip nothing.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        writer = rows.write.options(partitionOverwriteMode="static", **self.options)
-        return writer.partitionBy(self._partition_columns)
+    def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
+        writer = rows.write.mode(mode).options(partitionOverwriteMode=partitions, **self.options)
+        with temporary_settings(rows.sparkSession, _MICROSECOND_TIMESTAMPS):
+            writer.partitionBy(self._partition_columns).parquet(self.path)
+
+
+def date_in(path: str) -> date:
+    """The date of a partition folder, or of a file in one."""
+    folder = next(part for part in reversed(path.split("/")) if "=" in part)
+    return date.fromisoformat(folder.split("=")[1])
 
 
 def _is_adaptive(rows: DataFrame) -> bool:

@@ -13,7 +13,7 @@ _MERGE_BOOKS = {"first_load_date": "date", "update_count": "bigint", "copy_count
 _BUCKET = {"service": "string", "bucket_start": "timestamp"}
 
 _BY_ARRIVAL = {"partition_by": "ingest_date", "date_of": "received_at"}
-_BY_EVENT_TIME = {"partition_by": "event_date", "date_of": "event_ts", "sort_by": ("event_ts",)}
+BY_EVENT_TIME = {"partition_by": "event_date", "date_of": "event_ts", "sort_by": ("event_ts",)}
 _BY_MINUTE = {"partition_by": "event_date", "sort_by": ("service", "event_hour", "event_minute")}
 
 # Lets a lookup by id skip nearly every row group.
@@ -48,10 +48,13 @@ class Warehouse:
     events = _Stored(
         schemas.EVENTS | _MERGE_BOOKS | {"event_date": "date"},
         options=_ID_BLOOM_FILTER,
-        **_BY_EVENT_TIME,
+        **BY_EVENT_TIME,
     )
     metrics = _Stored(schemas.METRICS, **_BY_MINUTE)
 
+    # The files behind the core tables, whether a full or an incremental run loaded them.
+    loaded_files = _Stored({"file_name": "string", "run_no": "int"})
+
     # Written by the other batch jobs.
     event_history = _Stored(
         schemas.EVENTS | {"ingest_date": "date"},
@@ -60,6 +63,11 @@ class Warehouse:
         sort_by=("event_ts",),
         layout=Layout.CLUSTERED,
     )
+    retractions = _Stored({"loader": "string", "start": "timestamp", "end": "timestamp"})
+    retracted_events = _Stored(
+        {"retraction": "string", "event_id": "string", "outcome": "string"}
+        | {"retracted_rows": "bigint"}
+    )
     partial_metrics = _Stored(
         {"load_date": "date"} | schemas.MINUTE_KEY | schemas.METRIC_STATE, partition_by="load_date"
     )
@@ -106,9 +114,16 @@ class Warehouse:
     )
 
     # Written by the streaming jobs.
-    events_set_aside = _Stored(schemas.EVENTS | {"arrived_at": "timestamp"})
+    events_set_aside = _Stored(schemas.EVENTS | {"arrived_at": "timestamp", "reason": "string"})
+    stream_intake = _Stored(
+        {"batch_no": "bigint"}
+        | dict.fromkeys(["event_count", "set_aside_count", "no_service_count"], "bigint"),
+        layout=Layout.AS_READ,
+    )
+    streamed_states = _Stored(schemas.MINUTE_KEY | schemas.METRIC_STATE, **_BY_MINUTE)
+    settled_states = _Stored(schemas.MINUTE_KEY | schemas.METRIC_STATE, **_BY_MINUTE)
     windowed_events = _Stored(
-        {"window_start": "timestamp"} | schemas.EVENTS | {"event_date": "date"}, **_BY_EVENT_TIME
+        {"window_start": "timestamp"} | schemas.EVENTS | {"event_date": "date"}, **BY_EVENT_TIME
     )
     error_alerts = _Stored(
         {
@@ -129,6 +144,7 @@ class Warehouse:
             "hour_start": "timestamp",
             "line_count": "bigint",
             "rejected_count": "bigint",
+            "malformed_count": "bigint",
             "reject_rate": "double",
             "parse_error_rate": "double",
             "received_date": "date",
@@ -159,8 +175,3 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """One of the tables above, by its name."""
         return getattr(self, name)
-
-    def events_version(self, number: int) -> Table:
-        """The table into which a migration gathers the events of all earlier versions."""
-        schema = schemas.EVENTS | {"source_table": "string", "event_date": "date"}
-        return Table(self.spark, f"{self.root}/events_v{number}", schema, **_BY_EVENT_TIME)

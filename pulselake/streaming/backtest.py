@@ -1,9 +1,8 @@
 """Running a streaming job over stored history, to see what it would have written or alerted."""
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.session import temporary_settings
@@ -16,32 +15,33 @@ from pulselake.streaming.job import CLOSE_WINDOWS_WHEN_IDLE, StreamJob
 # Takes a source, an output folder and a checkpoint folder, as every `stream_` function does.
 JobBuilder = Callable[[DataFrame, str, str], StreamJob]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_BYTES_PER_PARTITION = 1 << 20
 
-
-def backtest(build: JobBuilder, rows: DataFrame, arrival: str, deliveries: int = 3) -> Warehouse:
+def backtest(
+    build: JobBuilder,
+    rows: DataFrame,
+    arrival: str,
+    deliveries: int = 3,
+    delayed: Column | None = None,
+) -> Warehouse:
     """Play rows to a job in the order of their `arrival` column, and return a scratch warehouse.
 
     The job runs once per delivery, resuming from its checkpoint, and is drained after the last.
+    Rows for which `delayed` is true are held up, and come in a delivery of their own at the end.
     """
     spark = rows.sparkSession
     root = scratch_path(spark, "backtest")
     files = Files(spark, root)
     waiting = f"{root}/waiting"
-    _write_deliveries(rows, arrival, deliveries, waiting)
+    delivery = _delivery_number(rows, arrival, deliveries)
+    if delayed is not None:
+        delivery, deliveries = F.when(delayed, deliveries).otherwise(delivery), deliveries + 1
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     feed = Table(spark, f"{root}/feed", dict(rows.dtypes))
     feed.create()
     job = build(feed.read_stream(), f"{root}/output", f"{root}/checkpoint")
 
-    # Adaptive execution cannot shrink a stateful shuffle, so a short history gets few partitions.
-    needed = max(1, math.ceil(files.total_bytes(waiting) / _MIN_BYTES_PER_PARTITION))
-    settings = {
-        _SHUFFLE_PARTITIONS: str(min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))),
-        # The next delivery follows at once, and writes the windows that this one completes.
-        CLOSE_WINDOWS_WHEN_IDLE: "false",
-    }
-    with temporary_settings(spark, settings):
+    # The next delivery follows at once, and writes the windows that this one completes.
+    with temporary_settings(spark, {CLOSE_WINDOWS_WHEN_IDLE: "false"}):
         for number in range(deliveries):
             if files.exists(f"{waiting}/delivery={number}"):
                 files.move(f"{waiting}/delivery={number}", f"{feed.path}/{number}")
@@ -51,9 +51,8 @@ def backtest(build: JobBuilder, rows: DataFrame, arrival: str, deliveries: int =
     return job.warehouse
 
 
-def _write_deliveries(rows: DataFrame, arrival: str, deliveries: int, path: str) -> None:
-    """Cut the span of arrival times into equal parts, and write a folder for each."""
+def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    """In which of the equal parts of the span of arrival times a row lies."""
     at = f"unix_micros({arrival})"
     first, last = rows.selectExpr(f"nvl(min({at}), 0)", f"nvl(max({at}), 0)").first()
-    delivery = F.expr(f"({at} - ({first})) div {(last - first) // deliveries + 1}")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+    return F.expr(f"({at} - ({first})) div {(last - first) // deliveries + 1}")

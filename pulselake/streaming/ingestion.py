@@ -1,15 +1,13 @@
 """Loading an unbounded feed into the core tables. These jobs keep no state and drop no late row."""
 
 from collections.abc import Callable, Sequence
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pulselake.operators.lineage import Lineage
 from pulselake.plans.landing import landing_rows, stage_landing
 from pulselake.plans.upsert import stage_correction, stage_merge
 from pulselake.schemas import SERVICES
-from pulselake.sources.lines import stream_lines
 from pulselake.sources.scratch import cached
 from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.job import Batch, StreamJob
@@ -46,20 +44,6 @@ def stream_ingest(
     return job
 
 
-def ingest_new_files(
-    spark: SparkSession, input_dir: str, output_dir: str, **options: Any
-) -> Warehouse:
-    """Load the JSONL files that earlier runs have not loaded, with the options of `stream_ingest`.
-
-    The record of loaded files is a streaming checkpoint inside the output folder. Each run that
-    finds files gets the next `run_no`. Files must appear in the folder complete, by a rename.
-    """
-    checkpoint = f"{output_dir.rstrip('/')}/_loaded_files"
-    job = stream_ingest(stream_lines(spark, input_dir), output_dir, checkpoint, **options)
-    job.run()
-    return job.warehouse
-
-
 def stream_upsert_events(
     events: DataFrame,
     output_dir: str,
@@ -67,10 +51,7 @@ def stream_upsert_events(
     *,
     stamp: Callable[[], Lineage] = Lineage,
 ) -> StreamJob:
-    """Merge each batch of valid events into `events`, in any order and however late.
-
-    A batch rewrites the event dates that it touches, so prefer few large batches.
-    """
+    """Merge each batch of valid events into `events`, in any order and however late."""
     job = StreamJob(events.sparkSession, output_dir, checkpoint_dir)
     warehouse = job.warehouse
     job.add_query(

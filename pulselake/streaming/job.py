@@ -1,28 +1,26 @@
 """Running streaming queries that write to a warehouse exactly once."""
 
 import json
-import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pulselake.functions.times import instant, interval
+from pulselake.functions.times import interval
 from pulselake.session import temporary_settings
 from pulselake.sources.files import Files
 from pulselake.sources.journal import Change, Journal
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 # Whether Spark runs a batch without input to write the windows that the last batch completed.
 CLOSE_WINDOWS_WHEN_IDLE = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-_END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+# Later than the end of any valid event's window.
+_END_OF_TIME = "TIMESTAMP '+20000-01-01 00:00:00Z'"
 
 
 @dataclass(frozen=True)
@@ -44,9 +42,9 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, output_dir: str, checkpoint_dir: str) -> None:
         self.warehouse = Warehouse(spark, output_dir)
-        self._checkpoint = checkpoint_dir.rstrip("/")
+        self.checkpoint_dir = checkpoint_dir.rstrip("/")
         self._files = Files(spark, checkpoint_dir)
-        self._signals = f"{self._checkpoint}/signals"
+        self._signals = f"{self.checkpoint_dir}/signals"
         self._writers: dict[str, DataStreamWriter] = {}
         self._holding_windows: list[str] = []
 
@@ -80,11 +78,13 @@ class StreamJob:
         # Null checks that Spark infers from later joins run before the watermark; blanks pass them.
         blanks = (F.lit("").alias(name) for name, kind in rows.dtypes if kind == "string")
         signal = rows.sparkSession.readStream.text(self._signals)
-        signal = signal.select(instant(_END_OF_TIME).alias(ts), *blanks)
+        signal = signal.select(F.expr(_END_OF_TIME).alias(ts), F.expr("true AS is_signal"), *blanks)
         return (
             rows.unionByName(signal, allowMissingColumns=True)
             .withWatermark(ts, interval(delay))
-            .where(F.col(ts) < instant(_END_OF_TIME))
+            # A filter that did not name the time would be moved to before the watermark.
+            .where(f"is_signal IS NULL OR {ts} <> {_END_OF_TIME}")
+            .drop("is_signal")
         )
 
     def add_query(
@@ -101,7 +101,7 @@ class StreamJob:
         `holds_windows` marks a query that keeps rows back until the watermark passes them.
         """
         name = tables[0].name
-        checkpoint = f"{self._checkpoint}/{name}"
+        checkpoint = f"{self.checkpoint_dir}/{name}"
         for table in tables:
             table.create()
 
@@ -132,17 +132,14 @@ class StreamJob:
         )
 
     def _run(self, names: Iterable[str]) -> list[StreamingQuery]:
+        """One query after the other, because a later one may read what an earlier one wrote."""
         queries: list[StreamingQuery] = []
-        try:
-            for name in names:
-                queries.append(self._writers[name].trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        if dropped := sum(map(rows_behind_watermark, queries)):
-            logger.warning("%d rows came out of order, after their window had closed", dropped)
+        for name in names:
+            queries.append(self._writers[name].trigger(availableNow=True).start())
+            try:
+                queries[-1].awaitTermination()
+            finally:
+                queries[-1].stop()
         return queries
 
     def _is_drained(self) -> bool:
@@ -150,13 +147,4 @@ class StreamJob:
 
     def _refuse_if_drained(self) -> None:
         if self._holding_windows and self._is_drained():
-            raise RuntimeError(f"{self._checkpoint} was drained and would drop all further rows")
-
-
-def rows_behind_watermark(query: StreamingQuery) -> int:
-    """How many rows Spark dropped in a query's recent batches; 0 if the feed keeps its order."""
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+            raise RuntimeError(f"{self.checkpoint_dir} was drained and would drop all further rows")

@@ -1,4 +1,4 @@
-"""Watching the producers of a stream of raw lines, which must be in `received_at` order."""
+"""Watching the producers of a stream of raw lines. The tables written are all the state."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import HOUR, MINUTE, interval, micros, micros_between, period_number
+from pulselake.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, period_number
 from pulselake.operators.validation import judge_lines
 from pulselake.reports.feed_quality import line_counts, line_rates
 from pulselake.schemas import SERVICES
@@ -20,32 +20,25 @@ def stream_quality_monitor(
     checkpoint_dir: str,
     *,
     services: Sequence[str] = SERVICES,
-    grace: timedelta = 10 * MINUTE,
 ) -> StreamJob:
     """Keep line counts and reject rates per producer and hour in `producer_quality`.
 
-    The running hour is updated with every batch. Its state is released `grace` after it ends.
+    Each batch adds its counts to the stored hours, so a line counts however late it comes.
     """
     job = StreamJob(lines.sparkSession, output_dir, checkpoint_dir)
     table = job.warehouse.producer_quality
-    counts = (
-        judge_lines(lines.select("producer", "received_at", "raw"), services)
-        .withWatermark("received_at", interval(grace))
-        .groupBy(F.window("received_at", interval(HOUR)), "producer")
-        .agg(*line_counts())
-        .select("*", F.expr("window.start AS hour_start"), *line_rates())
-    )
+    keys = ["producer", "hour_start"]
 
     def update(batch: Batch) -> None:
-        with cached(table.conform(batch.rows)) as changed:
-            dates = table.dates_of(changed)
-            if dates:
-                old, new = table.read(dates).alias("old"), changed.alias("new")
-                same_key = "old.producer <=> new.producer AND old.hour_start = new.hour_start"
-                kept = old.join(new, F.expr(same_key), "left_anti")
-                batch.change.replace_dates(table, kept.unionByName(changed), dates)
-
-    job.add_query(counts, [table], update, mode="update")
+        judged = judge_lines(batch.rows, services)
+        hourly = judged.withColumn("hour_start", floor_time("received_at", HOUR)).groupBy(keys)
+        with cached(hourly.agg(*line_counts())) as news:
+            dates = table.dates_of(news)
+            sums = (F.sum(name).alias(name) for name in news.columns if name not in keys)
+            totals = table.read(dates).select(news.columns).union(news).groupBy(keys).agg(*sums)
+            batch.change.replace_dates(table, totals.select("*", *line_rates()), dates)
+
+    job.add_query(lines.select("producer", "received_at", "raw"), [table], update)
     return job
 
 
@@ -56,7 +49,7 @@ def stream_silent_producers(
 
     Each producer has one open row, with the time of its last line as `silent_from`. Its state turns
     from `sending` to `silent` as soon as other lines move the clock far enough, and to `resumed`
-    when the producer is back. These open rows are all the state that the job needs.
+    when the producer is back. Lines must come in `received_at` order.
     """
     job = StreamJob(lines.sparkSession, output_dir, checkpoint_dir)
     table = job.warehouse.producer_status

@@ -1,19 +1,27 @@
-"""Deciding which rows a windowed stream takes in.
+"""Deciding which rows a windowed stream takes in, so that none is ever lost.
 
-A watermark alone would drop rows silently, and which ones would depend on where batches happen to
-end. Here each row is judged by itself: it is on time if its event time is within a tolerance of its
-arrival. The others go to the table `events_set_aside`. If the feed is in arrival order, no on-time
-row is more than twice the tolerance behind another, so a watermark of that delay drops nothing.
+A watermark alone would drop rows silently. Here a gate judges each row first, and sends those that
+it turns away to the table `events_set_aside`, with a `reason`:
+
+- `late` or `early`: its event time is not within the tolerance of its arrival;
+- `delayed`: it was on time, but its file came after rows that are over twice the tolerance newer.
+
+The windows read only what the gate admitted, under a watermark of that same delay, which therefore
+drops nothing. In a feed that keeps its arrival order no row is delayed, and results do not depend on
+where batches end.
 """
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import MINUTE, micros, micros_between
-from pulselake.sources.tables import Table
+from pulselake.schemas import EVENTS
+from pulselake.sources.files import Files
+from pulselake.sources.tables import Layout, Table
 from pulselake.streaming.job import Batch, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -23,27 +31,68 @@ TOLERANCE = 10 * MINUTE
 
 def split_by_timeliness(job: StreamJob, events: DataFrame, tolerance: timedelta) -> DataFrame:
     """The events that were loaded on time. Adds a query to `job` that sets the others aside."""
-    table = job.warehouse.events_set_aside
-    arrivals = events.withColumn("arrived_at", F.col("processed_at"))
-    job.add_query(off_time(arrivals, tolerance), [table], lambda batch: set_aside(batch, table))
-    return on_time(job, arrivals, tolerance)
-
-
-def on_time(job: StreamJob, arrivals: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The events within `tolerance` of their `arrived_at`, with a watermark that drops none."""
-    return job.with_watermark(arrivals.where(_is_on_time(tolerance)), "event_ts", 2 * tolerance)
-
-
-def off_time(arrivals: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The other events: the late ones, and those from a clock that runs ahead."""
-    return arrivals.where(~_is_on_time(tolerance))
-
-
-def set_aside(batch: Batch, table: Table) -> None:
-    """Append a batch of `off_time` events to the side table, and report their number."""
-    count = batch.change.append(table, batch.rows).count()
-    logger.info("batch %d: set aside %d rows that were not on time", batch.number, count)
-
-
-def _is_on_time(tolerance: timedelta) -> Column:
-    return F.abs(micros_between("event_ts", "arrived_at")) <= micros(tolerance)
+    gate = Gate(job, tolerance)
+    job.add_query(events.withColumn("arrived_at", F.col("processed_at")), gate.tables, gate.sort)
+    return gate.admitted()
+
+
+class Gate:
+    """Hands each batch on as one folder in the checkpoint, with the mark that it leaves behind.
+
+    The folder appears by a single rename, so the windows see all of a batch or none of it.
+    """
+
+    def __init__(self, job: StreamJob, tolerance: timedelta) -> None:
+        spark, folder = job.warehouse.spark, f"{job.checkpoint_dir}/admitted"
+        self.tables = [job.warehouse.events_set_aside, job.warehouse.stream_intake]
+        self._job, self._tolerance = job, tolerance
+        self._files = Files(spark, folder)
+        self._admitted = Table(spark, folder, EVENTS, layout=Layout.AS_READ)
+        self._admitted.create()
+
+    def admitted(self) -> DataFrame:
+        """The stream of admitted events, with its watermark."""
+        return self._job.with_watermark(self._admitted.read_stream(), "event_ts", 2 * self._tolerance)
+
+    def sort(self, batch: Batch) -> None:
+        """Admit or set aside events that have an `arrived_at`, and count them in `stream_intake`."""
+        mark = self._mark_before(batch.number)
+        judged = batch.rows.withColumn("reason", self._reason(mark))
+        counts = judged.selectExpr(
+            "count(*) AS event_count",
+            "count(reason) AS set_aside_count",
+            "count_if(reason IS NULL AND service IS NULL) AS no_service_count",
+            "nvl(max(if(reason IS NULL, unix_micros(event_ts), NULL)), 0) AS newest",
+        ).first()
+        logger.info(
+            "batch %d: set aside %d of %d rows",
+            batch.number,
+            counts.set_aside_count,
+            counts.event_count,
+        )
+        side_table, intake = self.tables
+        if counts.set_aside_count:
+            batch.change.append(side_table, judged.where("reason IS NOT NULL"))
+        entry = (f"{n} AS {name}" for name, n in {"batch_no": batch.number, **counts.asDict()}.items())
+        batch.change.append(intake, judged.sparkSession.sql(f"SELECT {', '.join(entry)}"))
+        next_mark = max(mark, counts.newest - 2 * micros(self._tolerance))
+        self._hand_on(judged.where("reason IS NULL"), batch.number, next_mark)
+
+    def _reason(self, mark: int) -> Column:
+        lag, limit = micros_between("event_ts", "arrived_at"), micros(self._tolerance)
+        is_delayed = F.unix_micros("event_ts") < mark
+        return F.when(lag > limit, "late").when(lag < -limit, "early").when(is_delayed, "delayed")
+
+    def _mark_before(self, number: int) -> int:
+        """The earliest event time that a batch may bring. Like Spark's watermark, it starts at 0."""
+        path = f"{self._admitted.path}/{number - 1}/_mark"
+        return int(self._files.read_text(path)) if number > 1 else 0
+
+    def _hand_on(self, events: DataFrame, number: int, mark: int) -> None:
+        target = f"{self._admitted.path}/{number}"
+        if self._files.exists(target):
+            return
+        with self._files.work_folder(f"{self._job.checkpoint_dir}/admitting") as folder:
+            replace(self._admitted, path=f"{folder}/batch").overwrite(events)
+            self._files.write_text(f"{folder}/batch/_mark", str(mark))
+            self._files.move(f"{folder}/batch", target)

@@ -1,6 +1,6 @@
 """Deduplication and minute metrics on streams, with state that is released as windows close.
 
-A window is written once, when it is complete. Feeds must be in arrival order; see `timeliness`.
+A window is written once, when it is complete. Rows that miss theirs are set aside; see `timeliness`.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,23 +10,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.measures import state_of_events
+from pulselake.functions.measures import metric_values, state_of_events
 from pulselake.functions.times import HOUR, MINUTE, interval
 from pulselake.operators.dedup import latest_copy, with_empty_books
 from pulselake.operators.lineage import Lineage, with_lineage
-from pulselake.operators.metrics import minute_metrics, state_to_metrics, with_known_service
-from pulselake.operators.validation import judge_lines, valid_events
+from pulselake.operators.metrics import minute_metrics, with_known_service, with_minute_bucket
 from pulselake.plans.landing import landing_rows, stage_landing
-from pulselake.schemas import SERVICES
+from pulselake.schemas import MINUTE_KEY, SERVICES
 from pulselake.sources.scratch import cached
 from pulselake.streaming.job import Batch, StreamJob
-from pulselake.streaming.timeliness import (
-    TOLERANCE,
-    off_time,
-    on_time,
-    set_aside,
-    split_by_timeliness,
-)
+from pulselake.streaming.timeliness import TOLERANCE, Gate, split_by_timeliness
 
 
 def stream_deduplicate(
@@ -55,21 +48,24 @@ def stream_minute_metrics(
     tolerance: timedelta = TOLERANCE,
     stamp: Callable[[], Lineage] = Lineage,
 ) -> StreamJob:
-    """Append the minute metrics of a stream of unique events to `metrics`."""
+    """Append the minute metrics of a stream of unique events to `metrics`.
+
+    Their exact totals go to `streamed_states`, so that `settlement` can add set-aside rows later.
+    """
     job = StreamJob(events.sparkSession, output_dir, checkpoint_dir)
-    metrics = job.warehouse.metrics
+    metrics, states = job.warehouse.metrics, job.warehouse.streamed_states
     state = (
         with_known_service(split_by_timeliness(job, events, tolerance))
         .groupBy(F.window("event_ts", interval(MINUTE)), "service")
         .agg(*state_of_events())
         .withColumn("bucket_start", F.col("window.start"))
     )
-    job.add_query(
-        state_to_metrics(state),
-        [metrics],
-        lambda batch: batch.change.append(metrics, with_lineage(batch.rows, stamp())),
-        holds_windows=True,
-    )
+
+    def store(batch: Batch) -> None:
+        closed = batch.change.append(states, with_minute_bucket(batch.rows, "bucket_start"))
+        batch.change.append(metrics, with_lineage(closed.select(*MINUTE_KEY, *metric_values()), stamp()))
+
+    job.add_query(state, [metrics, states], store, holds_windows=True)
     return job
 
 
@@ -93,25 +89,19 @@ def stream_lines_to_metrics(
     job = StreamJob(lines.sparkSession, output_dir, checkpoint_dir)
     warehouse = job.warehouse
     valid, invalid, events, metrics = warehouse.core_tables
-    side_table = warehouse.events_set_aside
-
-    def arrivals(judged: DataFrame) -> DataFrame:
-        return valid_events(judged).withColumnRenamed("received_at", "arrived_at")
+    gate = Gate(job, tolerance)
 
     def land(batch: Batch) -> None:
         with cached(landing_rows(batch.rows, stamp(), services, batch.number)) as judged:
-            stage_landing(batch.change, warehouse, judged)
-            set_aside(replace(batch, rows=off_time(arrivals(judged), tolerance)), side_table)
+            landed = stage_landing(batch.change, warehouse, judged)
+        gate.sort(replace(batch, rows=landed.withColumnRenamed("received_at", "arrived_at")))
 
     def store(batch: Batch) -> None:
-        lineage = stamp()
-        stored = batch.change.append(events, with_empty_books(with_lineage(batch.rows, lineage)))
-        batch.change.append(metrics, with_lineage(minute_metrics(stored), lineage))
-
-    job.add_query(lines, [valid, invalid, side_table], land)
-    # State can only be fed by a stream, so the windows judge the lines for themselves.
-    judged_stream = judge_lines(lines.select("received_at", "raw"), services)
-    winners = latest_in_windows(on_time(job, arrivals(judged_stream), tolerance), window)
+        stored = batch.change.append(events, with_empty_books(batch.rows))
+        batch.change.append(metrics, with_lineage(minute_metrics(stored), stamp()))
+
+    job.add_query(lines, [valid, invalid, *gate.tables], land)
+    winners = latest_in_windows(gate.admitted(), window)
     job.add_query(winners, [events, metrics], store, holds_windows=True)
     return job
 

@@ -48,6 +48,15 @@ def test_loads_are_appended_compacted_and_merged(spark, warehouse, run, tmp_path
     assert warehouse.event_history.read().count() == 2
     assert len(data_files(warehouse.event_history)) == 1
     assert run("merge", tmp_path / "load", "--load-id", "first")[0]["change_type"] == "insert"
+    assert run("retract", "test", "2025-01-15", "2025-01-16")[0]["outcome"] == "removed"
+    run("backfill", "2025-01-15", "--from-table", "event_history")
+    assert run("list-events") == run("list-metrics") == []
+
+
+def test_a_migrated_version_can_be_queried(run, odd_dir):
+    run("migrate", 2, "events_v1", "--data-dir", odd_dir)
+    sources = run("sql", "SELECT DISTINCT source_table FROM events_latest")
+    assert sources == [{"source_table": "events_v1"}]
 
 
 def test_ingested_files_can_be_backfilled(run):
@@ -72,6 +81,7 @@ def test_every_report_fits_a_refreshed_warehouse(warehouse, run):
     run("refresh")
     assert run("report", "rejection_reasons")[0]["reason"] == "service:enum"
     assert run("report", "latency_percentiles")[0]["p50_ms"] == 100
+    assert [(row["producer"], row["row_count"]) for row in run("report", "producer_lag")] == [(None, 2)]
     for name in REPORTS:
         assert run_report(warehouse, name).columns
 

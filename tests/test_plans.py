@@ -1,6 +1,6 @@
 """The batch jobs: what they write, what they leave alone, and how they recover from a stop."""
 
-import shutil
+import os
 from datetime import date, datetime
 from itertools import pairwise
 from pathlib import Path
@@ -10,10 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulselake.plans import history, metric_tables, migration, statements, upsert
+from pulselake.plans.incremental import ingest_new_files
+from pulselake.plans.named_reports import run_report
 from pulselake.plans.refresh import full_refresh, rebuild_events_and_metrics
 from pulselake.plans.replay import replay_quarantine
-from pulselake.schemas import LINEAGE, SERVICES
+from pulselake.plans.retraction import Retraction, retract_load, standing_history
+from pulselake.schemas import EVENTS, LINEAGE, SERVICES
+from pulselake.sources.files import Files
 from pulselake.sources.tables import Table
+from pulselake.sources.warehouse import Warehouse
 from tests.builders import RUN, at, data_files, event, frame, record, values
 from tests.stops import Stopped, stopping
 
@@ -70,10 +75,40 @@ def test_an_empty_feed_gives_readable_empty_tables(warehouse):
     assert row_counts(warehouse) == [0, 0, 0, 0]
 
 
+def test_new_files_are_loaded_once_however_old(spark, warehouse, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.jsonl").write_text(f"{record()}\n\n")
+    ingest_new_files(spark, str(feed), warehouse.root)
+    (feed / "b [1] %20.jsonl").write_text(f"{record()}\n")
+    os.utime(feed / "b [1] %20.jsonl", (86400, 86400))
+    for _ in range(2):
+        ingest_new_files(spark, str(feed), warehouse.root)
+    loaded = values(run_report(warehouse, "loaded_files"))
+    assert loaded == [("a.jsonl", 1, 2, 1, 1), ("b [1] %20.jsonl", 2, 1, 1, 0)]
+
+
+@pytest.mark.parametrize("moves", [0, 3])
+def test_ingestion_carries_on_from_a_refresh_even_after_a_stop(spark, warehouse, tmp_path, moves):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.jsonl").write_text("".join(f"{text}\n" for text in FEED[1:]))
+    full_refresh(spark, str(feed), warehouse.root, numbered=True)
+    (feed / ".b.jsonl").write_text(f"{FEED[0]}\nnot json")
+    with pytest.raises(Stopped), stopping(Files, "move", after=moves):
+        ingest_new_files(spark, str(feed), warehouse.root, merge=True, numbered=True)
+    ingest_new_files(spark, str(feed), warehouse.root, merge=True, numbered=True)
+
+    assert row_counts(warehouse) == [3, 5, 2, 2]
+    assert values(warehouse.loaded_files.read()) == [(".b.jsonl", 2), ("a.jsonl", 1)]
+    garbage = warehouse.events_invalid.read().where("raw = 'not json'")
+    assert values(garbage, "file_name", "line_id") == [(".b.jsonl", 1), ("a.jsonl", 4)]
+
+
 def test_replay_recovers_lines_once_even_after_a_stop(warehouse):
     refresh(warehouse, FEED)
     services = (*SERVICES, "shipping")
-    with pytest.raises(Stopped), stopping(Table, "overwrite_dates", after=1):
+    with pytest.raises(Stopped), stopping(Files, "move", after=4):
         replay_quarantine(warehouse, services, RUN)
     assert not replay_quarantine(warehouse, services, RUN)
 
@@ -90,7 +125,7 @@ def test_upsert_rewrites_only_the_dates_that_it_touches(spark, warehouse):
     second = frame(spark, [event("moves", at("10:00", 3))] * 2)
     upsert.upsert_events(warehouse, first, "first", DAYS[2])
     untouched = {item for item in data_files(warehouse.events).items() if "01-02" in item[0]}
-    with pytest.raises(Stopped), stopping(Table, "overwrite_dates"):
+    with pytest.raises(Stopped), stopping(Files, "move", after=2):
         upsert.upsert_events(warehouse, second, "second", DAYS[3])
 
     assert not upsert.upsert_events(warehouse, second, "second", DAYS[3])
@@ -103,6 +138,48 @@ def test_upsert_rewrites_only_the_dates_that_it_touches(spark, warehouse):
     assert untouched and untouched <= data_files(warehouse.events).items()
 
 
+def test_a_merge_writes_once_and_leaves_files_without_its_ids_alone(spark, warehouse):
+    files = []
+    for load in (["a", "b"], ["c"]):
+        upsert.upsert_events(warehouse, frame(spark, map(event, load)), load[0], DAYS[15])
+        files.append(data_files(warehouse.events).items())
+    assert files[0] < files[1]
+
+    with patch.object(Table, "overwrite", autospec=True, side_effect=Table.overwrite) as writes:
+        upsert.upsert_events(warehouse, frame(spark, [event("c", "10:31")]), "retry", DAYS[15])
+    assert writes.call_count == 1
+    assert data_files(warehouse.events).items() & files[1] == files[0]
+    stored = values(warehouse.events.read(), "event_id", "event_ts")
+    assert stored == [("a", at("10:30")), ("b", at("10:30")), ("c", at("10:31"))]
+
+
+def test_retractions_leave_the_tables_of_a_history_without_those_rows(spark, warehouse, tmp_path):
+    good = [event("back", "10:00"), event("kept", "10:40"), event("later", "11:00", processed_by="x")]
+    faulty = [event(name, "10:30", processed_by="x") for name in ("back", "kept", "gone", "gone")]
+    history.append_events(
+        warehouse, frame(spark, [*good, *faulty, event("back", "10:35", processed_by="y")]), "all"
+    )
+    rebuild_events_and_metrics(warehouse, warehouse.event_history.read(), RUN)
+    untouched = data_files(warehouse.event_history)
+    first, second = (Retraction(loader, at("10:30"), at("11:00")) for loader in "xy")
+    with pytest.raises(Stopped), stopping(Files, "move", after=4):
+        retract_load(warehouse, first, RUN)
+    assert [retract_load(warehouse, each, RUN) for each in (first, second)] == [False, True]
+
+    fates = values(warehouse.retracted_events.read(), "event_id", "outcome", "retracted_rows")
+    assert fates == [
+        ("back", "kept", 1),
+        ("back", "restored", 1),
+        ("gone", "removed", 2),
+        ("kept", "kept", 1),
+    ]
+    clean = Warehouse(spark, str(tmp_path / "clean"))
+    rebuild_events_and_metrics(clean, frame(spark, good), RUN)
+    assert values(warehouse.events.read(), *EVENTS) == values(standing_history(warehouse), *EVENTS)
+    assert values(warehouse.metrics.read()) == values(clean.metrics.read())
+    assert data_files(warehouse.event_history) == untouched
+
+
 def test_corrections_bring_the_stored_metrics_up_to_date(spark, warehouse):
     stored = [event("a", "10:00"), event("b", "10:01"), event("c", "10:02")]
     late = frame(spark, [event("a", "10:03"), event("d", "10:01", latency_ms=300), stored[2]])
@@ -161,10 +238,10 @@ def test_history_is_appended_in_place_and_compacted_without_loss(spark, warehous
     before = values(table.read())
 
     half = table.total_bytes(DAYS[15]) // 2 + 1
-    with pytest.raises(Stopped), stopping(Table, "overwrite_dates"):
+    with pytest.raises(Stopped), stopping(Files, "move", after=2):
         history.compact_history(warehouse, target_bytes=half)
     # The worst moment for a stop: the old files are gone and the new ones are not there yet.
-    shutil.rmtree(Path(table.path, "ingest_date=2025-01-15"))
+    assert not data_files(table)
     assert history.compact_history(warehouse, target_bytes=half // 2) == []
 
     assert not history.append_events(warehouse, frame(spark, loads["0"]), "0")
@@ -191,6 +268,31 @@ def test_the_view_moves_only_to_a_complete_migration(spark, warehouse):
         migration.migrate_versions(warehouse, {"events_v3": spark.table("events_latest")}, 3)
 
 
+def test_a_new_session_finds_the_latest_version_after_a_failed_or_stopped_repeat(spark, warehouse):
+    versions = {"old": frame(spark, [event("a"), event("b")])}
+    migration.migrate_versions(warehouse, {"old": frame(spark, [event("a")])}, 2)
+    migration.migrate_versions(warehouse, versions, 3)
+    with (
+        patch.object(migration, "deduplicate_events", lambda rows, **_: rows.limit(1)),
+        pytest.raises(migration.IncompleteMigration),
+    ):
+        migration.migrate_versions(warehouse, versions, 3)
+    with pytest.raises(Stopped), stopping(Files, "move"):
+        migration.migrate_versions(warehouse, {"old": frame(spark, [event("c")])}, 3)
+
+    consumer = Warehouse(spark.newSession(), warehouse.root)
+    for name, ids in {"events_latest": "ab", "events_v3": "ab", "events_v2": "a"}.items():
+        found = statements.query_tables(consumer, f"SELECT event_id FROM {name}")
+        assert values(found) == [(event_id,) for event_id in ids]
+
+
+def test_jobs_leave_the_settings_of_the_session_as_they_were(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    refresh(Warehouse(session, str(tmp_path / "warehouse")), FEED)
+    assert session.conf.getAll == before
+
+
 def test_parameters_are_values_and_keep_their_order(spark):
     arguments = [*range(8), None, "it's; -- ? :x \\", datetime(2025, 1, 15, 10, 30, 0, 1)]
     columns = ", ".join(f"? AS c{position}" for position in range(len(arguments)))

@@ -34,6 +34,19 @@ def test_every_line_is_read_with_its_file_name(spark, tmp_path):
     assert values(single, "file_name") == [("packed.jsonl.gz",)]
 
 
+def test_no_file_is_skipped_silently_and_folders_can_name_producers(spark, tmp_path, caplog):
+    for name in (".a.jsonl", "producer=p1/.old/b", "producer=p1/c", "_temporary/d", "_SUCCESS"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("x")
+    assert values(scan_lines(spark, str(tmp_path)), "file_name", "producer") == [
+        (".a.jsonl", None),
+        ("producer=p1/.old/b", "p1"),
+        ("producer=p1/c", "p1"),
+    ]
+    assert "skipping 1 files with hidden names, such as _temporary/d" in caplog.text
+    assert values(scan_lines(spark, str(tmp_path / ".a.jsonl")), "file_name") == [(".a.jsonl",)]
+
+
 @pytest.mark.parametrize("split_bytes", ["257", "128m"])
 def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     files = {"a": ["same"] * 300, "b": ["", "x" * 900, *map(str, range(200))], "c": [""]}
@@ -86,7 +99,7 @@ def test_a_change_happens_once_wherever_it_is_stopped(spark, tmp_path):
             move_a_day_on(warehouse)
         assert values(warehouse.events.read(), "event_ts") == [(at("10:00", 2),), (at("10:00", 3),)]
         assert values(warehouse.event_history.read(), "event_id") == [("a",), ("b",)]
-    assert moves == 4
+    assert moves == 8
 
 
 def test_a_finished_change_leaves_no_staged_files(spark, warehouse):

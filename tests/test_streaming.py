@@ -1,6 +1,6 @@
 """The streaming jobs. Every `run` ends in a stop, so each later one resumes from the checkpoint."""
 
-import os
+import logging
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -8,14 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulselake.functions.times import SECOND
-from pulselake.plans.named_reports import run_report
+from pulselake.plans import settlement
 from pulselake.schemas import EVENTS, LINES
 from pulselake.session import temporary_settings
 from pulselake.sources.files import Files
 from pulselake.sources.tables import Table
 from pulselake.streaming import alerts, ingestion, producers, windows
-from pulselake.streaming.job import rows_behind_watermark
-from tests.builders import arrow_table, at, event, line, record, values
+from tests.builders import RUN, arrow_table, at, event, line, record, values
 from tests.stops import stopping
 
 
@@ -67,19 +66,6 @@ def test_a_batch_stopped_between_its_two_tables_doubles_nothing(feeding):
     assert [day.day for day in valid.dates()] == [15, 16]
 
 
-def test_new_files_are_loaded_once_however_old(spark, tmp_path):
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    (feed / "a.jsonl").write_text(f"{record()}\n\n")
-    ingestion.ingest_new_files(spark, str(feed), str(tmp_path / "out"))
-    (feed / "b.jsonl").write_text(f"{record()}\n")
-    os.utime(feed / "b.jsonl", (86400, 86400))
-    for _ in range(2):
-        warehouse = ingestion.ingest_new_files(spark, str(feed), str(tmp_path / "out"))
-    loaded = values(run_report(warehouse, "loaded_files"))
-    assert loaded == [("a.jsonl", 1, 2, 1, 1), ("b.jsonl", 2, 1, 1, 0)]
-
-
 def test_a_running_upsert_merges_copies_however_late(feeding):
     job, deliver = feeding(ingestion.stream_upsert_events, EVENTS)
     (query,) = job.start(SECOND)
@@ -117,11 +103,41 @@ def test_the_earliest_on_time_row_still_finds_its_minute_open(feeding):
     deliver(event("ahead", "10:20:59.999999", **arrival))
     job.run()
     deliver(event("behind", "10:00:59.999999", **arrival), event("out of order", "09:00"))
-    assert sum(map(rows_behind_watermark, job.run())) == 1
     job.drain()
+    set_aside = values(job.warehouse.events_set_aside.read(), "event_id", "reason")
+    assert set_aside == [("out of order", "delayed")]
     assert values(job.warehouse.metrics.read(), "event_hour", "event_minute") == [(10, 0), (10, 20)]
 
 
+@pytest.mark.parametrize("mode", ["run", "start"])
+def test_a_delayed_file_is_set_aside_counted_and_settled(feeding, caplog, mode):
+    caplog.set_level(logging.INFO, "pulselake")
+    job, deliver = feeding(windows.stream_minute_metrics, EVENTS)
+    warehouse, late = job.warehouse, event("late", "11:00", processed_at=at("12:00"))
+    early = event("early", "12:00", processed_at=at("10:00"))
+    first = [event("a", "10:00"), event("b", "10:00", service=None), late, event("clock", "12:00")]
+    delayed = [event("c", "10:00", latency_ms=400), event("d", "10:01", service=None), early]
+    running = job.start(SECOND) if mode == "start" else []
+    for rows in (first, delayed):
+        deliver(*rows)
+        for query in running or job.run():
+            query.processAllAvailable()
+    for query in running:
+        query.stop()
+    assert values(warehouse.stream_intake.read()) == [(1, 4, 1, 1), (2, 3, 3, 0)]
+    assert "batch 2: set aside 3 of 3 rows" in caplog.text
+
+    settlement.settle_stream_metrics(warehouse, RUN, drained=False)
+    assert values(settlement.settled_metrics(warehouse)) == [("auth", at("10:00"), 2, 250, 0, 1)]
+    with pytest.raises(settlement.UnbalancedStream):
+        settlement.check_balance(warehouse)
+    job.drain()
+    changed = [settlement.settle_stream_metrics(warehouse, RUN, drained=True) for _ in range(2)]
+    assert changed == [[at("10:00").date()], []]
+    settled = values(settlement.settled_metrics(warehouse), "bucket_start", "request_count")
+    assert settled == [(at("10:00"), 2), (at("11:00"), 1), (at("12:00"), 2)]
+
+
 def test_a_repeated_batch_writes_no_second_alert(feeding, tmp_path):
     job, deliver = feeding(alerts.stream_error_alerts, EVENTS)
     errors = [event(f"bad{n}", "10:00", status_code=500) for n in range(3)]
@@ -171,14 +187,16 @@ def test_a_start_is_finished_by_an_end_within_the_minute_in_any_batch(feeding):
     assert unfinished.read().count() == 4
 
 
-def test_the_running_hour_is_published_and_updated(feeding):
+def test_an_hour_is_published_at_once_and_updated_however_late(feeding):
     job, deliver = feeding(producers.stream_quality_monitor, LINES)
     columns = ["hour_start", "line_count", "reject_rate", "parse_error_rate"]
     deliver(line(1, "[]", producer=None))
     job.run()
     assert values(job.warehouse.producer_quality.read(), *columns) == [(at("10:00"), 1, 1.0, 0.0)]
-    deliver(line(2, "", producer=None), line(3, record(), received_at=at("12:00")))
-    assert rows_in_state(job.run()) == 1
+    deliver(line(3, record(), received_at=at("12:00")))
+    job.run()
+    deliver(line(2, "", producer=None))
+    assert rows_in_state(job.run()) == 0
     assert values(job.warehouse.producer_quality.read(), *columns) == [
         (at("10:00"), 2, 1.0, 0.5),
         (at("12:00"), 1, 0.0, 0.0),
