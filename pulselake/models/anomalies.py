@@ -5,7 +5,7 @@ service proves little, so each is also judged with its neighbours. After one agg
 works on one row per service and minute, however heavy the traffic is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.measures import is_error
@@ -43,7 +43,7 @@ def detect_anomalous_minutes(events: DataFrame, threshold: float = 4.0) -> DataF
     days = materialize(_rated_days(observed), "service-days")
     minutes = _with_normal_levels(_with_empty_minutes(observed, days), days)
     scores = _agreed_scores(_side_scores(minutes))
-    flagged = scores.where(f"score > {threshold} OR (score < -{threshold} AND signal <> 'error_rate')")
+    flagged = scores.where(f"if(signal = 'error_rate', score, abs(score)) > {threshold}")
     clearest = F.max(F.struct(F.abs("score"), "window_minutes", "score")).alias("clearest")
     keys = ["request_count", "signal", "observed", "expected"]
     return (
@@ -95,7 +95,8 @@ def _with_empty_minutes(observed: DataFrame, days: DataFrame) -> DataFrame:
         .withColumn("end", credible.select(F.max("last")).scalar())
         .selectExpr("service", "end", f"explode(sequence(first, end, {per_day})) AS start")
         .repartition("service", "start")
-        .selectExpr("service", f"explode(sequence(start, least(start + {per_day - 1}, end))) AS minute")
+        .withColumn("end", F.least("end", F.col("start") + per_day - 1))
+        .selectExpr("service", "explode(sequence(start, end)) AS minute")
     )
     return observed.join(grid, ["service", "minute"], "full").fillna(0, list(_TOTALS))
 
@@ -103,9 +104,11 @@ def _with_empty_minutes(observed: DataFrame, days: DataFrame) -> DataFrame:
 def _with_normal_levels(minutes: DataFrame, days: DataFrame) -> DataFrame:
     """Add the medians, over the regular days, of the levels in the minute's hour of the day."""
     slot = ["service", "hour_of_day"]
-    minutes = minutes.selectExpr("*", f"{_DAY} AS day", f"{_HOUR_OF_DAY} AS hour_of_day")
+    minutes = minutes.selectExpr("*", f"{_DAY} AS day", f"{_HOUR_OF_DAY} AS hour_of_day").join(
+        days.select("service", "day", "is_regular"), ["service", "day"], "left"
+    )
     hours = (
-        minutes.join(days.where("is_regular"), ["service", "day"], "left_semi")
+        minutes.where("is_regular")
         .groupBy(*slot, "day")
         .agg(F.expr("count(*) AS minutes"), *(F.sum(name).alias(name) for name in _TOTALS))
     )
@@ -118,7 +121,8 @@ def _with_normal_levels(minutes: DataFrame, days: DataFrame) -> DataFrame:
         "normal_rate": "if(request_count > 0, (errors + 0.5D) / (request_count + 1), NULL)",
     }
     medians = (F.expr(f"median({level}) AS {name}") for name, level in levels.items())
-    return minutes.join(materialize(hours.groupBy(slot).agg(*medians), "normal-levels"), slot)
+    normal = hours.groupBy(slot).agg(*medians, F.expr("sum(minutes) AS learned_minutes"))
+    return minutes.join(materialize(normal, "normal-levels"), slot)
 
 
 def _side_scores(minutes: DataFrame) -> DataFrame:
@@ -141,14 +145,16 @@ def _side_scores(minutes: DataFrame) -> DataFrame:
     sides = ", ".join(side(reach, frame.format(reach)) for reach in _REACHES for frame in frames)
     # Counts are scored by the root of their Poisson or binomial deviance, which suits small ones.
     traffic_deviance = f"{_surprise('requests', 'due')} - (requests - due)"
-    error_deviance = " + ".join(
-        [_surprise("failed", "due_to_fail"), _surprise("(requests - failed)", "requests - due_to_fail")]
-    )
-    return minutes.selectExpr("*", f"array({sides}) AS sides").selectExpr("*", "inline(sides)").selectExpr(
+    successes = _surprise("(requests - failed)", "requests - due_to_fail")
+    error_deviance = f"{_surprise('failed', 'due_to_fail')} + {successes}"
+    per_side = minutes.selectExpr("*", f"array({sides}) AS sides").selectExpr("*", "inline(sides)")
+    scored = per_side.selectExpr(
         "service",
         "minute",
         "request_count",
         "window_minutes",
+        "learned_minutes",
+        "is_regular",
         f"""stack(3,
             'traffic', double(request_count), normal_count,
             sign(requests - due) * sqrt(2 * abs({traffic_deviance})),
@@ -157,18 +163,23 @@ def _side_scores(minutes: DataFrame) -> DataFrame:
             'error_rate', try_divide(errors, request_count), normal_rate,
             sign(failed - due_to_fail) * sqrt(2 * abs({error_deviance}))
         ) AS (signal, observed, expected, score)""",
-    ).where("observed IS NOT NULL")
+    )
+    return scored.where("observed IS NOT NULL")
 
 
 def _agreed_scores(sides: DataFrame) -> DataFrame:
-    """The score of each window as if both its sides were like the weaker one; 0 if they disagree."""
-    usual = F.median(F.abs("score")).over(Window.partitionBy("service", "signal", "window_minutes"))
+    """The score of each window as if both sides were like the weaker one; 0 if they disagree."""
+    series = Window.partitionBy("service", "signal", "window_minutes")
+    usual = F.median(F.when(F.col("is_regular"), F.abs("score"))).over(series)
     scaled = F.col("score") / F.greatest(F.lit(1), usual * _MAD_TO_STDDEV)
     weaker = "greatest(min(score), 0) + least(max(score), 0)"
+    # Relative to one side: the chance variation of the whole window, and that of the normal, which
+    # as a median is known less well than a mean of the same minutes by a factor of pi / 2.
+    variance = "(window_minutes + 1) / 2 * (1 / window_minutes + pi() / 2 / learned_minutes)"
     return (
         sides.withColumn("score", scaled)
         .groupBy(*(name for name in sides.columns if name != "score"))
-        .agg(F.expr(f"({weaker}) * sqrt(2 * window_minutes / (window_minutes + 1)) AS score"))
+        .agg(F.expr(f"({weaker}) / sqrt({variance}) AS score"))
     )
 
 

@@ -30,8 +30,8 @@ class Summary(NamedTuple):
         return math.log(self.least) if self.least == self.greatest else self.log_sum / self.size
 
 
-# A fit yields the ranges that it needs next, and is sent the summary of each, or None if it is empty.
 Result = TypeVar("Result")
+# A fit yields the ranges that it needs next, and is sent their summaries; None for an empty one.
 Fit = Generator[list[Range], list[Summary | None], Result]
 
 

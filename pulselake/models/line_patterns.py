@@ -81,11 +81,13 @@ def _with_supported_template(shapes: DataFrame, share: float, min_lines: int) ->
     def frequent(rows: DataFrame, key: str) -> DataFrame:
         counts = rows.groupBy("reason", key).agg(F.expr("sum(line_count) AS line_count"))
         enough = counts.join(support, "reason").where("line_count >= support")
-        return materialize(enough.selectExpr("reason", key, f"{key} AS supported"), f"frequent-{key}s")
+        return materialize(enough.selectExpr("reason", key, f"{key} AS supported"), "frequent")
 
     shape = ["reason", "template"]
-    distinct = _merge(shapes).withColumn("tokens", F.regexp_extract_all("template", F.lit(_TOKEN), 0))
-    vocabulary = frequent(distinct.selectExpr("*", "explode(array_distinct(tokens)) AS token"), "token")
+    tokens = F.regexp_extract_all("template", F.lit(_TOKEN), 0)
+    distinct = _merge(shapes).withColumn("tokens", tokens)
+    uses = distinct.selectExpr("*", "explode(array_distinct(tokens)) AS token")
+    vocabulary = frequent(uses, "token")
     words = F.sort_array(F.collect_list(F.struct("position", "supported")))["supported"]
     general = F.regexp_replace(F.array_join(words, "", WILDCARD), _WILDCARD_RUN, WILDCARD)
     candidates = materialize(
@@ -99,7 +101,7 @@ def _with_supported_template(shapes: DataFrame, share: float, min_lines: int) ->
     )
     templates = candidates.join(frequent(candidates, "general"), ["reason", "general"])
     keyed = shapes.withColumn("shape_key", F.xxhash64("template"))
-    return keyed.join(templates.select("reason", "shape_key", "supported"), ["reason", "shape_key"], "left")
+    return keyed.join(templates.drop("general", "line_count"), ["reason", "shape_key"], "left")
 
 
 def _evidence() -> Column:

@@ -224,7 +224,8 @@ def test_the_incidents_of_the_sample_are_found_at_a_few_requests_a_minute(spark,
     assert len(outage) >= 0.8 * 80 and max(outage) < 0
     assert len(flags("payments", "error_rate", "02-28 14:00", "02-28 16:00")) >= 10
     assert len(flags("payments", "error_rate", "03-03 17:00", "03-03 18:00")) >= 10
-    assert sum(row[1].hour < 6 for row in found) <= 0.005 * 5 * 5 * 360
+    # No incident touches these five hours, on any of the five days and services.
+    assert sum(1 <= row[1].hour < 6 for row in found) <= 0.005 * 5 * 5 * 300
 
 
 def test_a_three_day_outage_is_reported_whole_despite_stray_dates(spark):
