@@ -125,8 +125,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the metrics of one event date."""
     warehouse = Warehouse(spark, args.output_dir)
-    from_history = args.from_table == warehouse.event_history.name
-    copies = retraction.standing_history(warehouse) if from_history else warehouse.events_valid.read()
+    if args.from_table == warehouse.event_history.name:
+        copies = retraction.standing_history(warehouse)
+    else:
+        copies = warehouse.events_valid.read()
     metric_tables.backfill_metrics(warehouse, copies, args.date, Lineage())
 
 

@@ -51,7 +51,8 @@ def walk(text: str) -> str:
     result = rf"""if(at.expected = 'more' AND length(at.closers) = 0,
         struct(if({text} RLIKE r'\A\s*+\{{', at.members, NULL) AS members), NULL)"""
     tokens = f"regexp_extract_all({text}, r'{_NEXT_TOKEN}', 1)"
-    walked = f"aggregate({tokens}, {start}, (at, t) -> nvl2(at.expected, {step}, at), at -> {result})"
+    unless_broken = f"nvl2(at.expected, {step}, at)"
+    walked = f"aggregate({tokens}, {start}, (at, t) -> {unless_broken}, at -> {result})"
     is_hopeful = rf"octet_length({text}) > {_PARSER_MAX_DIGITS} OR {text} RLIKE r'[\]}}]\s*+\z'"
     return f"if({is_hopeful}, {walked}, NULL)"
 

@@ -63,7 +63,7 @@ def plain_number(token: str) -> str:
 
 
 def epoch_timestamp(number: str) -> str:
-    """The instant that a `plain_number` of seconds or milliseconds since 1970 rounds to, or null."""
+    """The instant nearest to a `plain_number` of seconds or milliseconds since 1970, or null."""
     exact, size = f"try_cast({number} AS decimal(30,15))", f"abs(try_cast({number} AS double))"
     unit = f"if(abs({exact}) > {_MOST_EPOCH_SECONDS}, 1000BD, 1000000BD)"
     # Checking the size first keeps absurd exponents away from the decimal arithmetic.

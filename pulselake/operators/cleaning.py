@@ -102,7 +102,8 @@ def check_lineage(fields: DataFrame) -> DataFrame:
     at, by = "processed_at_token", "processed_by_token"
     forms = f"{text_formats.iso_timestamp(at)}, {text_formats.epoch_timestamp('number')}"
     checked = text_formats.within_calendar("parsed")
-    numbers = fields.selectExpr("*", f"if({at} = '', '', {text_formats.plain_number(at)}) AS number")
+    number = f"if({at} = '', '', {text_formats.plain_number(at)})"
+    numbers = fields.selectExpr("*", f"{number} AS number")
     return numbers.selectExpr("*", f"if({at} = '', NULL, coalesce({forms})) AS parsed").selectExpr(
         "* EXCEPT (number, parsed)",
         f"{checked} AS processed_at",

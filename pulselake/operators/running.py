@@ -46,7 +46,7 @@ def totals_before(
         F.expr(f"if({count_once}, max({name}), {function}({name})) AS {name}")
         for name, function in totals.items()
     )
-    # Both uses of the instants share one scan and shuffle, as long as the aggregates keep this order.
+    # With the aggregates in this order, both uses of the instants share one scan and shuffle.
     instants = points.groupBy(*block, "at").agg(is_probed, *per_instant)
     openings = so_far(instants.groupBy(block).agg(*aggregates, is_probed), keys, "block")
     # An opening has no `at`, so it sorts first in its block.

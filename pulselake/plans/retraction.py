@@ -77,7 +77,7 @@ def standing_history(warehouse: Warehouse) -> DataFrame:
     """The history without its retracted rows. Rebuild or backfill from this."""
     history = warehouse.event_history.read()
     warehouse.retractions.create()
-    rules = warehouse.retractions.read().selectExpr("loader", "unix_micros(start)", "unix_micros(end)")
+    rules = warehouse.retractions.read().select("loader", *map(F.unix_micros, ["start", "end"]))
     for loader, *span in rules.collect():
         rule = Retraction(loader, *(EPOCH + moment * MICROSECOND for moment in span))
         history = history.where(~rule.covers())

@@ -62,6 +62,6 @@ def check_balance(warehouse: Warehouse) -> None:
 
 def settled_metrics(warehouse: Warehouse) -> DataFrame:
     """The stored metrics, with the number of each bucket's requests that settling added."""
-    added = warehouse.settled_states.read().selectExpr(*MINUTE_KEY, "request_count AS settled_count")
+    added = warehouse.settled_states.read().withColumnRenamed("request_count", "settled_count")
     joined = with_bucket_start(warehouse.metrics.read()).join(added, list(MINUTE_KEY), "left")
     return joined.select(*BUCKET, *METRIC_VALUES, "settled_count").fillna(0, "settled_count")

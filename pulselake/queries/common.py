@@ -1,15 +1,17 @@
 """What the saved queries share."""
 
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import DAY, instant, midnight, utc_date
+from pulselake.functions.times import instant
 from pulselake.operators.lineage import Lineage
 from pulselake.sources.scratch import scratch_path
+from pulselake.sources.tables import Layout
 from pulselake.sources.warehouse import Warehouse
 
 # A fixed run time makes the results the same whenever a query runs.
@@ -34,8 +36,7 @@ def split_by_arrival(history: DataFrame, moment: datetime) -> tuple[DataFrame, D
 
 
 def daily_loads(history: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The rows of each UTC date of `processed_at`, in date order."""
-    days = history.select(utc_date("processed_at")).distinct().collect()
-    for (day,) in sorted(days):
-        _, from_day = split_by_arrival(history, midnight(day))
-        yield day, split_by_arrival(from_day, midnight(day) + DAY)[0]
+    """The rows of each UTC date of `processed_at`, in date order, dealt out in a single scan."""
+    loads = replace(new_warehouse(history.sparkSession).event_history, layout=Layout.AS_READ)
+    loads.overwrite(history)
+    return ((day, loads.read([day]).select(history.columns)) for day in loads.dates())

@@ -45,7 +45,7 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute metrics of a stream that got one hour's file last, with all set-aside rows added."""
+    """The minute metrics of a stream that got one hour's file last, after settling."""
     events = read_dataset(spark, data_dir, "stored_events")
     held_up = floor_time("processed_at", HOUR) == instant(datetime(2025, 3, 1, 10))
     warehouse = backtest(windows.stream_minute_metrics, events, "processed_at", delayed=held_up)

@@ -75,8 +75,9 @@ def producer_lag(judged: DataFrame, late_after: timedelta = 10 * MINUTE) -> Data
     Lines without a producer are a group of their own.
     """
     # Inside a struct, null is a value that joins with itself.
-    arrivals = valid_events(judged).selectExpr("struct(producer) AS sender", "event_ts", "received_at")
-    profile = _lag_profile(materialize(arrivals, "arrival-times"), "sender", "received_at", late_after)
+    arrivals = valid_events(judged).withColumn("sender", F.struct("producer"))
+    times = materialize(arrivals.select("sender", "event_ts", "received_at"), "arrival-times")
+    profile = _lag_profile(times, "sender", "received_at", late_after)
     return profile.selectExpr("sender.producer", "* EXCEPT (sender)")
 
 

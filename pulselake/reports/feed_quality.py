@@ -122,7 +122,8 @@ def sample_quarantine(judged: DataFrame, per_reason: int = 5) -> DataFrame:
     """The newest lines of every rejection reason, uncut, with the number of lines that have it."""
     rejected = materialize(judged.where(~is_valid()).select(*LINES, "errors"), "rejected-lines")
     by_reason = rejected.selectExpr("explode(errors) AS reason", *LINES)
-    newest_first = Window.partitionBy("reason").orderBy(F.desc("received_at"), F.desc("line_id"))
+    order = map(F.desc, ["received_at", "line_id", "file_name", "raw"])
+    newest_first = Window.partitionBy("reason").orderBy(*order)
     return (
         by_reason.withColumn("example_no", F.row_number().over(newest_first))
         .where(F.col("example_no") <= per_reason)

@@ -26,7 +26,8 @@ class Files:
     """The file system that holds `root`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._hadoop, self._settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._settings = spark._jsc.hadoopConfiguration()
         self._path = self._hadoop.Path
         self._system = self._path(root).getFileSystem(self._settings)
 

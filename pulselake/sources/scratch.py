@@ -14,7 +14,12 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that the cluster names in `spark.checkpoint.dir`.
+    """An unused path in the `shared_folder`."""
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`.
 
     Only a local session without that setting falls back to a temporary folder.
     """
@@ -25,12 +30,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pulselake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
+    return shared.rstrip("/")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table and read them back, which cuts their lineage."""
-    return _round_trip(rows, scratch_path(rows.sparkSession, label))
+    return materialize_at(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_at(rows: DataFrame, path: str) -> DataFrame:
+    """`materialize` at an unused path of the caller's choice."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def lookup_table(rows: DataFrame, label: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -44,7 +55,7 @@ def lookup_table(rows: DataFrame, label: str, max_bytes: int = MAX_BROADCAST_BYT
 
 def lookup_table_at(rows: DataFrame, path: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """A `lookup_table` at an unused path of the caller's choice."""
-    stored = _round_trip(rows, path)
+    stored = materialize_at(rows, path)
     is_small = Files(rows.sparkSession, path).total_bytes(path) <= max_bytes
     return stored.hint("broadcast") if is_small else stored
 
@@ -57,8 +68,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _round_trip(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

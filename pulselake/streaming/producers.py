@@ -6,7 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, period_number
+from pulselake.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    micros,
+    micros_between,
+    period_number,
+)
 from pulselake.operators.validation import judge_lines
 from pulselake.reports.feed_quality import line_counts, line_rates
 from pulselake.schemas import SERVICES

@@ -7,8 +7,8 @@ it turns away to the table `events_set_aside`, with a `reason`:
 - `delayed`: it was on time, but its file came after rows that are over twice the tolerance newer.
 
 The windows read only what the gate admitted, under a watermark of that same delay, which therefore
-drops nothing. In a feed that keeps its arrival order no row is delayed, and results do not depend on
-where batches end.
+drops nothing. In a feed that keeps its arrival order no row is delayed, and results do not depend
+on where batches end.
 """
 
 import logging
@@ -52,10 +52,11 @@ class Gate:
 
     def admitted(self) -> DataFrame:
         """The stream of admitted events, with its watermark."""
-        return self._job.with_watermark(self._admitted.read_stream(), "event_ts", 2 * self._tolerance)
+        events = self._admitted.read_stream()
+        return self._job.with_watermark(events, "event_ts", 2 * self._tolerance)
 
     def sort(self, batch: Batch) -> None:
-        """Admit or set aside events that have an `arrived_at`, and count them in `stream_intake`."""
+        """Admit or set aside events with an `arrived_at`, and count them in `stream_intake`."""
         mark = self._mark_before(batch.number)
         judged = batch.rows.withColumn("reason", self._reason(mark))
         counts = judged.selectExpr(
@@ -73,8 +74,9 @@ class Gate:
         side_table, intake = self.tables
         if counts.set_aside_count:
             batch.change.append(side_table, judged.where("reason IS NOT NULL"))
-        entry = (f"{n} AS {name}" for name, n in {"batch_no": batch.number, **counts.asDict()}.items())
-        batch.change.append(intake, judged.sparkSession.sql(f"SELECT {', '.join(entry)}"))
+        entry = {"batch_no": batch.number, **counts.asDict()}
+        literals = ", ".join(f"{count} AS {name}" for name, count in entry.items())
+        batch.change.append(intake, judged.sparkSession.sql(f"SELECT {literals}"))
         next_mark = max(mark, counts.newest - 2 * micros(self._tolerance))
         self._hand_on(judged.where("reason IS NULL"), batch.number, next_mark)
 
@@ -84,7 +86,7 @@ class Gate:
         return F.when(lag > limit, "late").when(lag < -limit, "early").when(is_delayed, "delayed")
 
     def _mark_before(self, number: int) -> int:
-        """The earliest event time that a batch may bring. Like Spark's watermark, it starts at 0."""
+        """The earliest event time that a batch may bring. Like a watermark, it starts at 0."""
         path = f"{self._admitted.path}/{number - 1}/_mark"
         return int(self._files.read_text(path)) if number > 1 else 0
 

@@ -1,6 +1,6 @@
 """Deduplication and minute metrics on streams, with state that is released as windows close.
 
-A window is written once, when it is complete. Rows that miss theirs are set aside; see `timeliness`.
+A window is written once, when it is complete. `timeliness` sets aside the rows that miss theirs.
 """
 
 from collections.abc import Callable, Sequence
@@ -63,7 +63,8 @@ def stream_minute_metrics(
 
     def store(batch: Batch) -> None:
         closed = batch.change.append(states, with_minute_bucket(batch.rows, "bucket_start"))
-        batch.change.append(metrics, with_lineage(closed.select(*MINUTE_KEY, *metric_values()), stamp()))
+        buckets = closed.select(*MINUTE_KEY, *metric_values())
+        batch.change.append(metrics, with_lineage(buckets, stamp()))
 
     job.add_query(state, [metrics, states], store, holds_windows=True)
     return job

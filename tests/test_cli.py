@@ -81,7 +81,8 @@ def test_every_report_fits_a_refreshed_warehouse(warehouse, run):
     run("refresh")
     assert run("report", "rejection_reasons")[0]["reason"] == "service:enum"
     assert run("report", "latency_percentiles")[0]["p50_ms"] == 100
-    assert [(row["producer"], row["row_count"]) for row in run("report", "producer_lag")] == [(None, 2)]
+    (lag,) = run("report", "producer_lag")
+    assert (lag["producer"], lag["row_count"]) == (None, 2)
     for name in REPORTS:
         assert run_report(warehouse, name).columns
 

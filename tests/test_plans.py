@@ -154,7 +154,8 @@ def test_a_merge_writes_once_and_leaves_files_without_its_ids_alone(spark, wareh
 
 
 def test_retractions_leave_the_tables_of_a_history_without_those_rows(spark, warehouse, tmp_path):
-    good = [event("back", "10:00"), event("kept", "10:40"), event("later", "11:00", processed_by="x")]
+    good = [event("back", "10:00"), event("kept", "10:40")]
+    good.append(event("later", "11:00", processed_by="x"))
     faulty = [event(name, "10:30", processed_by="x") for name in ("back", "kept", "gone", "gone")]
     history.append_events(
         warehouse, frame(spark, [*good, *faulty, event("back", "10:35", processed_by="y")]), "all"

@@ -103,7 +103,8 @@ def test_the_large_table_is_scanned_once(plan_of, name, table, shuffles):
 
 
 def test_anomalies_are_not_scored_in_a_single_task(plan_of):
-    assert not re.search(r"Window \[.*windowspecdefinition\((?!service)", plan_of("detect_anomalous_minutes"))
+    windows = re.findall(r"windowspecdefinition\((\w+)", plan_of("detect_anomalous_minutes"))
+    assert set(windows) == {"service"}
 
 
 def test_lookups_prune_partitions_row_groups_and_columns(spark, warehouse, explain):

@@ -55,7 +55,7 @@ def test_key_skew_lists_empty_partitions_too(spark):
 
 def test_freshness_sees_only_loaded_rows_from_sound_clocks(spark):
     loaded_at = {"09:50": "10:00", "10:05": "10:20", "09:00": "10:25", "11:00": "10:10"}
-    history = frame(spark, [event("e", ts, processed_at=at(load)) for ts, load in loaded_at.items()])
+    history = frame(spark, [event("e", ts, processed_at=at(loaded_at[ts])) for ts in loaded_at])
     assert values(delivery.freshness(history, at("09:45"), at("10:30"))) == [
         (at("10:00"), "auth", at("09:50"), 600),
         (at("10:15"), "auth", at("09:50"), 1500),
@@ -75,7 +75,7 @@ def test_producer_lag_has_a_group_for_lines_without_a_producer(spark):
 
 def test_the_backlog_is_what_happened_but_is_not_loaded(spark):
     loaded_at = {"10:00:10": "10:00:50", "10:00:20": "10:03", "10:01": "10:03", "10:09": "10:02"}
-    history = frame(spark, [event("e", ts, processed_at=at(load)) for ts, load in loaded_at.items()])
+    history = frame(spark, [event("e", ts, processed_at=at(loaded_at[ts])) for ts in loaded_at])
     assert values(delivery.ingest_backlog(history)) == [
         ("auth", at("10:00"), 2, 1, 1),
         ("auth", at("10:01"), 1, 0, 2),

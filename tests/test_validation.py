@@ -22,7 +22,8 @@ DEPTHS = (511, 512, 513, 990, 5000)
 
 
 def nested(depth, core="1"):
-    return '{"a":[' * (depth // 2) + "[" * (depth % 2) + core + "]" * (depth % 2) + "]}" * (depth // 2)
+    pairs, odd = divmod(depth, 2)
+    return '{"a":[' * pairs + "[" * odd + core + "]" * odd + "]}" * pairs
 
 
 # Each case is a line, and either the value of one column or the list of errors.
@@ -142,7 +143,7 @@ REJECTED = [
     *((text, ["status_code:type"]) for text in DEEPLY_NESTED),
     *((text, ["json:malformed"]) for text in (*DEEPLY_BROKEN, "[" * 1000, "[" * 100_000)),
     ("[" * 5000 + "]" * 5000, ["json:not_object"]),
-    *((record(processed_at=value), ["processed_at:format"]) for value in (3e14, 1e300, "1e9", True)),
+    *((record(processed_at=n), ["processed_at:format"]) for n in (3e14, 1e300, "1e9", True)),
     (record(processed_at="15/01/2025 10:30:00"), ["processed_at:format"]),
     (record(processed_at=None, processed_by=None), ["processed_at:format", "processed_by:type"]),
     (record(timestamp="bad", user_id=ABSENT), ["timestamp:format", "user_id:missing"]),
