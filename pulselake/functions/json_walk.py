@@ -38,18 +38,16 @@ def walk(text: str) -> str:
         ELSE at.closers
     END"""
     on_top = "at.closers = binary('}')"
-    others = "map_filter(at.members, (name, value) -> name <> at.key)"
+    member = r"binary(concat(at.key, '\t', t, '\n'))"
     step = f"""struct(
         {expected_next} AS expected,
         {closers} AS closers,
-        if({on_top} AND {is_string("t")}, {_unescaped("t")}, at.key) AS key,
-        if({on_top} AND at.expected = 'value',
-            map_concat({others}, map(at.key, {_as_member("t")})), at.members) AS members)"""
-    start = """struct(
-        'value' AS expected, binary('') AS closers, '' AS key,
-        CAST(map() AS map<string, string>) AS members)"""
-    result = rf"""if(at.expected = 'more' AND length(at.closers) = 0,
-        struct(if({text} RLIKE r'\A\s*+\{{', at.members, NULL) AS members), NULL)"""
+        if(at.expected IN ('member', 'key'), t, at.key) AS key,
+        if({on_top} AND at.expected = 'value', concat(at.seen, {member}), at.seen) AS seen)"""
+    start = "struct('value' AS expected, binary('') AS closers, '' AS key, binary('') AS seen)"
+    members = rf"if({text} RLIKE r'\A\s*+\{{', {_last_of_each_key('string(at.seen)')}, NULL)"
+    is_complete = "at.expected = 'more' AND length(at.closers) = 0"
+    result = f"if({is_complete}, struct({members} AS members), NULL)"
     tokens = f"regexp_extract_all({text}, r'{_NEXT_TOKEN}', 1)"
     unless_broken = f"nvl2(at.expected, {step}, at)"
     walked = f"aggregate({tokens}, {start}, (at, t) -> {unless_broken}, at -> {result})"
@@ -67,6 +65,17 @@ def as_variants(members: str) -> str:
     return f"transform_values({members}, (name, t) -> {value})"
 
 
+def _last_of_each_key(seen: str) -> str:
+    """A map from lines that each hold a key, a tab and the first token of a value."""
+    key, first = r"split_part(line, '\t', 1)", r"split_part(line, '\t', 2)"
+    member = f"struct({_unescaped(key)} AS key, -n AS age, {first} AS first)"
+    lines = rf"regexp_extract_all({seen}, r'[^\n]++', 0)"
+    newest = "filter(ordered, (one, n) -> n = 0 OR one.key <> get(ordered, n - 1).key)"
+    entries = f"transform({newest}, one -> struct(one.key, {_as_member('one.first')}))"
+    ordered = f"sort_array(transform({lines}, (line, n) -> {member}))"
+    return f"transform(array({ordered}), ordered -> map_from_entries({entries}))[0]"
+
+
 def _as_member(token: str) -> str:
     """The token of the value that begins with this one."""
     return f"""CASE

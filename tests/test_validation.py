@@ -49,6 +49,7 @@ ACCEPTED = [
     (record(extra="x" * 200_000), "event_id", "evt-1"),
     (record(extra='"' * 50_000, latency_ms=1e16), "latency_ms", 10**16),
     (record(**{f"key{n}": n for n in range(20_000)}), "event_id", "evt-1"),
+    (record_ending_in(", ".join(f'"key{n // 2}": {n}' for n in range(20_000))), "user_id", "u1"),
     (f" \t{record()} ", "event_id", "evt-1"),
     (record(timestamp="15/01/2025 10:30:00"), "event_ts", at("10:30")),
     (record(timestamp="\n5/1/2025 1:2:3 "), "event_ts", at("01:02:03", day=5)),
