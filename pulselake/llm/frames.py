@@ -58,11 +58,16 @@ def with_each(rows: DataFrame, structs: Column) -> DataFrame:
 
 
 def with_finding(documents: DataFrame, findings: DataFrame, column: str) -> DataFrame:
-    """Attach a list that was found per `doc_id` and `text_key`; empty where nothing was found."""
+    """Attach a list that was found per `doc_id` and `text_key`; empty where nothing was found.
+
+    Findings grow with the corpus, and their files hide how large their lists are in memory, so
+    they are never broadcast. Hashing them per partition spares the texts a sort.
+    """
     name = spare_name(documents)
     found = F.col(name)
     same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (text_key() == found["text_key"])
-    joined = documents.join(findings.select(F.struct("*").alias(name)), same, "left")
+    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    joined = documents.join(packed, same, "left")
     return joined.withColumn(column, F.coalesce(found[column], F.array())).drop(name)
 
 

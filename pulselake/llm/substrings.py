@@ -2,12 +2,12 @@
 
 Every window of consecutive words gets a Rabin-Karp hash and an anchor, the least hash among the
 short phrases inside it. Equal windows have equal anchors, and so do most neighbouring windows, so
-hashes travel in runs of about twenty at little more than eight bytes each. Spark counts in two
-levels: an anchor that only one document has settles all of its windows, and the others are counted
-one by one.
+hashes travel in runs of about twenty at little more than eight bytes each. Spark counts from coarse
+to fine: an anchor that only one document has settles all of its windows, so does a run that an
+earlier document has whole, and the other windows are counted one by one.
 
-Both counts are partial aggregates that are stored before they are joined back. A passage that a
-third of the corpus shares thus costs one row per task, and adaptive execution splits its join.
+Each count is a partial aggregate that is stored before it is joined back. A passage that a third of
+the corpus shares thus costs one row per task, and adaptive execution splits its join.
 """
 
 from collections.abc import Iterator
@@ -56,16 +56,28 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataF
     )
     runs = texts.mapInArrow(partial(_hash_runs, window=window), _RUNS)
     shared_anchors = stored(_first_holders(runs, "anchor").select("anchor"), "shared-anchors")
-    contested = stored(runs.join(shared_anchors, "anchor", "left_semi"), "contested-runs")
+    contested = runs.join(shared_anchors, "anchor", "left_semi")
+    contested = stored(contested.withColumn("run", F.xxhash64("hashes")), "contested-runs")
+    judged = stored(_with_is_repeat(contested, "run"), "judged-runs")
 
-    windows = contested.select("*", F.posexplode("hashes").alias("step", "hash")).select(
-        "doc_id", "text_key", "anchor", "hash", (F.col("start") + F.col("step")).alias("start")
-    )
-    holders = stored(_first_holders(windows, "anchor", "hash"), "shared-windows")
-    repeated = windows.join(holders, ["anchor", "hash"]).where("doc_id > first_holder")
+    def windows(some_runs: DataFrame) -> DataFrame:
+        return some_runs.select("*", F.posexplode("hashes").alias("step", "hash")).select(
+            "doc_id", "text_key", "anchor", "hash", (F.col("start") + F.col("step")).alias("start")
+        )
+
+    singly = _with_is_repeat(windows(judged.where("NOT is_repeat")), "hash").where("is_repeat")
+    repeated = windows(judged.where("is_repeat")).unionByName(singly.drop("is_repeat"))
     return stored(_merge_windows(repeated, window), "repeated-passages")
 
 
+def _with_is_repeat(rows: DataFrame, key: str) -> DataFrame:
+    """Add whether a document with a smaller id has the same anchor and key."""
+    holders = stored(_first_holders(rows, "anchor", key), f"{key}-holders")
+    is_repeat = (F.col("doc_id") > F.col("first_holder")).eqNullSafe(True)
+    joined = rows.join(holders, ["anchor", key], "left")
+    return joined.withColumn("is_repeat", is_repeat).drop("first_holder")
+
+
 def _first_holders(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that several documents have, each with the smallest of their ids."""
     ids = F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last_holder")
