@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.frames import let, stored, text_key, with_fields, with_finding
+from pulselake.sources.scratch import lookup_table
 
 VARIABLE = "<*>"
 
@@ -76,20 +77,18 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     """
     lines = stored(_parse_lines(documents, tree), "parsed-lines")
     general = stored(_generalise(_busy_forms(lines, tree), tree), "line-templates")
-    own_or_general = F.coalesce("template_key", "form_key").alias("template_key")
-    uses = stored(
-        lines.join(general, "form_key", "left").select("doc_id", "form_key", own_or_general),
-        "template-uses",
+    templated = lines.join(general, "form_key", "left").withColumns(
+        {
+            "template": F.coalesce("template", "form"),
+            "template_key": F.coalesce("template_key", "form_key"),
+        }
     )
-    spread = uses.groupBy("template_key").agg(
+    spread = templated.groupBy("template_key").agg(
         F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_holder")
     )
     recurring = stored(spread.where(F.col("documents") >= tree.min_documents), "recurring")
-    forms = uses.select("form_key", "template_key").distinct().join(recurring, "template_key")
-    forms = stored(forms.join(general.drop("template_key"), "form_key", "left"), "recurring-forms")
-    template = F.coalesce("template", "form").alias("template")
-    return lines.join(forms, "form_key").select(
-        "doc_id", "text_key", "line_no", template, "documents", "first_holder"
+    return templated.join(recurring, "template_key").select(
+        "doc_id", "text_key", "line_no", "template", "documents", "first_holder"
     )
 
 
@@ -118,7 +117,7 @@ def _busy_forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         F.count("*").alias("lines"), (F.min("form_key") < F.max("form_key")).alias("differ")
     )
     busy = leaves.where(F.col("differ") & (F.col("lines") >= tree.min_documents)).select("leaf")
-    members = lines.join(stored(busy, "busy-leaves"), "leaf", "left_semi")
+    members = lines.join(lookup_table(busy, "busy-leaves"), "leaf", "left_semi")
     forms = members.groupBy("leaf", "form_key", "form").agg(F.count("*").alias("lines"))
     return stored(forms, "busy-forms")
 
