@@ -38,7 +38,8 @@ class MinHash:
         words = split_words(texts, LOWER_CASE)
         lengths = np.minimum(words.counts, self.shingle_words)
         counts = words.counts - lengths + (lengths > 0)
-        hashes = RollingHash(words).of(ranges(words.bounds[:-1], counts), np.repeat(lengths, counts))
+        starts = ranges(words.bounds[:-1], counts)
+        hashes = RollingHash(words).of(starts, np.repeat(lengths, counts))
         return [_distinct(text) for text in np.split(hashes, np.cumsum(counts)[:-1])]
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:

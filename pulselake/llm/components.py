@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.frames import stored
+from pulselake.llm.steps import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

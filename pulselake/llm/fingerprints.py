@@ -102,4 +102,5 @@ def distinct_count(hashes: Column, size: int = SKETCH_SIZE) -> Column:
 
 def as_hex(hashes: Column) -> Column:
     """A sketch as 16 lower-case hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))

@@ -5,9 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.session import temporary_settings
-from pulselake.sources.scratch import materialize
-
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -69,14 +66,3 @@ def with_finding(documents: DataFrame, findings: DataFrame, column: str) -> Data
     packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
     joined = documents.join(packed, same, "left")
     return joined.withColumn(column, F.coalesce(found[column], F.array())).drop(name)
-
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Finish a step: write its rows to the shared folder and release its shuffle files.
-
-    Later steps start from that table, so a lost executor costs at most the running step, and the
-    executors' disks hold the shuffles of one step at a time.
-    """
-    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_settings(rows.sparkSession, release):
-        return materialize(rows, label)

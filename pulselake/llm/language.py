@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pulselake.llm.batches import map_texts
 from pulselake.llm.frames import let, whole_text, with_fields
 from pulselake.llm.language_model import LanguageModel, Training, fit_model
+from pulselake.llm.steps import stored_lookup
 from pulselake.llm.words import LETTERS, split_words
-from pulselake.sources.scratch import lookup_table
 
 UNDETERMINED = "und"
 
@@ -33,7 +33,7 @@ def learn_languages(labelled: DataFrame, training: Training = Training()) -> Lan
     learn from, the model knows no language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = lookup_table(usable.groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes")
+    sizes = stored_lookup(usable.groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes")
     # About the text's place in a random order of its language, found without sorting the language.
     place = (F.xxhash64("text", F.lit(training.seed)) / 2.0**64 + 0.5) * F.col("texts")
     spread_words = let(

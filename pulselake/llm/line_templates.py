@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.frames import let, stored, text_key, with_fields, with_finding
-from pulselake.sources.scratch import lookup_table
+from pulselake.llm.frames import let, text_key, with_fields, with_finding
+from pulselake.llm.steps import in_steps, stored, stored_lookup
 
 VARIABLE = "<*>"
 
@@ -49,12 +49,6 @@ def drop_recurring_lines(
     text that was merely copied often survives once. Other lines stay byte for byte. `n_lines`
     counts the lines before: one in an empty text, none in a null text, which stays null.
     """
-    lines = recurring_lines(documents, tree)
-    if keep_first:
-        lines = lines.where(~F.col("doc_id").eqNullSafe(F.col("first_holder")))
-    numbers = lines.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set("line_no")).alias("dropped")
-    )
 
     def without_dropped(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "dropped")
@@ -63,7 +57,7 @@ def drop_recurring_lines(
             F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         )
 
-    marked = with_finding(documents, stored(numbers, "dropped-lines"), "dropped")
+    marked = with_finding(documents, _dropped_lines(documents, tree, keep_first), "dropped")
     return with_fields(marked, let(F.split("text", "\n"), without_dropped))
 
 
@@ -92,6 +86,15 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     )
 
 
+@in_steps
+def _dropped_lines(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    lines = recurring_lines(documents, tree)
+    if keep_first:
+        lines = lines.where(~F.col("doc_id").eqNullSafe(F.col("first_holder")))
+    numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
+    return lines.groupBy("doc_id", "text_key").agg(numbers)
+
+
 def _parse_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's `form`, which is its tokens with the obvious variables masked, and its leaf."""
 
@@ -117,7 +120,7 @@ def _busy_forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         F.count("*").alias("lines"), (F.min("form_key") < F.max("form_key")).alias("differ")
     )
     busy = leaves.where(F.col("differ") & (F.col("lines") >= tree.min_documents)).select("leaf")
-    members = lines.join(lookup_table(busy, "busy-leaves"), "leaf", "left_semi")
+    members = lines.join(stored_lookup(busy, "busy-leaves"), "leaf", "left_semi")
     forms = members.groupBy("leaf", "form_key", "form").agg(F.count("*").alias("lines"))
     return stored(forms, "busy-forms")
 

@@ -21,7 +21,8 @@ from pulselake.llm.arrays import bounds_of, list_array
 from pulselake.llm.batches import map_texts
 from pulselake.llm.circulant_minhash import MinHash
 from pulselake.llm.components import connected_components, with_root
-from pulselake.llm.frames import has_words, let, spare_name, stored, whole_text, with_fields
+from pulselake.llm.frames import has_words, let, spare_name, whole_text, with_fields
+from pulselake.llm.steps import in_steps, stored
 
 BLOCK_SHINGLES = 1 << 18
 
@@ -72,6 +73,7 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+@in_steps
 def _groups_of_texts(documents: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     """Per `digest` of a text with words: `n_shingles`, `component_id` and whether it `leads`."""
     keyed = documents.select("doc_id", _digest().alias("digest"), whole_text().alias("text"))
@@ -127,7 +129,8 @@ def _shingle_sets(documents: DataFrame, texts: DataFrame, minhash: MinHash) -> D
 
     wanted = texts.select("node", "first_id", F.col("digest").alias("wanted"))
     is_first = (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    chosen = documents.join(wanted, is_first).select("node", "text").distinct()
+    # The wanted texts grow with the corpus. Hashing them per partition spares the documents a sort.
+    chosen = documents.join(wanted.hint("shuffle_hash"), is_first).select("node", "text").distinct()
     shingles = map_texts(F.col("text"), as_lists, "array<long>").alias("shingles")
     return stored(chosen.select("node", shingles), "shingle-sets")
 
@@ -155,7 +158,7 @@ def _contenders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members of open buckets that have enough shingles in other groups to link with one."""
     undecided = stored(_spanning_groups(members, "bucket"), "open-members")
     nodes = undecided.select("node", "root", "n_shingles").distinct()
-    shingles = nodes.join(sets, "node").select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    shingles = nodes.join(sets, "node").withColumn("shingle", F.explode("shingles"))
     shared = _spanning_groups(shingles, "shingle").groupBy("node", "n_shingles").count()
     enough = shared.where(100 * F.col("count") >= percent * F.col("n_shingles"))
     return stored(undecided.join(enough, "node", "left_semi"), "contenders")

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from pulselake.llm.arrays import list_array
 from pulselake.llm.cross_polytope import CrossPolytopeHash, axis_count
-from pulselake.llm.frames import stored
-from pulselake.sources.scratch import lookup_table
+from pulselake.llm.steps import in_steps, stored, stored_lookup
 
 _MATCHES = "query_id long, vec_id long, score double"
 _SMALLEST_MEAN_BUCKET = 16
@@ -44,6 +43,7 @@ class Search:
     seed: int = 0
 
 
+@in_steps
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, search: Search = Search()
 ) -> DataFrame:
@@ -95,7 +95,7 @@ def tune_probes(
     """How many buckets per table a sample of queries must probe to reach the target recall."""
     sample = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(search.tuning_queries)
     sample = stored(sample.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "sample")
-    truth = lookup_table(exact_neighbours(vectors, sample, k, search), "true-neighbours")
+    truth = stored_lookup(exact_neighbours(vectors, sample, k, search), "true-neighbours")
     pairs = (
         truth.join(vectors, "vec_id")
         .groupBy("query_id", "vec_id")
@@ -151,7 +151,7 @@ def _search_buckets(index: DataFrame, probes: DataFrame, k: int, search: Search)
     grid = block_counts(index, search.cell_vectors, "vector_block").join(
         block_counts(probes, search.cell_queries, "query_block"), "bucket"
     )
-    grid = lookup_table(grid, "cells")
+    grid = stored_lookup(grid, "cells")
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one block of its own side, and there opposite every block of the other."""

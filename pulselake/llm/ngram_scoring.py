@@ -26,7 +26,8 @@ from pulselake.llm.backoff_automaton import (
     distinct_keys,
 )
 from pulselake.llm.batches import text_batches
-from pulselake.llm.frames import stored, whole_text
+from pulselake.llm.frames import whole_text
+from pulselake.llm.steps import in_steps, stored
 from pulselake.llm.words import LOWER_CASE, Words, split_words
 
 SHARD_BYTES = 4 << 20
@@ -42,6 +43,7 @@ _SCORES = """doc_id long, trained boolean, n_tokens long, n_known long,
     unigram_score double, score double"""
 
 
+@in_steps
 def score_documents(
     documents: DataFrame,
     train: Column,

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.llm.frames import spare_name, stored
+from pulselake.llm.frames import spare_name
 from pulselake.llm.grouping_genetics import Evolution, Island
+from pulselake.llm.steps import in_steps, stored
 from pulselake.llm.token_pieces import SEQUENCE_TOKENS
 
 _ISLANDS = "shard long, island int, lengths array<long>, packings array<array<int>>"
@@ -38,7 +39,7 @@ def pack_pieces(
         F.col(row).alias("row"), F.col("length").cast("long")
     )
     name = spare_name(numbered)
-    places = stored(_place(items, capacity, evolution), "places").select(F.struct("*").alias(name))
+    places = _places(items, capacity, evolution).select(F.struct("*").alias(name))
     place = F.col(name)
     placed = numbered.join(places, F.col(row) == place["row"], "left").withColumns(
         {
@@ -50,7 +51,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids`, its `length`, and the `doc_ids` and `offsets` of its pieces."""
+    """Each sequence's `ids` and `length`, with the `doc_ids` and `offsets` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = placed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
     return sequences.select(
@@ -62,7 +63,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _place(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+@in_steps
+def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """The place of each item's `row`. A sequence is named after its first row."""
     shard = F.pmod(F.xxhash64("row"), F.lit(items.count() // evolution.shard_items + 1))
     longest_first = F.sort_array(F.collect_list(F.struct("length", "row")), asc=False)

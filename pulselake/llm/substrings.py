@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from pulselake.llm.arrays import list_array, ranges
 from pulselake.llm.batches import text_batches, text_slices
-from pulselake.llm.frames import stored, text_key, whole_text, with_fields, with_finding
+from pulselake.llm.frames import text_key, whole_text, with_fields, with_finding
+from pulselake.llm.steps import in_steps, stored
 from pulselake.llm.words import AS_WRITTEN, RollingHash, split_words
 
 WINDOW_WORDS = 50
@@ -41,6 +42,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     return with_fields(marked, cut("text", "removed"))
 
 
+@in_steps
 def repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per affected `doc_id` and `text_key`, the maximal word intervals to remove, as `removed`.
 
@@ -67,7 +69,7 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataF
 
     singly = _with_is_repeat(windows(judged.where("NOT is_repeat")), "hash").where("is_repeat")
     repeated = windows(judged.where("is_repeat")).unionByName(singly.drop("is_repeat"))
-    return stored(_merge_windows(repeated, window), "repeated-passages")
+    return _merge_windows(repeated, window)
 
 
 def _with_is_repeat(rows: DataFrame, key: str) -> DataFrame:

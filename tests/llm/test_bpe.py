@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library and against merging by linear search."""
 
 from hashlib import sha256
+from operator import add
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ def library(ranks_path):
 def test_the_tree_merges_like_a_linear_search(text, tokens):
     ranks = {token.encode(): rank for rank, token in enumerate([*"abc", *tokens])}
     parts = [letter.encode() for letter in text]
-    while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while pairs := [(ranks[p], n) for n, p in enumerate(map(add, parts, parts[1:])) if p in ranks]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     assert merge_bytes(text.encode(), ranks) == [ranks[part] for part in parts]

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from pulselake.llm.frames import read_documents, stored
+from pulselake.llm.frames import read_documents
+from pulselake.llm.steps import stored
 from tests.llm.corpora import assert_extras_survive, with_extras
 
 CLASHING = ("score", "rejected", "dropped", "removed", "original", "kept", "length")

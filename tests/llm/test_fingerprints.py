@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, assert_extras_survive, frame, plan_of,
 
 
 def compare(spark, pairs):
-    texts = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], "a string, b string")
+    texts = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], ["a", "b"])
     a, b = F.col("a"), F.col("b")
     sketches = texts.select(sketch(a).alias("a"), sketch(b).alias("b"))
     return sketches.select(resemblance(a, b), containment(a, b), containment(b, a)).collect()
@@ -50,7 +50,8 @@ def test_odd_and_repeated_texts(spark):
     result = fingerprint_documents(frame(spark, [*enumerate(ODD_TEXTS)] * 2)).orderBy("doc_id")
     rows = result.collect()
     assert rows[::2] == rows[1::2]
-    assert [(len(row.fingerprint), row.n_shingles) for row in rows[:8:2]] == [(0, 0)] * 3 + [(16, 1)]
+    sizes = [(len(row.fingerprint), row.n_shingles) for row in rows[:8:2]]
+    assert sizes == [(0, 0), (0, 0), (0, 0), (16, 1)]
     assert "Python" not in plan_of(result)
 
 

@@ -58,7 +58,7 @@ def test_odd_texts_and_unknown_scripts_are_rejected(spark, documents, model):
 
 def test_a_small_sample_has_every_language_under_any_partitioning(documents):
     training = Training(max_documents=40, min_updates=200)
-    first, second = (learn_languages(rows, training) for rows in (documents, documents.repartition(7)))
+    first, second = (learn_languages(documents.repartition(n), training) for n in (1, 7))
     assert first.languages == ("de", "en", "es", "fr")
     assert np.array_equal(first.table, second.table)
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pulselake.llm import queries
 from pulselake.llm.frames import read_documents
 from pulselake.llm.license_texts import KEY_PHRASES, NOTICES, Template
-from pulselake.llm.licenses import Chaining, scan_licenses
+from pulselake.llm.licenses import scan_licenses
 from pulselake.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import ODD_TEXTS, assert_extras_survive, frame, prose, unordered, with_extras
 
@@ -42,8 +42,8 @@ def test_matches_chain_across_small_gaps_and_in_template_order_only(spark):
         "twice": words + words,
     }
     rows = frame(spark, enumerate(map(" ".join, texts.values())))
-    found = scan_licenses(rows, [Template("terms", "own", " ".join(words))], Chaining())
-    spans = [[(s.start, s.end, s.coverage) for s in row.licenses] for row in sorted(found.collect())]
+    found = scan_licenses(rows, [Template("terms", "own", " ".join(words))]).collect()
+    spans = [[(s.start, s.end, s.coverage) for s in row.licenses] for row in sorted(found)]
     assert dict(zip(texts, spans, strict=True)) == {
         "whole": [(3, 43, 1.0)],
         "one word changed": [(0, 40, 39 / 40)],

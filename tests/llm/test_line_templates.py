@@ -88,7 +88,8 @@ def test_repeats_within_a_document_or_of_a_row_count_once(spark):
 
 def test_odd_and_very_long_texts_match_the_sequential_version(spark):
     long = "\n".join(f"Accept cookies\n{word}" for word in prose(1, 30_000))
-    rows = [*pages(5), *enumerate([*ODD_TEXTS, long, "Accept cookies"], 10), (None, "a\nAccept cookies")]
+    rows = [*pages(5), *enumerate([*ODD_TEXTS, long, "Accept cookies"], 10)]
+    rows.append((None, "a\nAccept cookies"))
     result = drop_recurring_lines(frame(spark, rows)).collect()
     assert unordered(row[:2] for row in result) == unordered(sequential_dedup(rows, TemplateTree()))
     assert [row.n_lines for row in sorted(r for r in result if r.doc_id in (10, 11))] == [0, 1]

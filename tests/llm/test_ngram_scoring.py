@@ -46,7 +46,9 @@ class PlainModel:
 
 
 def assert_close(got, expected):
-    assert unordered(got) == [pytest.approx(row, rel=1e-9) for row in unordered(expected)]
+    for row, wanted in zip(unordered(got), unordered(expected), strict=True):
+        assert row[:-2] == wanted[:-2]
+        assert row[-2:] == pytest.approx(wanted[-2:], rel=1e-9)
 
 
 def test_the_definition_is_a_distribution_in_every_context():

@@ -60,7 +60,8 @@ def test_evolution_beats_best_fit_where_only_triples_fill_a_bin(spark):
 def test_sequences_from_many_shards_hold_every_piece(spark):
     rows = [(n % 150, " ".join(prose(n % 150, n % 25))) for n in range(300)]
     path = tokenizer_file(queries.PACKING_TOKENIZER)
-    placed = pack_pieces(cut_into_pieces(frame(spark, rows), path, 64), 64, Evolution(shard_items=50))
+    pieces = cut_into_pieces(frame(spark, rows), path, 64)
+    placed = pack_pieces(pieces, 64, Evolution(shard_items=50))
     unpacked = [
         (doc_id, row.ids[4 * start : 4 * end])
         for row in assemble_sequences(placed).collect()
@@ -72,9 +73,9 @@ def test_sequences_from_many_shards_hold_every_piece(spark):
 
 def test_the_saved_query_is_within_one_percent_of_the_lower_bound(spark, sample_dir):
     rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
-    expected = plain_pieces(rows, tokenizer_file(queries.PACKING_TOKENIZER), 2048)
+    pieces = plain_pieces(rows, tokenizer_file(queries.PACKING_TOKENIZER), 2048)
     placed = queries.sequence_packing(spark, sample_dir).collect()
-    assert unordered(row[:5] for row in placed) == unordered((*p, crc32(ids)) for *p, ids in expected)
+    assert unordered(row[:5] for row in placed) == unordered((*p, crc32(ids)) for *p, ids in pieces)
     lower_bound = math.ceil(sum(row.length for row in placed) / 2048)
     assert count_sound_sequences(placed, 2048) <= 1.01 * lower_bound
 
