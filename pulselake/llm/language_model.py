@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from pulselake.llm.arrays import bounds_of, ranges, scramble, slices_by_size, sums_between
+from pulselake.llm.arrays import bounds_of, ranges, scramble, sums_between
 from pulselake.llm.words import LETTERS, Words, split_words
 
 _LONGEST_SUBWORD = 4
@@ -154,7 +154,7 @@ def _calibrate(
         half_evidence=half_evidence,
         # Languages that are trivial to tell apart must not make near-certainty a requirement.
         min_score=min(0.9, np.quantile(right, training.false_rejections)) if len(right) else 0.0,
-        # Names and terms lower the familiarity of good texts; an unknown script more than halves it.
+        # Names and terms lower a good text's familiarity; an unknown script more than halves it.
         min_familiarity=np.quantile(familiarity, training.false_rejections) / 2,
     )
 
@@ -171,9 +171,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _row_sums(table: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of the table's rows for each sequence of row numbers."""
+    """The sum of the table's rows for each sequence of row numbers, however long."""
     sums = np.zeros((len(bounds) - 1, table.shape[1]), table.dtype)
-    for part in slices_by_size(np.diff(bounds), _ROWS_AT_ONCE):
-        edges = bounds[part.start : part.stop + 1]
-        sums[part] = sums_between(table.take(rows[edges[0] : edges[-1]], axis=0), edges - edges[0])
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        part = table.take(rows[start : start + _ROWS_AT_ONCE], axis=0)
+        edges = np.clip(bounds - start, 0, len(part))
+        touched = np.flatnonzero(np.diff(edges))
+        sums[touched] += np.add.reduceat(part, edges[touched])
     return sums
