@@ -6,22 +6,30 @@ Nulls in other columns and columns of any other name pass through, and an empty
 output. Texts are processed whole, however long.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.llm.fragments import tokenizer_file
-from pulselake.llm.frames import has_words, read_documents, stored
+from pulselake.llm.frames import has_words, read_documents
 from pulselake.llm.language import identify_languages, learn_languages
 from pulselake.llm.line_templates import drop_recurring_lines
 from pulselake.llm.near_duplicates import drop_near_duplicates
-from pulselake.llm.packing import pack_pieces
+from pulselake.llm.packing import assemble_sequences, pack_pieces
 from pulselake.llm.queries import PACKING_TOKENIZER
+from pulselake.llm.steps import stored
 from pulselake.llm.substrings import remove_repeated_passages
 from pulselake.llm.token_pieces import cut_into_pieces
+from pulselake.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rejects, and all without a letter."""
+    """Drop the documents that a model of the labelled ones rejects.
+
+    So go null and empty texts, and all others without a letter. A null `lang` only keeps a row out
+    of training, and without any label every text with a letter stays. Repeated rows fare alike.
+    """
     judged = identify_languages(_set_aside(docs), learn_languages(docs))
     return _restore(judged.where(~F.col("rejected")), is_changed=F.lit(False))
 
@@ -30,7 +38,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop recurring lines, and the documents that had nothing else.
 
     A template stays in its first document. Otherwise a text with many copies would vanish from all
-    of them before the next stage could keep one.
+    of them before the next stage could keep one. Null, empty and repeated rows pass.
     """
     cleaned = drop_recurring_lines(_set_aside(docs), keep_first=True)
     return _restore(cleaned, is_changed=F.size("dropped") > 0)
@@ -42,13 +50,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that a smaller id holds too, and drop what had nothing else."""
+    """Cut passages of 50 words that a smaller id holds too, and drop what had nothing else.
+
+    Null and empty texts pass, as do rows without an id. Rows with the same id spare each other.
+    """
     cleaned = remove_repeated_passages(_set_aside(docs))
     return _restore(cleaned, is_changed=F.col("n_removed") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its place in a sequence."""
+    """One row per piece of a document, with its token `ids` and its place in a sequence.
+
+    A null or empty text is a single end id, and a repeated row is packed each time.
+    """
     texts = docs.select("doc_id", "text")
     return pack_pieces(cut_into_pieces(texts, tokenizer_file(PACKING_TOKENIZER)))
 
@@ -70,6 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Turn the documents of a data folder into packed training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.output)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """What an operator needs, with the rest of the row where no result column can replace it."""
     rest = F.struct("*").withField("text", F.lit(""))
@@ -83,3 +106,7 @@ def _restore(cleaned: DataFrame, is_changed: Column) -> DataFrame:
         length = F.when(is_changed, F.char_length("text")).otherwise(F.col("original.n_chars"))
         row = row.withField("n_chars", length)
     return cleaned.where(has_words() | ~is_changed).select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
