@@ -3,7 +3,7 @@
 The groups are those that checking all pairs of each band bucket would give, without listing them:
 
 1. Exact copies are one node.
-2. Each node of a bucket is checked against the bucket's first node, which joins up most groups.
+2. Each node of a bucket is checked against its most typical node, which joins up most groups.
 3. Only buckets that still span several groups stay open. A node leaves them if too few of its
    shingles occur in other groups for any link, as when documents merely share a passage.
 4. What remains is cut into tiles of bounded size, in which tasks compare across groups and report
@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.llm.arrays import bounds_of, list_array
@@ -85,7 +85,7 @@ def _groups_of_texts(documents: DataFrame, minhash: MinHash, block_shingles: int
         .agg(F.min("doc_id").alias("first_id"))
     )
     texts = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "signed-texts")
-    members = _bucket_members(texts)
+    members = stored(_bucket_members(texts), "bucket-members")
     sets = _shingle_sets(keyed, texts.join(members, "node", "left_semi"), minhash)
 
     stars = connected_components(_links_to_pivots(members, sets, minhash.percent))
@@ -114,11 +114,18 @@ def _sign(minhash: MinHash, texts: pa.Array) -> pa.StructArray:
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, each with the bucket's first node as `pivot`."""
+    """The nodes of each bucket that has several, each with the bucket's `pivot`.
+
+    That is the node with the most company in all its buckets. In a crowd of edited copies it is the
+    original, to which the others link even where they are too far from each other.
+    """
     entries = texts.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = stored(ends.where("pivot < last").drop("last"), "shared-buckets")
-    return stored(entries.join(shared, "bucket"), "bucket-members")
+    sizes = stored(entries.groupBy("bucket").count().where("count > 1"), "shared-buckets")
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = stored(entries.join(sizes, "bucket").withColumn("company", company), "members")
+    typical = F.max(F.struct("company", "node"))["node"].alias("pivot")
+    pivots = stored(members.groupBy("bucket").agg(typical), "pivots")
+    return members.join(pivots, "bucket").select(*entries.columns, "pivot")
 
 
 def _shingle_sets(documents: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
