@@ -27,14 +27,14 @@ def text_batches(
             yield batch[part]
 
 
-def map_texts(
-    texts: Column, compute: Callable[[pa.Array], pa.Array], kind: str, limit: int = BATCH_BYTES
-) -> Column:
+def map_texts(texts: Column, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type `kind` from a function that gives one value for each non-null text."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in text_slices(batch, limit):
+            for part in text_slices(batch):
                 yield compute(batch[part])
+            # Arrow keeps freed memory for reuse, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, kind)(texts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pulselake.llm.arrays import bounds_of, cut_bytes, slices_by_size, text_bytes
 from pulselake.llm.batches import map_texts
-from pulselake.llm.fragments import ENCODING_BATCH_BYTES, SPLIT_PATTERN, FragmentCache
+from pulselake.llm.fragments import SPLIT_PATTERN, FragmentCache
 from pulselake.llm.frames import whole_text, with_fields
 
 _NO_PAIR = 1 << 62
@@ -30,12 +30,8 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty text has no ids. There are no special tokens: their names are ordinary text.
     """
     rank_file = Path(ranks_path).read_bytes()
-    ids = map_texts(
-        F.make_valid_utf8(whole_text()),
-        lambda texts: _encoder(rank_file).encode(texts),
-        "array<int>",
-        ENCODING_BATCH_BYTES,
-    )
+    texts = F.make_valid_utf8(whole_text())
+    ids = map_texts(texts, lambda batch: _encoder(rank_file).encode(batch), "array<int>")
     return with_fields(documents, F.struct(ids.alias("ids")))
 
 

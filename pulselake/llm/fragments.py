@@ -16,7 +16,6 @@ from pulselake.llm.arrays import cut_bytes, list_array, text_bytes
 
 # The split pattern of the GPT-2 family of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ENCODING_BATCH_BYTES = 4 << 20
 
 # The bytes with which white space outside ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -35,7 +34,7 @@ class FragmentCache:
     """Encodes texts through `encode_new`, remembering the ids of recently seen fragments."""
 
     def __init__(
-        self, encode_new: Callable[[list[str]], pa.ListArray], capacity: int = 1_000_000
+        self, encode_new: Callable[[list[str]], pa.ListArray], capacity: int = 500_000
     ) -> None:
         self._encode_new = encode_new
         self._capacity = capacity

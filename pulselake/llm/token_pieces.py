@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from pulselake.llm.arrays import bounds_of, cut_bytes, list_array, ranges
 from pulselake.llm.batches import map_texts
-from pulselake.llm.fragments import ENCODING_BATCH_BYTES, FragmentCache
+from pulselake.llm.fragments import FragmentCache
 from pulselake.llm.frames import whole_text, with_each
 
 SEQUENCE_TOKENS = 2048
@@ -39,7 +39,6 @@ def cut_into_pieces(
         F.make_valid_utf8(whole_text()),
         lambda texts: _cut(_encoder(definition)(texts), capacity, end_id),
         _PIECES,
-        ENCODING_BATCH_BYTES,
     )
     return with_each(documents, pieces).drop("text")
 
