@@ -28,6 +28,8 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Add `ids`, the tokens of `text` by a file with one base64 token and its rank on each line.
 
     A null or empty text has no ids. There are no special tokens: their names are ordinary text.
+    Each row, repeated or not, is encoded whole. An existing `ids` is replaced, other columns pass
+    through, and an empty table stays empty.
     """
     rank_file = Path(ranks_path).read_bytes()
     texts = F.make_valid_utf8(whole_text())

@@ -23,7 +23,9 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add the `sketch` of `text`, the same as a `fingerprint` string, and `n_shingles`, estimated.
 
-    Works row by row, without a shuffle. A null, empty or blank text has an empty sketch.
+    Works row by row, without a shuffle. A null, empty or blank text has an empty sketch. Equal
+    texts, so repeated rows too, have equal fingerprints, and a text of any length counts whole.
+    Columns of these three names are replaced, and an empty table stays empty.
     """
 
     def fields(hashes: Column) -> Column:

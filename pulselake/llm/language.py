@@ -61,7 +61,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     `lang_pred` is the likeliest language, of equals the first by name, even for a rejected text.
     A text is rejected if its score is too low or too few of its subwords are familiar. A text that
     is null or has no letter is `und` with score 0, and rejected. A model that knows no language
-    calls every other text `und` as well, but has no ground to reject it.
+    calls every other text `und` as well, but has no ground to reject it. Each row, repeated or
+    not, is judged whole. Columns of these three names are replaced; an empty table stays empty.
     """
     kind = "lang_pred string, score double, rejected boolean"
     texts = F.make_valid_utf8(whole_text())

@@ -53,6 +53,8 @@ def scan_licenses(
     has its `template` and `label`, the words `start` to `end` of the text (from 0, without the
     end), the same range in the template, and the matched share of the template as `coverage`.
     Spans of different templates may overlap. A null or empty text has no words and no spans.
+    Spans that start together keep the order of the templates. Each row, repeated or not, is
+    scanned whole. Columns of these two names are replaced, and an empty table stays empty.
     """
     scanner = _Scanner(templates, chaining)
     return with_fields(documents, map_texts(whole_text(), scanner.scan, _RESULT))

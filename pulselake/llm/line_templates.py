@@ -47,7 +47,9 @@ def drop_recurring_lines(
 
     With `keep_first`, a template stays in the document with the smallest id that has it, so a
     text that was merely copied often survives once. Other lines stay byte for byte. `n_lines`
-    counts the lines before: one in an empty text, none in a null text, which stays null.
+    counts the lines before: one in an empty text, none in a null text, which stays null. Texts
+    of any length are cleaned whole, and a repeated row is cleaned alike each time. Columns of the
+    two new names are replaced, and an empty table stays empty.
     """
 
     def without_dropped(lines: Column) -> Column:

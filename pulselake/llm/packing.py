@@ -31,7 +31,8 @@ def pack_pieces(
     Offsets start at 0 and leave no gaps. No shard needs more sequences than best fit by decreasing
     length would. Every row is placed, repeated ones too. A row whose length is null, not positive
     or at least the capacity gets a sequence of its own. Rows of equal length are interchangeable:
-    which of them goes where follows the order in which they are read.
+    which of them goes where follows the order in which they are read. Columns of the two new
+    names are replaced, others pass through with their nulls, and an empty table stays empty.
     """
     row = spare_name(pieces)
     numbered = stored(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")

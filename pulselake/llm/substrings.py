@@ -35,7 +35,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     """Cut the `repeated_passages` out of `text`; add `removed`, `n_words` and `n_removed`.
 
     `n_words` counts the words before the cut. A passage goes with the white space after it, and
-    the rest of the text stays byte for byte. A null text stays null and has no words.
+    the rest of the text stays byte for byte. A null text stays null and has no words. Texts of
+    any length are cut whole, and a repeated row is cut alike each time. Columns of the three new
+    names are replaced, and an empty table stays empty.
     """
     marked = with_finding(documents, repeated_passages(documents, window), "removed")
     cut = F.arrow_udf(_cut_passages, "text string, n_words long, n_removed long")

@@ -32,7 +32,8 @@ def cut_into_pieces(
     A document is the ids of its text by a `tokenizers` file, without added special tokens, and
     then `end_id`, which is all that a null or empty text has. Only a document of over `capacity`
     ids is cut, into full pieces after a first one that holds the remainder. `start` counts the
-    document's ids before the piece, and `ids` holds little-endian unsigned 32-bit numbers.
+    document's ids before the piece, and `ids` holds little-endian unsigned 32-bit numbers. A
+    repeated row gives its pieces again, and columns of these four names are replaced.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     pieces = map_texts(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, run
 from pulselake.llm.frames import read_documents
 from pulselake.llm.steps import stored
-from tests.llm.corpora import assert_extras_survive, with_extras
+from tests.llm.corpora import assert_extras_survive, frame, unordered, with_extras
 
 CLASHING = ("score", "rejected", "dropped", "removed", "original", "kept", "length")
 
@@ -32,7 +32,8 @@ def outputs(spark, sample_dir):
         5041: f"{text[13]} {' '.join(text[12].split()[:60])}",
         5050: "\n".join([text[14]] * 2000),
     }
-    rows = [(n, t, None, None, t and len(t) or 0) for n, t in [*planted.items(), (5000, text[0])]]
+    texts = [*planted.items(), (5000, text[0]), (None, text[15])]
+    rows = [(doc_id, own, None, None, len(own or "")) for doc_id, own in texts]
     results = [with_extras(sample.union(spark.createDataFrame(rows, sample.schema)), *CLASHING)]
     for name, stage in STAGES:
         results.append(stored(stage(spark, results[-1], sample_dir), name))
@@ -77,7 +78,13 @@ def test_filtering_stages_keep_the_columns_and_their_lengths(outputs):
 
 def test_all_that_is_left_is_packed(outputs):
     packed = outputs[-1].where("piece = 0").select("doc_id")
-    assert sorted(packed.collect()) == sorted(outputs[-2].select("doc_id").collect())
+    assert unordered(packed.collect()) == unordered(outputs[-2].select("doc_id").collect())
+
+
+@pytest.mark.parametrize(("name", "stage"), STAGES[1:])
+def test_a_later_stage_passes_null_and_empty_texts_on(spark, sample_dir, name, stage):
+    result = stage(spark, frame(spark, [(1, None), (2, ""), (2, "")]), sample_dir)
+    assert sorted(row.doc_id for row in result.collect()) == [1, 2, 2]
 
 
 def test_an_empty_corpus(spark, sample_dir, tmp_path):
