@@ -83,7 +83,6 @@ def _with_supported_template(shapes: DataFrame, share: float, min_lines: int) ->
         enough = counts.join(support, "reason").where("line_count >= support")
         return materialize(enough.selectExpr("reason", key, f"{key} AS supported"), "frequent")
 
-    shape = ["reason", "template"]
     tokens = F.regexp_extract_all("template", F.lit(_TOKEN), 0)
     distinct = _merge(shapes).withColumn("tokens", tokens)
     uses = distinct.selectExpr("*", "explode(array_distinct(tokens)) AS token")
@@ -91,8 +90,8 @@ def _with_supported_template(shapes: DataFrame, share: float, min_lines: int) ->
     words = F.sort_array(F.collect_list(F.struct("position", "supported")))["supported"]
     general = F.regexp_replace(F.array_join(words, "", WILDCARD), _WILDCARD_RUN, WILDCARD)
     candidates = materialize(
-        distinct.selectExpr(*shape, "line_count", "posexplode(tokens) AS (position, token)")
-        .selectExpr("* EXCEPT (template)", "xxhash64(template) AS shape_key")
+        distinct.withColumn("shape_key", F.xxhash64("template"))
+        .selectExpr("*", "posexplode(tokens) AS (position, token)")
         .join(vocabulary, ["reason", "token"], "left")
         .groupBy("reason", "shape_key", "line_count")
         .agg(general.alias("general"))

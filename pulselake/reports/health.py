@@ -4,7 +4,6 @@ Events are reduced to time buckets first. Windows then run over buckets, whose n
 the calendar and not with the traffic.
 """
 
-from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import combinations

@@ -9,7 +9,6 @@ from pulselake.plans.landing import landing_rows, stage_landing
 from pulselake.plans.upsert import stage_correction, stage_merge
 from pulselake.schemas import SERVICES
 from pulselake.sources.scratch import cached
-from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.job import Batch, StreamJob
 
 
