@@ -57,6 +57,23 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def to_varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each sequence of non-negative numbers as a binary, at seven bits to the byte."""
+    sizes = np.searchsorted(1 << np.arange(7, 63, 7), numbers, "right") + 1
+    places, ends = ranges(np.zeros_like(sizes), sizes), bounds_of(sizes)
+    data = (np.repeat(numbers, sizes) >> 7 * places).astype(np.uint8) | 0x80
+    data[ends[1:] - 1] &= 0x7F
+    return cut_bytes(data, ends[bounds], pa.binary())
+
+
+def from_varints(binaries: pa.Array) -> np.ndarray:
+    """The numbers in the binaries of `to_varints`, one after the other."""
+    data = np.frombuffer(text_bytes(binaries)[0], np.uint8)
+    bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    places = ranges(np.zeros(len(bounds) - 1, int), np.diff(bounds))
+    return sums_between((data & 0x7F).astype(np.int64) << 7 * places, bounds)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values evenly over all bits, one to one."""
     # The shifts and multipliers of the SplitMix64 generator.

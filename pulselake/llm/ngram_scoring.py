@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.arrays import bounds_of, list_array, ranges, sums_between
+from pulselake.llm.arrays import (
+    bounds_of,
+    from_varints,
+    list_array,
+    ranges,
+    sums_between,
+    to_varints,
+)
 from pulselake.llm.backoff_automaton import (
     END,
     START,
@@ -37,8 +44,8 @@ BUCKET_TOKENS = 1 << 20
 _MARKS = [b" start", b" end"]
 _SHARDS = """doc_ids array<long>, trained array<boolean>, lengths array<long>, size long,
     hashes binary, codes binary"""
-_QUESTIONS = "shard long, bucket long, keys array<long>, counts array<int>"
-_ANSWERS = "shard long, bucket long, counts array<long>, discovered long"
+_QUESTIONS = "shard long, bucket long, keys array<long>, counts binary"
+_ANSWERS = "shard long, bucket long, counts binary, discovered long"
 _SCORES = """doc_id long, trained boolean, n_tokens long, n_known long,
     unigram_score double, score double"""
 
@@ -60,7 +67,8 @@ def score_documents(
 
     Returns only `doc_id` (null stays null), `trained`, `n_tokens`, `n_known` (seen in training),
     the log10 probabilities `unigram_score` (add-one) and `score` (the model's), `train_tokens` and
-    `perplexity`.
+    `perplexity`. Other columns play no part, and an empty table gives an empty result. A text
+    longer than a shard is a shard of its own.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"),
@@ -131,10 +139,6 @@ def _per_text(shard: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return shard[column][0].values.to_numpy(zero_copy_only=False)
 
 
-def _joined(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
-
-
 def _ask(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         *_, (ends, all_keys) = _stream(shard).ngram_keys(n)
@@ -148,21 +152,21 @@ def _ask(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> Iterator[pa
                 "shard": pa.repeat(shard["shard"][0], len(used)),
                 "bucket": used.view(np.int64),
                 "keys": list_array(bounds_of(sizes), keys.view(np.int64)),
-                "counts": list_array(bounds_of(sizes), counts.astype(np.int32)),
+                "counts": to_varints(counts, bounds_of(sizes)),
             }
         )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Each question's total counts. The first also tells how many keys training has seen."""
-    keys, indexes = distinct_keys(_joined(questions["keys"]))
-    totals = np.bincount(indexes, _joined(questions["counts"]), len(keys)).astype(np.int64)
-    bounds = bounds_of(questions["counts"].combine_chunks().value_lengths().to_numpy())
+    asked, counts = (questions[name].combine_chunks() for name in ("keys", "counts"))
+    keys, indexes = distinct_keys(asked.flatten().to_numpy())
+    totals = np.bincount(indexes, from_varints(counts), len(keys)).astype(np.int64)
     return pa.table(
         {
             "shard": questions["shard"],
             "bucket": questions["bucket"],
-            "counts": list_array(bounds, totals[indexes]),
+            "counts": to_varints(totals[indexes], bounds_of(asked.value_lengths().to_numpy())),
             "discovered": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
         }
     )
@@ -173,7 +177,7 @@ def _score_shard(
 ) -> pa.Table:
     stream, answers = _stream(shard), answers.sort_by("bucket")
     counts = [
-        _joined(answers["counts"].filter(answers["n"].to_numpy() == n))
+        from_varints(answers["counts"].combine_chunks().filter(answers["n"].to_numpy() == n))
         for n in range(1, smoothing.order + 1)
     ]
     automaton = BackoffAutomaton(stream, counts, root_total, smoothing)
