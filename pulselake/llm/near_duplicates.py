@@ -1,13 +1,14 @@
 """Grouping near-duplicate documents by MinHash bands, with every link confirmed on full sets.
 
-The groups are those that checking all pairs of each band bucket would give, without listing them:
+No link between two texts of a band bucket is lost, and yet their pairs are never listed:
 
 1. Exact copies are one node.
-2. Each node of a bucket is checked against its most typical node, which joins up most groups.
-3. Only buckets that still span several groups stay open. A node leaves them if too few of its
+2. Each bucket names its most typical node as pivot, and the buckets of a pivot form its circle.
+   Checking every member against its pivot joins up most groups.
+3. Only circles that still span several groups stay open. A node leaves them if too few of its
    shingles occur in other groups for any link, as when documents merely share a passage.
 4. What remains is cut into tiles of bounded size, in which tasks compare across groups and report
-   just enough links to connect them. A bucket's largest group is never compared with itself.
+   just enough links to connect them. A circle's largest group is never compared with itself.
 """
 
 from functools import partial
@@ -38,6 +39,8 @@ def group_near_duplicates(
     Words lie between ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
     shingle, and a null or blank text has none and is linked with nothing. Links follow the texts
     alone. A row without an id joins its text's group, and is kept only if no member has an id.
+    A repeated row gets the same result each time, and texts of any length are compared whole.
+    Columns of the three new names are replaced, and an empty table stays empty.
     `block_shingles` sets the memory of a task and changes no result.
     """
     digest = spare_name(documents)
@@ -85,11 +88,11 @@ def _groups_of_texts(documents: DataFrame, minhash: MinHash, block_shingles: int
         .agg(F.min("doc_id").alias("first_id"))
     )
     texts = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "signed-texts")
-    members = stored(_bucket_members(texts), "bucket-members")
+    members = stored(_circles(texts), "circles")
     sets = _shingle_sets(keyed, texts.join(members, "node", "left_semi"), minhash)
 
     stars = connected_components(_links_to_pivots(members, sets, minhash.percent))
-    others = with_root(members.where("node != pivot").drop("pivot"), stars)
+    others = with_root(members.where("node != pivot"), stars)
     contenders = _contenders(stored(others, "grouped-members"), sets, minhash.percent)
     tiles = _tiles(contenders, block_shingles).join(sets, "node")
     bridges = connected_components(_links_in_tiles(tiles, minhash.percent))
@@ -113,11 +116,11 @@ def _sign(minhash: MinHash, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([sizes, bands], ["n_shingles", "bands"])
 
 
-def _bucket_members(texts: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, each with the bucket's `pivot`.
+def _circles(texts: DataFrame) -> DataFrame:
+    """Each node that shares a bucket, once with each `pivot` of its buckets.
 
-    That is the node with the most company in all its buckets. In a crowd of edited copies it is the
-    original, to which the others link even where they are too far from each other.
+    A bucket's pivot is the node with the most company over all bands. In a crowd of edited copies
+    that is the original, to which the others link even where they are too far from each other.
     """
     entries = texts.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = stored(entries.groupBy("bucket").count().where("count > 1"), "shared-buckets")
@@ -125,7 +128,7 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     members = stored(entries.join(sizes, "bucket").withColumn("company", company), "members")
     typical = F.max(F.struct("company", "node"))["node"].alias("pivot")
     pivots = stored(members.groupBy("bucket").agg(typical), "pivots")
-    return members.join(pivots, "bucket").select(*entries.columns, "pivot")
+    return members.join(pivots, "bucket").select("node", "n_shingles", "pivot").distinct()
 
 
 def _shingle_sets(documents: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -162,8 +165,8 @@ def _spanning_groups(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _contenders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members of open buckets that have enough shingles in other groups to link with one."""
-    undecided = stored(_spanning_groups(members, "bucket"), "open-members")
+    """The members of open circles that have enough shingles in other groups to link with one."""
+    undecided = stored(_spanning_groups(members, "pivot"), "open-members")
     nodes = undecided.select("node", "root", "n_shingles").distinct()
     shingles = nodes.join(sets, "node").withColumn("shingle", F.explode("shingles"))
     shared = _spanning_groups(shingles, "shingle").groupBy("node", "n_shingles").count()
@@ -172,36 +175,33 @@ def _contenders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Members dealt into tiles, so that any two of a bucket from different groups share one.
+    """Members dealt into tiles, so that any two of a circle from different groups share one.
 
-    A bucket's smaller groups fill its first blocks and its largest group the rest. A tile is one
-    of the first blocks, which `probes`, with itself or a later block. A bucket that fits a single
-    block is a single tile. Of buckets with the same members, one is enough.
+    A circle's smaller groups fill its first blocks and its largest group the rest. A tile is one
+    of the first blocks, which `probes`, with itself or a later block. A circle that fits a single
+    block is a single tile.
     """
-    groups = members.groupBy("bucket", "root").agg(
-        F.sum(F.col("n_shingles") + _NODE_WEIGHT).alias("weight"),
-        F.bit_xor(F.xxhash64("node")).alias("membership"),
-    )
+    weight = F.sum(F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
+    groups = members.groupBy("pivot", "root").agg(weight)
     total, largest = F.sum("weight"), F.max("weight")
     apart = F.when(total > block_shingles, largest).otherwise(0)
-    buckets = groups.groupBy("bucket").agg(
+    circles = groups.groupBy("pivot").agg(
         F.count("*").alias("groups"),
-        F.bit_xor("membership").alias("membership"),
         F.max(F.struct("weight", "root"))["root"].alias("largest"),
         F.ceil((total - apart) / block_shingles).alias("first_blocks"),
         F.ceil(apart / block_shingles).alias("last_blocks"),
     )
-    layouts = stored(buckets.where("groups > 1").dropDuplicates(["membership", "largest"]), "tiles")
+    layouts = stored(circles.where("groups > 1"), "tile-layouts")
 
     first, last, block = F.col("first_blocks"), F.col("last_blocks"), F.col("block")
     is_apart = (last > 0) & (F.col("root") == F.col("largest"))
     lot = F.xxhash64("node")
-    dealt = members.join(layouts, "bucket").withColumn(
+    dealt = members.join(layouts, "pivot").withColumn(
         "block", F.when(is_apart, first + F.pmod(lot, last)).otherwise(F.pmod(lot, first))
     )
     partners = F.sequence(F.lit(0), F.when(is_apart, first).otherwise(first + last) - 1)
     return dealt.withColumn("partner", F.explode(partners)).select(
-        F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
+        F.xxhash64("pivot", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
         "node",
         "root",
         (block <= F.col("partner")).alias("probes"),
