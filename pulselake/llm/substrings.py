@@ -60,7 +60,8 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataF
     )
     runs = texts.mapInArrow(partial(_hash_runs, window=window), _RUNS)
     shared_anchors = stored(_first_holders(runs, "anchor").select("anchor"), "shared-anchors")
-    contested = runs.join(shared_anchors, "anchor", "left_semi")
+    # Shared anchors grow with the corpus, so they are hashed per partition and never broadcast.
+    contested = runs.join(shared_anchors.hint("shuffle_hash"), "anchor", "left_semi")
     contested = stored(contested.withColumn("run", F.xxhash64("hashes")), "contested-runs")
     judged = stored(_with_is_repeat(contested, "run"), "judged-runs")
 
