@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from pulselake.llm.arrays import scramble
+from pulselake.llm.arrays import distinct_keys, scramble
 
 # The codes of the two tokens that enclose each text.
 START, END = 0, 1
@@ -55,11 +55,6 @@ class TokenStream:
             yield np.flatnonzero(is_whole), keys[is_whole]
 
 
-def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the index of each given key among them."""
-    return np.unique(keys, return_inverse=True)
-
-
 class BackoffAutomaton:
     """The part of the corpus-wide automaton that one stream of tokens can reach.
 

@@ -5,7 +5,8 @@ a few megabytes instead. Each shard sends its distinct n-grams, already counted,
 range; a bucket adds the counts up and answers every shard with the totals. From its answers a shard
 builds the part of the automaton that its texts can reach, and traverses it.
 
-However common an n-gram is, it reaches its bucket once per shard.
+However common an n-gram is, a shard asks for it once, and no task hears more than a bounded number
+of shards; see `key_counts`.
 """
 
 from collections.abc import Iterator
@@ -18,22 +19,16 @@ from pyspark.sql import functions as F
 
 from pulselake.llm.arrays import (
     bounds_of,
+    distinct_keys,
     from_varints,
     list_array,
     ranges,
     sums_between,
-    to_varints,
-)
-from pulselake.llm.backoff_automaton import (
-    END,
-    START,
-    BackoffAutomaton,
-    Smoothing,
-    TokenStream,
-    distinct_keys,
 )
+from pulselake.llm.backoff_automaton import END, START, BackoffAutomaton, Smoothing, TokenStream
 from pulselake.llm.batches import text_batches
 from pulselake.llm.frames import whole_text
+from pulselake.llm.key_counts import FAN_IN, QUESTIONS, ask, total_counts
 from pulselake.llm.steps import in_steps, stored
 from pulselake.llm.words import LOWER_CASE, Words, split_words
 
@@ -44,8 +39,6 @@ BUCKET_TOKENS = 1 << 20
 _MARKS = [b" start", b" end"]
 _SHARDS = """doc_ids array<long>, trained array<boolean>, lengths array<long>, size long,
     hashes binary, codes binary"""
-_QUESTIONS = "shard long, bucket long, keys array<long>, counts binary"
-_ANSWERS = "shard long, bucket long, counts binary, discovered long"
 _SCORES = """doc_id long, trained boolean, n_tokens long, n_known long,
     unigram_score double, score double"""
 
@@ -57,13 +50,14 @@ def score_documents(
     smoothing: Smoothing = Smoothing(),
     shard_bytes: int = SHARD_BYTES,
     bucket_tokens: int = BUCKET_TOKENS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Score every document under the model of those for which `train` is true.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token,
     which is all that a null or empty text has. N-grams are told apart by 64-bit hashes. A repeated
-    row is learned from and scored each time. With nothing to learn from, all scores are 0. The two
-    sizes set the memory of a task and change no result.
+    row is learned from and scored each time. With nothing to learn from, all scores are 0. The
+    three sizes set the memory of a task and change no result.
 
     Returns only `doc_id` (null stays null), `trained`, `n_tokens`, `n_known` (seen in training),
     the log10 probabilities `unigram_score` (add-one) and `score` (the model's), `train_tokens` and
@@ -78,14 +72,18 @@ def score_documents(
     numbered = texts.mapInArrow(partial(_cut_shards, limit=shard_bytes), _SHARDS)
     shards = stored(numbered.withColumn("shard", F.monotonically_increasing_id()), "token-shards")
     learned = F.zip_with("trained", "lengths", lambda used, n: F.when(used, n - 1).otherwise(0))
-    totals = shards.agg(
-        F.sum("size"), F.sum(F.aggregate(learned, F.lit(0).cast("long"), lambda a, b: a + b))
-    )
-    size, train_tokens = (total or 0 for total in totals.first())
+    learned = F.aggregate(learned, F.lit(0).cast("long"), lambda a, b: a + b)
+    totals = shards.agg(F.count("*"), F.sum("size"), F.sum(learned))
+    n_shards, size, train_tokens = (total or 0 for total in totals.first())
+    buckets = size // bucket_tokens + 1
+
+    def corpus_counts(n: int) -> DataFrame:
+        questions = shards.mapInArrow(partial(_ask, n=n, buckets=buckets), QUESTIONS)
+        answered = total_counts(questions, n_shards, fan_in)
+        return stored(answered.withColumn("n", F.lit(n)), f"{n}-gram-counts")
 
     # The longest n-grams have the largest shuffle, so they go while the disks are still empty.
-    buckets = size // bucket_tokens + 1
-    answers = [_corpus_counts(shards, n, buckets) for n in range(smoothing.order, 0, -1)]
+    answers = [corpus_counts(n) for n in range(smoothing.order, 0, -1)]
     # START is discovered like a word, and so holds the place of the unknown ones.
     places = answers[-1].agg(F.sum("discovered")).first()[0] or 1
 
@@ -100,13 +98,6 @@ def score_documents(
     )
 
 
-def _corpus_counts(shards: DataFrame, n: int, buckets: int) -> DataFrame:
-    """Per shard and bucket, the training counts of the shard's n-grams in that bucket."""
-    questions = shards.mapInArrow(partial(_ask, n=n, buckets=buckets), _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-    return stored(answers.withColumn("n", F.lit(n)), f"{n}-gram-counts")
-
-
 def _cut_shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, limit):
         words = split_words(batch["text"], LOWER_CASE)
@@ -145,31 +136,7 @@ def _ask(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> Iterator[pa
         keys, indexes = distinct_keys(all_keys)
         is_trained = np.repeat(_per_text(shard, "trained"), _per_text(shard, "lengths"))[ends]
         counts = np.bincount(indexes[is_trained], minlength=len(keys))
-        # Buckets are ranges of keys, so answers in the order of buckets are in the order of keys.
-        used, sizes = np.unique((keys >> 32) * np.uint64(buckets) >> 32, return_counts=True)
-        yield pa.record_batch(
-            {
-                "shard": pa.repeat(shard["shard"][0], len(used)),
-                "bucket": used.view(np.int64),
-                "keys": list_array(bounds_of(sizes), keys.view(np.int64)),
-                "counts": to_varints(counts, bounds_of(sizes)),
-            }
-        )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Each question's total counts. The first also tells how many keys training has seen."""
-    asked, counts = (questions[name].combine_chunks() for name in ("keys", "counts"))
-    keys, indexes = distinct_keys(asked.flatten().to_numpy())
-    totals = np.bincount(indexes, from_varints(counts), len(keys)).astype(np.int64)
-    return pa.table(
-        {
-            "shard": questions["shard"],
-            "bucket": questions["bucket"],
-            "counts": to_varints(totals[indexes], bounds_of(asked.value_lengths().to_numpy())),
-            "discovered": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
-        }
-    )
+        yield ask(shard["shard"][0].as_py(), keys, counts, buckets)
 
 
 def _score_shard(

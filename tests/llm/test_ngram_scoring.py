@@ -69,6 +69,15 @@ def test_many_shards_and_buckets_give_the_scores_of_the_definition(spark, order)
     assert_close(result.select(*columns).collect(), [(n, *model.scores(t)) for n, t in rows])
 
 
+def test_words_of_every_shard_are_counted_whole_through_relays(spark):
+    texts = [" ".join(["in", "all", *prose(n, 20, 9)]) for n in range(12)]
+    rows, smoothing = list(enumerate(texts)), Smoothing(2)
+    result = score_documents(frame(spark, rows), F.lit(True), smoothing, 1, 100, fan_in=4)
+    model = PlainModel(texts, smoothing)
+    columns = "doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score", "score"
+    assert_close(result.select(*columns).collect(), [(n, *model.scores(t)) for n, t in rows])
+
+
 def test_the_saved_query_matches_the_definition(spark, sample_dir):
     documents = read_documents(spark, sample_dir).collect()
     rows = [(row.doc_id, crc32(b"%d" % row.doc_id) % 7 == 2, row.text) for row in documents]
