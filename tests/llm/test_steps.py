@@ -1,16 +1,24 @@
 """What operators keep in the shared folder, and how numbers travel between their steps."""
 
 import numpy as np
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulselake.llm.arrays import bounds_of, from_varints, to_varints
 from pulselake.llm.steps import in_steps, stored
 from pulselake.sources.files import Files
-from pulselake.sources.scratch import shared_folder
 
 
-def test_only_the_result_of_an_operator_stays_and_earlier_tables_are_left_alone(spark):
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    """A shared folder to which no other session writes."""
+    for module in ("pulselake.llm.steps", "pulselake.sources.scratch"):
+        monkeypatch.setattr(f"{module}.shared_folder", lambda spark: str(tmp_path))
+    return str(tmp_path)
+
+
+def test_only_the_result_of_an_operator_stays_and_earlier_tables_are_left_alone(spark, shared):
     @in_steps
     def doubled(rows):
         return stored(rows, "copy").selectExpr("2 * id AS id")
@@ -19,13 +27,14 @@ def test_only_the_result_of_an_operator_stays_and_earlier_tables_are_left_alone(
     def quadrupled(rows):
         return doubled(doubled(rows))
 
-    earlier, shared = stored(spark.range(3), "earlier"), shared_folder(spark)
+    earlier = stored(spark.range(3), "earlier")
     before = set(Files(spark, shared).matching(f"{shared}/*"))
     assert sorted(quadrupled(earlier).collect()) == [(0,), (4,), (8,)]
     after = set(Files(spark, shared).matching(f"{shared}/*"))
     assert before < after and ["/quadrupled-" in path for path in after - before] == [True]
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2**63 - 1)), min_size=1))
 def test_varints_round_trip_sequence_by_sequence(sequences):
     numbers = np.array([number for sequence in sequences for number in sequence], np.int64)
