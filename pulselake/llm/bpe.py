@@ -10,18 +10,32 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.arrays import bounds_of, cut_bytes, slices_by_size, text_bytes
+from pulselake.llm.arrays import (
+    bounds_of,
+    cut_bytes,
+    list_array,
+    ranges,
+    slices_by_size,
+    text_bytes,
+)
 from pulselake.llm.batches import map_texts
 from pulselake.llm.fragments import SPLIT_PATTERN, FragmentCache
 from pulselake.llm.frames import whole_text, with_fields
 
 _NO_PAIR = 1 << 62
+_NO_RANK = 1 << 31
+_NO_TOKEN = -257
 _DECODING_BATCH_IDS = 1 << 20
+# The leaves of all trees that merge together, and the fewest trees that repay numpy's overhead.
+_FOREST_LEAVES = 1 << 18
+_FOREST_MIN_TREES = 32
 
 
 def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -100,6 +114,103 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
+class Vocabulary:
+    """Does what `merge_bytes` does for many pieces at once, with one segment tree for each.
+
+    Trees of one height lie in one array, and each step merges the pair at the root of every tree.
+    The number of Python calls thus follows the length of the pieces and not their number.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._ranks = ranks
+        self._tokens = pa.array(list(ranks), pa.binary())
+        self._token_ids = np.array([*ranks.values(), _NO_TOKEN])
+        # A byte without a rank can still be part of a token, so it gets a negative id until then.
+        ids = {bytes([byte]): ~byte for byte in range(256)} | dict(ranks)
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)])
+        pairs = {
+            (ids[token[:cut]] << 32) + ids[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ids and token[cut:] in ids
+        }
+        self._pairs = pd.Index(list(pairs), np.int64)
+        self._pair_ranks = np.array([*pairs.values(), _NO_RANK])
+
+    def encode(self, piece_lists: pa.ListArray) -> pa.ListArray:
+        """For each list of non-empty binaries, the ids of its pieces one after the other."""
+        pieces = piece_lists.flatten()
+        data, bounds = text_bytes(pieces)
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        # The ids of a piece take some of the places of its bytes.
+        ids = np.full(len(data), _NO_TOKEN, np.int32)
+        ids[starts] = self._token_ids[pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()]
+        is_open = ids[starts] == _NO_TOKEN
+        _, heights = np.frexp(sizes - 1)
+        for height in np.unique(heights[is_open]).tolist():
+            alike = np.flatnonzero(is_open & (heights == height))
+            for part in slices_by_size(np.full(len(alike), 1 << height), _FOREST_LEAVES):
+                chosen = alike[part]
+                if len(chosen) >= _FOREST_MIN_TREES:
+                    places = ranges(starts[chosen], sizes[chosen])
+                    byte_ids = self._byte_ids[np.frombuffer(data, np.uint8)[places]]
+                    ids[places] = self._merge_forest(byte_ids, sizes[chosen], height)
+                    continue
+                for start, end in zip(bounds[chosen], bounds[chosen + 1], strict=True):
+                    merged = merge_bytes(data[start:end], self._ranks)
+                    ids[start : start + len(merged)] = merged
+
+        taken = np.flatnonzero(ids != _NO_TOKEN)
+        if (lowest := ids[taken].min(initial=0)) < 0:
+            raise KeyError(bytes([~lowest]))
+        list_bounds = bounds[bounds_of(piece_lists.value_lengths().to_numpy())]
+        return list_array(np.searchsorted(taken, list_bounds), ids[taken])
+
+    def _merge_forest(self, byte_ids: np.ndarray, sizes: np.ndarray, height: int) -> np.ndarray:
+        """For each byte of pieces that fit trees of this height, the token that starts there."""
+        leaves = 1 << height
+        # Each piece has twice as many slots as leaves, so `_NO_TOKEN` parts it from the next.
+        bases = np.arange(len(sizes)) * 2 * leaves
+        slots = ranges(bases, sizes)
+        tokens = np.full(len(sizes) * 2 * leaves, _NO_TOKEN)
+        tokens[slots] = byte_ids
+        following, preceding = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+
+        def pair(start: np.ndarray, other: np.ndarray) -> np.ndarray:
+            found = self._pairs.get_indexer((tokens[start] << 32) + tokens[other])
+            return (self._pair_ranks[found] << height) + (start & (leaves - 1))
+
+        def update(start: np.ndarray, value: np.ndarray | int) -> None:
+            position = start & (leaves - 1)
+            base, node = start - position, leaves + position
+            for _ in range(height):
+                slot = base + node
+                trees[slot] = value
+                value = np.minimum(value, trees[slot ^ 1])
+                node >>= 1
+            trees[base + 1] = value
+
+        trees = np.full(len(tokens), _NO_PAIR)
+        trees[slots + leaves] = pair(slots, slots + 1)
+        nodes = trees.reshape(len(sizes), -1)
+        for width in (1 << level for level in reversed(range(height))):
+            below = nodes[:, 2 * width : 4 * width]
+            nodes[:, width : 2 * width] = np.minimum(below[:, ::2], below[:, 1::2])
+
+        while len(bases := bases[trees[bases + 1] < _NO_RANK << height]):
+            roots = trees[bases + 1]
+            start = bases + (roots & (leaves - 1))
+            absorbed = following[start]
+            end = following[start] = following[absorbed]
+            preceding[end] = start
+            tokens[start], tokens[absorbed] = roots >> height, _NO_TOKEN
+            update(absorbed, _NO_PAIR)
+            inner = start[start > bases]
+            update(preceding[inner], pair(preceding[inner], inner))
+            update(start, pair(start, end))
+        return tokens[slots]
+
+
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     """The rank of each token in the contents of a rank file."""
     fields = rank_file.split()
@@ -108,12 +219,10 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
 
 @lru_cache(maxsize=1)
 def _encoder(rank_file: bytes) -> FragmentCache:
-    ranks, split = parse_ranks(rank_file), regex.compile(SPLIT_PATTERN).findall
-
-    def ids_of(fragment: str) -> list[int]:
-        return [token for piece in split(fragment) for token in merge_bytes(piece.encode(), ranks)]
-
-    return FragmentCache(lambda new: pa.array(map(ids_of, new), pa.list_(pa.int32())))
+    vocabulary, split = Vocabulary(parse_ranks(rank_file)), regex.compile(SPLIT_PATTERN).findall
+    return FragmentCache(
+        lambda new: vocabulary.encode(pa.array(map(split, new), pa.list_(pa.binary())))
+    )
 
 
 @lru_cache(maxsize=1)

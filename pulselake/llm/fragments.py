@@ -40,6 +40,7 @@ class FragmentCache:
         self._capacity = capacity
         self._fragments = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ages = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array, uncut: np.ndarray | None = None) -> pa.ListArray:
         """The ids of each text. Texts marked in `uncut` reach the tokenizer in one piece."""
@@ -54,21 +55,30 @@ class FragmentCache:
         return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)], ids.values)
 
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
-        """Look up distinct fragments and move them to the front; the oldest fall off the end."""
+        """Look up distinct fragments and add the new ones. Age counts the calls since a use."""
         wanted_as = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
         places = np.full(len(fragments), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         is_new = places < 0
         places[is_new] = len(self._ids) + np.arange(is_new.sum())
-        new = self._encode_new(fragments.filter(is_new).to_numpy(zero_copy_only=False).tolist())
-        ids = pa.concat_arrays([self._ids, new]).take(places)
-
-        others = pa.array(wanted_as < 0)
-        newest = slice(self._capacity)
-        self._fragments = pa.concat_arrays([fragments, self._fragments.filter(others)])[newest]
-        self._ids = pa.concat_arrays([ids, self._ids.filter(others)])[newest]
+        new = fragments.filter(is_new)
+        new_ids = self._encode_new(new.to_numpy(zero_copy_only=False).tolist())
+
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._ages = np.pad(self._ages + 1, (0, len(new)))
+        self._ages[places] = 0
+        ids = self._ids.take(places)
+        if len(self._ages) > self._capacity:
+            self._forget_oldest()
         return ids
 
+    def _forget_oldest(self) -> None:
+        """Free a quarter of the room at once, since that rebuilds the cache entry by entry."""
+        kept = np.sort(np.argsort(self._ages, kind="stable")[: self._capacity * 3 // 4])
+        self._fragments, self._ids = self._fragments.take(kept), self._ids.take(kept)
+        self._ages = self._ages[kept]
+
 
 def _sure_splits(data: bytes) -> np.ndarray:
     """For each place in the bytes, whether the pattern splits there in any surroundings.

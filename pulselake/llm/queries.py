@@ -28,10 +28,12 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the bytes they decode to."""
     ranks = tokenizer_file(MULTILINGUAL_RANKS)
+    # This writes the numbers straight into one text, where a join would first make a text of each.
+    joined_ids = F.btrim(F.to_json("ids"), F.lit("[]"))
     return decode_ids(encode_texts(read_documents(spark, data_dir), ranks), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

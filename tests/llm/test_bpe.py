@@ -3,6 +3,8 @@
 from hashlib import sha256
 from operator import add
 from pathlib import Path
+from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulselake.llm import queries
+from pulselake.llm import bpe, queries
 from pulselake.llm.bpe import decode_ids, encode_texts, merge_bytes, parse_ranks
 from pulselake.llm.fragments import SPLIT_PATTERN, FragmentCache, tokenizer_file
 from pulselake.llm.frames import read_documents
@@ -46,6 +48,31 @@ def test_the_tree_merges_like_a_linear_search(text, tokens):
     assert merge_bytes(text.encode(), ranks) == [ranks[part] for part in parts]
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.text("abc", min_size=1, max_size=40))),
+    st.lists(st.text("abc", min_size=2, max_size=4), unique=True),
+)
+def test_many_trees_merge_like_single_ones(piece_lists, tokens):
+    ranks = {token.encode(): rank for rank, token in enumerate([*"abc", *tokens])}
+    with patch.object(bpe, "_FOREST_MIN_TREES", 1):
+        ids = bpe.Vocabulary(ranks).encode(pa.array(piece_lists, pa.list_(pa.binary())))
+    assert ids.to_pylist() == [
+        [token for piece in pieces for token in merge_bytes(piece.encode(), ranks)]
+        for pieces in piece_lists
+    ]
+
+
+def test_words_that_never_repeat_are_not_merged_one_by_one(ranks_path, library):
+    random = Random(1)
+    words = ["".join(random.choices("aeinrstöж東", k=random.randint(4, 30))) for _ in range(20_000)]
+    texts = [" ".join(words[start::10]) for start in range(10)]
+    with patch.object(bpe, "merge_bytes", side_effect=merge_bytes) as single_merges:
+        ids = bpe._encoder(Path(ranks_path).read_bytes()).encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
+    assert single_merges.call_count < len(words) / 100
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.text("ast'l1. \n\t\x0b\x1c\x85   　é東"), min_size=1))
 def test_fragments_give_the_ids_of_whole_texts_even_from_a_tiny_cache(library, texts):
