@@ -67,7 +67,7 @@ def retract_load(warehouse: Warehouse, retraction: Retraction, lineage: Lineage)
         change.append(
             warehouse.retracted_events, fates.withColumn("retraction", F.lit(retraction.name))
         )
-        ids = change.lookup_table(fates.select("event_id"))
+        ids = change.key_set(fates.select("event_id"))
         rewrite = stage_rewrite(change, warehouse, ids, revise)
         stage_metric_repair(change, warehouse, rewrite, retraction.name, lineage)
     return True

@@ -5,7 +5,7 @@ that hold an id of the load are rewritten. Of all other files it reads just the
 an earlier load.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,10 +17,16 @@ from pulselake.operators.dedup import merge_events
 from pulselake.operators.lineage import Lineage, with_lineage
 from pulselake.operators.metrics import BUCKET, bucket_state, changed_buckets, with_minute_bucket
 from pulselake.schemas import METRIC_STATE, METRIC_VALUES, MINUTE_KEY
+from pulselake.session import temporary_settings
 from pulselake.sources.journal import Change, Journal
+from pulselake.sources.key_sets import KeySet
 from pulselake.sources.tables import date_in
 from pulselake.sources.warehouse import Warehouse
 
+_SMALL_FILE_BYTES = 4 << 20
+# No two files share a task if opening one counts for more than a whole split.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "16g"}
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -85,19 +91,31 @@ def stage_metric_repair(
 
 def stage_merge(change: Change, warehouse: Warehouse, load: DataFrame, load_date: date) -> Rewrite:
     """Add the write of `upsert_events` to a change."""
-    ids = change.lookup_table(load.select("event_id").distinct())
+    ids = change.key_set(load.select("event_id").distinct())
     return stage_rewrite(change, warehouse, ids, lambda rows: merge_events(rows, load, load_date))
 
 
 def stage_rewrite(
-    change: Change, warehouse: Warehouse, ids: DataFrame, revise: Callable[[DataFrame], DataFrame]
+    change: Change, warehouse: Warehouse, ids: KeySet, revise: Callable[[DataFrame], DataFrame]
 ) -> Rewrite:
-    """Replace the stored events that have one of the `ids` by whatever `revise` makes of them."""
+    """Replace the stored events that have one of the `ids` by whatever `revise` makes of them.
+
+    The other rows of a large file are copied to a new one without a shuffle. Those of small files
+    are dealt out together with the revised rows, so that small files grow together.
+    """
     table = warehouse.events
-    holders = table.read_located("event_id").join(ids, "event_id", "left_semi")
-    files = [name for (name,) in holders.select("file").distinct().collect()]
-    stored = table.read_files(files).drop(table.partition_by)
-    revised = revise(stored.join(ids, "event_id", "left_semi"))
-    neighbours = stored.join(ids, "event_id", "left_anti")
+    held = change.key_set(ids.members(table.read_located("event_id")))
+    files = dict(held.rows.select("file", "file_size").distinct().collect())
+    small = {name for name, size in files.items() if size < _SMALL_FILE_BYTES}
+
+    def rows_of(names: Collection[str]) -> DataFrame:
+        return table.read_files(names).drop(table.partition_by)
+
+    stored = rows_of(files)
+    revised = revise(held.members(stored))
+    neighbours = held.false_candidates(stored).unionByName(held.ruled_out(rows_of(small)))
     staged = change.replace_files(table, revised.unionByName(neighbours), files)
+    if large := files.keys() - small:
+        with temporary_settings(table.spark, _ONE_FILE_PER_TASK):
+            staged.append_as_read(held.ruled_out(rows_of(large)))
     return Rewrite(stored, staged.read(), {*map(date_in, files), *staged.dates()})

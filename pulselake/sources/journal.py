@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from pulselake.sources.files import Files
-from pulselake.sources.scratch import lookup_table_at
+from pulselake.sources.key_sets import KeySet
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
 
@@ -43,9 +43,9 @@ class Change:
         self._folder = folder
         self.steps: list[_Step] = []
 
-    def lookup_table(self, rows: DataFrame) -> DataFrame:
-        """A `scratch.lookup_table` that lives only as long as this change."""
-        return lookup_table_at(rows, f"{self._folder}/lookup-{uuid4().hex}")
+    def key_set(self, rows: DataFrame) -> KeySet:
+        """A `KeySet` that lives only as long as this change."""
+        return KeySet(rows, f"{self._folder}/keys-{uuid4().hex}")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, leaving its earlier files untouched."""

@@ -1,7 +1,7 @@
 """A folder of plain Parquet files with a fixed schema and a fixed layout."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import Enum, auto
 
@@ -66,9 +66,9 @@ class Table:
         return self._reader.option("basePath", self.path).parquet(*paths).selectExpr(*self.schema)
 
     def read_located(self, *columns: str) -> DataFrame:
-        """Some columns of all rows, with the name of the `file` that holds each row."""
+        """Some columns of all rows, with the name and `file_size` of the `file` that holds each."""
         file = "substring_index(_metadata.file_path, '/', -2) AS file"
-        return self._reader.parquet(self.path).selectExpr(*columns, file)
+        return self._reader.parquet(self.path).selectExpr(*columns, file, "_metadata.file_size")
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The files that appear in and below the folder, as a stream. See `file_stream`."""
@@ -104,6 +104,10 @@ class Table:
         """Add files to the table. To add them exactly once, go through a `Journal`."""
         self._write(self._arrange(rows), "append")
 
+    def append_as_read(self, rows: DataFrame) -> None:
+        """`append` without a shuffle, for rows from files that are laid out well already."""
+        replace(self, layout=Layout.AS_READ).append(rows)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall."""
         self._write(self._arrange(rows), "overwrite", partitions="dynamic")

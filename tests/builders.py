@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 from typing import Any
 
 import pyarrow as pa
@@ -40,6 +41,11 @@ def event(event_id: str, event_ts: datetime | str = "10:30", **changes: Any) ->
     } | changes
 
 
+def bulky_events(count: int, size: int) -> list[dict[str, Any]]:
+    """Events `e0`, `e1`, ... whose user ids cannot be compressed to less than `size` bytes."""
+    return [event(f"e{n}", user_id=Random(n).randbytes(size).hex()) for n in range(count)]
+
+
 def record(**changes: Any) -> str:
     """A valid JSON line, with some fields changed or `ABSENT`."""
     fields = {
