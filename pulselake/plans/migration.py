@@ -3,14 +3,25 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulselake.functions.times import utc_date
 from pulselake.operators.dedup import deduplicate_events
 from pulselake.operators.versions import union_versions, with_column_defaults
 from pulselake.schemas import EXTENDED_EVENTS
+from pulselake.session import temporary_settings
+from pulselake.sources.files import Files
+from pulselake.sources.key_sets import KeySet
 from pulselake.sources.table_versions import LATEST_VIEW, new_attempt, publish, version_name
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
 
+# Below this, shuffling every row costs less than first finding the ids that have copies.
+_MANY_ROWS = 1_000_000
+_MAX_FILES_PER_TASK = 8
+# Rows take ten times their stored size or more in a sort, so larger splits would spill.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 class IncompleteMigration(RuntimeError):
     """Some ids of the old tables did not reach the new one."""
@@ -47,11 +58,28 @@ def migrate_versions(
 def write_version(
     warehouse: Warehouse, versions: Mapping[str, DataFrame], new_version: int
 ) -> Table:
-    """The first half of a migration, which no consumer can see."""
+    """The first half of a migration, which no consumer can see.
+
+    An event's only row is its latest copy. Where the old tables are large and already divided by
+    date, such rows are written by the tasks that read them, and only the rest is shuffled.
+    """
     if version_name(new_version) in versions:
         raise ValueError(f"{version_name(new_version)} is one of the tables to migrate")
-    attempt = new_attempt(warehouse, new_version)
-    attempt.overwrite(deduplicate_events(union_versions(versions), tie_breakers=["source_table"]))
+    attempt, rows = new_attempt(warehouse, new_version), union_versions(versions)
+
+    def write_latest(copies: DataFrame) -> None:
+        attempt.overwrite(deduplicate_events(copies, tie_breakers=["source_table"]))
+
+    with temporary_settings(rows.sparkSession, _SORTABLE_SPLITS):
+        if not _is_worth_writing_as_read(rows):
+            write_latest(rows)
+            return attempt
+        files = Files(warehouse.spark, warehouse.root)
+        with files.work_folder(f"{warehouse.root}/_versions") as folder:
+            counts = rows.groupBy("event_id").count()
+            repeated = KeySet(counts.where("count > 1").drop("count"), folder)
+            write_latest(repeated.candidates(rows).union(rows.where("event_id IS NULL")))
+            attempt.append_as_read(repeated.ruled_out(rows.where("event_id IS NOT NULL")))
     return attempt
 
 
@@ -63,3 +91,11 @@ def publish_if_complete(
     if lost := ids.join(attempt.read(), "event_id", "left_anti").count():
         raise IncompleteMigration(f"{lost} event ids are missing from {attempt.path}")
     publish(warehouse, attempt)
+
+
+def _is_worth_writing_as_read(rows: DataFrame) -> bool:
+    """Whether there are many rows, and the tasks that read them meet few event dates each."""
+    files = rows.groupBy(F.spark_partition_id().alias("task"), utc_date("event_ts")).count()
+    totals = files.selectExpr("coalesce(sum(count), 0)", "count(*)", "count(DISTINCT task)")
+    row_count, file_count, task_count = totals.first()
+    return row_count >= _MANY_ROWS and file_count <= _MAX_FILES_PER_TASK * task_count
