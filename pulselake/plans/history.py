@@ -6,14 +6,19 @@ A late event lands under the day on which it arrived, so it never rewrites an ol
 import math
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from pulselake.sources.journal import Journal, append_once
+from pulselake.sources.journal import Change, Journal, append_once
+from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 << 20
+# A file's size says little about its rows' size in memory, so sorts are limited by rows.
+_MAX_SORTED_ROWS = 1_000_000
+_RUNS_PER_JOB = 512
 
 
 def append_events(warehouse: Warehouse, load: DataFrame, load_id: str) -> bool:
@@ -41,13 +46,41 @@ def compact_history(
     if dates is None:
         needed = {day: n for day, n in needed.items() if 2 * n <= history.file_count(day)}
 
-    def rewrite(days: list[date], file_count: int) -> None:
-        with journal.change(f"compaction-{uuid4().hex}") as change:
-            change.replace_dates(history, history.read(days), days, file_count)
+    row_counts = dict(history.read(needed).groupBy(history.partition_by).count().collect())
+    runs_per_file = {
+        day: math.ceil(row_counts.get(day, 1) / file_count / _MAX_SORTED_ROWS)
+        for day, file_count in needed.items()
+    }
 
     # Dates that fit one file share a job. Each larger date has its own, so a stop repeats little.
-    if small_days := [day for day, file_count in needed.items() if file_count == 1]:
-        rewrite(small_days, 1)
+    if small_days := [day for day in needed if needed[day] == runs_per_file[day] == 1]:
+        with journal.change(f"compaction-{uuid4().hex}") as change:
+            change.replace_dates(history, history.read(small_days), small_days, 1)
     for day in sorted(needed.keys() - small_days):
-        rewrite([day], needed[day])
+        with journal.change(f"compaction-{uuid4().hex}") as change:
+            if runs_per_file[day] == 1:
+                change.replace_dates(history, history.read([day]), [day], needed[day])
+            else:
+                _rewrite_in_runs(change, history, day, needed[day], runs_per_file[day])
     return sorted(needed)
+
+
+def _rewrite_in_runs(
+    change: Change, history: Table, day: date, file_count: int, runs_per_file: int
+) -> None:
+    """Sort a date in short, separate ranges of time, then stream adjacent ones into each file."""
+    runs = change.work_table(history)
+    runs.overwrite(history.read([day]), file_count * runs_per_file)
+    staged = change.stage(history, [history.folder_name(day)])
+
+    def joined(names: list[str]) -> DataFrame:
+        # One scan of several files would read them by size and not in order.
+        return reduce(DataFrame.union, (runs.read_files([name]) for name in names))
+
+    files = _groups_of(runs.file_names(day), runs_per_file)
+    for job in _groups_of(files, math.ceil(_RUNS_PER_JOB / runs_per_file)):
+        staged.append_files(day, [joined(names) for names in job])
+
+
+def _groups_of(items: list, size: int) -> list[list]:
+    return [items[start : start + size] for start in range(0, len(items), size)]

@@ -47,6 +47,10 @@ class Change:
         """A `KeySet` that lives only as long as this change."""
         return KeySet(rows, f"{self._folder}/keys-{uuid4().hex}")
 
+    def work_table(self, like: Table) -> Table:
+        """An unused table that lives only as long as this change, and is not published."""
+        return replace(like, path=f"{self._folder}/work-{uuid4().hex}")
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, leaving its earlier files untouched."""
         return self.replace_files(table, rows, []).read()
@@ -62,8 +66,13 @@ class Change:
         self, table: Table, rows: DataFrame, names: Collection[str], file_count: int | None = None
     ) -> Table:
         """Add `rows` to a table and take the named files out of it. Returns the staged table."""
-        staged = replace(table, path=f"{self._folder}/{table.name}")
+        staged = self.stage(table, names)
         staged.overwrite(rows, file_count)
+        return staged
+
+    def stage(self, table: Table, names: Collection[str]) -> Table:
+        """A table for the caller to fill, whose files will join `table` in place of the named."""
+        staged = replace(table, path=f"{self._folder}/{table.name}")
         self.steps.append(_Step(table.name, staged.path, sorted(names)))
         return staged
 

@@ -1,9 +1,10 @@
 """A folder of plain Parquet files with a fixed schema and a fixed layout."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import Enum, auto
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pulselake.sources.files import Files, file_stream, literal_pattern
 
 # Spark's default, INT96, has no statistics, so filters on time could skip nothing.
 _MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Otherwise a union of single partitions would be one partition too.
+_UNIONS_KEEP_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 class Layout(Enum):
@@ -90,6 +93,12 @@ class Table:
     def file_count(self, day: date) -> int:
         return self._files.count_matching(f"{self._folder_of(day)}/*.parquet")
 
+    def file_names(self, day: date) -> list[str]:
+        """The files of a partition, in the order of the tasks that wrote them."""
+        paths = self._files.matching(f"{self._folder_of(day)}/part-*.parquet")
+        names = sorted((p.rsplit("/", 1)[-1] for p in paths), key=lambda n: int(n.split("-")[1]))
+        return [f"{self.folder_name(day)}/{name}" for name in names]
+
     def total_bytes(self, day: date) -> int:
         return self._files.total_bytes(self._folder_of(day))
 
@@ -108,6 +117,13 @@ class Table:
         """`append` without a shuffle, for rows from files that are laid out well already."""
         replace(self, layout=Layout.AS_READ).append(rows)
 
+    def append_files(self, day: date, contents: Sequence[DataFrame]) -> None:
+        """Add one file to a partition for each of `contents`, without a shuffle or a sort."""
+        files = (rows.select(*self.schema).drop(self.partition_by).coalesce(1) for rows in contents)
+        folder = replace(self, path=self._folder_of(day), partition_by=None)
+        with temporary_settings(self.spark, _UNIONS_KEEP_TASKS):
+            folder._write(reduce(DataFrame.union, files), "append")
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall."""
         self._write(self._arrange(rows), "overwrite", partitions="dynamic")
