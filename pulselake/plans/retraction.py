@@ -14,8 +14,10 @@ from pulselake.functions.times import EPOCH, MICROSECOND, as_utc, instant
 from pulselake.operators.dedup import PRECEDENCE, latest_copy
 from pulselake.operators.lineage import Lineage
 from pulselake.plans.upsert import stage_metric_repair, stage_rewrite
+from pulselake.schemas import EVENTS
 from pulselake.sources.journal import Journal
-from pulselake.sources.scratch import lookup_table, materialize
+from pulselake.sources.key_sets import key_set
+from pulselake.sources.scratch import materialize
 from pulselake.sources.warehouse import Warehouse
 
 
@@ -47,7 +49,9 @@ def retract_load(warehouse: Warehouse, retraction: Retraction, lineage: Lineage)
     journal = Journal(warehouse, warehouse.retractions, warehouse.retracted_events, *tables)
     if journal.is_applied(retraction.name):
         return False
-    fates = materialize(_fates(standing_history(warehouse), retraction.covers()), "fates")
+    history = standing_history(warehouse)
+    ids = key_set(history.where(retraction.covers()).select("event_id").distinct(), "retracted-ids")
+    fates = materialize(_fates(ids.members(history), retraction.covers()), "fates")
 
     def revise(stored: DataFrame) -> DataFrame:
         own = F.struct(*PRECEDENCE)
@@ -67,12 +71,19 @@ def retract_load(warehouse: Warehouse, retraction: Retraction, lineage: Lineage)
         change.append(
             warehouse.retracted_events, fates.withColumn("retraction", F.lit(retraction.name))
         )
-        ids = change.key_set(fates.select("event_id"))
         rewrite = stage_rewrite(change, warehouse, ids, revise)
         stage_metric_repair(change, warehouse, rewrite, retraction.name, lineage)
     return True
 
 
+def affected_events(warehouse: Warehouse) -> DataFrame:
+    """Each row of `retracted_events` with its event as it is stored now, or nulls if it is gone."""
+    affected = warehouse.retracted_events.read()
+    ids = key_set(affected.select("event_id"), "affected-ids")
+    stored = ids.candidates(warehouse.events.read().select(*EVENTS))
+    return affected.join(stored, "event_id", "left")
+
+
 def standing_history(warehouse: Warehouse) -> DataFrame:
     """The history without its retracted rows. Rebuild or backfill from this."""
     history = warehouse.event_history.read()
@@ -84,13 +95,11 @@ def standing_history(warehouse: Warehouse) -> DataFrame:
     return history
 
 
-def _fates(history: DataFrame, is_retracted: Column) -> DataFrame:
-    """For each id with a retracted row: their number, the `outcome`, and the `survivor` if any."""
-    marked = history.withColumn("is_retracted", is_retracted)
-    affected = history.where(is_retracted).select("event_id")
+def _fates(copies: DataFrame, is_retracted: Column) -> DataFrame:
+    """For each id: its number of retracted rows, the `outcome`, and the `survivor` if any."""
     outcome = "nvl2(survivor, if(winner.is_retracted, 'restored', 'kept'), 'removed') AS outcome"
     return (
-        marked.join(lookup_table(affected.distinct(), "retracted-ids"), "event_id", "left_semi")
+        copies.withColumn("is_retracted", is_retracted)
         .groupBy("event_id")
         .agg(
             F.count_if("is_retracted").alias("retracted_rows"),

@@ -121,8 +121,7 @@ def retract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild_events_and_metrics(warehouse, warehouse.event_history.read(), RUN)
     faulty = retraction.Retraction("loader-2.4", datetime(2025, 3, 1), datetime(2025, 3, 2))
     retraction.retract_load(warehouse, faulty, RUN)
-    affected = warehouse.retracted_events.read().drop("retraction")
-    return affected.join(warehouse.events.read().select(*EVENTS), "event_id", "left")
+    return retraction.affected_events(warehouse).drop("retraction")
 
 
 def read_evolved(spark: SparkSession, data_dir: str) -> DataFrame:
